@@ -1,0 +1,32 @@
+"""The few file-system questions that the jobs ask, for any storage that Spark can read."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def child(folder: str, *names: str) -> str:
+    return "/".join([folder.rstrip("/"), *names])
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The existing paths that match a path or glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return bool(file_system.globStatus(location))
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet, and have it removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)

@@ -1,0 +1,58 @@
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+
+import tempfile
+import uuid
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from roomtally.errors import ConfigurationError
+from roomtally.session import is_local
+from roomtally.sources import files
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
+
+    Only a session that runs in one process may do without the setting; it gets a temporary folder.
+    """
+    context = spark.sparkContext
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or in_use
+    if not folder:
+        if not is_local(spark):
+            raise ConfigurationError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="roomtally-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder on shared storage that lasts as long as the application."""
+    folder = files.child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    files.create_temporary_folder(spark, folder)
+    return folder
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now, once, for a result that is used several times."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Checkpoint the rows and evaluate aggregates over them in the same pass."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return checkpointed(rows.observe(observation, *named)), observation.get
+
+
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: for large results that are read by column."""
+    spark = rows.sparkSession
+    path = files.child(scratch_folder(spark, purpose), "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
