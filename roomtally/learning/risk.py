@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from roomtally.errors import MissingInputError
 from roomtally.learning.inputs import INPUTS, Encoding
 from roomtally.sources import files
-from roomtally.sources.scratch import shared_folder
+from roomtally.sources.scratch import scratch_folder
 
 # A missed cancellation leaves a room empty, so the threshold favours recall.
 TARGET_RECALL = 0.85
@@ -91,14 +91,23 @@ class RiskModel:
 
 def train(training: DataFrame, kind: str = "logistic", inputs: Sequence[str] = INPUTS) -> RiskModel:
     """Fit one of the ``CLASSIFIERS`` to all bookings, whose outcome is the boolean ``canceled``."""
-    estimator, _, settings = CLASSIFIERS[kind]
     rows, cancellations = training.agg(F.count("*"), F.count_if("canceled")).first()
     model = RiskModel(kind, Encoding.learn(training, inputs, rows), cancellations / max(rows, 1))
     if cancellations in (0, rows):
         return model
-    # Boosting cuts its lineage with checkpoints, if there is a folder for them.
-    shared_folder(training.sparkSession)
     examples = model.encoding.with_features(training).select(
         "features", F.col("canceled").cast("double").alias("label")
     )
-    return replace(model, classifier=estimator(**settings).fit(examples))
+    return replace(model, classifier=_fit(kind, examples))
+
+
+def _fit(kind: str, examples: DataFrame) -> ProbabilisticClassificationModel:
+    """Fit a classifier and pass it through storage.
+
+    A fresh model drags its training summary, and with it the session, into every task. That fails
+    once the session has observed any metrics; a loaded model has no summary.
+    """
+    estimator, loader, settings = CLASSIFIERS[kind]
+    path = files.child(scratch_folder(examples.sparkSession, "classifier"), kind)
+    estimator(**settings).fit(examples).save(path)
+    return loader.load(path)
