@@ -13,7 +13,7 @@ def is_floating(field: StructField) -> bool:
 
 def nan_to_null(name: str) -> Column:
     """A floating-point column with NaN as null, so that aggregates skip it."""
-    return F.when(~F.isnan(name), F.col(name))
+    return F.nanvl(name, F.lit(None))
 
 
 def present(field: StructField) -> Column:

@@ -24,9 +24,8 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 
 
 def truncate(value: Column | str) -> Column:
-    """The whole part as a bigint. Unlike a cast, it does not fail on a value out of range."""
-    number = _column(value)
-    return F.when(number < 0, F.ceil(number)).otherwise(F.floor(number)).cast("bigint")
+    """The whole part as a bigint; null for NaN or a value that no bigint can hold."""
+    return _column(value).try_cast("bigint")
 
 
 def round_half_even(value: Column | str, places: int) -> Column:

@@ -47,14 +47,14 @@ def fill_by_type(rows: DataFrame, skip: Collection[str] = ()) -> DataFrame:
 def fill_by_column(rows: DataFrame, defaults: Mapping[str, Any] = OPTIONAL_DEFAULTS) -> DataFrame:
     """Fill only the given columns; those with an integer default become whole numbers."""
     counts = [name for name, default in defaults.items() if isinstance(default, int)]
-    filled = nans_to_nulls(rows).fillna(dict(defaults))
-    return filled.withColumns({name: truncate(name) for name in counts})
+    whole = rows.withColumns({name: truncate(name) for name in counts})
+    return nans_to_nulls(whole).fillna(dict(defaults))
 
 
 def cast_integers(rows: DataFrame, skip: Collection[str] = ("adr",)) -> DataFrame:
     """Truncate the floating-point columns, which hold counts and ids, to whole numbers."""
     floating = [field.name for field in rows.schema if is_floating(field)]
-    return rows.withColumns({n: truncate(nan_to_null(n)) for n in floating if n not in skip})
+    return rows.withColumns({name: truncate(name) for name in floating if name not in skip})
 
 
 def cast_flags(rows: DataFrame, columns: Sequence[str] = FLAG_COLUMNS) -> DataFrame:
