@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtally import schema
-from roomtally.errors import MissingInputError, RoomtallyError
+from roomtally.errors import MissingInputError, RoomtallyError, UnsuitableLocationError
 from roomtally.learning.inputs import split_by_year, with_outcome
-from roomtally.learning.risk import CLASSIFIERS
+from roomtally.learning.risk import LOGISTIC, MODEL_KINDS
 from roomtally.operators.duplicates import POLICIES, DuplicateGuard
 from roomtally.plans import incremental, publishing, refresh, training
 from roomtally.plans.etl import run_etl
@@ -123,7 +123,10 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 def _tables(spark: SparkSession, args: Arguments) -> None:
     """List the tables of a folder or namespace with their sizes."""
-    table_sizes(open_store(spark, args.store)).show(args.rows, truncate=False)
+    store = open_store(spark, args.store)
+    if isinstance(store, Database):
+        raise UnsuitableLocationError("Only a folder or a namespace can list its tables")
+    table_sizes(store).show(args.rows, truncate=False)
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
@@ -242,7 +245,7 @@ def _parser() -> argparse.ArgumentParser:
 
     train = command(_train, store)
     train.add_argument("model", help="where the model is stored")
-    train.add_argument("--kind", choices=CLASSIFIERS, default="logistic")
+    train.add_argument("--kind", choices=MODEL_KINDS, default=LOGISTIC)
     train.add_argument("--holdout-year", type=int, help="judge on arrivals from this year on")
 
     stream = command(_stream, warehouse)

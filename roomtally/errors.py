@@ -9,6 +9,10 @@ class MissingInputError(RoomtallyError):
     """A file, table, column or database that a job needs is not there."""
 
 
+class UnsuitableLocationError(RoomtallyError):
+    """A folder or store cannot be used for what was asked of it."""
+
+
 class RowCountError(RoomtallyError):
     """A table does not hold the number of rows that it should after a load."""
 

@@ -18,9 +18,14 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return bool(file_system.globStatus(location))
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many existing paths match a path or glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or [])
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    return count(spark, pattern) > 0
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from roomtally.functions.names import quoted
+
 # Month names as the hotels' systems spell them, in calendar order.
 MONTHS = (
     "January",
@@ -23,20 +25,30 @@ _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def month_number(name: Column | str) -> Column:
-    """1 to 12 for a full English month name in any case, else null."""
-    position = F.array_position(F.lit([month.lower() for month in MONTHS]), F.lower(name))
-    return F.get(F.lit([None, *range(1, 13)]), position.cast("int"))
+def month_names() -> Column:
+    """``MONTHS`` as an array."""
+    return F.expr(f"array{MONTHS}")
+
+
+def is_month_name(name: str) -> Column:
+    """Whether a column holds one of ``MONTHS``, spelled exactly so."""
+    return F.expr(f"{quoted(name)} IN {MONTHS}")
+
+
+def month_number(name: str) -> Column:
+    """1 to 12 for a column with a full English month name in any case, else null."""
+    numbers = ", ".join(f"'{month.lower()}', {n}" for n, month in enumerate(MONTHS, start=1))
+    return F.expr(f"try_element_at(map({numbers}), lower({quoted(name)}))")
 
 
 def arrival_date() -> Column:
     """The booking's arrival date; null without a four-digit year, a month name and a real day."""
     year, day = F.col("arrival_date_year"), F.col("arrival_date_day_of_month")
-    month_start = F.make_date(
+    first = F.make_date(
         F.when(year.between(1000, 9999), year), month_number("arrival_date_month"), F.lit(1)
     )
-    exists = day.between(1, 28) | day.between(29, F.dayofmonth(F.last_day(month_start)))
-    return add_days(month_start, F.when(exists, day) - 1)
+    exists = day.between(1, 28) | day.between(29, F.dayofmonth(F.last_day(first)))
+    return F.date_add(first, F.when(exists, day).cast("int") - 1)
 
 
 def iso_date(text: Column | str) -> Column:
@@ -45,11 +57,6 @@ def iso_date(text: Column | str) -> Column:
     return F.when(text.cast("string").rlike(_ISO_DATE), text.try_cast("date"))
 
 
-def add_days(date: Column | str, days: Column) -> Column:
-    """``date_add`` for a bigint number of days."""
-    return F.date_add(date, days.cast("int"))
-
-
 def day_number(date: Column | str) -> Column:
     """Days since 1970 as a bigint, for date arithmetic that cannot overflow."""
     return F.unix_date(date).cast("bigint")
@@ -65,19 +72,18 @@ def utc_date(instant: Column | str) -> Column:
     return date_of(F.floor(F.unix_micros(instant) / _MICROS_PER_DAY))
 
 
-def month_starts(first: Column | str, last: Column | str) -> Column:
-    """The first days of all months from the one of ``first`` to the one of ``last``."""
-    start, end = F.trunc(first, "month"), F.trunc(last, "month")
-    return F.when(start == end, F.array(start)).otherwise(
-        F.transform(
-            F.sequence(F.lit(0), F.months_between(end, start).cast("int")),
-            lambda offset: F.add_months(start, offset),
-        )
-    )
+def month_index(date: Column | str) -> Column:
+    """Months since the year 0, so that consecutive months have consecutive numbers."""
+    return F.year(date) * 12 + F.month(date) - 1
+
+
+def month_start(index: Column) -> Column:
+    """The first day of the month with that ``month_index``."""
+    return F.make_date(F.floor(index / 12), index % 12 + 1, F.lit(1))
 
 
-def days_within_month(month_start: Column | str, first_day: Column, end_day: Column) -> Column:
+def days_within_month(first_of_month: Column | str, first_day: Column, end_day: Column) -> Column:
     """How many day numbers from ``first_day`` up to, not including, ``end_day`` are in a month."""
-    start = F.greatest(first_day, day_number(month_start))
-    end = F.least(end_day, day_number(F.last_day(month_start)) + 1)
+    start = F.greatest(first_day, day_number(first_of_month))
+    end = F.least(end_day, day_number(F.last_day(first_of_month)) + 1)
     return F.greatest(end - start, F.lit(0))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 from roomtally.schema import UNKNOWN
 
@@ -16,20 +16,6 @@ def nan_to_null(name: str) -> Column:
     return F.nanvl(name, F.lit(None))
 
 
-def present(field: StructField) -> Column:
-    """A column of any type with every missing value as null."""
-    return nan_to_null(field.name) if is_floating(field) else F.col(field.name)
-
-
-def filled(field: StructField) -> Column:
-    """A column with missing numbers as 0 and missing text as 'Unknown'; other types as they are."""
-    if isinstance(field.dataType, NumericType):
-        return F.coalesce(present(field), F.lit(0).cast(field.dataType))
-    if isinstance(field.dataType, StringType):
-        return or_unknown(field.name)
-    return F.col(field.name)
-
-
 def or_unknown(name: str) -> Column:
     return F.coalesce(name, F.lit(UNKNOWN))
 

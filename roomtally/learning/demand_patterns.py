@@ -1,13 +1,13 @@
-"""Sorting hotels into two demand patterns, such as holiday and urban, by the shape of their year."""
+"""Sorting hotels into two demand patterns, such as holiday and urban, by their monthly shares."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.functions.dates import MONTHS
+from roomtally.functions.dates import MONTHS, is_month_name, month_names
 from roomtally.operators.joins import Lookup
-from roomtally.sources.scratch import measured
+from roomtally.scratch import measured
 
 # Lloyd's iterations end when no hotel changes sides, which leaves the centres where they are.
 _STANDSTILL = 1e-12
@@ -15,10 +15,10 @@ _MAX_ITERATIONS = 1000
 
 
 def monthly_profiles(bookings: DataFrame) -> DataFrame:
-    """Each hotel's ``bookings``, its ``peak_month`` and its ``profile`` of twelve monthly shares."""
+    """Each hotel's ``bookings``, ``peak_month`` and ``profile`` of twelve monthly shares."""
     month = F.col("arrival_date_month")
     counts = (
-        bookings.where(F.col("hotel").isNotNull() & month.isin(*MONTHS))
+        bookings.where(F.col("hotel").isNotNull() & is_month_name("arrival_date_month"))
         .groupBy("hotel")
         .agg(
             F.count("*").alias("bookings"),
@@ -29,7 +29,7 @@ def monthly_profiles(bookings: DataFrame) -> DataFrame:
     return counts.select(
         "hotel",
         "bookings",
-        F.element_at(F.lit(list(MONTHS)), busiest).alias("peak_month"),
+        F.element_at(month_names(), busiest).alias("peak_month"),
         F.transform("months", lambda count: count / F.col("bookings")).alias("profile"),
     )
 

@@ -1,11 +1,9 @@
 """Testing cancellation models on years that they have not seen."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import product
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,10 +11,11 @@ from roomtally.functions.missing import or_zero
 from roomtally.functions.numbers import ratio
 from roomtally.learning.evaluation import area_under_roc, caught_in_riskiest_half
 from roomtally.learning.inputs import split_by_year, with_outcome
-from roomtally.learning.risk import train
+from roomtally.learning.risk import LOGISTIC, train
 from roomtally.operators.ranking import with_position
 from roomtally.schema import ROW_ID
-from roomtally.sources.scratch import checkpointed
+from roomtally.scratch import checkpointed
+from roomtally.session import side_by_side
 
 HOLDOUT_YEAR = 2025
 VALIDATION_YEARS = (2024, 2025)
@@ -48,8 +47,7 @@ def compare_models(
     spark, trial = bookings.sparkSession, ["model", "validation_year"]
     year = F.col("arrival_date_year")
 
-    def validate(kind_and_year: tuple[str, int]) -> DataFrame:
-        kind, validation_year = kind_and_year
+    def validate(kind: str, validation_year: int) -> DataFrame:
         training, later = split_by_year(bookings, validation_year)
         model = train(training, kind)
         return model.score(later.where(year == validation_year)).select(
@@ -57,9 +55,8 @@ def compare_models(
         )
 
     # Each fit is a long chain of short jobs, so fitting side by side keeps the cluster busy.
-    with ThreadPoolExecutor() as pool:
-        parts = pool.map(inheritable_thread_target(spark)(validate), product(kinds, years))
-        scored = checkpointed(reduce(DataFrame.union, parts))
+    parts = side_by_side(spark, *(partial(validate, *pair) for pair in product(kinds, years)))
+    scored = checkpointed(reduce(DataFrame.union, parts))
 
     results = (
         _set_sizes(bookings, years)
@@ -80,7 +77,9 @@ def compare_models(
         F.when(can_judge, ratio("caught", "cancellations")).alias("recall"),
         F.when(can_judge, F.col("auc")).alias("auc"),
     )
-    trials = results.agg(F.collect_list(row).alias("trials"), F.max_by("model", merit).alias("best"))
+    trials = results.agg(
+        F.collect_list(row).alias("trials"), F.max_by("model", merit).alias("best")
+    )
     return (
         trials.select(F.inline("trials"), "best")
         .withColumn("chosen", F.col("model") == F.col("best"))
@@ -111,7 +110,7 @@ def permutation_importance(
     bookings: DataFrame,
     inputs: Sequence[str] = EXPLAINED_INPUTS,
     holdout_year: int = HOLDOUT_YEAR,
-    kind: str = "logistic",
+    kind: str = LOGISTIC,
     seed: int = 0,
 ) -> DataFrame:
     """How far the held-out AUC falls when each input is shuffled among all held-out bookings."""
@@ -127,10 +126,8 @@ def permutation_importance(
     aucs = area_under_roc(model.score(variants), ["feature"])
 
     base = F.max(F.when(feature.isNull(), F.col("auc")))
-    changes = [
-        F.struct((F.max(F.when(feature == n, F.col("auc"))) - base).alias("by"), F.lit(n).alias("of"))
-        for n in inputs
-    ]
+    change_by = {name: F.max(F.when(feature == name, F.col("auc"))) - base for name in inputs}
+    changes = [F.struct(change_by[name].alias("by"), F.lit(name).alias("of")) for name in inputs]
     return (
         aucs.agg(base.alias("base_auc"), F.sort_array(F.array(*changes)).alias("changes"))
         .select("base_auc", F.posexplode("changes").alias("position", "change"))

@@ -1,13 +1,12 @@
 """Decisions from predicted risk: the rooms that will really be occupied, and how to oversell."""
 
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.bookings import is_kept, total_nights
-from roomtally.functions.dates import MONTHS, date_of
+from roomtally.functions.dates import date_of, month_names
 from roomtally.functions.distributions import binomial_upper_tail
 from roomtally.functions.missing import or_unknown, or_zero
 from roomtally.functions.numbers import ratio, sum_if
@@ -35,7 +34,7 @@ class PolicyAssumptions:
     deposit_deadlines: tuple[int, ...] = (0, 7, 14, 30, 60, 90)
     # What it costs to lodge a guest elsewhere, in nightly rates.
     walk_cost: float = 2.0
-    # The part of a stay's price that is paid as a deposit and lost on cancelling after the deadline.
+    # The part of a stay's price that is paid as a deposit, and lost by cancelling late.
     deposit_share: float = 0.2
     # The share of those late cancellations that the deposit prevents.
     deterrence: float = 0.15
@@ -75,11 +74,12 @@ def recommend_policy(
     """
     seasons = season_lookup(fill_by_type(history, skip=["adr"]))
     markets = _markets(history, incoming, model, seasons, assumptions)
-    return best_policies(_nights_by_demand(history, seasons).join(markets, list(_MARKET)), assumptions)
+    nights = _nights_by_demand(history, seasons)
+    return best_policies(nights.join(markets, list(_MARKET)), assumptions)
 
 
 def _with_season(rows: DataFrame, date: Column, seasons: Lookup) -> DataFrame:
-    dated = rows.withColumn(MONTH, F.element_at(F.lit(list(MONTHS)), F.month(date)))
+    dated = rows.withColumn(MONTH, F.element_at(month_names(), F.month(date)))
     return seasons.join_to(dated).withColumn("seasonality", or_unknown("seasonality"))
 
 
@@ -115,6 +115,7 @@ def _markets(
     canceled = sum_if(notice.isNotNull(), total_nights())
     deadlines = [days for days in assumptions.deposit_deadlines if days > 0]
     late = [ratio(sum_if(notice < days, total_nights()), canceled, 0.0) for days in deadlines]
+    late_share = F.map_from_arrays(F.lit([0, *deadlines]), F.array(F.lit(0.0), *late))
     past = (
         _with_season(model.score(with_time_on_books(stays(history))), arrival, seasons)
         .groupBy(*_MARKET)
@@ -125,7 +126,7 @@ def _markets(
                 otherwise=0.0,
             ).alias("mean_adr"),
             (F.sum(risk * total_nights()) / F.sum(total_nights())).alias("past_risk"),
-            F.map_from_arrays(F.lit([0, *deadlines]), F.array(F.lit(0.0), *late)).alias("late_share"),
+            late_share.alias("late_share"),
         )
     )
     nights = F.col("departure_day") - F.col("arrival_day")
@@ -153,9 +154,8 @@ def best_policies(nights: DataFrame, assumptions: PolicyAssumptions) -> DataFram
     """
     options = [
         F.struct(F.lit(level).alias("oversell_pct"), F.lit(days).alias("deposit_deadline_days"))
-        for level, days in product(
-            sorted({0, *assumptions.oversell_levels_pct}), sorted({0, *assumptions.deposit_deadlines})
-        )
+        for level in sorted({0, *assumptions.oversell_levels_pct})
+        for days in sorted({0, *assumptions.deposit_deadlines})
     ]
     capacity, deadline = F.col("capacity"), F.col("deposit_deadline_days")
     late_risk = F.col("predicted_risk") * F.col("late_share")[deadline]

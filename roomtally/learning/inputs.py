@@ -1,13 +1,16 @@
 """What a cancellation model learns from, and how a booking becomes its feature vector."""
 
+import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.functions.missing import or_unknown
+from roomtally.functions.missing import or_unknown, or_zero
 
 # Everything that a model may learn from. The status columns give the outcome away, and the
 # assigned room and the amendments are only known later, so none of them is here.
@@ -31,7 +34,7 @@ INPUTS = NUMERIC_INPUTS + LABEL_INPUTS
 # Rarer labels are pooled with unseen ones, which keeps each input's vocabulary within 200.
 _MIN_LABEL_SHARE = 0.005
 # Numbers beyond this are typing errors, and an infinite one would stop the training.
-_LARGEST_NUMBER = 1e6
+_LARGEST_NUMBER = 1_000_000
 
 
 def with_outcome(bookings: DataFrame) -> DataFrame:
@@ -46,48 +49,60 @@ def split_by_year(bookings: DataFrame, first_held_out: int) -> tuple[DataFrame,
     return known.where(year < first_held_out), known.where(year >= first_held_out)
 
 
+def log_odds(cancellations: float, bookings: float) -> float:
+    """The log-odds of cancelling, with half a booking added to each outcome to keep them finite."""
+    return math.log((cancellations + 0.5) / (bookings - cancellations + 0.5))
+
+
 @dataclass(frozen=True)
 class Encoding:
-    """The numeric inputs of a model, and the labels that it knows for each of its other inputs."""
+    """How each input of a model becomes one number.
+
+    A label stands for how far its log-odds of cancelling lie above those of all training bookings.
+    One that is rare or was never seen therefore stands for 0.
+    """
 
     numbers: list[str]
-    labels: dict[str, list[str]]
+    labels: dict[str, dict[str, float]]
 
     @classmethod
-    def learn(cls, training: DataFrame, inputs: Sequence[str], rows: int) -> "Encoding":
-        """Find the common labels among the ``rows`` training bookings."""
+    def learn(
+        cls, training: DataFrame, inputs: Sequence[str], rows: int, cancellations: int
+    ) -> "Encoding":
+        """Weigh the common labels of the training bookings, whose totals are given."""
         forbidden = [name for name in inputs if name not in INPUTS]
         if forbidden:
             raise ValueError(f"Not among the inputs that a model may use: {', '.join(forbidden)}")
-        labels = {name: [] for name in inputs if name in LABEL_INPUTS}
+        labels = {name: {} for name in inputs if name in LABEL_INPUTS}
         if labels:
-            counts = (
-                training.select(*(_label(name).alias(name) for name in labels))
-                .unpivot([], list(labels), "input", "label")
+            common = (
+                training.select("canceled", *(_label(name).alias(name) for name in labels))
+                .unpivot("canceled", list(labels), "input", "label")
                 .groupBy("input", "label")
-                .count()
+                .agg(F.count_if("canceled"), F.count("*").alias("bookings"))
+                .where(F.col("bookings") >= _MIN_LABEL_SHARE * rows)
             )
-            common = counts.where(F.col("count") >= _MIN_LABEL_SHARE * rows)
-            for name, label, _ in sorted(common.collect()):
-                labels[name].append(label)
+            for name, label, canceled, bookings in sorted(common.collect()):
+                labels[name][label] = log_odds(canceled, bookings) - log_odds(cancellations, rows)
         return cls([name for name in inputs if name in NUMERIC_INPUTS], labels)
 
-    def with_features(self, bookings: DataFrame) -> DataFrame:
-        """Append the vector ``features``. Missing values and unseen labels are no obstacle."""
-        normalised = bookings.withColumns({f"_{name}": _label(name) for name in self.labels})
-        indicators = [
-            (F.col(f"_{name}") == label).cast("double")
-            for name, known in self.labels.items()
-            for label in known
-        ]
-        vector = array_to_vector(F.array(*map(_number, self.numbers), *indicators))
-        return normalised.select(*bookings.columns, vector.alias("features"))
+    def features(self) -> list[Column]:
+        """One number per input, never null, whatever is missing or new in a booking."""
+        return [*map(_number, self.numbers), *starmap(_weight, self.labels.items())]
+
+    def with_vector(self, bookings: DataFrame) -> DataFrame:
+        """Append the ``features`` as the vector that MLlib takes."""
+        return bookings.withColumn("features", array_to_vector(F.array(*self.features())))
 
 
 def _number(name: str) -> Column:
     """On a log scale, which tames long tails and rates that are a hundred times too high."""
-    at_least_zero = F.greatest(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))
-    return F.log1p(F.least(at_least_zero, F.lit(_LARGEST_NUMBER)))
+    return F.expr(f"log1p(least(greatest(nanvl(double({name}), 0), 0), {_LARGEST_NUMBER}))")
+
+
+def _weight(name: str, weights: dict[str, float]) -> Column:
+    known = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
+    return or_zero(F.try_element_at(known, _label(name)))
 
 
 def _label(name: str) -> Column:

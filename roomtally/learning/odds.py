@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from roomtally.functions.missing import or_zero
 from roomtally.learning.inputs import with_outcome
 from roomtally.operators.cleaning import fill_by_type
-from roomtally.sources.scratch import measured
+from roomtally.scratch import measured
 
 # A Newton step this small leaves an error of about its square.
 _CONVERGED_STEP = 1e-6
@@ -69,7 +69,9 @@ def odds_ratios(bookings: DataFrame, penalty: float = 1.0) -> DataFrame:
     )
 
 
-def _maximise(patterns: DataFrame, terms: list[str], start: np.ndarray, penalty: float) -> np.ndarray:
+def _maximise(
+    patterns: DataFrame, terms: list[str], start: np.ndarray, penalty: float
+) -> np.ndarray:
     """Newton's method, halving any step that would lower the objective."""
     coefficients, objective = start, _evaluate(patterns, terms, start, penalty)
     step = objective.step

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.bookings import is_kept
-from roomtally.functions.dates import MONTHS
+from roomtally.functions.dates import is_month_name
 from roomtally.functions.missing import is_positive
 from roomtally.operators.cleaning import fill_by_type
 
@@ -25,13 +25,15 @@ _EFFECTS_SCHEMA = (
 )
 
 
-def rate_effects(bookings: DataFrame, tolerance: float = 1e-6, max_sweeps: int = 50_000) -> DataFrame:
+def rate_effects(
+    bookings: DataFrame, tolerance: float = 1e-6, max_sweeps: int = 50_000
+) -> DataFrame:
     """One row per hotel, factor and value, with effects that reproduce that value's mean rate.
 
     Spark sums the bookings into cells of hotel, month, room type and segment. A hotel has only as
     many cells as its labels allow, however many bookings it has, and is then fitted in one task.
     """
-    usable = is_kept() & is_positive("adr") & F.col("arrival_date_month").isin(*MONTHS)
+    usable = is_kept() & is_positive("adr") & is_month_name("arrival_date_month")
     cells = (
         fill_by_type(bookings.where(usable))
         .groupBy("hotel", *FACTORS)
@@ -41,7 +43,7 @@ def rate_effects(bookings: DataFrame, tolerance: float = 1e-6, max_sweeps: int =
 
 
 def _fitter(tolerance: float, max_sweeps: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Iterative proportional fitting, as a closure so that executors need not import this package."""
+    """Iterative proportional fitting, as a closure so that executors need not import it."""
 
     def fit(cells: pd.DataFrame) -> pd.DataFrame:
         codes, values = zip(*(pd.factorize(cells[factor]) for factor in FACTORS))

@@ -5,28 +5,25 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import classification
-from pyspark.ml.classification import ProbabilisticClassificationModel
+from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally import files
 from roomtally.errors import MissingInputError
-from roomtally.learning.inputs import INPUTS, Encoding
-from roomtally.sources import files
-from roomtally.sources.scratch import scratch_folder
+from roomtally.learning.inputs import INPUTS, Encoding, log_odds
 
 # A missed cancellation leaves a room empty, so the threshold favours recall.
 TARGET_RECALL = 0.85
 # The threshold is chosen among this many equal steps of risk.
 _THRESHOLD_STEPS = 1000
 
-# For each kind of model: its estimator, the class that loads it again, and its settings.
-CLASSIFIERS = {
-    "logistic": (
-        classification.LogisticRegression,
-        classification.LogisticRegressionModel,
-        {"regParam": 1e-4, "maxIter": 50, "tol": 1e-5},
-    ),
+LOGISTIC = "logistic"
+_LOGISTIC_SETTINGS = {"regParam": 1e-4, "maxIter": 50, "tol": 1e-5}
+
+# For each kind of tree ensemble: its estimator, the class that loads it again, and its settings.
+_ENSEMBLES = {
     "random_forest": (
         classification.RandomForestClassifier,
         classification.RandomForestClassificationModel,
@@ -39,23 +36,26 @@ CLASSIFIERS = {
     ),
 }
 
+MODEL_KINDS = (LOGISTIC, *_ENSEMBLES)
+
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A fitted model. Without both outcomes to learn from, every risk is the ``base_rate``."""
+    """A fitted model: either logistic ``coefficients``, with the intercept first, or ``trees``."""
 
     kind: str
     encoding: Encoding
-    base_rate: float
+    coefficients: Sequence[float] = ()
+    trees: ProbabilisticClassificationModel | None = None
     threshold: float = 0.5
-    classifier: ProbabilisticClassificationModel | None = None
 
     def score(self, bookings: DataFrame) -> DataFrame:
         """Append ``risk``, and ``flagged`` where it reaches the threshold. Takes a stream too."""
-        if self.classifier is None:
-            scored, risk = bookings, F.lit(self.base_rate)
+        if self.kind == LOGISTIC:
+            terms = zip([F.lit(1.0), *self.encoding.features()], self.coefficients)
+            scored, risk = bookings, 1 / (1 + F.exp(-sum(x * weight for x, weight in terms)))
         else:
-            scored = self.classifier.transform(self.encoding.with_features(bookings))
+            scored = self.trees.transform(self.encoding.with_vector(bookings))
             risk = vector_to_array(F.col("probability"))[1]
         with_risk = scored.select(*bookings.columns, risk.alias("risk"))
         return with_risk.withColumn("flagged", F.col("risk") >= self.threshold)
@@ -72,11 +72,11 @@ class RiskModel:
         return self
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model with its encoding and threshold, replacing an earlier one at that path."""
-        if self.classifier is not None:
-            self.classifier.write().overwrite().save(files.child(path, "classifier"))
-        settings = asdict(replace(self, classifier=None)) | {"classifier": bool(self.classifier)}
-        one_line = spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(settings)))
+        """Store the model with its encoding and threshold, replacing an earlier one at the path."""
+        if self.kind != LOGISTIC:
+            self.trees.write().overwrite().save(files.child(path, "trees"))
+        settings = json.dumps(asdict(replace(self, trees=None)))
+        one_line = spark.range(0, 1, numPartitions=1).select(F.lit(settings))
         one_line.write.mode("overwrite").text(files.child(path, "settings"))
 
     @classmethod
@@ -84,30 +84,25 @@ class RiskModel:
         if not files.exists(spark, files.child(path, "settings", "_SUCCESS")):
             raise MissingInputError(f"There is no risk model at {path}")
         settings = json.loads(spark.read.text(files.child(path, "settings")).first().value)
-        _, loader, _ = CLASSIFIERS[settings["kind"]]
-        fitted = loader.load(files.child(path, "classifier")) if settings["classifier"] else None
-        return cls(**settings | {"encoding": Encoding(**settings["encoding"]), "classifier": fitted})
+        if settings["kind"] != LOGISTIC:
+            _, loader, _ = _ENSEMBLES[settings["kind"]]
+            settings["trees"] = loader.load(files.child(path, "trees"))
+        return cls(**settings | {"encoding": Encoding(**settings["encoding"])})
 
 
-def train(training: DataFrame, kind: str = "logistic", inputs: Sequence[str] = INPUTS) -> RiskModel:
-    """Fit one of the ``CLASSIFIERS`` to all bookings, whose outcome is the boolean ``canceled``."""
-    rows, cancellations = training.agg(F.count("*"), F.count_if("canceled")).first()
-    model = RiskModel(kind, Encoding.learn(training, inputs, rows), cancellations / max(rows, 1))
-    if cancellations in (0, rows):
-        return model
-    examples = model.encoding.with_features(training).select(
-        "features", F.col("canceled").cast("double").alias("label")
-    )
-    return replace(model, classifier=_fit(kind, examples))
+def train(training: DataFrame, kind: str = LOGISTIC, inputs: Sequence[str] = INPUTS) -> RiskModel:
+    """Fit one of the ``MODEL_KINDS`` to all bookings, whose outcome is the boolean ``canceled``.
 
-
-def _fit(kind: str, examples: DataFrame) -> ProbabilisticClassificationModel:
-    """Fit a classifier and pass it through storage.
-
-    A fresh model drags its training summary, and with it the session, into every task. That fails
-    once the session has observed any metrics; a loaded model has no summary.
+    Without both outcomes to learn from, the model gives every booking the same risk.
     """
-    estimator, loader, settings = CLASSIFIERS[kind]
-    path = files.child(scratch_folder(examples.sparkSession, "classifier"), kind)
-    estimator(**settings).fit(examples).save(path)
-    return loader.load(path)
+    rows, cancellations = training.agg(F.count("*"), F.count_if("canceled")).first()
+    encoding = Encoding.learn(training, inputs, rows, cancellations)
+    if cancellations in (0, rows):
+        return RiskModel(LOGISTIC, encoding, [log_odds(cancellations, rows)])
+    examples = encoding.with_vector(training).selectExpr("features", "double(canceled) AS label")
+    if kind == LOGISTIC:
+        fitted = LogisticRegression(**_LOGISTIC_SETTINGS).fit(examples)
+        return RiskModel(kind, encoding, [fitted.intercept, *map(float, fitted.coefficients)])
+    estimator, _, settings = _ENSEMBLES[kind]
+    # The copy leaves the training summary behind, which would drag the session into every task.
+    return RiskModel(kind, encoding, trees=estimator(**settings).fit(examples).copy())

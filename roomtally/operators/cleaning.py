@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.dates import iso_date
-from roomtally.functions.missing import has_number, is_floating, nan_to_null, present
+from roomtally.functions.missing import has_number, is_floating, nan_to_null, or_unknown
+from roomtally.functions.names import quoted
 from roomtally.functions.numbers import sum_if, truncate
 from roomtally.operators.joins import Lookup
 from roomtally.operators.quantiles import exact_quantiles
@@ -102,16 +103,17 @@ def clean(bookings: DataFrame, medians: Lookup | None = None) -> DataFrame:
 
 def cleaning_report(bookings: DataFrame) -> CleaningReport:
     """Count what ``clean`` does to these bookings."""
-    fields = [field for field in bookings.schema if field.name not in (ROW_ID, STATUS_DATE)]
-    rows, status_dates, unreadable, *values = bookings.agg(
+    fillable = [name for name in bookings.columns if name not in (ROW_ID, STATUS_DATE)]
+    counts = nans_to_nulls(bookings).agg(
         F.count("*"),
+        F.expr(" + ".join(f"count({quoted(name)})" for name in fillable)),
         F.count(STATUS_DATE),
         F.count_if(has_unreadable_status_date()),
-        *(F.count(present(field)) for field in fields),
-    ).first()
+    )
+    rows, values, status_dates, unreadable = counts.first()
     return CleaningReport(
         rows=rows,
-        nulls_filled=rows * len(fields) - sum(values),
+        nulls_filled=rows * len(fillable) - values,
         nulls_left=rows - status_dates,
         unreadable_status_dates=unreadable,
     )
@@ -119,29 +121,27 @@ def cleaning_report(bookings: DataFrame) -> CleaningReport:
 
 def imputation_by_hotel(bookings: DataFrame) -> DataFrame:
     """Per hotel and column with missing values: how many ``clean`` fills, and by which rule."""
-    fields = [field for field in bookings.schema if field.name != ROW_ID]
-    nulls = {field.name: f"_nulls_{field.name}" for field in fields}
-    groups = bookings.groupBy(*RATE_GROUP).agg(
-        F.bool_or(has_number("adr")).alias("_has_rate"),
-        *(F.count_if(present(field).isNull()).alias(nulls[field.name]) for field in fields),
-    )
-    has_median = F.expr("_has_rate AND hotel IS NOT NULL AND customer_type IS NOT NULL")
-    hotels = groups.groupBy(F.coalesce("hotel", F.lit(UNKNOWN)).alias("_hotel")).agg(
-        sum_if(has_median, nulls["adr"]).alias("_by_median"),
-        *(F.sum(counted).alias(name) for name, counted in nulls.items()),
+    names = [name for name in bookings.columns if name != ROW_ID]
+    nulls = ", ".join(f"count(*) - count({quoted(name)})" for name in names)
+    has_median = "count(adr) > 0 AND hotel IS NOT NULL AND customer_type IS NOT NULL"
+    groups = (
+        nans_to_nulls(bookings)
+        .groupBy(*RATE_GROUP)
+        .agg(
+            F.expr(has_median).alias("has_median"),
+            F.map_from_arrays(F.lit(names), F.expr(f"array({nulls})")).alias("nulls"),
+        )
     )
-    column, before = F.col("column_name"), F.col("nulls_before")
-    by_median = F.when(column == "adr", F.col("_by_median")).otherwise(0)
-    left = F.when(column == STATUS_DATE, before).otherwise(0)
+    column = F.col("column_name")
+    by_median, left = F.col("has_median") & (column == "adr"), column == STATUS_DATE
     return (
-        hotels.unpivot(["_hotel", "_by_median"], list(nulls), "column_name", "nulls_before")
-        .where(before > 0)
-        .select(
-            F.col("_hotel").alias("hotel"),
-            column,
-            before,
-            by_median.alias("filled_by_median"),
-            (before - by_median - left).alias("filled_by_constant"),
-            left.alias("nulls_left"),
+        groups.select("hotel", "has_median", F.explode("nulls").alias("column_name", "nulls"))
+        .where("nulls > 0")
+        .groupBy(or_unknown("hotel").alias("hotel"), column)
+        .agg(
+            F.sum("nulls").alias("nulls_before"),
+            sum_if(by_median, "nulls").alias("filled_by_median"),
+            sum_if(~by_median & ~left, "nulls").alias("filled_by_constant"),
+            sum_if(left, "nulls").alias("nulls_left"),
         )
     )

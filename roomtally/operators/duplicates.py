@@ -11,7 +11,6 @@ copies before the shuffle, or spreads it over several tasks.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +24,14 @@ from roomtally.functions.bookings import (
     potential_revenue,
     total_nights,
 )
-from roomtally.functions.missing import filled, is_floating, is_true, or_zero
-from roomtally.functions.numbers import ratio
+from roomtally.functions.missing import is_floating, is_true, or_zero
+from roomtally.functions.names import quoted
+from roomtally.functions.numbers import ratio, sum_if
 from roomtally.operators.cleaning import cast_integers, fill_by_type
 from roomtally.operators.joins import Lookup, lookup_join
 from roomtally.operators.ranking import with_copy_numbers
 from roomtally.schema import ROW_ID
-from roomtally.sources.scratch import staged
+from roomtally.scratch import staged
 
 log = logging.getLogger(__name__)
 
@@ -103,10 +103,21 @@ def fingerprint_of(bookings: DataFrame) -> list[str]:
     return [name for name in bookings.columns if name not in STATUS_COLUMNS + _DELIVERY_COLUMNS]
 
 
+def _digest(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
+    """128 bits that stand for the columns' values, so that a count need not shuffle those.
+
+    The chance of any collision among 10**12 rows is about 10**-15. Even so, only reports use it;
+    whatever marks or deletes a booking compares the columns themselves.
+    """
+    nullable = [name for name in columns if rows.schema[name].nullable]
+    values = ", ".join([*map(quoted, columns), *(f"isnull({quoted(n)})" for n in nullable)])
+    return [F.expr(f"xxhash64({seed}, {values}) AS digest_{seed}") for seed in (1, 2)]
+
+
 def count_exact_duplicates(rows: DataFrame) -> DataFrame:
     """One row that tells how many rows repeat another in every column but the row id."""
     copies = F.col("count")
-    groups = rows.groupBy(*(name for name in rows.columns if name != ROW_ID)).count()
+    groups = rows.groupBy(_digest(rows, rows.drop(ROW_ID).columns)).count()
     return groups.agg(
         or_zero(F.sum(copies)).alias("total_rows"),
         F.count("*").alias("distinct_rows"),
@@ -119,7 +130,7 @@ def count_exact_duplicates(rows: DataFrame) -> DataFrame:
 def mark_repeats(bookings: DataFrame) -> DataFrame:
     """Each booking's place in, and the size of, the set of bookings with its fingerprint."""
     numbered = with_copy_numbers(
-        fill_by_type(bookings.drop(*STATUS_COLUMNS)), fingerprint_of(bookings)
+        fill_by_type(bookings), fingerprint_of(bookings), telling=("hotel", "lead_time", "adr")
     )
     repeated = (F.col("group_size") > 1).alias("is_repeated")
     return numbered.select(ROW_ID, "first_row_id", "group_size", "copy_number", repeated)
@@ -146,7 +157,7 @@ def fault_members(bookings: DataFrame, *aggregates: Column) -> DataFrame:
 
 
 def audit_surplus(bookings: DataFrame) -> DataFrame:
-    """Each surplus copy beside the booking that would be kept, for whoever approves the deletion."""
+    """Each surplus copy beside the booking that would stay, for whoever approves the deletion."""
     status = F.struct(*STATUS_COLUMNS)
     members = fault_members(bookings, F.min_by(status, ROW_ID).alias("_kept_status"))
     return members.where(F.col(ROW_ID) != F.col("first_row_id")).select(
@@ -194,15 +205,16 @@ def guard_outcomes(totals: DataFrame, guards: Sequence[DuplicateGuard]) -> DataF
 
 
 def drop_surplus_copies(
-    bookings: DataFrame, guard: DuplicateGuard = DuplicateGuard()
+    bookings: DataFrame, guard: DuplicateGuard = DuplicateGuard(), source: DataFrame | None = None
 ) -> tuple[DataFrame, DuplicateReport]:
     """Keep only the first booking of each fault group, unless the guard forbids it.
 
     The remaining bookings come back with their values untouched. Only self-booked ones are
-    shuffled, and only once.
+    shuffled, and only once. If the bookings are derived row for row from a stored ``source``, that
+    is counted in their place.
     """
-    survivors = staged(_surviving_self_booked(bookings), "self-booked")
-    outcome = guard_outcomes(_surplus_totals(bookings, survivors), [guard])
+    survivors = staged(_surviving_self_booked(bookings))
+    outcome = guard_outcomes(_surplus_totals(source or bookings, survivors), [guard])
     report = DuplicateReport(**outcome.drop("threshold_pct", "on_exceed").first().asDict())
     if report.exceeded:
         finding = (
@@ -224,24 +236,23 @@ def _surviving_self_booked(bookings: DataFrame) -> DataFrame:
     Of any group at most the first and the last row can stay: both of a pair, else the first. That
     makes the rule an aggregate, with no window and no join back.
     """
-    fingerprint = [bookings.schema[name] for name in fingerprint_of(bookings)]
+    fingerprint = fingerprint_of(bookings)
     # A column that filling cannot change is read back from the key and need not be carried along.
-    in_key = [field.name for field in fingerprint if not (field.nullable or is_floating(field))]
+    fillable = {field.name for field in bookings.schema if field.nullable or is_floating(field)}
+    in_key = [name for name in fingerprint if name not in fillable]
     carried = F.struct(*(name for name in bookings.columns if name not in in_key))
-    keys = {f"_key_{field.name}": filled(field) for field in fingerprint}
     groups = (
-        bookings.where(is_self_booked())
-        .withColumns(keys)
-        .groupBy(F.xxhash64(*keys), *keys)
+        fill_by_type(bookings.where(is_self_booked()).withColumn("_carried", carried))
+        # The leading hash settles nearly all comparisons of the sort that this aggregate needs.
+        .groupBy(F.xxhash64(*fingerprint), *fingerprint)
         .agg(
             F.count("*").alias("copies"),
-            F.min_by(carried, ROW_ID).alias("_first"),
-            F.max_by(carried, ROW_ID).alias("_last"),
+            F.min_by("_carried", ROW_ID).alias("_first"),
+            F.max_by("_carried", ROW_ID).alias("_last"),
         )
     )
     staying = F.when(F.col("copies") == 2, F.array("_first", "_last")).otherwise(F.array("_first"))
-    from_key = [F.col(f"_key_{name}").alias(name) for name in in_key]
-    return groups.select("copies", *from_key, F.inline(staying))
+    return groups.select("copies", *in_key, F.inline(staying))
 
 
 def flag_near_copies(bookings: DataFrame) -> DataFrame:
@@ -270,45 +281,51 @@ def drop_flagged(flagged: DataFrame) -> DataFrame:
 def compare_rules(bookings: DataFrame) -> DataFrame:
     """Per hotel, the bookings and the revenue that each of three rules would delete.
 
-    'blind' removes every exact repeat, 'strict' the form fault's copies, and 'wide' its near copies.
+    'blind' removes every exact repeat, 'strict' the form fault's copies, and 'wide' its near
+    copies too. A booking joins one group per rule that concerns it, so one pass serves all three.
     """
-    complete = fill_by_type(bookings)
-    exact = complete.groupBy(*fingerprint_of(bookings), *STATUS_COLUMNS).agg(
-        F.count("*").alias("copies")
-    )
-    surplus = F.col("copies") - 1
-
-    def removed(rule: str, rows: Column, revenue: Column) -> list[Column]:
-        return [rows.alias(f"{rule}_rows"), F.when(rows > 0, revenue).alias(f"{rule}_revenue")]
-
-    own_nights = F.when(has_no_intermediary(), total_nights())
-    near = (
-        complete.where(is_direct_transient())
-        .groupBy(*NEAR_COPY_FINGERPRINT)
+    complete, fingerprint = fill_by_type(bookings), fingerprint_of(bookings)
+    everyone, self_booked = F.lit(True), is_self_booked()
+    # Per rule: who joins a group, what its members share, and which of them may be removed.
+    rules = {
+        "blind": (everyone, [*fingerprint, *STATUS_COLUMNS], everyone),
+        "strict": (self_booked, fingerprint, everyone),
+        "wide": (is_direct_transient(), NEAR_COPY_FINGERPRINT, self_booked),
+    }
+    memberships = [
+        F.when(
+            joins,
+            F.struct(
+                F.lit(rule).alias("rule"),
+                *_digest(complete, shared),
+                F.when(removable, potential_revenue()).alias("at_stake"),
+            ),
+        )
+        for rule, (joins, shared, removable) in rules.items()
+    ]
+    spared = F.min_by("at_stake", ROW_ID)
+    groups = (
+        complete.select(ROW_ID, "hotel", F.inline(F.array(*memberships)))
+        .dropna(subset="rule")
+        .groupBy("hotel", "rule", "digest_1", "digest_2")
         .agg(
             F.count("*").alias("copies"),
-            F.count(own_nights).alias("own_rows"),
-            F.sum(own_nights).alias("own_nights"),
-            F.min_by(own_nights, ROW_ID).alias("spared_nights"),
+            (F.count("at_stake") - spared.isNotNull().cast("bigint")).alias("rows"),
+            (F.sum("at_stake") - or_zero(spared)).alias("revenue"),
         )
-        .where(F.col("copies") >= FAULT_COPIES)
     )
-    near_rows = F.col("own_rows") - F.col("spared_nights").isNotNull().cast("bigint")
-    near_nights = F.col("own_nights") - or_zero("spared_nights")
-    parts = [
-        exact.select(
-            "hotel",
-            F.col("copies").alias("bookings"),
-            *removed("blind", surplus, surplus * potential_revenue()),
-        ),
-        fault_groups(bookings).select(
-            "hotel", *removed("strict", surplus, surplus * potential_revenue())
-        ),
-        near.select("hotel", *removed("wide", near_rows, F.col("adr") * near_nights)),
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    return stacked.groupBy("hotel").agg(
-        *(or_zero(F.sum(name)).alias(name) for name in stacked.columns if name != "hotel")
+    is_blind = F.col("rule") == "blind"
+    return (
+        groups.where(is_blind | (F.col("copies") >= FAULT_COPIES))
+        .groupBy("hotel")
+        .agg(
+            sum_if(is_blind, "copies").alias("bookings"),
+            *(
+                sum_if(F.col("rule") == rule, measure).alias(f"{rule}_{measure}")
+                for rule in rules
+                for measure in ("rows", "revenue")
+            ),
+        )
     )
 
 

@@ -4,12 +4,21 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from roomtally.functions.missing import is_true
+from roomtally.functions.names import quoted
 from roomtally.schema import ROW_ID
+from roomtally.scratch import measured
 from roomtally.session import broadcast_limit, hot_key_rows, shuffle_partitions
-from roomtally.sources.scratch import measured
 
 # At most this many keys count as hot, which bounds their broadcast at under 2 MB.
 MAX_HOT_KEYS = 100_000
@@ -27,18 +36,19 @@ class Lookup:
     def __init__(self, rows: DataFrame, keys: Sequence[str], **aggregates: Column):
         """Further ``aggregates`` are evaluated in the same pass and kept in ``totals``."""
         self.keys = list(keys)
-        row_bytes = sum(_bytes_of(F.col(field.name), field.dataType) for field in rows.schema)
-        self.rows, self.totals = measured(rows, bytes=F.sum(F.lit(row_bytes)), **aggregates)
+        row_bytes = " + ".join(_bytes_of(quoted(f.name), f.dataType) for f in rows.schema)
+        self.rows, self.totals = measured(rows, bytes=F.expr(f"sum({row_bytes})"), **aggregates)
         self.is_small = (self.totals["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
 
-    def join_to(self, facts: DataFrame, how: str = "left") -> DataFrame:
+    def join_to(self, facts: DataFrame, how: str = "left", unique: bool = False) -> DataFrame:
         """``facts.join(lookup, keys, how)``, with the facts' columns first and in their order.
 
-        ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Null keys match nothing.
+        ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Null keys match nothing. Facts that
+        are ``unique`` in the keys are not searched for hot ones.
         """
         if self.is_small:
             joined = facts.join(F.broadcast(self.rows), self.keys, how)
-        elif facts.isStreaming or (hot := hot_keys(facts, self.keys)) is None:
+        elif unique or facts.isStreaming or (hot := hot_keys(facts, self.keys)) is None:
             joined = facts.join(self.rows, self.keys, how)
         else:
             joined = self._salted_join(facts, hot, how)
@@ -93,12 +103,15 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return hot.select(KEY_HASH, salts.alias("_salts"))
 
 
-def _bytes_of(value: Column, data_type: DataType) -> Column | int:
-    """About the space that a value takes in a broadcast row."""
+def _bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about the space that a value takes in a broadcast row."""
     if isinstance(data_type, StructType):
-        return 16 + sum(_bytes_of(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, (ArrayType, MapType)):
-        return 4 * _bytes_of(value.cast("string"), StringType())
+        fields = (_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in data_type)
+        return " + ".join(["16L", *fields])
     if isinstance(data_type, (StringType, BinaryType)):
-        return 16 + F.coalesce(F.octet_length(value), F.lit(0)).cast("bigint")
-    return 8
+        return f"16L + coalesce(octet_length({value}), 0)"
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, NumericType):
+        return f"32L + 8L * coalesce(array_size({value}), 0)"
+    if isinstance(data_type, (ArrayType, MapType)):
+        return f"32L + 8L * coalesce(octet_length(string({value})), 0)"
+    return "8L"

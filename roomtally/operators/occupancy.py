@@ -18,19 +18,32 @@ from roomtally.functions.dates import (
     date_of,
     day_number,
     days_within_month,
-    month_starts,
+    month_index,
+    month_start,
 )
-from roomtally.functions.missing import or_zero
 from roomtally.functions.numbers import ratio, sum_if
 from roomtally.operators.cleaning import fill_by_type
 from roomtally.operators.intervals import each_point, overlap_spans, span_length
 from roomtally.operators.joins import lookup_join
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
 
+# The columns that say which room a booking holds, and when.
+STAY_COLUMNS = (
+    "hotel",
+    "assigned_room_type",
+    "arrival_date_year",
+    "arrival_date_month",
+    "arrival_date_day_of_month",
+    "stays_in_weekend_nights",
+    "stays_in_week_nights",
+)
+
 # A night is tight once this percentage of a room type's capacity is taken.
 TIGHT_PCT = 90
 # Fifty-two weeks back is the same weekday a year ago.
 _DAYS_TO_LAST_YEAR = 364
+# A page of the calendar holds this many days of one room type.
+_PAGE_DAYS = 32
 
 
 def stays(bookings: DataFrame) -> DataFrame:
@@ -57,8 +70,8 @@ def kept_stays(bookings: DataFrame) -> DataFrame:
 
 
 def undated_bookings(bookings: DataFrame) -> DataFrame:
-    """The bookings that are not cancelled but cannot be placed on the calendar."""
-    return bookings.where(is_kept() & arrival_date().isNull())
+    """The stays that are not cancelled but cannot be placed on the calendar."""
+    return bookings.where(is_kept() & arrival_date().isNull()).select(ROW_ID, *STAY_COLUMNS)
 
 
 def each_night(held: DataFrame) -> DataFrame:
@@ -69,8 +82,9 @@ def each_night(held: DataFrame) -> DataFrame:
 
 def each_month(held: DataFrame) -> DataFrame:
     """One row per stay and ``month_start`` of a month in which it has a night."""
-    months = month_starts(date_of("arrival_day"), date_of(F.col("departure_day") - 1))
-    return held.withColumn("month_start", F.explode(months))
+    first, last = date_of("arrival_day"), date_of(F.col("departure_day") - 1)
+    months = F.explode(F.sequence(month_index(first), month_index(last)))
+    return held.withColumn("month", months).withColumn("month_start", month_start(F.col("month")))
 
 
 def each_date(spans: DataFrame) -> DataFrame:
@@ -206,17 +220,13 @@ def monthly_revpar(bookings: DataFrame) -> DataFrame:
 
 def _with_empty_months(sales: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add a row of zeros for each month that is missing between two of a hotel's months."""
-    following = F.lead("month_start").over(Window.partitionBy("hotel").orderBy("month_start"))
-    until = F.coalesce(F.add_months(following, -1), "month_start")
-    is_own = F.col("_month") == F.col("month_start")
+    own, month = month_index("month_start"), F.col("month")
+    following = F.lead(own).over(Window.partitionBy("hotel").orderBy("month_start"))
     return (
-        sales.withColumn("_until", until)
-        .withColumn("_month", F.explode(month_starts("month_start", "_until")))
-        .select(
-            "hotel",
-            F.col("_month").alias("month_start"),
-            *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures),
-        )
+        sales.withColumn("until", F.coalesce(following - 1, own))
+        .withColumn("month", F.explode(F.sequence(own, "until")))
+        .withColumns({name: F.when(month == own, F.col(name)).otherwise(0) for name in measures})
+        .select("hotel", month_start(month).alias("month_start"), *measures)
     )
 
 
@@ -244,24 +254,48 @@ def tight_runs(bookings: DataFrame, tight_pct: int = TIGHT_PCT) -> DataFrame:
 def stay_density(bookings: DataFrame) -> DataFrame:
     """How full each booking's room type was during its stay, whether or not it was cancelled.
 
-    The figures are worked out once per distinct stay, however many bookings share it.
+    A stay is not expanded into nights. It looks up the one or two calendar pages that it touches,
+    and reads its nights' sum and peak from those.
     """
-    stay_keys = [*ROOM_TYPE_KEYS, "arrival_day", "departure_day"]
-    held = stays(bookings).select(ROW_ID, *stay_keys, is_kept().alias("kept"))
-    distinct = held.groupBy(*stay_keys).agg(
-        F.count("*").alias("booked"), F.count_if("kept").alias("kept")
+    held = stays(bookings)
+    pages = F.sequence(_page_of(F.col("arrival_day")), _page_of(F.col("departure_day") - 1))
+    pieces = held.select(
+        ROW_ID, *ROOM_TYPE_KEYS, "arrival_day", "departure_day", F.explode(pages).alias("page")
     )
-    spans = stay_spans(distinct, ROOM_TYPE_KEYS, booked=F.col("booked"), rooms_occupied=F.col("kept"))
-    dates = each_date(with_capacity(spans)).select(
-        *ROOM_TYPE_KEYS, "stay_date", ratio("rooms_occupied", "capacity").alias("density")
+    first = F.greatest("arrival_day", F.col("page") * _PAGE_DAYS)
+    nights = F.least("departure_day", (F.col("page") + 1) * _PAGE_DAYS) - first
+    placed = lookup_join(pieces, _calendar_pages(held), [*ROOM_TYPE_KEYS, "page"]).withColumns(
+        {"at": F.array_position("days", first).cast("int"), "nights": nights.cast("int")}
     )
-    per_stay = (
-        each_night(distinct)
-        .join(dates, [*ROOM_TYPE_KEYS, "stay_date"])
-        .groupBy(*stay_keys)
-        .agg(F.avg("density").alias("mean_density"), F.max("density").alias("peak_density"))
+    rooms = F.sum(F.expr("running[at + nights - 2] - running[at - 1] + rooms[at - 1]"))
+    peak, capacity = F.max(F.array_max(F.slice("rooms", "at", "nights"))), F.max("capacity")
+    return placed.groupBy(ROW_ID).agg(
+        F.sum("nights").alias("nights"),
+        ratio(rooms / F.sum("nights"), capacity).alias("mean_density"),
+        ratio(peak, capacity).alias("peak_density"),
     )
-    nights = F.col("departure_day") - F.col("arrival_day")
-    return lookup_join(held, per_stay, stay_keys).select(
-        ROW_ID, nights.alias("nights"), "mean_density", "peak_density"
+
+
+def _page_of(day: Column) -> Column:
+    return F.floor(day / _PAGE_DAYS)
+
+
+def _calendar_pages(held: DataFrame) -> DataFrame:
+    """Per room type and page: its ``capacity``, and arrays over the ``days`` that any stay holds,
+    with the occupied ``rooms`` and their ``running`` total."""
+    spans = stay_spans(held, ROOM_TYPE_KEYS, booked=F.lit(1), rooms_occupied=is_kept())
+    rooms, day = F.col("rooms_occupied"), F.col("day")
+    by_date = Window.partitionBy(*ROOM_TYPE_KEYS).orderBy("span_start")
+    running = F.col("by_span_end") - rooms * (F.col("span_end") - 1 - day)
+    nights = F.sort_array(F.collect_list(F.struct(day, rooms, running.alias("running"))))
+    return (
+        with_capacity(spans)
+        .withColumn("by_span_end", F.sum(rooms * span_length()).over(by_date))
+        .withColumn("day", F.explode(F.sequence("span_start", F.col("span_end") - 1)))
+        .groupBy(*ROOM_TYPE_KEYS, "capacity", _page_of(day).alias("page"))
+        .agg(
+            nights["day"].alias("days"),
+            nights["rooms_occupied"].alias("rooms"),
+            nights["running"].alias("running"),
+        )
     )

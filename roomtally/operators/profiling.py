@@ -1,12 +1,15 @@
 """Exact profiles of any table: sizes, missing values, distinct values and frequencies."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
-from roomtally.functions.missing import is_floating, present
+from roomtally.functions.missing import is_floating
+from roomtally.functions.names import quoted
+from roomtally.operators.cleaning import nans_to_nulls
 from roomtally.operators.ranking import top_per_group, with_rank
 from roomtally.schema import ROW_ID
 
@@ -23,25 +26,43 @@ LABEL_COLUMNS = (
     "reservation_status",
 )
 
+# How a value of each kind is shown.
+_AS_TEXT = {
+    "bigint": "string(value)",
+    "double": "if(value IS NULL, NULL, format_string('%.2f', round(value, 2)))",
+    "string": "value",
+}
+
 
 def data_fields(rows: DataFrame) -> list[StructField]:
     """All columns but the load position, which says nothing about a booking."""
     return [field for field in rows.schema if field.name != ROW_ID]
 
 
+def per_column(rows: DataFrame, **aggregates: str) -> DataFrame:
+    """One row per column with its name, position and type and the aggregates, from a single pass.
+
+    Each aggregate is SQL in which ``{0}`` stands for the column, with NaN read as null.
+    """
+    fields = data_fields(rows)
+    figures = ", ".join(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())
+    entries = ", ".join(
+        f"struct({position}L AS column_position, '{field.dataType.simpleString()}' AS data_type, "
+        f"{figures.format(quoted(field.name))})"
+        for position, field in enumerate(fields, start=1)
+    )
+    by_name = F.map_from_arrays(F.lit([field.name for field in fields]), "entries")
+    return (
+        nans_to_nulls(rows)
+        .selectExpr(f"array({entries}) AS entries")
+        .select(F.explode(by_name).alias("column_name", "entry"))
+        .select("column_name", "entry.*")
+    )
+
+
 def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column with its position, type and counts, from a single pass."""
-    entries = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(position).cast("bigint").alias("column_position"),
-            F.lit(field.dataType.simpleString()).alias("data_type"),
-            F.count("*").alias("total_rows"),
-            F.count(present(field)).alias("non_null_count"),
-        )
-        for position, field in enumerate(data_fields(rows), start=1)
-    ]
-    counts = rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    """One row per column with its position, type and counts."""
+    counts = per_column(rows, total_rows="count(*)", non_null_count="count({0})")
     return counts.withColumn("null_count", F.col("total_rows") - F.col("non_null_count"))
 
 
@@ -55,46 +76,45 @@ def distinct_values(rows: DataFrame, show_all_up_to: int = 10, show_first: int =
 
     A column with at most ``show_all_up_to`` values shows them all, any other its ``show_first``.
     """
-    cells = rows.select(ROW_ID, F.inline(F.array(*map(_typed_cell, data_fields(rows)))))
-    values = cells.groupBy("column_name", "whole", "real", "text").agg(
-        F.min(ROW_ID).alias("first_row_id")
-    )
+    kinds = dict.fromkeys(map(_kind, data_fields(rows)))
+    values = reduce(DataFrame.union, (_first_sightings(rows, kind) for kind in kinds))
+    # Both uses of the values need the same columns, so that Spark computes them only once.
     sizes = values.groupBy("column_name").agg(F.count("first_row_id").alias("distinct_count"))
     earliest = top_per_group(
         values, ["column_name"], ["first_row_id"], max(show_all_up_to, show_first), "seen_order"
     )
-    two_decimals = F.when(F.col("real").isNotNull(), F.format_string("%.2f", F.round("real", 2)))
     return (
         earliest.join(sizes, "column_name")
         .where((F.col("distinct_count") <= show_all_up_to) | (F.col("seen_order") <= show_first))
-        .select(
-            "column_name",
-            "seen_order",
-            F.coalesce("text", F.col("whole").cast("string"), two_decimals).alias("value_text"),
-            "first_row_id",
-            "distinct_count",
-        )
+        .select("column_name", "seen_order", "value_text", "first_row_id", "distinct_count")
     )
 
 
-def _typed_cell(field: StructField) -> Column:
-    """A value in the slot of its type, so that only the few values shown are turned into text."""
+def _kind(field: StructField) -> str:
     if is_floating(field):
-        own_slot = "real"
-    else:
-        own_slot = "whole" if isinstance(field.dataType, IntegralType) else "text"
-    slots = [
-        (present(field) if slot == own_slot else F.lit(None)).cast(data_type).alias(slot)
-        for slot, data_type in (("whole", "bigint"), ("real", "double"), ("text", "string"))
-    ]
-    return F.struct(F.lit(field.name).alias("column_name"), *slots)
+        return "double"
+    return "bigint" if isinstance(field.dataType, IntegralType) else "string"
+
+
+def _first_sightings(rows: DataFrame, kind: str) -> DataFrame:
+    """Each different value of the columns of one kind, with the lowest row id that holds it."""
+    names = [quoted(field.name) for field in data_fields(rows) if _kind(field) == kind]
+    return (
+        nans_to_nulls(rows.selectExpr(ROW_ID, *(f"{kind}({name}) AS {name}" for name in names)))
+        .unpivot(ROW_ID, names, "column_name", "value")
+        .groupBy("column_name", "value")
+        .agg(F.min(ROW_ID).alias("first_row_id"))
+        .selectExpr("column_name", f"{_AS_TEXT[kind]} AS value_text", "first_row_id")
+    )
 
 
 def value_frequencies(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """How often each value of the columns occurs, ranked per column with the commonest first."""
-    as_text = rows.select(*(present(rows.schema[c]).cast("string").alias(c) for c in columns))
+    names = [quoted(name) for name in columns]
     counts = (
-        as_text.unpivot([], list(columns), "column_name", "value_text")
+        nans_to_nulls(rows)
+        .selectExpr(*(f"string({name}) AS {name}" for name in names))
+        .unpivot([], names, "column_name", "value_text")
         .dropna(subset="value_text")
         .groupBy("column_name", "value_text")
         .agg(F.count("*").alias("bookings"))

@@ -4,13 +4,14 @@ Spark's ``percentile`` and ``median`` hold every distinct value of a group in on
 values are only counted per cell of a histogram. The counts show which cells hold the wanted
 ranks; those cells become the brackets of the next pass, which divides them more finely, until
 every bracket is a single value. Prices usually take two passes over two or three columns.
+
+A cell is a row with its ``_low`` and ``_high`` value, its ``_count`` of values, the number of the
+group's values ``_below`` it, and the group's ``_total``.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.missing import has_number
@@ -19,9 +20,9 @@ from roomtally.schema import ROW_ID
 from roomtally.session import hot_key_rows
 
 # The first pass knows no bounds, so its cells are logarithmic and about 3% wide.
-_CELLS_PER_E_FOLD = 32
+_FIRST_CELLS = "rint(32 * signum(_value) * log1p(abs(double(_value))))"
 # Later passes divide each bracket evenly.
-_CELLS_PER_BRACKET = 1024
+_FINER_CELLS = "floor(1024 * try_divide(_value - _low, _high - _low))"
 
 
 def exact_quantiles(
@@ -32,74 +33,70 @@ def exact_quantiles(
     With the group's n values sorted, fraction f is the value at zero-based position f(n-1),
     interpolated linearly. Missing values and rows with a null key are left out.
     """
-    value = F.col("_value")
     values = (
         rows.where(has_number(column))
         .dropna(subset=list(keys))
         .select(*keys, *{ROW_ID}.intersection(rows.columns), F.col(column).alias("_value"))
     )
-    members = values.withColumns({"_below": F.lit(0), "_total": F.lit(None).cast("bigint")})
-    cell = F.rint(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * _CELLS_PER_E_FOLD)
-
+    members = values.selectExpr("*", "0L AS _below", "bigint(NULL) AS _total")
+    cell = _FIRST_CELLS
     while True:
         brackets = Lookup(
             _wanted_cells(members, keys, cell, fractions.values()),
             keys,
-            fullest=F.max(F.when(F.col("_low") < F.col("_high"), F.col("_count"))),
+            fullest=F.expr("max(if(_low < _high, _count, NULL))"),
         )
         if brackets.totals["fullest"] is None:
             return _interpolate(brackets.rows, keys, fractions)
         members = brackets.join_to(values, "inner").where("_value BETWEEN _low AND _high")
         if brackets.totals["fullest"] <= hot_key_rows(rows.sparkSession):
-            single_values = _wanted_cells(members, keys, value, fractions.values())
+            single_values = _wanted_cells(members, keys, "_value", fractions.values())
             return _interpolate(single_values, keys, fractions)
-        share = F.try_divide(value - F.col("_low"), F.col("_high") - F.col("_low"))
-        cell = F.floor(share * _CELLS_PER_BRACKET)
+        cell = _FINER_CELLS
 
 
-def _position(fraction: float) -> Column:
-    return (F.col("_total") - 1) * float(fraction)
+def _position(fraction: float) -> str:
+    return f"((_total - 1) * {float(fraction)!r}D)"
 
 
-def _holds(rank: Column) -> Column:
-    return (F.col("_below") <= rank) & (rank < F.col("_below") + F.col("_count"))
+def _holds_neighbours(fraction: float) -> list[str]:
+    """Whether a cell holds the rank at or below a fraction's position, and the one at or above."""
+    ranks = (f"{bound}({_position(fraction)})" for bound in ("floor", "ceil"))
+    return [f"(_below <= {rank} AND {rank} < _below + _count)" for rank in ranks]
 
 
 def _wanted_cells(
-    members: DataFrame, keys: Sequence[str], cell: Column, fractions: Iterable[float]
+    members: DataFrame, keys: Sequence[str], cell: str, fractions: Iterable[float]
 ) -> DataFrame:
     """Divide each bracket into cells and keep those that hold a rank next to a wanted position.
 
-    A bracket is known by ``_below``, the number of the group's values that are smaller. The
-    group's size ``_total`` is null in the first pass, whose one bracket is the whole group.
+    ``_total`` is null in the first pass, whose one bracket is the whole group.
     """
-    cells = members.groupBy(*keys, "_below", "_total", cell.alias("_cell")).agg(
+    cells = members.groupBy(*keys, "_below", "_total", F.expr(f"{cell} AS _cell")).agg(
         F.min("_value").alias("_low"), F.max("_value").alias("_high"), F.count("*").alias("_count")
     )
     in_order = Window.partitionBy(*keys, "_below").orderBy("_low")
     bracket = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    placed = cells.select(
+    # By group rather than by bracket, so that interpolating needs no further shuffle.
+    placed = cells.repartition(*keys).select(
         *keys,
         "_low",
         "_high",
         "_count",
-        (F.col("_below") + F.sum("_count").over(in_order) - F.col("_count")).alias("_below"),
+        (F.expr("_below - _count") + F.sum("_count").over(in_order)).alias("_below"),
         F.coalesce("_total", F.sum("_count").over(bracket)).alias("_total"),
     )
-    ranks = [bound(_position(fraction)) for fraction in fractions for bound in (F.floor, F.ceil)]
-    return placed.where(reduce(or_, map(_holds, ranks)))
+    return placed.where(" OR ".join(test for f in fractions for test in _holds_neighbours(f)))
 
 
 def _interpolate(
     single_values: DataFrame, keys: Sequence[str], fractions: Mapping[str, float]
 ) -> DataFrame:
-    def quantile(fraction: float) -> Column:
-        position = _position(fraction)
-        lower = F.max(F.when(_holds(F.floor(position)), F.col("_low"))).cast("double")
-        upper = F.max(F.when(_holds(F.ceil(position)), F.col("_low"))).cast("double")
-        weight = F.max(position - F.floor(position))
-        return F.when(lower == upper, lower).otherwise((1 - weight) * lower + weight * upper)
+    def quantile(fraction: float) -> str:
+        lower, upper = (f"double(max(if({t}, _low, NULL)))" for t in _holds_neighbours(fraction))
+        weight = f"max({_position(fraction)} % 1)"
+        return f"if({lower} = {upper}, {lower}, (1 - {weight}) * {lower} + {weight} * {upper})"
 
     return single_values.groupBy(*keys).agg(
-        *(quantile(fraction).alias(name) for name, fraction in fractions.items())
+        *(F.expr(quantile(fraction)).alias(name) for name, fraction in fractions.items())
     )

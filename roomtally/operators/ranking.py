@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomtally.operators.joins import KEY_HASH, hot_keys, lookup_join
 from roomtally.schema import ROW_ID
-from roomtally.sources.scratch import checkpointed
+from roomtally.scratch import checkpointed
 
 Ordering = Sequence[Column | str]
 
@@ -63,16 +63,19 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Ordering, name: str)
     return lookup_join(positioned, starts, ["_group"]).select(*rows.columns, rank.alias(name))
 
 
-def with_copy_numbers(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_copy_numbers(
+    rows: DataFrame, keys: Sequence[str], telling: Sequence[str] = ()
+) -> DataFrame:
     """Add each row's ``first_row_id``, ``group_size`` and ``copy_number`` among equal keys.
 
     For very many groups, of which a few may be huge. Ordinary groups take one window; the hot
-    ones are numbered range by range. Null is a key value like any other.
+    ones are numbered range by range. Null is a key value like any other. Hot groups are looked
+    for by the few ``telling`` keys, if those are given, which spares reading the others twice.
     """
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, telling or keys)
     if hot is None:
         return _number_small_groups(rows, keys)
-    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*keys))
+    hashed = rows.withColumn(KEY_HASH, F.xxhash64(*(telling or keys)))
     small, large = (
         hashed.join(F.broadcast(hot), KEY_HASH, how).drop(KEY_HASH)
         for how in ("left_anti", "left_semi")

@@ -51,7 +51,7 @@ def _highest(rates: DataFrame, count: int) -> DataFrame:
 
 
 def two_highest(rates: DataFrame) -> DataFrame:
-    """Per room type, the highest rate as ``bar`` and the next, or the same, as ``segundo_valor``."""
+    """Per room type, the top rate as ``bar`` and the next, or the same, as ``segundo_valor``."""
     return (
         _highest(rates, 2)
         .groupBy(*ROOM_TYPE_KEYS)

@@ -7,7 +7,7 @@ hotel's size does not matter to them.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.functions.dates import MONTHS, month_number
+from roomtally.functions.dates import is_month_name, month_names, month_number
 from roomtally.functions.missing import nan_to_null
 from roomtally.functions.numbers import sum_if
 from roomtally.operators.joins import Lookup
@@ -20,8 +20,8 @@ SEASONS = ("Low", "Medium", "High")
 def monthly_demand(bookings: DataFrame) -> DataFrame:
     """Demand and price per hotel and month name, with years pooled and cancellations included.
 
-    ``total_reservas`` counts the ``bookings`` that have a rate and ``precio_promedio`` is their mean
-    rate. ``ingreso_proxy``, the product of the two, stands for the month's revenue.
+    ``total_reservas`` counts the ``bookings`` that have a rate and ``precio_promedio`` is their
+    mean rate. ``ingreso_proxy``, the product of the two, stands for the month's revenue.
     """
     rate = nan_to_null("adr")
     return bookings.groupBy(*SEASON_KEYS).agg(
@@ -34,19 +34,20 @@ def monthly_demand(bookings: DataFrame) -> DataFrame:
 
 def complete_months(demand: DataFrame) -> DataFrame:
     """Exactly twelve rows per hotel: absent months get nulls and misspelt ones are left out."""
-    measures = [name for name in demand.columns if name not in SEASON_KEYS]
-    year = F.array(*(F.max(F.when(F.col(MONTH) == name, F.struct(*measures))) for name in MONTHS))
+    measures = F.struct(*(name for name in demand.columns if name not in SEASON_KEYS))
+    at_most_twelve = F.collect_list(F.when(is_month_name(MONTH), F.struct(MONTH, measures)))
     return (
         demand.groupBy("hotel")
-        .agg(F.map_from_arrays(F.lit(list(MONTHS)), year).alias("year"))
-        .select("hotel", F.explode("year").alias(MONTH, "measures"))
+        .agg(F.map_from_entries(at_most_twelve).alias("year"))
+        .select("hotel", "year", F.explode(month_names()).alias(MONTH))
+        .withColumn("measures", F.try_element_at("year", MONTH))
         .select(*SEASON_KEYS, "measures.*")
     )
 
 
 def _comparable_proxy() -> Column:
     """The revenue proxy at four decimals, so that the order of a sum cannot break a tie."""
-    return F.when(F.col(MONTH).isin(*MONTHS), F.round("ingreso_proxy", 4))
+    return F.when(is_month_name(MONTH), F.round("ingreso_proxy", 4))
 
 
 def label_seasons(demand: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def project(
     rename: Mapping[str, str] | None = None,
     constants: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Select, drop, rename and add constants, in that order. Absent names in ``drop`` are ignored."""
+    """Select, drop, rename and add constants, in that order. ``drop`` ignores absent names."""
     renamed = rows.select(*keep).drop(*drop).withColumnsRenamed(dict(rename or {}))
     return renamed.withColumns({name: F.lit(value) for name, value in (constants or {}).items()})
 

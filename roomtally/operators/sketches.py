@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.bookings import is_canceled
-from roomtally.functions.missing import has_number, or_unknown, or_zero, present
+from roomtally.functions.missing import has_number, nan_to_null, or_unknown, or_zero
+from roomtally.functions.names import quoted
 from roomtally.operators.cleaning import RATE_GROUP, fill_by_type
 from roomtally.operators.duplicates import fingerprint_of
 from roomtally.operators.joins import lookup_join
-from roomtally.operators.profiling import data_fields
+from roomtally.operators.profiling import per_column
 from roomtally.schema import ROW_ID
 
 # A HyperLogLog sketch with 2**16 registers takes 64 kB and has a standard error of 0.4%.
@@ -21,37 +22,28 @@ _QUANTILE_ACCURACY = 1000
 PERCENTILES = (5, 25, 50, 75, 95, 99)
 
 
-def _distinct_estimate(*values: Column | str) -> Column:
-    """Aggregate: about how many different combinations there are, never more than the rows.
+def _distinct_estimate(values: str) -> str:
+    """SQL for about how many different combinations there are, never more than the rows.
 
     Hashing first lets null and empty text count, both of which the sketch itself would skip.
     """
-    sketch = F.hll_sketch_agg(F.xxhash64(*values), _HLL_LOG_REGISTERS)
-    return F.least(F.hll_sketch_estimate(sketch), F.count("*"))
+    sketch = f"hll_sketch_agg(xxhash64({values}), {_HLL_LOG_REGISTERS})"
+    return f"least(hll_sketch_estimate({sketch}), count(*))"
 
 
 def estimate_distinct_values(rows: DataFrame) -> DataFrame:
     """Each column's estimated number of different values, with null counting as one."""
-    entries = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count(present(field)).alias("non_null_count"),
-            _distinct_estimate(present(field)).alias("distinct_estimate"),
-        )
-        for field in data_fields(rows)
-    ]
-    return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    figures = {"non_null_count": "count({0})", "distinct_estimate": _distinct_estimate("{0}")}
+    return per_column(rows, **figures).select("column_name", *figures)
 
 
 def estimate_duplicate_share(bookings: DataFrame, by: str = "market_segment") -> DataFrame:
     """The estimated percentage of each group's bookings that repeat another one."""
+    distinct = _distinct_estimate(", ".join(map(quoted, fingerprint_of(bookings))))
     counts = (
         fill_by_type(bookings)
         .groupBy(by)
-        .agg(
-            F.count("*").alias("bookings"),
-            _distinct_estimate(*fingerprint_of(bookings)).alias("distinct_estimate"),
-        )
+        .agg(F.count("*").alias("bookings"), F.expr(distinct).alias("distinct_estimate"))
     )
     repeats = F.col("bookings") - F.col("distinct_estimate")
     return counts.withColumn("duplicate_pct", 100 * repeats / F.col("bookings"))
@@ -82,7 +74,7 @@ def estimate_percentiles(
     fractions = [percentile / 100 for percentile in percentiles]
 
     def summary(name: str) -> Column:
-        value = present(bookings.schema[name]).cast("double")
+        value = nan_to_null(name).cast("double")
         return F.struct(
             F.lit(name).alias("measure"),
             F.count(value).alias("value_count"),

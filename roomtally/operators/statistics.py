@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.distributions import chi_square_upper_tail, student_t_lower_tail
 from roomtally.functions.missing import has_number, is_true
+from roomtally.functions.names import quoted
 from roomtally.functions.numbers import ratio
 from roomtally.operators.cancellations import booking_counts
 from roomtally.operators.cleaning import fill_by_type
@@ -37,7 +38,7 @@ def _variance(value: Column | str) -> Column:
 def cancellation_independence(
     bookings: DataFrame, labels: Sequence[str] = TESTED_LABELS, level: float = SIGNIFICANCE_LEVEL
 ) -> DataFrame:
-    """Pearson's chi-square test, per hotel and label, of whether cancelling depends on the label."""
+    """Pearson's chi-square test, per hotel and label, of whether cancelling depends on it."""
     test = ["hotel", "column_name"]
     values = (
         fill_by_type(bookings)
@@ -100,23 +101,31 @@ def non_refundable_discount(bookings: DataFrame, level: float = SIGNIFICANCE_LEV
 
 
 def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's coefficient for each pair of columns without missing values, in one pass."""
+    """Pearson's coefficient for each pair of columns without missing values, in one pass.
+
+    The sums are taken around one row's values. That keeps them from cancelling each other out,
+    and makes the spread of a constant column exactly 0.
+    """
     names = sorted(columns)
-    pairs = list(combinations(names, 2))
-    moments = rows.agg(
-        F.count("*").alias("bookings"),
-        *(F.sqrt(_variance(name)).alias(f"spread_{name}") for name in names),
-        *(F.covar_samp(a, b).alias(f"covariance_{index}") for index, (a, b) in enumerate(pairs)),
+    values = rows.selectExpr(*(f"double({quoted(name)})" for name in names)).toDF(*names)
+    origin = values.first() or dict.fromkeys(names, 0.0)
+    shifted = values.select(*((F.col(n) - origin[n]).alias(f"x{i}") for i, n in enumerate(names)))
+
+    def co_moment(a: int, b: int) -> str:
+        return f"(sum(x{a} * x{b}) - sum(x{a}) * try_divide(sum(x{b}), count(*)))"
+
+    pairs = ", ".join(
+        f"struct({a} AS a, {b} AS b, {co_moment(a, b)} AS moment)"
+        for a, b in combinations(range(len(names)), 2)
+    )
+    spreads = ", ".join(f"sqrt({co_moment(a, a)})" for a in range(len(names)))
+    moments = shifted.selectExpr(
+        "count(*) AS bookings", f"array({spreads}) AS spreads", f"array({pairs}) AS pairs"
+    )
+    coefficient, name_of = ratio("moment", F.expr("spreads[a] * spreads[b]")), F.lit(names)
+    return moments.select("*", F.inline("pairs")).select(
+        F.get(name_of, "a").alias("feature_a"),
+        F.get(name_of, "b").alias("feature_b"),
+        "bookings",
+        (coefficient / F.greatest(F.abs(coefficient), F.lit(1.0))).alias("correlation"),
     )
-    entries = [
-        F.struct(
-            F.lit(a).alias("feature_a"),
-            F.lit(b).alias("feature_b"),
-            "bookings",
-            ratio(f"covariance_{index}", F.col(f"spread_{a}") * F.col(f"spread_{b}")).alias("r"),
-        )
-        for index, (a, b) in enumerate(pairs)
-    ]
-    within_range = F.when(F.abs("r") > 1, F.signum("r")).otherwise(F.col("r"))
-    coefficients = moments.select(F.inline(F.array(*entries)))
-    return coefficients.withColumn("correlation", within_range).drop("r")

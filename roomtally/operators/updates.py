@@ -19,19 +19,23 @@ CHANGE_ORDER = ("changed_at", "change_id")
 NIGHT_KEYS = (*ROOM_TYPE_KEYS, "stay_date")
 
 
-def rows_with_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of the history whose ``row_id`` is among ``ids``.
+def by_row_id(rows: DataFrame) -> Lookup:
+    """The rows as a lookup that knows the range of its row ids."""
+    return Lookup(rows, [ROW_ID], low=F.min(ROW_ID), high=F.max(ROW_ID))
+
+
+def rows_with_ids(history: DataFrame, wanted: Lookup) -> DataFrame:
+    """The rows of the history whose ``row_id`` is in a lookup made with ``by_row_id``.
 
     Row ids follow the order of loading, so their range lets the scan skip most files.
     """
-    wanted = Lookup(ids.select(ROW_ID).distinct(), [ROW_ID], low=F.min(ROW_ID), high=F.max(ROW_ID))
     in_range = F.col(ROW_ID).between(F.lit(wanted.totals["low"]), F.lit(wanted.totals["high"]))
-    return wanted.join_to(history.where(in_range), "left_semi")
+    return wanted.join_to(history.where(in_range), "left_semi", unique=True)
 
 
 def unseen_bookings(delivery: DataFrame, history: DataFrame) -> DataFrame:
     """Each delivered booking once, unless the history has its ``row_id`` already."""
-    known = rows_with_ids(history.select(ROW_ID), delivery)
+    known = rows_with_ids(history.select(ROW_ID), by_row_id(delivery.select(ROW_ID).distinct()))
     return delivery.dropDuplicates([ROW_ID]).join(known, ROW_ID, "left_anti")
 
 
@@ -69,7 +73,7 @@ def apply_changes(bookings: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def occupancy_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The nights whose occupancy moves when some bookings are replaced, each with its ``change``."""
+    """The nights whose occupancy moves when bookings are replaced, each with its ``change``."""
     signed = [
         kept_stays(rows).select(
             *ROOM_TYPE_KEYS, "arrival_day", "departure_day", F.lit(sign).alias("sign")

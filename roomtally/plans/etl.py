@@ -12,6 +12,7 @@ from roomtally.operators.features import add_features
 from roomtally.operators.seasons import attach_seasons
 from roomtally.plans.reporting import job
 from roomtally.schema import CLEAN_BOOKINGS, RAW_BOOKINGS, RAW_BOOKINGS_SCHEMA
+from roomtally.session import side_by_side
 from roomtally.sources.tables import LoadReport, TableStore
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,7 @@ def distinct_bookings(
     raw: DataFrame, guard: DuplicateGuard = DuplicateGuard()
 ) -> tuple[DataFrame, DuplicateReport]:
     """Clean the bookings, then remove the form fault's copies. The medians include the copies."""
-    return drop_surplus_copies(clean(raw), guard)
+    return drop_surplus_copies(clean(raw), guard, source=raw)
 
 
 def enrich(bookings: DataFrame) -> DataFrame:
@@ -52,8 +53,9 @@ def run_etl(
     """
     with job("etl") as elapsed:
         raw = source.read(RAW_BOOKINGS, required=RAW_BOOKINGS_SCHEMA.names)
-        cleaning = report_cleaning(raw)
-        distinct, duplicates = distinct_bookings(raw, guard)
+        cleaning, (distinct, duplicates) = side_by_side(
+            source.spark, lambda: report_cleaning(raw), lambda: distinct_bookings(raw, guard)
+        )
         load = target.load(CLEAN_BOOKINGS, enrich(distinct))
         if load.rows_stored != duplicates.rows_out:
             raise RowCountError(

@@ -11,12 +11,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.functions.missing import or_zero
 from roomtally.operators.joins import Lookup
 from roomtally.operators.occupancy import daily_occupancy, peak_capacity
 from roomtally.operators.updates import (
     NIGHT_KEYS,
     apply_changes,
+    by_row_id,
     moved_nights,
     occupancy_change,
     rows_with_ids,
@@ -24,8 +24,8 @@ from roomtally.operators.updates import (
 )
 from roomtally.plans.reporting import job
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
-from roomtally.sources.keyed import KeyedTable
-from roomtally.sources.scratch import checkpointed, measured
+from roomtally.scratch import checkpointed, measured
+from roomtally.sources.keyed import DELETED, KeyedTable
 from roomtally.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,8 +60,8 @@ def merge_deliveries(warehouse: Warehouse, delivery: DataFrame, changes: DataFra
     waiting = quarantine.read()
     pending = changes.unionByName(waiting)
 
-    concerned = delivery.select(ROW_ID).union(pending.select(ROW_ID))
-    stored = checkpointed(rows_with_ids(table.read(), concerned))
+    concerned = delivery.select(ROW_ID).union(pending.select(ROW_ID)).distinct()
+    stored = checkpointed(rows_with_ids(table.read(), by_row_id(concerned)))
     unseen = delivery.dropDuplicates([ROW_ID]).join(stored, ROW_ID, "left_anti")
     bookings = stored.withColumn("inserted", F.lit(False)).unionByName(
         without_changes(unseen).select(*stored.columns, F.lit(True).alias("inserted"))
@@ -96,17 +96,17 @@ def update_occupancy(warehouse: Warehouse) -> DataFrame:
     previous = occupancy.version
     catch_up_occupancy(occupancy, warehouse.keyed(CURRENT_BOOKINGS))
     _catch_up_inventory(warehouse.keyed(CURRENT_INVENTORY), occupancy)
-    since = occupancy.version if previous is None else previous
-    return moved_nights(*_before_and_after(occupancy, since))
+    if previous is None:
+        return moved_nights(occupancy.read().limit(0), occupancy.read())
+    return moved_nights(*_before_and_after(occupancy, previous))
 
 
 def _before_and_after(table: KeyedTable, version: int) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that were written since a version, as they were then and are now."""
-    written = Lookup(table.written_since(version), table.keys)
-    return (
-        written.join_to(table.read(as_of=version), "left_semi"),
-        written.join_to(table.read(), "left_semi"),
-    )
+    written = table.written_since(version)
+    keys = Lookup(written.select(*table.keys), table.keys)
+    before = keys.join_to(table.read(as_of=version), "left_semi", unique=True)
+    return before, written.where(~F.col(DELETED)).drop(DELETED)
 
 
 def catch_up_occupancy(occupancy: KeyedTable, bookings: KeyedTable) -> None:
@@ -117,9 +117,11 @@ def catch_up_occupancy(occupancy: KeyedTable, bookings: KeyedTable) -> None:
     if occupancy.version == target:
         return
     changes = Lookup(occupancy_change(*_before_and_after(bookings, occupancy.version)), NIGHT_KEYS)
-    stored = changes.join_to(occupancy.read(), "left_semi")
-    counts = changes.rows.join(stored, list(NIGHT_KEYS), "left").withColumn(
-        "rooms_occupied", or_zero("rooms_occupied") + F.col("change")
+    counts = (
+        changes.join_to(occupancy.read(), "left_semi", unique=True)
+        .unionByName(changes.rows.withColumnRenamed("change", "rooms_occupied"))
+        .groupBy(*NIGHT_KEYS)
+        .agg(F.sum("rooms_occupied").alias("rooms_occupied"))
     )
     occupancy.upsert(counts, target, delete_when=F.col("rooms_occupied") == 0)
 

@@ -1,6 +1,7 @@
 """Estimating each hotel's rooms per type from its busiest nights."""
 
 from roomtally.operators.occupancy import (
+    STAY_COLUMNS,
     daily_occupancy,
     peak_capacity,
     room_nights,
@@ -19,10 +20,12 @@ def run_inventory(store: TableStore) -> list[LoadReport]:
 
     Bookings that should occupy a room but have no real arrival date go to ``undated_bookings``.
     """
-    bookings = store.read(CLEAN_BOOKINGS)
-    return [
-        store.load(UNDATED_BOOKINGS, undated_bookings(bookings)),
-        store.load(ROOM_NIGHTS, room_nights(bookings).drop(ROW_ID)),
-        store.load(OCCUPANCY, daily_occupancy(bookings)),
-        store.load(INVENTORY, peak_capacity(store.read(OCCUPANCY))),
-    ]
+    bookings = store.read(CLEAN_BOOKINGS, required=[ROW_ID, "is_canceled", *STAY_COLUMNS])
+    loads = store.replace_all(
+        {
+            OCCUPANCY: daily_occupancy(bookings),
+            ROOM_NIGHTS: room_nights(bookings).drop(ROW_ID),
+            UNDATED_BOOKINGS: undated_bookings(bookings),
+        }
+    )
+    return [*loads, store.load(INVENTORY, peak_capacity(store.read(OCCUPANCY)))]

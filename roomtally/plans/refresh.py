@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.duplicates import DuplicateGuard
-from roomtally.operators.joins import lookup_join
-from roomtally.operators.seasons import SEASON_KEYS
+from roomtally.operators.joins import Lookup
+from roomtally.operators.seasons import SEASON_KEYS, season_lookup
 from roomtally.operators.updates import unseen_bookings
-from roomtally.plans.etl import run_etl
+from roomtally.plans.etl import distinct_bookings, run_etl
 from roomtally.plans.ingest import ingest_exports
 from roomtally.plans.inventory import run_inventory
 from roomtally.plans.rate_cost import run_rate_cost
@@ -24,7 +24,8 @@ from roomtally.schema import (
     ROOM_NIGHTS,
     ROW_ID,
 )
-from roomtally.sources.scratch import checkpointed, staged
+from roomtally.scratch import checkpointed, staged
+from roomtally.session import side_by_side
 from roomtally.sources.tables import TableStore
 
 log = logging.getLogger(__name__)
@@ -80,36 +81,33 @@ def append_and_refresh(
     them, their revenue, and the season now and before.
     """
     history = store.read(RAW_BOOKINGS)
-    added = staged(unseen_bookings(delivery, history).select(*history.columns), "delivery")
-    previous = _stored_seasons(store)
+    added, previous = side_by_side(
+        store.spark,
+        lambda: staged(unseen_bookings(delivery, history).select(*history.columns)),
+        lambda: _seasons_so_far(store, guard),
+    )
     store.load(RAW_BOOKINGS, added, "append")
     run_etl(store, store, guard)
 
-    new_ids = added.select(ROW_ID, F.lit(True).alias("is_new"))
+    new_ids = Lookup(added.select(ROW_ID, F.lit(True).alias("is_new")), [ROW_ID])
     months = (
-        lookup_join(store.read(CLEAN_BOOKINGS), new_ids, [ROW_ID])
+        new_ids.join_to(store.read(CLEAN_BOOKINGS), unique=True)
         .groupBy(*SEASON_KEYS, "seasonality")
         .agg(
             F.count("*").alias("bookings"),
             F.count("is_new").alias("new_bookings"),
             F.sum("potencial_revenue").alias("potencial_revenue"),
         )
+        .select(*SEASON_KEYS, "bookings", "new_bookings", "potencial_revenue", "seasonality")
     )
-    return months.join(previous, list(SEASON_KEYS), "left").select(
-        *SEASON_KEYS,
-        "bookings",
-        "new_bookings",
-        "potencial_revenue",
-        "seasonality",
-        "previous_seasonality",
-    )
+    earlier = previous.withColumnRenamed("seasonality", "previous_seasonality")
+    return months.join(earlier, list(SEASON_KEYS), "left")
 
 
-def _stored_seasons(store: TableStore) -> DataFrame:
-    """The seasons of the clean table, saved before it is replaced; none if there is no table."""
+def _seasons_so_far(store: TableStore, guard: DuplicateGuard) -> DataFrame:
+    """The seasons of the clean table before it is replaced, or those that it would have had."""
     if store.exists(CLEAN_BOOKINGS):
-        labelled = store.read(CLEAN_BOOKINGS)
-    else:
-        labelled = store.read(RAW_BOOKINGS).limit(0).withColumn("seasonality", F.lit(""))
-    seasons = labelled.select(*SEASON_KEYS, F.col("seasonality").alias("previous_seasonality"))
-    return checkpointed(seasons.distinct())
+        labelled = store.read(CLEAN_BOOKINGS).select(*SEASON_KEYS, "seasonality")
+        return checkpointed(labelled.distinct())
+    bookings, _ = distinct_bookings(store.read(RAW_BOOKINGS), guard)
+    return season_lookup(bookings).rows

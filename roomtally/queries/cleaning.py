@@ -6,7 +6,7 @@ from roomtally.operators import cleaning
 from roomtally.plans.etl import report_cleaning
 from roomtally.plans.publishing import INVALID_BOOKINGS, validate_bookings
 from roomtally.queries import shared_sql as sql
-from roomtally.queries.inputs import raw_bookings
+from roomtally.queries.inputs import given_tables, raw_bookings
 from roomtally.sources.tables import Warehouse
 
 
@@ -95,9 +95,9 @@ FROM missing WHERE column_name IS NOT NULL GROUP BY 1, 2
 
 
 def booking_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the bookings with unreadable dates or impossible values; one row per rule broken."""
+    """Quarantine bookings with unreadable dates or impossible values; one row per rule broken."""
     warehouse = Warehouse.temporary(spark)
-    validate_bookings(Warehouse(spark, data_dir), warehouse)
+    validate_bookings(given_tables(spark, data_dir), warehouse)
     return warehouse.read(INVALID_BOOKINGS).select("row_id", "rule_name")
 
 

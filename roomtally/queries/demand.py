@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roomtally.operators import demand
 from roomtally.plans.publishing import DASHBOARD, publish_dashboard
 from roomtally.queries import shared_sql as sql
-from roomtally.queries.inputs import raw_bookings
+from roomtally.queries.inputs import given_tables, raw_bookings
 from roomtally.sources.tables import Warehouse
 
 
@@ -61,7 +61,7 @@ FROM centred GROUP BY 1, 2
 def dashboard_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish bookings, cancellations and revenue with subtotals by hotel, time and segment."""
     warehouse = Warehouse.temporary(spark)
-    publish_dashboard(Warehouse(spark, data_dir), warehouse)
+    publish_dashboard(given_tables(spark, data_dir), warehouse)
     return warehouse.read(DASHBOARD)
 
 

@@ -3,27 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally import schema
+from roomtally.session import tuned
 from roomtally.sources.tables import Warehouse
 
 
+def given_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The folder of input tables, read with a session that is fit for their width."""
+    return Warehouse(tuned(spark), data_dir)
+
+
 def raw_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read(schema.RAW_BOOKINGS, schema.RAW_BOOKINGS_SCHEMA.names)
+    columns = schema.RAW_BOOKINGS_SCHEMA.names
+    return given_tables(spark, data_dir).read(schema.RAW_BOOKINGS, columns)
 
 
 def csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).read(schema.CSV_LINES, schema.CSV_LINES_SCHEMA.names)
+    columns = schema.CSV_LINES_SCHEMA.names
+    return given_tables(spark, data_dir).read(schema.CSV_LINES, columns)
 
 
 def incoming_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = schema.INCOMING_BOOKINGS_SCHEMA.names
-    return Warehouse(spark, data_dir).read(schema.INCOMING_BOOKINGS, columns)
+    return given_tables(spark, data_dir).read(schema.INCOMING_BOOKINGS, columns)
 
 
 def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = schema.STATUS_CHANGES_SCHEMA.names
-    return Warehouse(spark, data_dir).read(schema.STATUS_CHANGES, columns)
+    return given_tables(spark, data_dir).read(schema.STATUS_CHANGES, columns)
 
 
 def room_type_names(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = schema.ROOM_TYPE_NAMES_SCHEMA.names
-    return Warehouse(spark, data_dir).read(schema.ROOM_TYPE_NAMES, columns)
+    return given_tables(spark, data_dir).read(schema.ROOM_TYPE_NAMES, columns)

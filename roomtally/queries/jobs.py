@@ -5,8 +5,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomtally import schema
+from roomtally import files, schema
 from roomtally.operators.cleaning import clean
+from roomtally.operators.occupancy import STAY_COLUMNS
 from roomtally.operators.updates import STATUS_VALUES
 from roomtally.plans import incremental, refresh
 from roomtally.plans.etl import distinct_bookings, enrich, run_etl
@@ -17,8 +18,7 @@ from roomtally.plans.rate_cost import run_rate_cost
 from roomtally.queries import inputs
 from roomtally.queries import shared_sql as sql
 from roomtally.queries.loading import PARSED_LINES_SQL
-from roomtally.sources import files
-from roomtally.sources.scratch import scratch_folder
+from roomtally.scratch import scratch_folder
 from roomtally.sources.tables import Warehouse
 
 _KEYS = list(schema.ROOM_TYPE_KEYS)
@@ -45,7 +45,7 @@ CLEAN_BOOKINGS_SQL = f"SELECT * FROM {sql.CLEAN_TABLE}"
 
 def _after_etl(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.temporary(spark)
-    run_etl(Warehouse(spark, data_dir), warehouse)
+    run_etl(inputs.given_tables(spark, data_dir), warehouse)
     return warehouse
 
 
@@ -61,9 +61,10 @@ def inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store room-nights, occupancy and inventory; return the last with the sizes of the others."""
     warehouse = _after_etl(spark, data_dir)
     run_inventory(warehouse)
+    counted = {"room_nights": schema.ROOM_NIGHTS, "occupied_days": schema.OCCUPANCY}
     sizes = [
         warehouse.read(table).groupBy(*_KEYS).agg(F.count("*").alias(name))
-        for table, name in ((schema.ROOM_NIGHTS, "room_nights"), (schema.OCCUPANCY, "occupied_days"))
+        for name, table in counted.items()
     ]
     return reduce(lambda a, b: a.join(b, _KEYS), sizes, warehouse.read(schema.INVENTORY))
 
@@ -89,7 +90,7 @@ RATE_COST_JOB_SQL = f"SELECT * EXCLUDE (cost_ratio) FROM {sql.ROOM_TYPE_RATES}"
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all seven tables from the CSV exports, and return each one's rows and hotels."""
     warehouse = Warehouse.temporary(spark)
-    refresh.full_refresh(Warehouse(spark, data_dir).path(schema.CSV_LINES), warehouse)
+    refresh.full_refresh(inputs.given_tables(spark, data_dir).path(schema.CSV_LINES), warehouse)
     sizes = [
         warehouse.read(table).agg(
             F.lit(table).alias("table_name"),
@@ -124,7 +125,7 @@ WITH ingested AS MATERIALIZED (
 def clean_bookings_exploratory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the analysts' lighter cleaning, and return its CSV export as read back."""
     folder = files.child(scratch_folder(spark, "export"), "bookings")
-    exported, _ = export_for_analysts(Warehouse(spark, data_dir), folder)
+    exported, _ = export_for_analysts(inputs.given_tables(spark, data_dir), folder)
     return exported
 
 
@@ -138,9 +139,9 @@ FROM {sql.with_seasons(sql.with_features(_UNFLAGGED, sql.COARSE_STAY_PATTERN))}
 
 
 def append_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the feed to the history, refresh the clean table, and show which months changed season."""
-    warehouse = _after_etl(spark, data_dir)
-    copy_table(Warehouse(spark, data_dir), warehouse, schema.RAW_BOOKINGS)
+    """Add the feed to the history, refresh the clean table, and compare each month's seasons."""
+    warehouse = Warehouse.temporary(spark)
+    copy_table(inputs.given_tables(spark, data_dir), warehouse, schema.RAW_BOOKINGS)
     return refresh.append_and_refresh(warehouse, inputs.incoming_bookings(spark, data_dir))
 
 
@@ -155,12 +156,6 @@ GROUP BY hotel, arrival_date_month, seasonality, previous_seasonality
 """
 
 
-def _with_history(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.temporary(spark)
-    incremental.start_from_history(warehouse, inputs.raw_bookings(spark, data_dir))
-    return warehouse
-
-
 def _merge_feeds(warehouse: Warehouse, data_dir: str) -> None:
     delivery = inputs.incoming_bookings(warehouse.spark, data_dir)
     changes = inputs.status_changes(warehouse.spark, data_dir)
@@ -169,7 +164,8 @@ def _merge_feeds(warehouse: Warehouse, data_dir: str) -> None:
 
 def status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge both feeds into the stored bookings, and return each booking's current status."""
-    warehouse = _with_history(spark, data_dir)
+    warehouse = Warehouse.temporary(spark)
+    incremental.start_from_history(warehouse, inputs.raw_bookings(spark, data_dir))
     _merge_feeds(warehouse, data_dir)
     merged = warehouse.read(incremental.CURRENT_BOOKINGS)
     return merged.select("row_id", "hotel", *STATUS_VALUES, "change_id")
@@ -183,8 +179,10 @@ FROM {_MERGED}
 
 
 def incremental_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history's occupancy, update it from both feeds, and return the nights that moved."""
-    warehouse = _with_history(spark, data_dir)
+    """Store the history's occupancy, update it from both feeds, and list the nights that moved."""
+    warehouse = Warehouse.temporary(spark)
+    stays = inputs.raw_bookings(spark, data_dir).select("row_id", *STAY_COLUMNS, *STATUS_VALUES)
+    incremental.start_from_history(warehouse, stays)
     incremental.update_occupancy(warehouse)
     _merge_feeds(warehouse, data_dir)
     return incremental.update_occupancy(warehouse)

@@ -10,7 +10,7 @@ from roomtally.learning.price_mix import rate_effects
 from roomtally.learning.risk import train
 from roomtally.plans.training import judge, train_and_store
 from roomtally.queries.inputs import incoming_bookings, raw_bookings
-from roomtally.sources.scratch import scratch_folder, staged
+from roomtally.scratch import scratch_folder, staged
 
 
 def cancellation_odds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +32,13 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and store a risk model from arrivals before 2025, and score the later ones with it."""
     training, holdout = split_by_year(raw_bookings(spark, data_dir), experiments.HOLDOUT_YEAR)
     model = train_and_store(training, scratch_folder(spark, "risk-model"))
-    scores = staged(model.score(holdout).select("row_id", "canceled", "risk", "flagged"), "scores")
+    scores = staged(model.score(holdout).select("row_id", "canceled", "risk", "flagged"))
     judge(scores)
     return scores
 
 
 def cancellation_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A random forest against boosted trees on 2024 and 2025, and which misses fewer cancellations."""
+    """Whether a random forest or boosted trees miss fewer cancellations in 2024 and 2025."""
     return experiments.compare_models(raw_bookings(spark, data_dir))
 
 
@@ -54,7 +54,7 @@ def expected_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overbooking_policy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per hotel and season, the oversell level and deposit deadline with the best expected RevPAR."""
+    """Per hotel and season, the oversell level and deposit deadline with the best RevPAR."""
     history = raw_bookings(spark, data_dir)
     model = train(with_outcome(history))
     return forecast.recommend_policy(history, incoming_bookings(spark, data_dir), model)

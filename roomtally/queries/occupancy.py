@@ -92,8 +92,9 @@ WITH sales AS (
         sum(adr) AS earned
     FROM {sql.HELD_NIGHTS} WHERE is_canceled = 0 GROUP BY ALL
 ), months AS (
-    SELECT hotel, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
-        AS month_start
+    SELECT hotel,
+        unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+            AS month_start
     FROM sales GROUP BY hotel)
 SELECT hotel, month_start, coalesce(sold, 0) AS rooms_sold,
     day(last_day(month_start)) * capacity AS rooms_available, coalesce(earned, 0) AS room_revenue,
@@ -111,8 +112,8 @@ def inventory_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 INVENTORY_ALERTS_SQL = f"""
 SELECT hotel, room_type, min(stay_date) AS first_date, max(stay_date) AS last_date,
     count(*) AS nights, count(*) FILTER (rooms_occupied = capacity) AS sold_out_nights, capacity
-FROM (SELECT *, stay_date - row_number() OVER (PARTITION BY hotel, room_type ORDER BY stay_date)::INT
-        AS run
+FROM (SELECT *,
+        stay_date - row_number() OVER (PARTITION BY hotel, room_type ORDER BY stay_date)::INT AS run
     FROM {_WITH_CAPACITY} WHERE 10 * rooms_occupied >= 9 * capacity)
 GROUP BY hotel, room_type, capacity, run
 """
@@ -172,7 +173,7 @@ QUALIFY row_number() OVER (PARTITION BY hotel, stay_date ORDER BY on_books DESC,
 
 
 def overbooking_limits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookings that each room type can accept with at most a 1% risk of turning a guest away."""
+    """The bookings that each room type can accept at a 1% risk of turning a guest away."""
     return overbooking.booking_limits(raw_bookings(spark, data_dir))
 
 

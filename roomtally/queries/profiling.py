@@ -26,7 +26,9 @@ def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.columns_with_nulls(raw_bookings(spark, data_dir))
 
 
-NULL_COUNTS_SQL = f"SELECT column_name, null_count FROM ({PROFILE_COLUMNS_SQL}) WHERE null_count > 0"
+NULL_COUNTS_SQL = f"""
+SELECT column_name, null_count FROM ({PROFILE_COLUMNS_SQL}) WHERE null_count > 0
+"""
 
 
 def distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ MONTHLY_DEMAND_SQL = f"SELECT * FROM {_DEMAND}"
 
 
 def revenue_proxy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bookings times mean rate for each hotel and month that has a rate: the measure of a season."""
+    """Bookings times mean rate per hotel and month that has a rate: the measure of a season."""
     return monthly_demand(spark, data_dir).select(*seasons.SEASON_KEYS, "ingreso_proxy").dropna()
 
 

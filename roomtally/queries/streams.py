@@ -1,15 +1,21 @@
-"""The streaming jobs, each fed a whole stored feed in several batches and run until it has caught up."""
+"""The streaming jobs, each run over a whole stored feed in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally import files
 from roomtally.learning.inputs import with_outcome
 from roomtally.operators.features import feature_columns
 from roomtally.plans.training import train_and_store
 from roomtally.queries import inputs
 from roomtally.queries import shared_sql as sql
 from roomtally.queries.loading import PARSED_LINES_SQL
-from roomtally.schema import INCOMING_BOOKINGS_SCHEMA, ROOM_TYPE_KEYS, STATUS_CHANGES_SCHEMA
-from roomtally.sources import files
+from roomtally.schema import (
+    INCOMING_BOOKINGS,
+    INCOMING_BOOKINGS_SCHEMA,
+    ROOM_TYPE_KEYS,
+    STATUS_CHANGES,
+    STATUS_CHANGES_SCHEMA,
+)
 from roomtally.sources.exports import restore_exports, stream_export_lines
 from roomtally.sources.feeds import files_per_replay_batch, replay
 from roomtally.sources.tables import Warehouse
@@ -21,18 +27,18 @@ _BOOKED_DATE = "make_timestamp(epoch_us(booked_at))::DATE"
 
 
 def _bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(inputs.incoming_bookings(spark, data_dir), INCOMING_BOOKINGS_SCHEMA)
+    return replay(inputs.given_tables(spark, data_dir), INCOMING_BOOKINGS, INCOMING_BOOKINGS_SCHEMA)
 
 
 def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(inputs.status_changes(spark, data_dir), STATUS_CHANGES_SCHEMA)
+    return replay(inputs.given_tables(spark, data_dir), STATUS_CHANGES, STATUS_CHANGES_SCHEMA)
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load CSV exports as they land, each once, and return the load log per file."""
     sink = Sink(Warehouse.temporary(spark))
     folder = restore_exports(inputs.csv_lines(spark, data_dir))
-    landed = len(files.matching(spark, files.child(folder, "*", "*.txt")))
+    landed = files.count(spark, files.child(folder, "*", "*.txt"))
     lines = stream_export_lines(spark, folder, files_per_replay_batch(landed))
     landing.land_exports(lines, sink).awaitTermination()
     return sink.warehouse.read(landing.LOAD_LOG)
@@ -65,7 +71,8 @@ def stream_clean_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     history = inputs.raw_bookings(spark, data_dir)
     enrichment.enrich_bookings(_bookings(spark, data_dir), history, sink).awaitTermination()
     enriched = sink.warehouse.read(enrichment.ENRICHED_BOOKINGS)
-    return enriched.select("row_id", "hotel", "adr", "adr_imputed", *feature_columns(), "seasonality")
+    derived = [*feature_columns(), "seasonality"]
+    return enriched.select("row_id", "hotel", "adr", "adr_imputed", *derived)
 
 
 _WITH_HISTORIC_MEDIANS = f"""(SELECT * REPLACE (coalesce(adr, median_adr) AS adr),

@@ -6,9 +6,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from roomtally import files
 from roomtally.errors import ConfigurationError
 from roomtally.session import is_local
-from roomtally.sources import files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -50,9 +50,9 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     return checkpointed(rows.observe(observation, *named)), observation.get
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for large results that are read by column."""
     spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, purpose), "rows")
+    path = files.child(scratch_folder(spark, "staged"), "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

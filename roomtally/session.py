@@ -1,10 +1,12 @@
 """Creating a Spark session for the jobs, and the session settings that they read."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark import SparkConf
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
@@ -13,27 +15,35 @@ JDBC_URL = "spark.roomtally.jdbcUrl"
 
 _DEFAULT_HOT_KEY_ROWS = 50_000
 
-_RECOMMENDED = {
+_METHOD_BYTES = "spark.sql.codegen.hugeMethodLimit"
+_LONGEST_COMPILED_METHOD = 8000
+
+# Settings that a session only takes when it starts.
+_AT_START = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    BROADCAST_BYTES: "64m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session. ``settings`` and the cluster's configuration win over the recommended."""
-    builder = SparkSession.builder.appName("roomtally").config(map=dict(settings or {}))
-    if master:
-        builder = builder.master(master)
-    configured = SparkConf()
-    for key, value in _RECOMMENDED.items():
-        if key not in (settings or {}) and not configured.contains(key):
-            builder = builder.config(key, value)
-    return builder.getOrCreate()
+    """Start a session that suits the jobs; ``settings`` win over their choices."""
+    builder = SparkSession.builder.appName("roomtally").config(map=_AT_START | dict(settings or {}))
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """Keep generated code within what the JVM compiles, unless the session sets its own limit.
+
+    With all of a booking's columns in one stage, Spark generates a method that HotSpot would only
+    interpret, which is several times slower. The limit has no effect on any result.
+    """
+    if spark.conf.get(_METHOD_BYTES, None) is None:
+        spark.conf.set(_METHOD_BYTES, _LONGEST_COMPILED_METHOD)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -71,3 +81,13 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's last tasks leave no executor idle.
+
+    Returns their results in order. A failure is passed on once all of them have ended.
+    """
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,14 +1,15 @@
 """Well-formed CSV with a header: exporting a table, and reading any such file back."""
 
+import re
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
-from roomtally.errors import MissingInputError
-from roomtally.sources import files
+from roomtally import files
+from roomtally.errors import MissingInputError, UnsuitableLocationError
+from roomtally.functions.names import literal, quoted
 
 # The ways in which spreadsheets and data tools write a missing value.
 NULL_SPELLINGS = (
@@ -36,27 +37,36 @@ NULL_SPELLINGS = (
 # Quotes are doubled inside a quoted field; backslashes and white space are ordinary characters.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_EXPORT_FILE = re.compile(r"/(part-[^/]*\.csv|_SUCCESS|_temporary)$")
+
 # Stricter than a cast, which would also take padding, 'Infinity' or a trailing 'd'.
 _NUMBER_PATTERNS = {
-    LongType(): r"\A[+-]?\d+\z",
-    DoubleType(): r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z",
+    "bigint": r"\A[+-]?\d+\z",
+    "double": r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z",
 }
 
 
-def unless_missing(text: Column, spellings: Sequence[str] = NULL_SPELLINGS) -> Column:
-    return F.when(~text.isin(*spellings), text) if spellings else text
+def unless_missing(name: str, spellings: Sequence[str] = NULL_SPELLINGS) -> str:
+    """SQL for a text column with the spellings of a missing value as null."""
+    text, listed = quoted(name), ", ".join(map(literal, spellings))
+    return f"if({text} IN ({listed}), NULL, {text})" if spellings else text
 
 
-def as_number(text: Column, data_type: DataType) -> Column:
-    """The text as a bigint or double, or null if it is not a number of that type."""
-    return F.when(text.rlike(_NUMBER_PATTERNS[data_type]), text.try_cast(data_type))
+def as_number(name: str, kind: str) -> str:
+    """SQL for a text column as a 'bigint' or 'double'; null where it is no number of that kind."""
+    text = quoted(name)
+    return f"if({text} RLIKE {literal(_NUMBER_PATTERNS[kind])}, try_cast({text} AS {kind}), NULL)"
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Export rows as CSV part files with headers, replacing an earlier export.
 
-    Null is written as nothing and empty text as two quotes, so the two stay apart.
+    Null is written as nothing and empty text as two quotes, so the two stay apart. A folder that
+    holds anything but an export is refused, since replacing empties it.
     """
+    for path in files.matching(rows.sparkSession, files.child(folder, "*")):
+        if not _EXPORT_FILE.search(path):
+            raise UnsuitableLocationError(f"{folder} is not an earlier export: it holds {path}")
     rows.write.mode("overwrite").options(**DIALECT, header=True, lineSep="\n").csv(folder)
 
 
@@ -79,9 +89,11 @@ def read_csv(
     if schema is not None:
         reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
     fields = reader.csv(path, mode="FAILFAST", enforceSchema=False, lineSep=line_ending)
-    text = fields.select(*(unless_missing(fields[n], null_spellings).alias(n) for n in fields.columns))
-    schema = _infer_schema(text) if schema is None else schema
-    return text.select(*(text[field.name].cast(field.dataType) for field in schema))
+    names = fields.columns
+    text = fields.selectExpr(*(unless_missing(name, null_spellings) for name in names)).toDF(*names)
+    kinds = [f.dataType.simpleString() for f in schema] if schema else _narrowest_kinds(text)
+    casts = (f"cast({quoted(name)} AS {kind})" for name, kind in zip(names, kinds))
+    return text.selectExpr(*casts).toDF(*names)
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -89,13 +101,11 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return read_csv(spark, folder, schema, null_spellings=(), line_ending="\n")
 
 
-def _infer_schema(text: DataFrame) -> StructType:
-    def narrowest(name: str) -> Column:
-        fitting = [
-            F.when(F.count(as_number(text[name], kind)) == F.count(text[name]), kind.simpleString())
-            for kind in _NUMBER_PATTERNS
-        ]
-        return F.coalesce(*fitting, F.lit("string"))
+def _narrowest_kinds(text: DataFrame) -> Sequence[str]:
+    def narrowest(name: str) -> str:
+        fitting = " ".join(
+            f"WHEN count({as_number(name, kind)}) THEN '{kind}'" for kind in _NUMBER_PATTERNS
+        )
+        return f"CASE count({quoted(name)}) {fitting} ELSE 'string' END"
 
-    kinds = text.agg(*map(narrowest, text.columns)).first()
-    return StructType([StructField(n, DataType.fromDDL(k)) for n, k in zip(text.columns, kinds)])
+    return text.selectExpr(*map(narrowest, text.columns)).first()

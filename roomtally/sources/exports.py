@@ -7,25 +7,38 @@ accepted, or rejected with a reason.
 An export is a file, or a folder ``file_name=<name>`` of part files that follow each other by name.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
+from roomtally import files
 from roomtally.errors import MissingInputError
 from roomtally.operators.joins import lookup_join
 from roomtally.operators.ranking import with_running_total
 from roomtally.schema import BOOKING_COLUMNS, BOOKING_SCHEMA, ROW_ID
-from roomtally.sources import files
+from roomtally.scratch import scratch_folder, staged
 from roomtally.sources.csv_files import DIALECT, as_number, unless_missing
-from roomtally.sources.scratch import scratch_folder, staged
 
 HEADER_START = "hotel,"
 
 SKIPPED, ACCEPTED, REJECTED = "skipped", "accepted", "rejected"
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_NUMBER_KINDS = {
+    field.name: field.dataType.simpleString()
+    for field in BOOKING_SCHEMA
+    if not isinstance(field.dataType, StringType)
+}
 _SPLIT = ("file_name", "_path", "_split_start")
 
+# Spark's CSV parser fails the job on a line with this many fields. A line that is long enough for
+# that is therefore only parsed if it has the shape of a record.
+_MOST_FIELDS = 20_480
+_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_WHOLE_RECORD = rf"\A(?:{_FIELD},){{{len(BOOKING_COLUMNS) - 1}}}{_FIELD}\z"
+
 
 def read_exports(spark: SparkSession, source: str) -> DataFrame:
     """The parsed lines of the exports at a path, each with a ``line_id`` that keeps their order.
@@ -64,39 +77,44 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A rejected line has a ``reason``: 'field_count', or 'bad_number' with the first ``bad_column``.
     """
+    as_text = ", ".join(f"{name} string" for name in (*BOOKING_COLUMNS, "_malformed"))
+    options = {**DIALECT, "columnNameOfCorruptRecord": "_malformed"}
     text = F.col("line_text")
-    as_text = StructType([StructField(n, StringType()) for n in (*BOOKING_COLUMNS, "_malformed")])
-    record = F.from_csv(text, as_text.toDDL(), {**DIALECT, "columnNameOfCorruptRecord": "_malformed"})
+    is_safe = (F.octet_length(text) < _MOST_FIELDS) | text.rlike(_WHOLE_RECORD)
+    record = F.from_csv(F.when(is_safe, text).otherwise(","), as_text, options)
     # Filters are not pushed through a generator, where they would parse the line once per field.
     fields = lines.select("*", F.inline(F.array(record)))
-    numbers = {f.name: f.dataType for f in BOOKING_SCHEMA if not isinstance(f.dataType, StringType)}
-    values = fields.withColumns({name: unless_missing(F.col(name)) for name in BOOKING_COLUMNS})
-    typed = values.withColumns({f"_{n}": as_number(F.col(n), kind) for n, kind in numbers.items()})
-
-    unreadable = [F.when(F.col(n).isNotNull() & F.col(f"_{n}").isNull(), n) for n in numbers]
-    is_skipped = (text == "") | text.startswith(HEADER_START)
-    has_all_fields = F.col("_malformed").isNull()
+    numbers = (f"{as_number(name, kind)} AS _{name}" for name, kind in _NUMBER_KINDS.items())
+    unreadable = " ".join(
+        f"WHEN _{name} IS NULL AND {unless_missing(name)} IS NOT NULL THEN '{name}'"
+        for name in _NUMBER_KINDS
+    )
+    has_all_fields = F.isnull("_malformed")
     reason = F.when(~has_all_fields, "field_count").when(F.isnotnull("bad_column"), "bad_number")
+    is_skipped = (text == "") | text.startswith(HEADER_START)
     outcome = F.when(is_skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
-    return typed.withColumn("bad_column", F.when(has_all_fields, F.coalesce(*unreadable))).select(
-        *lines.columns,
-        outcome.alias("outcome"),
-        reason.alias("reason"),
-        "bad_column",
-        *(F.col(f"_{name}" if name in numbers else name).alias(name) for name in BOOKING_COLUMNS),
+    values = [
+        f"_{name} AS {name}" if name in _NUMBER_KINDS else f"{unless_missing(name)} AS {name}"
+        for name in BOOKING_COLUMNS
+    ]
+    return (
+        fields.selectExpr("*", *numbers)
+        .withColumn("bad_column", F.when(has_all_fields, F.expr(f"CASE {unreadable} END")))
+        .withColumns({"outcome": outcome, "reason": reason})
+        .selectExpr(*lines.columns, "outcome", "reason", "bad_column", *values)
     )
 
 
-def parse_in_order(located: DataFrame) -> DataFrame:
+def parse_in_order(located: DataFrame, pin: Callable[[DataFrame], DataFrame] = staged) -> DataFrame:
     """Parse lines read from files, and number them from 1 by file name and place in the file.
 
     A task reads its split of a file in order, so a line's number is its place in the split plus
-    the lines of all earlier splits. No line is shuffled. The parsed lines are staged first, which
-    pins their places and means that the text is parsed only once.
+    the lines of all earlier splits. No line is shuffled. ``pin`` stores the parsed lines first,
+    which fixes their places and means that the text is parsed only once.
     """
     placed = parse_lines(located.withColumn("_place", F.monotonically_increasing_id()))
     only_rejected_text = F.when(F.col("outcome") == REJECTED, F.col("line_text"))
-    parsed = staged(placed.withColumn("line_text", only_rejected_text), "export-lines")
+    parsed = pin(placed.withColumn("line_text", only_rejected_text))
     splits = parsed.groupBy(*_SPLIT).agg(F.count("*").alias("lines"), F.max("_place").alias("last"))
     shifts = with_running_total(splits, _SPLIT, "lines", "lines_so_far").select(
         *_SPLIT, (F.col("lines_so_far") - F.col("last")).alias("_shift")

@@ -5,9 +5,10 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from roomtally import files
 from roomtally.errors import MissingInputError
-from roomtally.sources import files
-from roomtally.sources.scratch import scratch_folder
+from roomtally.scratch import scratch_folder
+from roomtally.sources.tables import Warehouse
 
 # Bounds a micro-batch, and with it the rows that any one key can bring to a task.
 FILES_PER_BATCH = 1000
@@ -25,12 +26,19 @@ def read_feed(
     return reader.parquet(folder)
 
 
-def replay(feed: DataFrame, schema: StructType, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All rows of a stored feed as a stream of several batches, for a backfill or a rehearsal."""
-    spark = feed.sparkSession
-    folder = files.child(scratch_folder(spark, "replay"), "landing")
-    feed.write.option("maxRecordsPerFile", ceil(feed.count() / batches)).parquet(folder)
-    landed = len(files.matching(spark, files.child(folder, "*.parquet")))
+def replay(
+    warehouse: Warehouse, table: str, schema: StructType, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """All rows of a stored feed as a stream of several batches, for a backfill or a rehearsal.
+
+    A batch is made of whole files, so a feed that is stored in too few is split up first.
+    """
+    spark, folder = warehouse.spark, warehouse.path(table)
+    feed = warehouse.read(table, required=schema.names)
+    if files.count(spark, files.child(folder, "*.parquet")) < batches:
+        folder = files.child(scratch_folder(spark, "replay"), "landing")
+        feed.write.option("maxRecordsPerFile", ceil(feed.count() / batches)).parquet(folder)
+    landed = files.count(spark, files.child(folder, "*.parquet"))
     return read_feed(spark, folder, schema, files_per_replay_batch(landed, batches))
 
 

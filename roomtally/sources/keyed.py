@@ -8,17 +8,20 @@ has marked it complete, so a stopped write leaves the table as it was.
 
 import re
 from collections.abc import Sequence
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from roomtally import files
 from roomtally.errors import MissingInputError
-from roomtally.sources import files
+from roomtally.functions.missing import is_true
+
+DELETED = "_deleted"
 
 _SNAPSHOT, _DELTA = "snapshot", "delta"
-_DELETED = "_deleted"
+_VERSION = "_version"
 _IS_KEY = "is_key"
 
 
@@ -37,11 +40,11 @@ class KeyedTable:
     @property
     def version(self) -> int | None:
         """The number of the last complete write, or None if the table does not exist."""
-        return max((number for _, number in self._complete()), default=None)
+        return max(self._versions(_SNAPSHOT) + self._versions(_DELTA), default=None)
 
     @property
     def keys(self) -> list[str]:
-        return [field.name for field in self._schema if field.metadata.get(_IS_KEY)]
+        return [field.name for field in self._stored_schema if field.metadata.get(_IS_KEY)]
 
     def create_if_missing(self, rows: DataFrame, keys: Sequence[str], version: int = 0) -> None:
         """Store the table's first rows. A table that exists is left as it is."""
@@ -51,7 +54,7 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None
     ) -> None:
-        """Insert or replace rows, at most one per key; those that meet ``delete_when`` are deleted.
+        """Insert or replace rows, one per key at most. Those that meet ``delete_when`` are deleted.
 
         Repeating the table's current ``version`` changes nothing, so a retried write is safe.
         """
@@ -63,71 +66,69 @@ class KeyedTable:
             raise ValueError(f"{self.path} is at version {current}; cannot write version {version}")
         if version == current:
             return
-        deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        typed = [F.col(field.name).cast(field.dataType) for field in self._schema]
-        self._write(rows.select(*typed, deleted.alias(_DELETED)), _DELTA, version)
+        deleted = F.lit(False) if delete_when is None else is_true(delete_when)
+        delta = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
+        self._write(delta.to(self._schema(_DELTA)), _DELTA, version)
         if len(self._layers(version)[1]) >= self.max_deltas:
             self._write_snapshot(self.read(), self.keys, version)
 
     def read(self, as_of: int | None = None) -> DataFrame:
         """The table's rows, now or as they were after version ``as_of``."""
         snapshot, deltas = self._layers(as_of)
-        rows = self._scan(_SNAPSHOT, snapshot)
+        rows = self._scan(_SNAPSHOT, [snapshot])
         if not deltas:
             return rows
-        newest = self._newest(deltas)
-        untouched = rows.join(newest.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(newest.where(~F.col(_DELETED)).drop(_DELETED)).select(
-            *rows.columns
-        )
+        untouched = rows.join(self._scan(_DELTA, deltas), self.keys, "left_anti")
+        replaced = self._newest(deltas).where(~F.col(DELETED)).drop(DELETED)
+        return untouched.unionByName(replaced).select(*rows.columns)
 
     def written_since(self, version: int) -> DataFrame:
-        """The keys that were upserted or deleted after a version, each once."""
-        deltas = [n for kind, n in self._complete() if kind == _DELTA and n > version]
-        rows = self._newest(deltas) if deltas else self.read().limit(0)
-        return rows.select(*self.keys)
+        """The newest row of each key that was written after a version, and if it is ``DELETED``."""
+        deltas = [number for number in self._versions(_DELTA) if number > version]
+        if not deltas:
+            return self.read().limit(0).withColumn(DELETED, F.lit(False))
+        return self._newest(deltas)
 
     def _newest(self, deltas: Sequence[int]) -> DataFrame:
+        rows = self._scan(_DELTA, deltas)
         if len(deltas) == 1:
-            return self._scan(_DELTA, deltas[0])
-        layers = [self._scan(_DELTA, n).withColumn("_version", F.lit(n)) for n in deltas]
-        values = F.struct(*(name for name in self._schema.names if name not in self.keys), _DELETED)
-        return (
-            reduce(DataFrame.union, layers)
-            .groupBy(*self.keys)
-            .agg(F.max_by(values, "_version").alias("_values"))
-            .select(*self.keys, "_values.*")
-        )
-
-    def _complete(self) -> list[tuple[str, int]]:
-        markers = files.matching(self.spark, files.child(self.path, "*", "_SUCCESS"))
-        found = (re.search(r"/(\w+)-(\d+)/_SUCCESS$", marker) for marker in markers)
-        return [(match[1], int(match[2])) for match in found if match]
+            return rows.drop(_VERSION)
+        values = F.struct(*rows.drop(*self.keys, _VERSION).columns)
+        newest = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_values"))
+        return newest.select(*self.keys, "_values.*")
+
+    def _versions(self, kind: str) -> list[int]:
+        markers = files.matching(self.spark, files.child(self.path, f"{kind}-*", "_SUCCESS"))
+        return [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
 
     def _layers(self, as_of: int | None) -> tuple[int, list[int]]:
         """The last snapshot up to a version, and the deltas that follow it."""
-        written = [(kind, n) for kind, n in self._complete() if as_of is None or n <= as_of]
-        snapshot = max((n for kind, n in written if kind == _SNAPSHOT), default=None)
+        last = float("inf") if as_of is None else as_of
+        snapshot = max((n for n in self._versions(_SNAPSHOT) if n <= last), default=None)
         if snapshot is None:
             raise MissingInputError(f"There is no table at {self.path}")
-        return snapshot, [n for kind, n in written if kind == _DELTA and n > snapshot]
+        return snapshot, [n for n in self._versions(_DELTA) if snapshot < n <= last]
 
     @cached_property
-    def _schema(self) -> StructType:
+    def _stored_schema(self) -> StructType:
         return self.spark.read.parquet(self._folder(_SNAPSHOT, self._layers(None)[0])).schema
 
+    def _schema(self, kind: str) -> StructType:
+        schema = StructType([StructField(f.name, f.dataType) for f in self._stored_schema])
+        if kind == _DELTA:
+            schema.add(DELETED, BooleanType()).add(_VERSION, LongType())
+        return schema
+
     def _folder(self, kind: str, version: int) -> str:
         return files.child(self.path, f"{kind}-{version:010d}")
 
-    def _scan(self, kind: str, version: int) -> DataFrame:
-        fields = [StructField(field.name, field.dataType) for field in self._schema]
-        if kind == _DELTA:
-            fields.append(StructField(_DELETED, BooleanType()))
-        return self.spark.read.schema(StructType(fields)).parquet(self._folder(kind, version))
+    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
+        folders = [self._folder(kind, version) for version in versions]
+        return self.spark.read.schema(self._schema(kind)).parquet(*folders)
 
     def _write_snapshot(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
-        marked = [F.col(c).alias(c, metadata={_IS_KEY: c in keys}) for c in rows.columns]
-        self._write(rows.select(*marked), _SNAPSHOT, version)
+        marked = {key: F.col(key).alias(key, metadata={_IS_KEY: True}) for key in keys}
+        self._write(rows.select(*(marked.get(c, c) for c in rows.columns)), _SNAPSHOT, version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         rows.write.mode("overwrite").parquet(self._folder(kind, version))

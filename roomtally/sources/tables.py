@@ -2,19 +2,22 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from roomtally.errors import MissingInputError, RowCountError
-from roomtally.sources import files
+from roomtally import files
+from roomtally.errors import MissingInputError, RowCountError, UnsuitableLocationError
+from roomtally.functions.names import quoted
+from roomtally.scratch import scratch_folder
+from roomtally.session import side_by_side
 from roomtally.sources.keyed import KeyedTable
-from roomtally.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +51,8 @@ class TableStore(ABC):
     def _write(self, table: str, rows: DataFrame, mode: str) -> int:
         """Write the rows with one of Spark's save modes, and return how many were sent."""
 
-    def count(self, table: str) -> int:
+    def _count(self, table: str) -> int:
+        """The number of rows in a table that exists."""
         return self._scan(table).count()
 
     def read(self, table: str, required: Iterable[str] = ()) -> DataFrame:
@@ -70,9 +74,9 @@ class TableStore(ABC):
         kept = 0
         if strategy == "append" and self.exists(table):
             rows = _conformed(rows, self._scan(table))
-            kept = self.count(table)
+            kept = self._count(table)
         sent = self._write(table, rows, SAVE_MODES[strategy])
-        report = LoadReport(table, strategy, sent, self.count(table))
+        report = LoadReport(table, strategy, sent, self._count(table))
         if report.rows_stored != kept + report.rows_sent:
             raise RowCountError(
                 f"Table {table} in {self} holds {report.rows_stored} rows, but {kept} were there "
@@ -81,6 +85,11 @@ class TableStore(ABC):
         log.info("%s", report)
         return report
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[LoadReport]:
+        """Replace several tables that do not depend on each other, all at once."""
+        loads = (partial(self.load, table, rows) for table, rows in tables.items())
+        return side_by_side(self.spark, *loads)
+
 
 def counting(rows: DataFrame, write: Callable[[DataFrame], None]) -> int:
     """Write rows to files and return their number, counted in passing."""
@@ -94,7 +103,7 @@ def _conformed(rows: DataFrame, target: DataFrame) -> DataFrame:
     mismatched = sorted(set(rows.columns) ^ set(target.columns))
     if mismatched:
         raise ValueError(f"Cannot append: columns {', '.join(mismatched)} are not on both sides")
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in target.schema))
+    return rows.to(target.schema)
 
 
 class Warehouse(TableStore):
@@ -133,10 +142,13 @@ class Warehouse(TableStore):
         """Add a numbered batch to a table. Putting the same batch again does not double it."""
         rows.write.mode("overwrite").parquet(files.child(self.path(table), f"batch={batch}"))
 
+    def _count(self, table: str) -> int:
+        return self.spark.read.schema(StructType()).parquet(self.path(table)).count()
+
     def _scan(self, table: str) -> DataFrame:
-        if not self.exists(table):
-            raise MissingInputError(f"There is no table {table} in {self}")
         if not files.exists(self.spark, self.path(table)):
+            if not self.exists(table):
+                raise MissingInputError(f"There is no table {table} in {self}")
             return self.keyed(table).read()
         try:
             return self.spark.read.parquet(self.path(table))
@@ -147,7 +159,7 @@ class Warehouse(TableStore):
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> int:
         if self.keyed(table).version is not None:
-            raise ValueError(f"Table {table} in {self} is keyed and takes upserts only")
+            raise UnsuitableLocationError(f"Table {table} in {self} takes upserts only")
         return counting(rows, lambda sent: sent.write.parquet(self.path(table), mode))
 
 
@@ -157,13 +169,15 @@ class Namespace(TableStore):
     def __init__(self, spark: SparkSession, name: str):
         super().__init__(spark)
         self.name = name
+        if not spark.catalog.databaseExists(quoted(name)):
+            raise MissingInputError(f"There is no {self} in the catalog")
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, location: str) -> "Namespace":
         """Create the namespace, with its data under ``location``, unless it exists."""
         spark.sql(
             "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location",
-            args={"name": _quoted(name), "location": location},
+            args={"name": quoted(name), "location": location},
         )
         return cls(spark, name)
 
@@ -171,14 +185,14 @@ class Namespace(TableStore):
         return f"namespace {self.name}"
 
     def _identifier(self, table: str) -> str:
-        return f"{_quoted(self.name)}.{_quoted(table)}"
+        return f"{quoted(self.name)}.{quoted(table)}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self._identifier(table))
 
     def table_names(self) -> list[str]:
         """The stored tables; temporary views are not among them."""
-        listed = self.spark.catalog.listTables(_quoted(self.name))
+        listed = self.spark.catalog.listTables(quoted(self.name))
         return sorted(table.name for table in listed if not table.isTemporary)
 
     def drop(self, table: str) -> None:
@@ -197,10 +211,6 @@ class Namespace(TableStore):
         return counting(rows, lambda sent: sent.write.saveAsTable(name, "parquet", mode))
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def table_sizes(store: Warehouse | Namespace) -> DataFrame:
     """One row per stored table: table_name, row_count and column_count."""
     no_tables = _size_of(store.spark.range(0), "").limit(0)

@@ -10,9 +10,8 @@ from roomtally.functions.numbers import ratio, sum_if
 from roomtally.operators.cleaning import fill_by_type
 from roomtally.operators.duplicates import fault_groups, fingerprint_of
 from roomtally.operators.rates import gap_pct, paid_rates, two_highest
-from roomtally.operators.updates import unseen_bookings
-from roomtally.schema import ROOM_TYPE_KEYS
-from roomtally.sources.scratch import checkpointed
+from roomtally.operators.updates import by_row_id, rows_with_ids
+from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
 from roomtally.streaming.landing import each_booking_once
 from roomtally.streaming.sinks import Sink
 
@@ -24,7 +23,7 @@ TRAILING_DAYS = 7
 
 
 def watch_for_copies(bookings: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep ``suspect_groups``: the self-booked fingerprints that have come in three or more times."""
+    """Keep ``suspect_groups``: the self-booked fingerprints that came in three or more times."""
     groups = fault_groups(
         each_booking_once(bookings.where(is_self_booked())),
         F.min("booked_at").alias("first_booked_at"),
@@ -66,7 +65,9 @@ def track_best_rates(bookings: DataFrame, history: DataFrame, sink: Sink) -> Str
     table.create_if_missing(_with_ratios(start), ROOM_TYPE_KEYS)
 
     def store(batch: DataFrame, number: int) -> None:
-        new = _rate_summary(unseen_bookings(checkpointed(batch), history))
+        arrived = by_row_id(batch)
+        known = rows_with_ids(history.select(ROW_ID), arrived)
+        new = _rate_summary(arrived.rows.join(known, ROW_ID, "left_anti"))
         table.upsert(_with_ratios(_combined(new, table.read(as_of=number - 1))), number)
 
     return sink.each_batch(each_booking_once(paid_rates(bookings)), RUNNING_RATES, store)

@@ -1,5 +1,7 @@
 """Landing what the hotels send: CSV exports as they appear, and the live booking feed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from roomtally.functions.dates import utc_date
 from roomtally.functions.numbers import sum_if
 from roomtally.schema import ROW_ID
+from roomtally.scratch import checkpointed
+from roomtally.session import side_by_side
 from roomtally.sources.exports import (
     ACCEPTED,
     REJECTED,
@@ -39,7 +43,7 @@ def each_change_once(changes: DataFrame) -> DataFrame:
 
 
 def land_bookings(bookings: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append every booking once to ``landed_bookings``, with its UTC date and whether it was late."""
+    """Append every booking once to ``landed_bookings``, with ``booked_date`` and ``is_late``."""
     delay = F.unix_micros("sent_at") - F.unix_micros("booked_at")
     landed = each_booking_once(bookings).withColumns(
         {"booked_date": utc_date("booked_at"), "is_late": delay > LATE_AFTER_HOURS * 3600 * 10**6}
@@ -48,22 +52,27 @@ def land_bookings(bookings: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def land_exports(lines: DataFrame, sink: Sink) -> StreamingQuery:
-    """Load the lines of ``stream_export_lines``, quarantine the rejects, and keep a log per file."""
+    """Load the lines of ``stream_export_lines``, quarantine the rejects, and log each file."""
     load_log = sink.warehouse.keyed(LOAD_LOG)
     load_log.create_if_missing(_file_totals(parse_lines(no_rows(lines))), ["file_name"])
 
-    def store(batch: DataFrame, number: int) -> None:
-        line_id = F.col("line_id") + number * _ROW_IDS_PER_BATCH
-        parsed = parse_in_order(batch).withColumn("line_id", line_id)
-        sink.warehouse.put_batch(LANDED_EXPORTS, accepted_bookings(parsed, "file_name"), number)
-        sink.warehouse.put_batch(LANDED_REJECTS, rejected_lines(parsed), number)
-
+    def log_files(totals: DataFrame, number: int) -> None:
         # An export that comes in parts may have been begun by an earlier batch.
-        totals = _file_totals(parsed)
         begun = load_log.read(as_of=number - 1).join(totals, "file_name", "left_semi")
         figures = [F.sum(name).alias(name) for name in totals.columns if name != "file_name"]
         load_log.upsert(totals.unionByName(begun).groupBy("file_name").agg(*figures), number)
 
+    def store(batch: DataFrame, number: int) -> None:
+        line_id = F.col("line_id") + number * _ROW_IDS_PER_BATCH
+        parsed = parse_in_order(batch, pin=checkpointed).withColumn("line_id", line_id)
+        put = partial(sink.warehouse.put_batch, batch=number)
+        side_by_side(
+            batch.sparkSession,
+            lambda: put(LANDED_EXPORTS, accepted_bookings(parsed, "file_name")),
+            lambda: put(LANDED_REJECTS, rejected_lines(parsed)),
+            lambda: log_files(_file_totals(parsed), number),
+        )
+
     return sink.each_batch(lines, LANDED_EXPORTS, store)
 
 

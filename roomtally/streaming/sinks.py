@@ -2,28 +2,44 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from roomtally import files
+from roomtally.functions.names import quoted
 from roomtally.session import is_local, overridden, shuffle_partitions
-from roomtally.sources import files
+from roomtally.sources.keyed import KeyedTable
 from roomtally.sources.tables import Warehouse
 
-# State that is never expired has to live on disk rather than on the heap.
+# State that is never expired has to live on disk rather than on the heap. A session's own choice
+# for any of these wins.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
-def no_rows(stream: DataFrame) -> DataFrame:
-    """An empty batch with the columns of a stream."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in stream.schema]
-    return stream.sparkSession.range(0, numPartitions=1).select(*nulls)
+def no_rows(rows: DataFrame) -> DataFrame:
+    """An empty batch with the columns of a stream or of another batch."""
+    nulls = [f"cast(NULL AS {kind}) AS {quoted(name)}" for name, kind in rows.dtypes]
+    return rows.sparkSession.range(0, numPartitions=1).selectExpr(*nulls)
+
+
+def upsert_batch(table: KeyedTable, batch: DataFrame, number: int) -> None:
+    """Upsert a batch, unless it was stored just before a stop.
+
+    Such a batch is still computed, because Spark saves a stream's state only while doing that.
+    """
+    if table.version == number:
+        batch.write.format("noop").mode("append").save()
+    else:
+        table.upsert(batch, number)
 
 
 @dataclass(frozen=True)
@@ -46,7 +62,7 @@ class Sink:
         """Keep a keyed table equal to a streaming aggregate by writing only what changes."""
         target = self.warehouse.keyed(table)
         target.create_if_missing(no_rows(aggregated), keys)
-        return self.each_batch(aggregated, table, target.upsert)
+        return self.each_batch(aggregated, table, partial(upsert_batch, target))
 
     def each_batch(
         self, rows: DataFrame, name: str, store: Callable[[DataFrame, int], None]
@@ -60,7 +76,7 @@ class Sink:
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         spark = self.warehouse.spark
-        settings = dict(_STATE_ON_DISK)
+        settings = {key: spark.conf.get(key, value) for key, value in _STATE_ON_DISK.items()}
         if is_local(spark):
             # Every partition is a state store, and on one machine more than one per core is waste.
             partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)

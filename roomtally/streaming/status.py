@@ -9,12 +9,18 @@ from roomtally.functions.dates import arrival_date, utc_date
 from roomtally.functions.missing import is_true
 from roomtally.operators.cleaning import fill_by_type
 from roomtally.operators.joins import Lookup
-from roomtally.operators.occupancy import is_tight, occupancy_spans, peak_capacity
+from roomtally.operators.occupancy import (
+    STAY_COLUMNS,
+    daily_occupancy,
+    is_tight,
+    occupancy_spans,
+    peak_capacity,
+)
 from roomtally.operators.updates import NIGHT_KEYS, STATUS_VALUES, latest_change
 from roomtally.plans.incremental import catch_up_occupancy
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
 from roomtally.streaming.landing import each_booking_once, each_change_once
-from roomtally.streaming.sinks import Sink, no_rows
+from roomtally.streaming.sinks import Sink, no_rows, upsert_batch
 
 BOOKING_STATUS = "booking_status"
 RESALE_WINDOWS = "resale_windows"
@@ -25,17 +31,6 @@ INVENTORY_ALERTS = "inventory_alerts"
 # With more notice than this, there is time to sell a cancelled room again.
 RESALE_NOTICE_DAYS = 30
 
-# The columns that say which room a booking holds, and when.
-_STAY_COLUMNS = (
-    "hotel",
-    "assigned_room_type",
-    "arrival_date_year",
-    "arrival_date_month",
-    "arrival_date_day_of_month",
-    "stays_in_weekend_nights",
-    "stays_in_week_nights",
-)
-
 
 def track_status(changes: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``booking_status``: every booking's latest change, whatever the order of arrival."""
@@ -107,14 +102,15 @@ def watch_inventory(
         return capacity.join_to(counted, "inner").withColumn("alert", level)
 
     def store(batch: DataFrame, number: int) -> None:
-        stays.upsert(batch, number)
+        upsert_batch(stays, batch, number)
         catch_up_occupancy(occupancy, stays)
-        moved = occupancy.written_since(number - 1).join(occupancy.read(), list(NIGHT_KEYS), "left")
-        alerts.upsert(as_alerts(moved), number, delete_when=~is_true(is_tight("rooms_on_books")))
+        moved = as_alerts(occupancy.written_since(number - 1))
+        alerts.upsert(moved, number, delete_when=~is_tight("rooms_on_books"))
 
+    no_nights = no_rows(daily_occupancy(no_rows(current)))
     stays.create_if_missing(no_rows(current), [ROW_ID])
-    catch_up_occupancy(occupancy, stays)
-    alerts.create_if_missing(as_alerts(occupancy.read()), NIGHT_KEYS)
+    occupancy.create_if_missing(no_nights, NIGHT_KEYS)
+    alerts.create_if_missing(no_rows(as_alerts(no_nights)), NIGHT_KEYS)
     return sink.each_batch(current, INVENTORY_ALERTS, store)
 
 
@@ -124,7 +120,7 @@ def _current_stays(bookings: DataFrame, changes: DataFrame) -> DataFrame:
     Both feeds go into one aggregate of maxima. That ignores resent rows without a store of ids, and
     reduces a booking's many changes before the shuffle.
     """
-    stay = F.struct(*_STAY_COLUMNS, "is_canceled").alias("stay")
+    stay = F.struct(*STAY_COLUMNS, "is_canceled").alias("stay")
     mentions = bookings.select(ROW_ID, stay).unionByName(changes, allowMissingColumns=True)
     known = mentions.groupBy(ROW_ID).agg(
         F.max("stay").alias("stay"), latest_change().alias("latest")
@@ -133,5 +129,5 @@ def _current_stays(bookings: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("latest.is_canceled")
     )
     return known.where(F.col("stay").isNotNull()).select(
-        ROW_ID, *(f"stay.{name}" for name in _STAY_COLUMNS), canceled.alias("is_canceled")
+        ROW_ID, *(f"stay.{name}" for name in STAY_COLUMNS), canceled.alias("is_canceled")
     )

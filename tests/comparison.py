@@ -5,7 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def duckdb_answer(statement: str, data_dir: str) -> pa.Table:
@@ -45,3 +45,15 @@ def _same(actual: object, expected: object) -> bool:
         both_nan = math.isnan(actual) and math.isnan(expected)
         return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some or all columns of a small result as sorted tuples, with nulls first."""
+    collected = map(tuple, rows.select(*columns or ["*"]).collect())
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def in_load_order(bookings: DataFrame, column: Column | str) -> list:
+    """One value for each booking of a small result, in the order of the row ids."""
+    pairs = bookings.select("row_id", column).collect()
+    return [value for _, value in sorted(pairs, key=lambda pair: pair[0])]
