@@ -34,9 +34,9 @@ Arguments = argparse.Namespace
 _STORE_HELP = "a folder, catalog:NAMESPACE or a JDBC URL"
 
 
-def open_store(spark: SparkSession, location: str) -> TableStore:
+def open_store(spark: SparkSession, location: str, slices: int | None = None) -> TableStore:
     if location.startswith("jdbc:"):
-        return Database(spark, location)
+        return Database(spark, location, slices=slices)
     if location.startswith("catalog:"):
         return Namespace(spark, location.removeprefix("catalog:"))
     return Warehouse(spark, location)
@@ -107,7 +107,7 @@ def _export(spark: SparkSession, args: Arguments) -> None:
 
 def _copy(spark: SparkSession, args: Arguments) -> None:
     """Copy a table to another store, such as out of or into a SQL database."""
-    source, target = open_store(spark, args.store), open_store(spark, args.target)
+    source, target = (open_store(spark, place, args.slices) for place in (args.store, args.target))
     copy_table(source, target, args.table, args.strategy)
 
 
@@ -215,6 +215,14 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="roomtally", description="Hotel-booking analytics.")
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument(
+        "--conf",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="a Spark setting, which wins over the jobs' own choice",
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -242,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("table")
     copy.add_argument("target", help=_STORE_HELP)
     copy.add_argument("--strategy", choices=SAVE_MODES, default="replace")
+    copy.add_argument("--slices", type=int, help="connections to a database; one per core if unset")
 
     train = command(_train, store)
     train.add_argument("model", help="where the model is stored")
@@ -274,8 +283,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roomtally").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or create_session(args.master, dict(args.conf))
     try:
-        args.run(SparkSession.getActiveSession() or create_session(args.master), args)
+        args.run(spark, args)
     except RoomtallyError as error:
         log.error("%s", error)
         return 1

@@ -12,6 +12,12 @@ def child(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, so that two spellings of it compare equal."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The existing paths that match a path or glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -28,6 +34,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return count(spark, pattern) > 0
 
 
+def is_half_written(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark began to write a folder anew and has not finished."""
+    was_begun = exists(spark, child(folder, "_temporary"))
+    return was_begun and not exists(spark, child(folder, "_SUCCESS"))
+
+
 def create_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     file_system, location = _locate(spark, path)

@@ -37,3 +37,16 @@ def caught_in_riskiest_half(scored: DataFrame, keys: Sequence[str]) -> DataFrame
     is_caught = F.col("canceled") & (2 * F.col("rank") <= F.col("size"))
     flagged = lookup_join(ranked, sizes, keys)
     return flagged.groupBy(*keys).agg(F.count_if(is_caught).alias("caught"))
+
+
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Per equally wide band of risk, the mean risk beside the share that was really cancelled.
+
+    Forecasts add risks up as probabilities, which is only sound where the two agree.
+    """
+    band = F.least(F.floor(F.col("risk") * bands), F.lit(bands - 1))
+    return scored.groupBy((band / bands).alias("risk_from")).agg(
+        F.count("*").alias("bookings"),
+        F.avg("risk").alias("mean_risk"),
+        (F.count_if("canceled") / F.count("*")).alias("cancellation_rate"),
+    )

@@ -1,4 +1,9 @@
-"""What a cancellation model learns from, and how a booking becomes its feature vector."""
+"""What a cancellation model learns from, and how a booking becomes its features.
+
+Fitting takes dozens of passes over its examples. The bookings are therefore read only once, and
+reduced to patterns: the combinations of inputs and outcome that occur, each weighted by its number
+of ``bookings``. Every booking counts, but the patterns stop growing long before the bookings do.
+"""
 
 import json
 import math
@@ -11,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.missing import or_unknown, or_zero
+from roomtally.functions.numbers import sum_if
 
 # Everything that a model may learn from. The status columns give the outcome away, and the
 # assigned room and the amendments are only known later, so none of them is here.
@@ -29,8 +35,22 @@ NUMERIC_INPUTS = (
     "total_of_special_requests",
 )
 LABEL_INPUTS = ("deposit_type", "market_segment", "distribution_channel", "customer_type", "meal")
-INPUTS = NUMERIC_INPUTS + LABEL_INPUTS
 
+# What a model learns from unless it is told otherwise.
+USUAL_INPUTS = (
+    "lead_time",
+    "adr",
+    "is_repeated_guest",
+    "previous_cancellations",
+    "required_car_parking_spaces",
+    "total_of_special_requests",
+    "deposit_type",
+    "market_segment",
+    "customer_type",
+)
+
+# A number is taken to the nearest of these steps on the log scale: within 13%.
+_STEPS_PER_E_FOLD = 4
 # Rarer labels are pooled with unseen ones, which keeps each input's vocabulary within 200.
 _MIN_LABEL_SHARE = 0.005
 # Numbers beyond this are typing errors, and an infinite one would stop the training.
@@ -49,6 +69,22 @@ def split_by_year(bookings: DataFrame, first_held_out: int) -> tuple[DataFrame,
     return known.where(year < first_held_out), known.where(year >= first_held_out)
 
 
+def patterns_of(training: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """The number of ``bookings`` for each combination of the inputs and of ``canceled``.
+
+    A pattern has the same features as its bookings, so a model can score it like one of them.
+    """
+    forbidden = [name for name in inputs if name not in NUMERIC_INPUTS + LABEL_INPUTS]
+    if forbidden:
+        raise ValueError(f"Not among the inputs that a model may use: {', '.join(forbidden)}")
+
+    def coarse(name: str) -> Column:
+        return _label(name) if name in LABEL_INPUTS else F.expm1(_number(name))
+
+    alike = training.groupBy("canceled", *(coarse(name).alias(name) for name in inputs))
+    return alike.agg(F.count("*").alias("bookings"))
+
+
 def log_odds(cancellations: float, bookings: float) -> float:
     """The log-odds of cancelling, with half a booking added to each outcome to keep them finite."""
     return math.log((cancellations + 0.5) / (bookings - cancellations + 0.5))
@@ -66,25 +102,19 @@ class Encoding:
     labels: dict[str, dict[str, float]]
 
     @classmethod
-    def learn(
-        cls, training: DataFrame, inputs: Sequence[str], rows: int, cancellations: int
-    ) -> "Encoding":
-        """Weigh the common labels of the training bookings, whose totals are given."""
-        forbidden = [name for name in inputs if name not in INPUTS]
-        if forbidden:
-            raise ValueError(f"Not among the inputs that a model may use: {', '.join(forbidden)}")
-        labels = {name: {} for name in inputs if name in LABEL_INPUTS}
+    def learn(cls, patterns: DataFrame, bookings: int, cancellations: int) -> "Encoding":
+        """Weigh the common labels of the patterns, whose totals are given."""
+        labels = {name: {} for name in patterns.columns if name in LABEL_INPUTS}
         if labels:
             common = (
-                training.select("canceled", *(_label(name).alias(name) for name in labels))
-                .unpivot("canceled", list(labels), "input", "label")
+                patterns.unpivot(["canceled", "bookings"], list(labels), "input", "label")
                 .groupBy("input", "label")
-                .agg(F.count_if("canceled"), F.count("*").alias("bookings"))
-                .where(F.col("bookings") >= _MIN_LABEL_SHARE * rows)
+                .agg(sum_if(F.col("canceled"), "bookings"), F.sum("bookings").alias("total"))
+                .where(F.col("total") >= _MIN_LABEL_SHARE * bookings)
             )
-            for name, label, canceled, bookings in sorted(common.collect()):
-                labels[name][label] = log_odds(canceled, bookings) - log_odds(cancellations, rows)
-        return cls([name for name in inputs if name in NUMERIC_INPUTS], labels)
+            for name, label, canceled, total in sorted(common.collect()):
+                labels[name][label] = log_odds(canceled, total) - log_odds(cancellations, bookings)
+        return cls([name for name in patterns.columns if name in NUMERIC_INPUTS], labels)
 
     def features(self) -> list[Column]:
         """One number per input, never null, whatever is missing or new in a booking."""
@@ -96,8 +126,9 @@ class Encoding:
 
 
 def _number(name: str) -> Column:
-    """On a log scale, which tames long tails and rates that are a hundred times too high."""
-    return F.expr(f"log1p(least(greatest(nanvl(double({name}), 0), 0), {_LARGEST_NUMBER}))")
+    """In steps on a log scale, which tames long tails and rates a hundred times too high."""
+    bounded = f"least(greatest(nanvl(double({name}), 0), 0), {_LARGEST_NUMBER})"
+    return F.expr(f"rint({_STEPS_PER_E_FOLD} * ln(1 + {bounded})) / {_STEPS_PER_E_FOLD}")
 
 
 def _weight(name: str, weights: dict[str, float]) -> Column:

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from roomtally import files
 from roomtally.errors import MissingInputError
-from roomtally.learning.inputs import INPUTS, Encoding, log_odds
+from roomtally.functions.missing import or_zero
+from roomtally.functions.numbers import sum_if
+from roomtally.learning.inputs import USUAL_INPUTS, Encoding, log_odds, patterns_of
+from roomtally.scratch import measured
 
 # A missed cancellation leaves a room empty, so the threshold favours recall.
 TARGET_RECALL = 0.85
@@ -60,17 +63,6 @@ class RiskModel:
         with_risk = scored.select(*bookings.columns, risk.alias("risk"))
         return with_risk.withColumn("flagged", F.col("risk") >= self.threshold)
 
-    def with_recall(self, training: DataFrame, recall: float = TARGET_RECALL) -> "RiskModel":
-        """This model with the highest threshold that flags that share of the cancellations."""
-        steps = F.floor(F.col("risk") * _THRESHOLD_STEPS)
-        histogram = self.score(training.where("canceled")).groupBy(steps).count().collect()
-        to_flag = recall * sum(count for _, count in histogram)
-        for step, count in sorted(histogram, reverse=True):
-            to_flag -= count
-            if to_flag <= 0:
-                return replace(self, threshold=step / _THRESHOLD_STEPS)
-        return self
-
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model with its encoding and threshold, replacing an earlier one at the path."""
         if self.kind != LOGISTIC:
@@ -90,19 +82,47 @@ class RiskModel:
         return cls(**settings | {"encoding": Encoding(**settings["encoding"])})
 
 
-def train(training: DataFrame, kind: str = LOGISTIC, inputs: Sequence[str] = INPUTS) -> RiskModel:
+def train(
+    training: DataFrame,
+    kind: str = LOGISTIC,
+    inputs: Sequence[str] = USUAL_INPUTS,
+    recall: float | None = None,
+) -> RiskModel:
     """Fit one of the ``MODEL_KINDS`` to all bookings, whose outcome is the boolean ``canceled``.
 
+    Given a ``recall``, the threshold is the highest that flags that share of their cancellations.
     Without both outcomes to learn from, the model gives every booking the same risk.
     """
-    rows, cancellations = training.agg(F.count("*"), F.count_if("canceled")).first()
-    encoding = Encoding.learn(training, inputs, rows, cancellations)
-    if cancellations in (0, rows):
-        return RiskModel(LOGISTIC, encoding, [log_odds(cancellations, rows)])
-    examples = encoding.with_vector(training).selectExpr("features", "double(canceled) AS label")
+    patterns, totals = measured(
+        patterns_of(training, inputs),
+        bookings=or_zero(F.sum("bookings")),
+        cancellations=sum_if(F.col("canceled"), "bookings"),
+    )
+    encoding = Encoding.learn(patterns, **totals)
+    if totals["cancellations"] in (0, totals["bookings"]):
+        model = RiskModel(LOGISTIC, encoding, [log_odds(**totals)])
+    else:
+        model = _fit(kind, encoding, patterns)
+    return model if recall is None else _with_recall(model, patterns, recall)
+
+
+def _fit(kind: str, encoding: Encoding, patterns: DataFrame) -> RiskModel:
+    examples = encoding.with_vector(patterns).withColumn("label", F.col("canceled").cast("double"))
     if kind == LOGISTIC:
-        fitted = LogisticRegression(**_LOGISTIC_SETTINGS).fit(examples)
+        fitted = LogisticRegression(weightCol="bookings", **_LOGISTIC_SETTINGS).fit(examples)
         return RiskModel(kind, encoding, [fitted.intercept, *map(float, fitted.coefficients)])
     estimator, _, settings = _ENSEMBLES[kind]
     # The copy leaves the training summary behind, which would drag the session into every task.
-    return RiskModel(kind, encoding, trees=estimator(**settings).fit(examples).copy())
+    trees = estimator(weightCol="bookings", **settings).fit(examples).copy()
+    return RiskModel(kind, encoding, trees=trees)
+
+
+def _with_recall(model: RiskModel, patterns: DataFrame, recall: float) -> RiskModel:
+    steps = F.floor(F.col("risk") * _THRESHOLD_STEPS)
+    histogram = model.score(patterns.where("canceled")).groupBy(steps).sum("bookings").collect()
+    to_flag = recall * sum(count for _, count in histogram)
+    for step, count in sorted(histogram, reverse=True):
+        to_flag -= count
+        if to_flag <= 0:
+            return replace(model, threshold=step / _THRESHOLD_STEPS)
+    return model

@@ -29,7 +29,7 @@ from roomtally.functions.names import quoted
 from roomtally.functions.numbers import ratio, sum_if
 from roomtally.operators.cleaning import cast_integers, fill_by_type
 from roomtally.operators.joins import Lookup, lookup_join
-from roomtally.operators.ranking import with_copy_numbers
+from roomtally.operators.ranking import copy_numbers
 from roomtally.schema import ROW_ID
 from roomtally.scratch import staged
 
@@ -129,11 +129,9 @@ def count_exact_duplicates(rows: DataFrame) -> DataFrame:
 
 def mark_repeats(bookings: DataFrame) -> DataFrame:
     """Each booking's place in, and the size of, the set of bookings with its fingerprint."""
-    numbered = with_copy_numbers(
-        fill_by_type(bookings), fingerprint_of(bookings), telling=("hotel", "lead_time", "adr")
-    )
-    repeated = (F.col("group_size") > 1).alias("is_repeated")
-    return numbered.select(ROW_ID, "first_row_id", "group_size", "copy_number", repeated)
+    telling = ("hotel", "lead_time", "adr")
+    numbered = copy_numbers(fill_by_type(bookings), fingerprint_of(bookings), telling)
+    return numbered.withColumn("is_repeated", F.col("group_size") > 1)
 
 
 def fault_groups(bookings: DataFrame, *aggregates: Column) -> DataFrame:

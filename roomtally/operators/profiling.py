@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField
 
@@ -12,6 +12,7 @@ from roomtally.functions.names import quoted
 from roomtally.operators.cleaning import nans_to_nulls
 from roomtally.operators.ranking import top_per_group, with_rank
 from roomtally.schema import ROW_ID
+from roomtally.scratch import checkpointed
 
 # The booking columns whose values are labels rather than measurements.
 LABEL_COLUMNS = (
@@ -77,9 +78,8 @@ def distinct_values(rows: DataFrame, show_all_up_to: int = 10, show_first: int =
     A column with at most ``show_all_up_to`` values shows them all, any other its ``show_first``.
     """
     kinds = dict.fromkeys(map(_kind, data_fields(rows)))
-    values = reduce(DataFrame.union, (_first_sightings(rows, kind) for kind in kinds))
-    # Both uses of the values need the same columns, so that Spark computes them only once.
-    sizes = values.groupBy("column_name").agg(F.count("first_row_id").alias("distinct_count"))
+    values = checkpointed(reduce(DataFrame.union, (_first_sightings(rows, k) for k in kinds)))
+    sizes = values.groupBy("column_name").agg(F.count("*").alias("distinct_count"))
     earliest = top_per_group(
         values, ["column_name"], ["first_row_id"], max(show_all_up_to, show_first), "seen_order"
     )
@@ -108,10 +108,9 @@ def _first_sightings(rows: DataFrame, kind: str) -> DataFrame:
     )
 
 
-def value_frequencies(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
-    """How often each value of the columns occurs, ranked per column with the commonest first."""
+def _value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     names = [quoted(name) for name in columns]
-    counts = (
+    return (
         nans_to_nulls(rows)
         .selectExpr(*(f"string({name}) AS {name}" for name in names))
         .unpivot([], names, "column_name", "value_text")
@@ -119,4 +118,21 @@ def value_frequencies(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -
         .groupBy("column_name", "value_text")
         .agg(F.count("*").alias("bookings"))
     )
-    return with_rank(counts, ["column_name"], [F.desc("bookings"), "value_text"], "frequency_rank")
+
+
+def value_frequencies(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """How often each value of the columns occurs, ranked per column with the commonest first."""
+    order = [F.desc("bookings"), "value_text"]
+    return with_rank(_value_counts(rows, columns), ["column_name"], order, "frequency_rank")
+
+
+def spelling_variants(rows: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+    """The labels that differ from a commoner one only in case or padding, beside that one.
+
+    Every job compares text exactly, so each variant splits off a hotel or segment of its own. Of
+    equally common spellings, the one that sorts first counts as the usual one.
+    """
+    label = Window.partitionBy("column_name", F.lower(F.trim("value_text")))
+    usual = F.first("value_text").over(label.orderBy(F.desc("bookings"), "value_text"))
+    spellings = _value_counts(rows, columns).withColumn("usual_text", usual)
+    return spellings.where("value_text != usual_text")

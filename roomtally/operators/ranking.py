@@ -63,10 +63,8 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Ordering, name: str)
     return lookup_join(positioned, starts, ["_group"]).select(*rows.columns, rank.alias(name))
 
 
-def with_copy_numbers(
-    rows: DataFrame, keys: Sequence[str], telling: Sequence[str] = ()
-) -> DataFrame:
-    """Add each row's ``first_row_id``, ``group_size`` and ``copy_number`` among equal keys.
+def copy_numbers(rows: DataFrame, keys: Sequence[str], telling: Sequence[str] = ()) -> DataFrame:
+    """Each ``row_id`` with its ``first_row_id``, ``group_size`` and ``copy_number`` by the keys.
 
     For very many groups, of which a few may be huge. Ordinary groups take one window; the hot
     ones are numbered range by range. Null is a key value like any other. Hot groups are looked
@@ -76,10 +74,7 @@ def with_copy_numbers(
     if hot is None:
         return _number_small_groups(rows, keys)
     hashed = rows.withColumn(KEY_HASH, F.xxhash64(*(telling or keys)))
-    small, large = (
-        hashed.join(F.broadcast(hot), KEY_HASH, how).drop(KEY_HASH)
-        for how in ("left_anti", "left_semi")
-    )
+    small, large = (hashed.join(F.broadcast(hot), KEY_HASH, how) for how in ("anti", "semi"))
     return _number_small_groups(small, keys).unionByName(_number_large_groups(large, keys))
 
 
@@ -88,7 +83,7 @@ def _number_small_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(KEY_HASH, *keys).orderBy(ROW_ID)
     group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumn(KEY_HASH, F.xxhash64(*keys)).select(
-        *rows.columns,
+        ROW_ID,
         F.min(ROW_ID).over(group).alias("first_row_id"),
         F.count("*").over(group).alias("group_size"),
         F.row_number().over(in_order).cast("bigint").alias("copy_number"),
@@ -96,7 +91,9 @@ def _number_small_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _number_large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return with_group_size(with_rank(rows, keys, [ROW_ID], "copy_number"), keys)
+    # Once a group is known by its first row, only row ids have to be sorted.
+    ids = with_group_size(rows, keys).select(ROW_ID, "first_row_id", "group_size")
+    return with_rank(checkpointed(ids), ["first_row_id"], [ROW_ID], "copy_number")
 
 
 def with_group_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

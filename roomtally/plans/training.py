@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.numbers import ratio
 from roomtally.learning.evaluation import area_under_roc
-from roomtally.learning.risk import LOGISTIC, RiskModel, train
+from roomtally.learning.risk import LOGISTIC, TARGET_RECALL, RiskModel, train
 from roomtally.plans.reporting import job
 
 log = logging.getLogger(__name__)
@@ -26,7 +26,7 @@ class ModelReport:
 @job("training")
 def train_and_store(training: DataFrame, path: str, kind: str = LOGISTIC) -> RiskModel:
     """Fit a model, set its threshold from the same bookings, and store both at ``path``."""
-    model = train(training, kind).with_recall(training)
+    model = train(training, kind, recall=TARGET_RECALL)
     model.save(training.sparkSession, path)
     return model
 

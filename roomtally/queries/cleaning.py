@@ -60,7 +60,9 @@ def cast_integers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cast_integers(raw_bookings(spark, data_dir))
 
 
-CAST_INTEGERS_SQL = f"SELECT * FROM {sql.truncated(sql.PRESENT)}"
+CAST_INTEGERS_SQL = f"""
+SELECT * FROM {sql.truncated(sql.present("raw_bookings", sql.COUNTS_AND_IDS))}
+"""
 
 
 def cast_flags(spark: SparkSession, data_dir: str) -> DataFrame:

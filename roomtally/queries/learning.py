@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.learning import experiments, forecast
 from roomtally.learning.demand_patterns import cluster_hotels
+from roomtally.learning.evaluation import calibration
 from roomtally.learning.inputs import split_by_year, with_outcome
 from roomtally.learning.odds import odds_ratios
 from roomtally.learning.price_mix import rate_effects
@@ -37,6 +38,12 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores
 
 
+def risk_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the risks learnt from arrivals before 2025 come true as often as they say."""
+    training, holdout = split_by_year(raw_bookings(spark, data_dir), experiments.HOLDOUT_YEAR)
+    return calibration(train(training).score(holdout))
+
+
 def cancellation_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a random forest or boosted trees miss fewer cancellations in 2024 and 2025."""
     return experiments.compare_models(raw_bookings(spark, data_dir))

@@ -64,6 +64,21 @@ FROM (UNPIVOT labelled ON COLUMNS(*) INTO NAME column_name VALUE value_text) GRO
 """
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hotel names and labels that are a commoner one in another case or with padding."""
+    return profiling.spelling_variants(raw_bookings(spark, data_dir))
+
+
+LABEL_VARIANTS_SQL = f"""
+SELECT column_name, value_text, count(*) AS bookings,
+    first(value_text) OVER (PARTITION BY column_name, lower(trim(value_text, ' '))
+        ORDER BY count(*) DESC, value_text) AS usual_text
+FROM (UNPIVOT (SELECT COLUMNS({list(profiling.LABEL_COLUMNS)})::VARCHAR FROM raw_bookings)
+    ON COLUMNS(*) INTO NAME column_name VALUE value_text)
+GROUP BY 1, 2 QUALIFY value_text != usual_text
+"""
+
+
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's estimated number of values, for tables too large to profile exactly."""
     return sketches.estimate_distinct_values(raw_bookings(spark, data_dir))

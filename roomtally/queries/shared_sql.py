@@ -3,6 +3,8 @@
 Each function takes a table name or a subquery in parentheses and returns another such subquery.
 """
 
+from collections.abc import Sequence
+
 from roomtally.functions.dates import MONTHS
 from roomtally.schema import BOOKING_COLUMNS, BOOKING_SCHEMA
 
@@ -10,6 +12,7 @@ MONTH_LIST = str(list(MONTHS))
 
 COLUMN_TYPES = {field.name: field.dataType.simpleString() for field in BOOKING_SCHEMA}
 COLUMNS = ", ".join(BOOKING_COLUMNS)
+COUNTS_AND_IDS = ("children", "agent", "company")
 FINGERPRINT = ", ".join(name for name in BOOKING_COLUMNS if "reservation_status" not in name)
 NEAR_FINGERPRINT = """hotel, lead_time, arrival_date_year, arrival_date_month,
     arrival_date_day_of_month, country, market_segment, distribution_channel, customer_type, adr,
@@ -49,9 +52,8 @@ COARSE_STAY_PATTERN = """CASE
     ELSE 'Day Use' END"""
 
 
-def present(source: str) -> str:
+def present(source: str, doubles: Sequence[str] = (*COUNTS_AND_IDS, "adr")) -> str:
     """NaN as null."""
-    doubles = (name for name, kind in COLUMN_TYPES.items() if kind == "double")
     nulled = ", ".join(f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in doubles)
     return f"(SELECT * REPLACE ({nulled}) FROM {source})"
 
@@ -69,15 +71,15 @@ def filled(source: str, skip: str = "") -> str:
 
 def truncated(source: str) -> str:
     """Children, agent and company as whole numbers."""
-    return f"""(SELECT * REPLACE (trunc(children)::BIGINT AS children,
-        trunc(agent)::BIGINT AS agent, trunc(company)::BIGINT AS company) FROM {source})"""
+    whole = ", ".join(f"trunc({name})::BIGINT AS {name}" for name in COUNTS_AND_IDS)
+    return f"(SELECT * REPLACE ({whole}) FROM {source})"
 
 
 def imputed(source: str) -> str:
     """Missing rates as the median of their hotel and customer type."""
     return f"""(SELECT * REPLACE (coalesce(adr, CASE WHEN hotel IS NOT NULL
         AND customer_type IS NOT NULL THEN median(adr) OVER (PARTITION BY hotel, customer_type) END)
-        AS adr) FROM {present(source)})"""
+        AS adr) FROM {present(source, ["adr"])})"""
 
 
 def cleaned(source: str) -> str:

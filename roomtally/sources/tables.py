@@ -123,7 +123,7 @@ class Warehouse(TableStore):
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def __str__(self) -> str:
-        return self.location
+        return files.qualified(self.spark, self.location)
 
     def path(self, table: str) -> str:
         return files.child(self.location, f"{table}.parquet")
@@ -146,16 +146,19 @@ class Warehouse(TableStore):
         return self.spark.read.schema(StructType()).parquet(self.path(table)).count()
 
     def _scan(self, table: str) -> DataFrame:
-        if not files.exists(self.spark, self.path(table)):
+        path = self.path(table)
+        if not files.exists(self.spark, path):
             if not self.exists(table):
                 raise MissingInputError(f"There is no table {table} in {self}")
             return self.keyed(table).read()
+        if files.is_half_written(self.spark, path):
+            raise MissingInputError(f"Table {table} in {self} was never completed")
         try:
-            return self.spark.read.parquet(self.path(table))
+            return self.spark.read.parquet(path)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-            raise MissingInputError(f"Table {table} in {self} was never completed") from error
+            raise MissingInputError(f"Table {table} in {self} has no files") from error
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> int:
         if self.keyed(table).version is not None:

@@ -14,7 +14,7 @@ from roomtally.errors import MissingInputError
 from roomtally.functions.dates import MONTHS
 from roomtally.learning import experiments, forecast
 from roomtally.learning.demand_patterns import cluster_hotels
-from roomtally.learning.evaluation import area_under_roc, caught_in_riskiest_half
+from roomtally.learning.evaluation import area_under_roc, calibration, caught_in_riskiest_half
 from roomtally.learning.inputs import Encoding, split_by_year, with_outcome
 from roomtally.learning.odds import odds_ratios
 from roomtally.learning.price_mix import FACTORS, rate_effects
@@ -85,6 +85,15 @@ def test_the_stored_model_is_accurate_on_a_later_year_and_blind_to_outcomes(spar
     assert reloaded.where("risk BETWEEN 0 AND 1").count() == holdout.count()
 
 
+def test_risks_come_true_about_as_often_as_they_say(raw):
+    training, holdout = split_by_year(raw, 2025)
+    bands = tuples(calibration(train(training).score(holdout), bands=4))
+    assert sum(bookings for _, bookings, _, _ in bands) == holdout.count()
+    for risk_from, _, mean_risk, cancellation_rate in bands:
+        assert risk_from <= mean_risk < risk_from + 0.25
+        assert cancellation_rate == pytest.approx(mean_risk, abs=0.1)
+
+
 def test_a_forest_scores_the_same_after_loading(spark, raw, tmp_path):
     model = train(with_outcome(raw), "random_forest", ["lead_time", "market_segment"])
     model.save(spark, str(tmp_path))

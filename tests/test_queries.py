@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -77,9 +78,22 @@ def _assert_matches_sql(spark, name: str, folder: str) -> None:
     assert_same_rows(query(spark, folder), duckdb_answer(sql_of(query), folder))
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, data_dir, name):
-    _assert_matches_sql(spark, name, data_dir)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, data_dir):
+    """The selected comparisons, run a few at a time since one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(_assert_matches_sql, spark.newSession(), name, data_dir)
+        for name in (item.callspec.params["name"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+class TestEveryQuery:
+    @pytest.mark.parametrize("name", WITH_SQL)
+    def test_matches_its_sql(self, comparisons, name):
+        comparisons[name].result()
 
 
 @pytest.mark.parametrize(

@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from roomtally.errors import MissingInputError, RowCountError
+from roomtally.errors import MissingInputError, RowCountError, UnsuitableLocationError
 from roomtally.operators.cleaning import nans_to_nulls
+from roomtally.plans.ingest import copy_table
 from roomtally.sources.database import Database, embedded_url
 from roomtally.sources.keyed import DELETED, KeyedTable
 from roomtally.sources.tables import Namespace, Warehouse, table_sizes
@@ -69,6 +70,21 @@ def test_a_load_that_loses_rows_fails(spark, tmp_path):
         Leaky(spark, tmp_path).load("notes", _notes(spark, (1, "a"), (2, "b")))
 
 
+def test_a_half_written_table_is_not_read(spark, warehouse):
+    warehouse.load("notes", _notes(spark, (1, "a")))
+    Path(warehouse.path("notes"), "_SUCCESS").unlink()
+    Path(warehouse.path("notes"), "_temporary").mkdir()
+    with pytest.raises(MissingInputError, match="never completed"):
+        warehouse.read("notes")
+
+
+def test_a_table_is_not_destroyed_by_a_copy_onto_itself(spark, warehouse):
+    warehouse.load("notes", _notes(spark, (1, "a")))
+    with pytest.raises(UnsuitableLocationError, match="onto itself"):
+        copy_table(warehouse, Warehouse(spark, f"file:{warehouse.location}/"), "notes")
+    assert tuples(warehouse.read("notes")) == [(1, "a")]
+
+
 def test_the_catalog_lists_no_views_and_drops_a_table_with_its_data(spark, namespace, tmp_path):
     namespace.replace_all({"kept": _notes(spark, (1, "a")), "dropped": _notes(spark)})
     _notes(spark).createOrReplaceTempView("only_a_view")
