@@ -85,6 +85,18 @@ def lookup_join(
     return Lookup(lookup, keys).join_to(facts, how)
 
 
+def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a large table that a small set of ``keys`` names. Keys are unique on both sides.
+
+    Row ids follow the order of loading, so their range lets the scan skip most files.
+    """
+    if ROW_ID not in keys.columns:
+        return Lookup(keys, keys.columns).join_to(table, "left_semi", unique=True)
+    wanted = Lookup(keys, keys.columns, low=F.min(ROW_ID), high=F.max(ROW_ID))
+    in_range = F.col(ROW_ID).between(F.lit(wanted.totals["low"]), F.lit(wanted.totals["high"]))
+    return wanted.join_to(table.where(in_range), "left_semi", unique=True)
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys too frequent for one task, or None if there are none.
 

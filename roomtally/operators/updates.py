@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.missing import or_zero
-from roomtally.operators.joins import Lookup
+from roomtally.operators.joins import rows_with_keys
 from roomtally.operators.occupancy import each_date, kept_stays, stay_spans
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
 
@@ -19,23 +19,9 @@ CHANGE_ORDER = ("changed_at", "change_id")
 NIGHT_KEYS = (*ROOM_TYPE_KEYS, "stay_date")
 
 
-def by_row_id(rows: DataFrame) -> Lookup:
-    """The rows as a lookup that knows the range of its row ids."""
-    return Lookup(rows, [ROW_ID], low=F.min(ROW_ID), high=F.max(ROW_ID))
-
-
-def rows_with_ids(history: DataFrame, wanted: Lookup) -> DataFrame:
-    """The rows of the history whose ``row_id`` is in a lookup made with ``by_row_id``.
-
-    Row ids follow the order of loading, so their range lets the scan skip most files.
-    """
-    in_range = F.col(ROW_ID).between(F.lit(wanted.totals["low"]), F.lit(wanted.totals["high"]))
-    return wanted.join_to(history.where(in_range), "left_semi", unique=True)
-
-
 def unseen_bookings(delivery: DataFrame, history: DataFrame) -> DataFrame:
     """Each delivered booking once, unless the history has its ``row_id`` already."""
-    known = rows_with_ids(history.select(ROW_ID), by_row_id(delivery.select(ROW_ID).distinct()))
+    known = rows_with_keys(history.select(ROW_ID), delivery.select(ROW_ID).distinct())
     return delivery.dropDuplicates([ROW_ID]).join(known, ROW_ID, "left_anti")
 
 

@@ -11,15 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.operators.joins import Lookup
+from roomtally.operators.joins import Lookup, rows_with_keys
 from roomtally.operators.occupancy import daily_occupancy, peak_capacity
 from roomtally.operators.updates import (
     NIGHT_KEYS,
     apply_changes,
-    by_row_id,
     moved_nights,
     occupancy_change,
-    rows_with_ids,
     without_changes,
 )
 from roomtally.plans.reporting import job
@@ -61,7 +59,7 @@ def merge_deliveries(warehouse: Warehouse, delivery: DataFrame, changes: DataFra
     pending = changes.unionByName(waiting)
 
     concerned = delivery.select(ROW_ID).union(pending.select(ROW_ID)).distinct()
-    stored = checkpointed(rows_with_ids(table.read(), by_row_id(concerned)))
+    stored = checkpointed(rows_with_keys(table.read(), concerned))
     unseen = delivery.dropDuplicates([ROW_ID]).join(stored, ROW_ID, "left_anti")
     bookings = stored.withColumn("inserted", F.lit(False)).unionByName(
         without_changes(unseen).select(*stored.columns, F.lit(True).alias("inserted"))
@@ -104,8 +102,7 @@ def update_occupancy(warehouse: Warehouse) -> DataFrame:
 def _before_and_after(table: KeyedTable, version: int) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that were written since a version, as they were then and are now."""
     written = table.written_since(version)
-    keys = Lookup(written.select(*table.keys), table.keys)
-    before = keys.join_to(table.read(as_of=version), "left_semi", unique=True)
+    before = rows_with_keys(table.read(as_of=version), written.select(*table.keys))
     return before, written.where(~F.col(DELETED)).drop(DELETED)
 
 

@@ -9,9 +9,10 @@ from roomtally.functions.dates import utc_date
 from roomtally.functions.numbers import ratio, sum_if
 from roomtally.operators.cleaning import fill_by_type
 from roomtally.operators.duplicates import fault_groups, fingerprint_of
+from roomtally.operators.joins import rows_with_keys
 from roomtally.operators.rates import gap_pct, paid_rates, two_highest
-from roomtally.operators.updates import by_row_id, rows_with_ids
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
+from roomtally.scratch import checkpointed
 from roomtally.streaming.landing import each_booking_once
 from roomtally.streaming.sinks import Sink
 
@@ -65,9 +66,9 @@ def track_best_rates(bookings: DataFrame, history: DataFrame, sink: Sink) -> Str
     table.create_if_missing(_with_ratios(start), ROOM_TYPE_KEYS)
 
     def store(batch: DataFrame, number: int) -> None:
-        arrived = by_row_id(batch)
-        known = rows_with_ids(history.select(ROW_ID), arrived)
-        new = _rate_summary(arrived.rows.join(known, ROW_ID, "left_anti"))
+        arrived = checkpointed(batch)
+        known = rows_with_keys(history.select(ROW_ID), arrived.select(ROW_ID))
+        new = _rate_summary(checkpointed(arrived.join(known, ROW_ID, "left_anti")))
         table.upsert(_with_ratios(_combined(new, table.read(as_of=number - 1))), number)
 
     return sink.each_batch(each_booking_once(paid_rates(bookings)), RUNNING_RATES, store)

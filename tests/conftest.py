@@ -19,7 +19,9 @@ def spark(tmp_path_factory):
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "3",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "UTC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "4g",
             # The inputs are too small to repay the optimising compiler.
