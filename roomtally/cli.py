@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomtally import schema
-from roomtally.errors import MissingInputError, RoomtallyError, UnsuitableLocationError
+from roomtally.errors import MissingInputError, RoomtallyError
 from roomtally.learning.inputs import split_by_year, with_outcome
 from roomtally.learning.risk import LOGISTIC, MODEL_KINDS
 from roomtally.operators.duplicates import POLICIES, DuplicateGuard
@@ -122,11 +122,8 @@ def _train(spark: SparkSession, args: Arguments) -> None:
 
 
 def _tables(spark: SparkSession, args: Arguments) -> None:
-    """List the tables of a folder or namespace with their sizes."""
-    store = open_store(spark, args.store)
-    if isinstance(store, Database):
-        raise UnsuitableLocationError("Only a folder or a namespace can list its tables")
-    table_sizes(store).show(args.rows, truncate=False)
+    """List the stored tables with their sizes."""
+    table_sizes(open_store(spark, args.store)).show(args.rows, truncate=False)
 
 
 def _show(spark: SparkSession, args: Arguments) -> None:
@@ -135,8 +132,8 @@ def _show(spark: SparkSession, args: Arguments) -> None:
 
 
 def _drop(spark: SparkSession, args: Arguments) -> None:
-    """Drop a table of the catalog with its data; a missing one is no error."""
-    Namespace(spark, args.namespace).drop(args.table)
+    """Drop a table of a namespace or database with its data; a missing one is no error."""
+    open_store(spark, args.store).drop(args.table)
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
@@ -250,7 +247,7 @@ def _parser() -> argparse.ArgumentParser:
     copy.add_argument("table")
     copy.add_argument("target", help=_STORE_HELP)
     copy.add_argument("--strategy", choices=SAVE_MODES, default="replace")
-    copy.add_argument("--slices", type=int, help="connections to a database; one per core if unset")
+    copy.add_argument("--slices", type=int, help="how many connections a database gets at once")
 
     train = command(_train, store)
     train.add_argument("model", help="where the model is stored")
@@ -272,9 +269,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_tables, store, rows)
     command(_show, store, rows).add_argument("table")
-    drop = command(_drop)
-    drop.add_argument("namespace")
-    drop.add_argument("table")
+    command(_drop, store).add_argument("table")
     return parser
 
 

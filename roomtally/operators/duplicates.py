@@ -24,8 +24,8 @@ from roomtally.functions.bookings import (
     potential_revenue,
     total_nights,
 )
+from roomtally.functions.fingerprints import DIGEST_COLUMNS, digest, packed
 from roomtally.functions.missing import is_floating, is_true, or_zero
-from roomtally.functions.names import quoted
 from roomtally.functions.numbers import ratio, sum_if
 from roomtally.operators.cleaning import cast_integers, fill_by_type
 from roomtally.operators.joins import Lookup, lookup_join
@@ -103,21 +103,10 @@ def fingerprint_of(bookings: DataFrame) -> list[str]:
     return [name for name in bookings.columns if name not in STATUS_COLUMNS + _DELIVERY_COLUMNS]
 
 
-def _digest(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """128 bits that stand for the columns' values, so that a count need not shuffle those.
-
-    The chance of any collision among 10**12 rows is about 10**-15. Even so, only reports use it;
-    whatever marks or deletes a booking compares the columns themselves.
-    """
-    nullable = [name for name in columns if rows.schema[name].nullable]
-    values = ", ".join([*map(quoted, columns), *(f"isnull({quoted(n)})" for n in nullable)])
-    return [F.expr(f"xxhash64({seed}, {values}) AS digest_{seed}") for seed in (1, 2)]
-
-
 def count_exact_duplicates(rows: DataFrame) -> DataFrame:
     """One row that tells how many rows repeat another in every column but the row id."""
     copies = F.col("count")
-    groups = rows.groupBy(_digest(rows, rows.drop(ROW_ID).columns)).count()
+    groups = rows.groupBy(digest(rows, rows.drop(ROW_ID).columns)).count()
     return groups.agg(
         or_zero(F.sum(copies)).alias("total_rows"),
         F.count("*").alias("distinct_rows"),
@@ -129,8 +118,9 @@ def count_exact_duplicates(rows: DataFrame) -> DataFrame:
 
 def mark_repeats(bookings: DataFrame) -> DataFrame:
     """Each booking's place in, and the size of, the set of bookings with its fingerprint."""
-    telling = ("hotel", "lead_time", "adr")
-    numbered = copy_numbers(fill_by_type(bookings), fingerprint_of(bookings), telling)
+    complete = fill_by_type(bookings)
+    keyed = complete.withColumn("fingerprint", packed(complete, fingerprint_of(bookings)))
+    numbered = copy_numbers(keyed, ["fingerprint"], telling=["hotel", "lead_time", "adr"])
     return numbered.withColumn("is_repeated", F.col("group_size") > 1)
 
 
@@ -212,7 +202,8 @@ def drop_surplus_copies(
     is counted in their place.
     """
     survivors = staged(_surviving_self_booked(bookings))
-    outcome = guard_outcomes(_surplus_totals(source or bookings, survivors), [guard])
+    totals = _surplus_totals(bookings if source is None else source, survivors)
+    outcome = guard_outcomes(totals, [guard])
     report = DuplicateReport(**outcome.drop("threshold_pct", "on_exceed").first().asDict())
     if report.exceeded:
         finding = (
@@ -295,7 +286,7 @@ def compare_rules(bookings: DataFrame) -> DataFrame:
             joins,
             F.struct(
                 F.lit(rule).alias("rule"),
-                *_digest(complete, shared),
+                *digest(complete, shared),
                 F.when(removable, potential_revenue()).alias("at_stake"),
             ),
         )
@@ -305,7 +296,7 @@ def compare_rules(bookings: DataFrame) -> DataFrame:
     groups = (
         complete.select(ROW_ID, "hotel", F.inline(F.array(*memberships)))
         .dropna(subset="rule")
-        .groupBy("hotel", "rule", "digest_1", "digest_2")
+        .groupBy("hotel", "rule", *DIGEST_COLUMNS)
         .agg(
             F.count("*").alias("copies"),
             (F.count("at_stake") - spared.isNotNull().cast("bigint")).alias("rows"),

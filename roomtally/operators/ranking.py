@@ -68,7 +68,7 @@ def copy_numbers(rows: DataFrame, keys: Sequence[str], telling: Sequence[str] =
 
     For very many groups, of which a few may be huge. Ordinary groups take one window; the hot
     ones are numbered range by range. Null is a key value like any other. Hot groups are looked
-    for by the few ``telling`` keys, if those are given, which spares reading the others twice.
+    for by ``telling``, if given: a few columns that are cheap to read and equal within a group.
     """
     hot = hot_keys(rows, telling or keys)
     if hot is None:

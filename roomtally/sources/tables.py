@@ -43,6 +43,14 @@ class TableStore(ABC):
     def exists(self, table: str) -> bool:
         """Whether the store holds a table of that name."""
 
+    @abstractmethod
+    def table_names(self) -> list[str]:
+        """The names of the stored tables, sorted."""
+
+    def drop(self, table: str) -> None:
+        """Drop a table with its data. A table that is already gone is no error."""
+        raise UnsuitableLocationError(f"Only a catalog or a database can drop {table}, not {self}")
+
     @abstractmethod
     def _scan(self, table: str) -> DataFrame:
         """All rows of the table; raises MissingInputError if there is no such table."""
@@ -199,7 +207,6 @@ class Namespace(TableStore):
         return sorted(table.name for table in listed if not table.isTemporary)
 
     def drop(self, table: str) -> None:
-        """Drop a table with its data. A table that is already gone is no error."""
         self.spark.sql(
             "DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": self._identifier(table)}
         )
@@ -214,7 +221,7 @@ class Namespace(TableStore):
         return counting(rows, lambda sent: sent.write.saveAsTable(name, "parquet", mode))
 
 
-def table_sizes(store: Warehouse | Namespace) -> DataFrame:
+def table_sizes(store: TableStore) -> DataFrame:
     """One row per stored table: table_name, row_count and column_count."""
     no_tables = _size_of(store.spark.range(0), "").limit(0)
     sizes = (_size_of(store.read(name), name) for name in store.table_names())

@@ -44,7 +44,8 @@ def test_a_stream_works_off_its_landing_folder(tmp_path, warehouse, caplog):
     [
         (["etl", "no/such/folder"], "There is no table raw_bookings"),
         (["tables", "catalog:absent"], "There is no namespace absent"),
-        (["tables", "jdbc:derby:absent"], "Only a folder or a namespace"),
+        (["tables", "jdbc:absent://db.invalid"], "Cannot open the database"),
+        (["drop", "no/such/folder", "cpor"], "Only a catalog or a database"),
     ],
 )
 def test_a_mistake_is_explained_and_gives_a_failing_status(spark, caplog, arguments, explanation):

@@ -97,6 +97,19 @@ def test_exact_duplicates_do_not_confuse_shifted_nulls_or_split_text(spark):
     }
 
 
+def test_repeats_are_equal_in_value_and_not_just_when_written_in_a_row(spark):
+    rows = [
+        booking(meal="a,1,b", country="c"),
+        booking(meal="a", country="b,1,c"),
+        booking(adults=1, children=11.0),
+        booking(adults=11, children=1.0),
+        booking(agent=-0.0),
+        booking(agent=NAN),
+    ]
+    marked = duplicates.mark_repeats(history(spark, rows))
+    assert in_load_order(marked, "first_row_id") == [1, 2, 3, 4, 5, 5]
+
+
 def test_one_booking_copied_into_a_third_of_the_table(spark, as_if_large):
     rows = [booking(lead_time=n) if n % 3 else booking(adr=55.0) for n in range(1, 301)]
     raw = history(spark, rows).repartition(5)

@@ -110,6 +110,19 @@ def test_slices_are_even_and_complete_however_the_keys_are_spread(spark, databas
     assert len(sizes) == 4 and max(sizes) < (160,)
 
 
+def test_a_database_holds_lists_and_drops_tables_without_a_row_id(spark, database):
+    tables = {
+        "counted": table(spark, "hotel string, rooms long", [("a", n % 3) for n in range(9)]),
+        "unnumbered": table(spark, "hotel string", [("a",), (None,)]),
+    }
+    database.replace_all(tables)
+    for name, rows in tables.items():
+        assert_same_rows(database.read(name), rows)
+    database.drop("counted")
+    database.drop("counted")
+    assert {"COUNTED", "UNNUMBERED"} & set(database.table_names()) == {"UNNUMBERED"}
+
+
 def test_a_database_runs_a_statement_itself(spark, database):
     database.load("asked", _notes(spark, (1, "a"), (2, "b"), (3, "c")))
     assert tuples(database.query('SELECT * FROM asked WHERE "row_id" > 1')) == [(2, "b"), (3, "c")]
