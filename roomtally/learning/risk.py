@@ -73,7 +73,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        if not files.exists(spark, files.child(path, "settings", "_SUCCESS")):
+        if not files.exists(spark, files.child(path, "settings", "part-*")):
             raise MissingInputError(f"There is no risk model at {path}")
         settings = json.loads(spark.read.text(files.child(path, "settings")).first().value)
         if settings["kind"] != LOGISTIC:

@@ -20,6 +20,7 @@ from roomtally.operators.ranking import with_running_total
 from roomtally.schema import BOOKING_COLUMNS, BOOKING_SCHEMA, ROW_ID
 from roomtally.scratch import scratch_folder, staged
 from roomtally.sources.csv_files import DIALECT, as_number, unless_missing
+from roomtally.sources.feeds import landing_reader
 
 HEADER_START = "hotel,"
 
@@ -55,9 +56,7 @@ def read_exports(spark: SparkSession, source: str) -> DataFrame:
 
 def stream_export_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The lines of the files that land in a folder, for ``parse_in_order`` batch by batch."""
-    if not files.exists(spark, folder):
-        raise MissingInputError(f"There is no landing folder at {folder}")
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
+    reader = landing_reader(spark, folder, files_per_batch).options(**_TEXT_OPTIONS)
     return _located(reader.text(folder))
 
 

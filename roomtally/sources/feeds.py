@@ -3,6 +3,7 @@
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from roomtally import files
@@ -16,14 +17,21 @@ FILES_PER_BATCH = 1000
 REPLAY_BATCHES = 3
 
 
+def landing_reader(spark: SparkSession, folder: str, files_per_batch: int) -> DataStreamReader:
+    """A reader that takes every file of a landing folder, so many at a time.
+
+    Left to itself, Spark would pass over a file that was written a week before the newest one.
+    """
+    if not files.exists(spark, folder):
+        raise MissingInputError(f"There is no landing folder at {folder}")
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of the files that land in a folder, as a stream."""
-    if not files.exists(spark, folder):
-        raise MissingInputError(f"There is no landing folder at {folder}")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return landing_reader(spark, folder, files_per_batch).schema(schema).parquet(folder)
 
 
 def replay(

@@ -131,4 +131,5 @@ class KeyedTable:
         self._write(rows.select(*(marked.get(c, c) for c in rows.columns)), _SNAPSHOT, version)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(self._folder(kind, version), mode="overwrite")

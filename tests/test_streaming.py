@@ -1,5 +1,7 @@
 """The streaming jobs across stops and restarts, with late, resent and out-of-order rows."""
 
+import os
+import time
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -68,6 +70,16 @@ def test_each_booking_lands_once(run_and_crash, bookings, warehouse):
     assert tuples(landed, "row_id", "is_late") == [(1, False), (2, False), (3, True)]
 
 
+def test_a_file_that_was_written_long_ago_still_lands(run_and_crash, bookings, warehouse):
+    bookings.land(delivered(1))
+    run_and_crash(landing.land_bookings, bookings.stream)
+    bookings.land(delivered(2))
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(bookings.folder / "1.parquet", (a_year_ago, a_year_ago))
+    run_and_crash(landing.land_bookings, bookings.stream)
+    assert tuples(warehouse.read(landing.LANDED_BOOKINGS), "row_id") == [(1,), (2,)]
+
+
 def test_each_export_is_loaded_once(spark, run_and_crash, tmp_path, warehouse):
     folder = tmp_path / "exports"
     folder.mkdir()
