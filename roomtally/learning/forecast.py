@@ -108,8 +108,10 @@ def _markets(
     seasons: Lookup,
     assumptions: PolicyAssumptions,
 ) -> DataFrame:
-    """Per hotel and season, weighted by nights: ``mean_adr``, ``predicted_risk`` and, for each
-    deadline, the share of cancellations that came after it as the map ``late_share``."""
+    """Per hotel and season, weighted by nights: ``mean_adr``, ``predicted_risk``, ``late_share``.
+
+    The last maps each deadline to the share of cancellations that came after it.
+    """
     arrival, risk = date_of("arrival_day"), F.col("risk")
     notice = F.col("arrival_day") - F.col("released_day")
     canceled = sum_if(notice.isNotNull(), total_nights())

@@ -49,7 +49,8 @@ class Lookup:
         if self.is_small:
             joined = facts.join(F.broadcast(self.rows), self.keys, how)
         elif unique or facts.isStreaming or (hot := hot_keys(facts, self.keys)) is None:
-            joined = facts.join(self.rows, self.keys, how)
+            # Without the hint Spark would go by its estimate, which can be far too low.
+            joined = facts.join(self.rows.hint("merge"), self.keys, how)
         else:
             joined = self._salted_join(facts, hot, how)
         added = [name for name in joined.columns if name not in facts.columns]
@@ -75,7 +76,7 @@ class Lookup:
         every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
         spread = with_salts(facts).select(*facts.columns, salt.alias("_salt"))
         repeated = with_salts(self.rows).select(*self.rows.columns, every_salt.alias("_salt"))
-        return spread.join(repeated, [*self.keys, "_salt"], how).drop("_salt")
+        return spread.join(repeated.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(

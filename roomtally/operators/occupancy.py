@@ -281,8 +281,10 @@ def _page_of(day: Column) -> Column:
 
 
 def _calendar_pages(held: DataFrame) -> DataFrame:
-    """Per room type and page: its ``capacity``, and arrays over the ``days`` that any stay holds,
-    with the occupied ``rooms`` and their ``running`` total."""
+    """Per room type and page, its ``capacity`` and three arrays.
+
+    They hold the ``days`` that any stay covers, the ``rooms`` occupied and their ``running`` total.
+    """
     spans = stay_spans(held, ROOM_TYPE_KEYS, booked=F.lit(1), rooms_occupied=is_kept())
     rooms, day = F.col("rooms_occupied"), F.col("day")
     by_date = Window.partitionBy(*ROOM_TYPE_KEYS).orderBy("span_start")

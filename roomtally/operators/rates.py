@@ -50,13 +50,17 @@ def _highest(rates: DataFrame, count: int) -> DataFrame:
     return ranked.select(*ROOM_TYPE_KEYS, "rate_rank", "adr")
 
 
-def two_highest(rates: DataFrame) -> DataFrame:
-    """Per room type, the top rate as ``bar`` and the next, or the same, as ``segundo_valor``."""
-    return (
-        _highest(rates, 2)
-        .groupBy(*ROOM_TYPE_KEYS)
-        .agg(F.max("adr").alias("bar"), F.min("adr").alias("segundo_valor"))
+def rate_summary(rates: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per room type, ``bar``, ``segundo_valor``, ``total_reservas`` and further ``aggregates``.
+
+    The second rate is the second booking's, or the highest again if there is only one. It takes a
+    pass of its own, which Spark leaves out if nothing asks for it.
+    """
+    totals = rates.groupBy(*ROOM_TYPE_KEYS).agg(
+        F.max("adr").alias("bar"), *aggregates, F.count("*").alias("total_reservas")
     )
+    second = _highest(rates, 2).groupBy(*ROOM_TYPE_KEYS).agg(F.min("adr").alias("segundo_valor"))
+    return totals.join(second, list(ROOM_TYPE_KEYS), "left")
 
 
 def gap_pct() -> Column:
@@ -66,17 +70,15 @@ def gap_pct() -> Column:
 
 def best_rates(bookings: DataFrame) -> DataFrame:
     """Per room type: the two highest rates and their gap, the mean rate and the bookings."""
-    rates = paid_rates(bookings)
-    totals = rates.groupBy(*ROOM_TYPE_KEYS).agg(
-        mean_to_cents("adr").alias("adr_promedio_referencia"), F.count("*").alias("total_reservas")
-    )
-    highest = two_highest(rates).select(
+    mean = mean_to_cents("adr").alias("adr_promedio_referencia")
+    return rate_summary(paid_rates(bookings), mean).select(
         *ROOM_TYPE_KEYS,
         round_half_even("bar", 2).alias("bar"),
         round_half_even("segundo_valor", 2).alias("segundo_valor"),
         round_half_even(gap_pct(), 1).alias("gap_pct"),
+        "adr_promedio_referencia",
+        "total_reservas",
     )
-    return highest.join(totals, list(ROOM_TYPE_KEYS))
 
 
 def with_tiers(best: DataFrame, cost_ratios: Mapping[str, float] = COST_RATIOS) -> DataFrame:

@@ -10,7 +10,7 @@ from roomtally.functions.numbers import ratio, sum_if
 from roomtally.operators.cleaning import fill_by_type
 from roomtally.operators.duplicates import fault_groups, fingerprint_of
 from roomtally.operators.joins import rows_with_keys
-from roomtally.operators.rates import gap_pct, paid_rates, two_highest
+from roomtally.operators.rates import gap_pct, paid_rates, rate_summary
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
 from roomtally.scratch import checkpointed
 from roomtally.streaming.landing import each_booking_once
@@ -62,24 +62,21 @@ def track_best_rates(bookings: DataFrame, history: DataFrame, sink: Sink) -> Str
     Bookings that the history holds already are ignored.
     """
     table = sink.warehouse.keyed(RUNNING_RATES)
-    start = _rate_summary(paid_rates(history)).withColumn("previous_bar", F.col("bar"))
+    start = _combinable(paid_rates(history)).withColumn("previous_bar", F.col("bar"))
     table.create_if_missing(_with_ratios(start), ROOM_TYPE_KEYS)
 
     def store(batch: DataFrame, number: int) -> None:
         arrived = checkpointed(batch)
         known = rows_with_keys(history.select(ROW_ID), arrived.select(ROW_ID))
-        new = _rate_summary(checkpointed(arrived.join(known, ROW_ID, "left_anti")))
+        new = _combinable(checkpointed(arrived.join(known, ROW_ID, "left_anti")))
         table.upsert(_with_ratios(_combined(new, table.read(as_of=number - 1))), number)
 
     return sink.each_batch(each_booking_once(paid_rates(bookings)), RUNNING_RATES, store)
 
 
-def _rate_summary(rates: DataFrame) -> DataFrame:
+def _combinable(rates: DataFrame) -> DataFrame:
     """Per room type, the figures that can be combined with those of later bookings."""
-    totals = rates.groupBy(*ROOM_TYPE_KEYS).agg(
-        F.sum("adr").alias("adr_total"), F.count("*").alias("total_reservas")
-    )
-    return two_highest(rates).join(totals, list(ROOM_TYPE_KEYS))
+    return rate_summary(rates, F.sum("adr").alias("adr_total"))
 
 
 def _combined(new: DataFrame, stored: DataFrame) -> DataFrame:

@@ -57,6 +57,10 @@ def test_top_rates_are_cut_down_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 5, Partial", plan_of("top_rates"))
 
 
+def test_room_costs_do_without_the_pass_for_the_second_rate(plan_of):
+    assert "WindowGroupLimit" not in plan_of("cpor_by_room_type")
+
+
 @pytest.mark.parametrize("name", ["booking_features", "room_nights", "feature_stage"])
 def test_row_by_row_results_shuffle_no_booking(plan_of, name):
     assert not re.search(r"\bExchange\b", plan_of(name))

@@ -27,9 +27,11 @@ def labels(spark):
     return table(spark, "key string, label long", [("hot", 1), ("rare 7", 2), (None, 3), ("x", 4)])
 
 
-def test_a_lookup_is_broadcast_only_within_the_limit_of_the_session(spark):
+def test_a_lookup_is_broadcast_by_its_measured_size_and_not_its_estimate(spark, facts, capsys):
     def is_broadcast(text: str) -> bool:
-        return Lookup(table(spark, "key string", [(text,)]), ["key"]).is_small
+        notes = table(spark, "key string, note string", [("hot", text)])
+        Lookup(notes, ["key"]).join_to(facts).explain()
+        return "Broadcast" in capsys.readouterr().out
 
     with overridden(spark, {BROADCAST_BYTES: "1k"}):
         assert is_broadcast("x" * 500)

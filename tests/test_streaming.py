@@ -30,8 +30,10 @@ class Feed:
         self.stream = read_feed(spark, str(folder), columns)
 
     def land(self, *new_rows: dict) -> None:
-        path = self.folder / f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(rows.arrow_table(new_rows, self.columns), path)
+        """Write a file under a hidden name first, so that a running job never sees half of it."""
+        name = f"{len(list(self.folder.iterdir()))}.parquet"
+        pq.write_table(rows.arrow_table(new_rows, self.columns), self.folder / f".{name}")
+        (self.folder / f".{name}").rename(self.folder / name)
 
 
 @pytest.fixture
@@ -98,6 +100,24 @@ def test_each_export_is_loaded_once(spark, run_and_crash, tmp_path, warehouse):
     assert tuples(warehouse.read(landing.LANDED_REJECTS), "line_text") == [("junk",)]
 
 
+def test_a_running_job_enriches_bookings_from_the_history_alone(spark, bookings, warehouse):
+    past = history(spark, [booking(adr=80.0), booking(adr=90.0), stay("2024-01-05", 1, adr=10.0)])
+    job = enrichment.enrich_bookings(bookings.stream, past, Sink(warehouse, "100 milliseconds"))
+    try:
+        for row_id, rate in enumerate([500.0, None]):
+            bookings.land(delivered(row_id, booking(adr=rate)))
+            # The first call may be answered by a batch that looked just before the file came.
+            job.processAllAvailable()
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    enriched = warehouse.read(enrichment.ENRICHED_BOOKINGS)
+    assert tuples(enriched, "adr", "adr_imputed", "seasonality") == [
+        (80, True, "High"),
+        (500, False, "High"),
+    ]
+
+
 def test_a_third_copy_is_reported_but_a_resent_pair_is_not(run_and_crash, bookings, warehouse):
     bookings.land(delivered(5), delivered(6), delivered(6))
     run_and_crash(intake.watch_for_copies, bookings.stream)

@@ -101,6 +101,21 @@ def test_bookings_come_back_from_a_database_unchanged_but_for_nan(spark, databas
     assert_same_rows(database.read("bookings"), nans_to_nulls(raw))
 
 
+def test_a_replace_whose_rows_were_committed_twice_is_done_again(spark, database):
+    class LostExecutor(Database):
+        repeats = 1
+
+        def _write(self, name, rows, mode):
+            sent = super()._write(name, rows, mode)
+            for _ in range(self.repeats):
+                super()._write(name, rows, "append")
+            self.repeats = 0
+            return sent
+
+    LostExecutor(spark, database.url).load("retried", _notes(spark, (1, "a")))
+    assert tuples(database.read("retried")) == [(1, "a")]
+
+
 def test_slices_are_even_and_complete_however_the_keys_are_spread(spark, database):
     keys = [-(2**63), *range(-100, 100), *range(10**15, 10**15 + 200), 2**63 - 1, None]
     rows = table(spark, "row_id long", [(key,) for key in keys])
