@@ -1,5 +1,8 @@
 """Calendar expressions. A date that does not exist becomes null and never stops a job."""
 
+from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,19 +39,28 @@ def is_month_name(name: str) -> Column:
 
 
 def month_number(name: str) -> Column:
-    """1 to 12 for a column with a full English month name in any case, else null."""
-    numbers = ", ".join(f"'{month.lower()}', {n}" for n, month in enumerate(MONTHS, start=1))
-    return F.expr(f"try_element_at(map({numbers}), lower({quoted(name)}))")
+    """1 to 12 for a column with a full English month name in any case, else null.
+
+    Nearly all names are spelled exactly, so only the others have their case folded.
+    """
+
+    def position(text: str, months: Iterable[str]) -> str:
+        numbers = ", ".join(f"'{month}', {n}" for n, month in enumerate(months, start=1))
+        return f"try_element_at(map({numbers}), {text})"
+
+    folded = f"translate({quoted(name)}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    exact, any_case = position(quoted(name), MONTHS), position(folded, map(str.lower, MONTHS))
+    return F.expr(f"coalesce({exact}, {any_case})")
 
 
 def arrival_date() -> Column:
     """The booking's arrival date; null without a four-digit year, a month name and a real day."""
-    year, day = F.col("arrival_date_year"), F.col("arrival_date_day_of_month")
-    first = F.make_date(
-        F.when(year.between(1000, 9999), year), month_number("arrival_date_month"), F.lit(1)
-    )
-    exists = day.between(1, 28) | day.between(29, F.dayofmonth(F.last_day(first)))
-    return F.date_add(first, F.when(exists, day).cast("int") - 1)
+    year = F.when(F.col("arrival_date_year").between(1000, 9999), F.col("arrival_date_year"))
+    month = month_number("arrival_date_month")
+    day = F.col("arrival_date_day_of_month").try_cast("int")
+    midnight = [F.lit(0)] * 3
+    # ``make_date`` has no variant that tolerates the 30th of February.
+    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
 
 
 def iso_date(text: Column | str) -> Column:

@@ -18,6 +18,7 @@ from roomtally.operators.occupancy import each_date, each_night, stays, with_cap
 from roomtally.operators.pace import with_time_on_books
 from roomtally.operators.seasons import MONTH, season_lookup
 from roomtally.schema import ROW_ID
+from roomtally.session import shuffle_partitions
 
 _MARKET = ("hotel", "seasonality")
 
@@ -171,7 +172,9 @@ def best_policies(nights: DataFrame, assumptions: PolicyAssumptions) -> DataFram
     market = [*_MARKET, "capacity", "predicted_risk"]
     count = F.col("nights")
     outcomes = (
-        nights.select("*", F.inline(F.array(*options)))
+        # The rows are few but costly, so Spark must not merge their partitions by size.
+        nights.repartition(shuffle_partitions(nights.sparkSession), *market)
+        .select("*", F.inline(F.array(*options)))
         .withColumn("walked", _expected_excess(capacity, F.ceil(accepted), show))
         .groupBy(*market, "oversell_pct", deadline)
         .agg(

@@ -77,12 +77,10 @@ def patterns_of(training: DataFrame, inputs: Sequence[str]) -> DataFrame:
     forbidden = [name for name in inputs if name not in NUMERIC_INPUTS + LABEL_INPUTS]
     if forbidden:
         raise ValueError(f"Not among the inputs that a model may use: {', '.join(forbidden)}")
-
-    def coarse(name: str) -> Column:
-        return _label(name) if name in LABEL_INPUTS else F.expm1(_number(name))
-
-    alike = training.groupBy("canceled", *(coarse(name).alias(name) for name in inputs))
-    return alike.agg(F.count("*").alias("bookings"))
+    coarse = {name: or_unknown(name) if name in LABEL_INPUTS else _number(name) for name in inputs}
+    alike = training.withColumns(coarse).groupBy("canceled", *inputs)
+    counts = alike.agg(F.count("*").alias("bookings"))
+    return counts.withColumns({name: F.expm1(name) for name in inputs if name in NUMERIC_INPUTS})
 
 
 def log_odds(cancellations: float, bookings: float) -> float:
@@ -127,15 +125,10 @@ class Encoding:
 
 def _number(name: str) -> Column:
     """In steps on a log scale, which tames long tails and rates a hundred times too high."""
-    bounded = f"least(greatest(nanvl(double({name}), 0), 0), {_LARGEST_NUMBER})"
-    return F.expr(f"rint({_STEPS_PER_E_FOLD} * ln(1 + {bounded})) / {_STEPS_PER_E_FOLD}")
+    steps = f"rint({_STEPS_PER_E_FOLD} * ln(1 + least({name}, {_LARGEST_NUMBER})))"
+    return F.expr(f"if({name} > 0 AND NOT isnan({name}), {steps} / {_STEPS_PER_E_FOLD}, 0)")
 
 
 def _weight(name: str, weights: dict[str, float]) -> Column:
     known = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
-    return or_zero(F.try_element_at(known, _label(name)))
-
-
-def _label(name: str) -> Column:
-    """Without the case and padding in which the hotels' systems differ."""
-    return F.lower(F.trim(or_unknown(name)))
+    return or_zero(F.try_element_at(known, or_unknown(name)))
