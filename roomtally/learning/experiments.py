@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.missing import or_zero
@@ -91,7 +91,7 @@ def _set_sizes(bookings: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row per validation year with the sizes of its two sets, even if they are empty."""
     year, canceled = F.col("arrival_date_year"), F.col("canceled")
 
-    def sizes(validation_year: int):
+    def sizes(validation_year: int) -> Column:
         before, during = year < validation_year, year == validation_year
         cells = [F.count_if(s & o) for s, o in product((before, during), (canceled, ~canceled))]
         return F.struct(

@@ -4,6 +4,7 @@ The coefficients themselves are the result here, so they are solved to machine p
 Newton's method. Each step is one aggregation; only the small gradient and Hessian leave Spark.
 """
 
+from collections.abc import Iterable
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -110,5 +111,5 @@ def _evaluate(
     return _Objective(value, np.linalg.solve(hessian, gradient))
 
 
-def _sums(expressions) -> str:
+def _sums(expressions: Iterable[str]) -> str:
     return f"array({', '.join(f'sum({expression})' for expression in expressions)})"

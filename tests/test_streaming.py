@@ -50,7 +50,8 @@ def changes(spark, tmp_path) -> Feed:
 def run_and_crash(warehouse) -> Callable[..., None]:
     """Runs a job, then makes it look as if it had died just before recording its last batch.
 
-    The next run therefore gets that batch again, although its rows are stored already.
+    The next run therefore gets that batch again, although its rows are stored already. From the
+    third run on, that also takes loading the state that an earlier run saved.
     """
 
     def run(job: Callable, *inputs) -> None:
@@ -68,6 +69,7 @@ def test_each_booking_lands_once(run_and_crash, bookings, warehouse):
     run_and_crash(landing.land_bookings, bookings.stream)
     bookings.land(delivered(1), delivered(3, hour=-2000, delay_hours=2000))
     run_and_crash(landing.land_bookings, bookings.stream)
+    run_and_crash(landing.land_bookings, bookings.stream)
     landed = warehouse.read(landing.LANDED_BOOKINGS)
     assert tuples(landed, "row_id", "is_late") == [(1, False), (2, False), (3, True)]
 
@@ -142,6 +144,7 @@ def test_an_older_change_never_overwrites_a_newer_one(run_and_crash, changes, wa
     run_and_crash(status.track_status, changes.stream)
     changes.land(change(2, 7, 1, hour=4), change(1, 7, 0, hour=5))
     run_and_crash(status.track_status, changes.stream)
+    run_and_crash(status.track_status, changes.stream)
     current = warehouse.read(status.BOOKING_STATUS)
     assert tuples(current, "is_canceled", "changes", "ever_canceled") == [(0, 2, True)]
 
@@ -153,6 +156,7 @@ def test_a_cancellation_waits_for_its_booking(run_and_crash, bookings, changes,
     bookings.land(delivered(2, stay("2025-08-01", 2)), delivered(1, stay("2025-07-31", 2)))
     changes.land(change(13, 1, 1), change(10, 2, 1))
     run_and_crash(status.match_cancellations, bookings.stream, changes.stream)
+    run_and_crash(status.match_cancellations, bookings.stream, changes.stream)
     windows = warehouse.read(status.RESALE_WINDOWS)
     assert tuples(windows, "change_id", "notice_days", "resellable") == [
         (10, 31, True),
@@ -160,7 +164,7 @@ def test_a_cancellation_waits_for_its_booking(run_and_crash, bookings, changes,
     ]
 
 
-def test_a_cancellation_eases_or_withdraws_an_alert(
+def test_alerts_follow_cancellations_and_reinstatements(
     spark, run_and_crash, bookings, changes, warehouse
 ):
     def alerts() -> list[tuple]:
@@ -178,6 +182,8 @@ def test_a_cancellation_eases_or_withdraws_an_alert(
     bookings.land(delivered(5, stay("2025-09-01", 1)))
     changes.land(change(2, 2, 1))
     assert alerts() == [(date(2025, 8, 2), "tight")]
+    changes.land(change(3, 5, 0, hour=1))
+    assert alerts() == [(date(2025, 8, 2), "tight"), (date(2025, 9, 1), "tight")]
 
 
 def test_the_running_rates_count_each_booking_once(spark, run_and_crash, bookings, warehouse):
