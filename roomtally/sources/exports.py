@@ -33,6 +33,8 @@ _NUMBER_KINDS = {
     if not isinstance(field.dataType, StringType)
 }
 _SPLIT = ("file_name", "_path", "_split_start")
+# What Spark calls the folder of an empty name.
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 # Spark's CSV parser fails the job on a line with this many fields. A line that is long enough for
 # that is therefore only parsed if it has the shape of a record.
@@ -139,10 +141,8 @@ def _located(text: DataFrame) -> DataFrame:
     path = F.col("_metadata.file_path")
     folder_name = F.regexp_substr(path, F.lit(r"file_name=[^/]*(?=/[^/]*$)"))
     # Spark escapes a name once to make a folder of it, and once more to make a URI of the path.
-    export = F.coalesce(
-        _unescaped(_unescaped(F.substring_index(folder_name, "=", -1))),
-        _unescaped(F.col("_metadata.file_name")),
-    )
+    escaped = F.replace(F.substring_index(folder_name, "=", -1), F.lit(_EMPTY_NAME), F.lit(""))
+    export = F.coalesce(_unescaped(_unescaped(escaped)), _unescaped(F.col("_metadata.file_name")))
     line = F.col("value")
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.select(

@@ -11,7 +11,7 @@ from roomtally.plans.ingest import REJECTED_LINES, IngestReport, ingest_exports
 from roomtally.schema import RAW_BOOKINGS
 from roomtally.session import overridden
 from roomtally.sources.csv_files import NULL_SPELLINGS, read_csv, read_export, write_csv
-from roomtally.sources.exports import accepted_bookings, parse_lines, read_exports
+from roomtally.sources.exports import accepted_bookings, parse_lines, read_exports, restore_exports
 from tests.comparison import assert_same_rows, in_load_order, tuples
 from tests.rows import CSV_HEADER, booking, csv_line, history, odd_bookings, table
 
@@ -78,6 +78,14 @@ def test_row_ids_follow_files_and_lines_however_the_files_are_split(spark, tmp_p
     ]
 
 
+def test_a_restored_archive_keeps_any_file_name(spark):
+    names = ["", "_hidden.csv", "a/b c.csv", "50%+=[x]*.csv"]
+    lines = [(line_id, name, "junk") for line_id, name in enumerate(names)]
+    archive = table(spark, "line_id long, file_name string, line_text string", lines)
+    restored = read_exports(spark, restore_exports(archive))
+    assert tuples(restored, "file_name") == [(name,) for name in sorted(names)]
+
+
 def test_missing_exports_are_named(spark, tmp_path):
     with pytest.raises(MissingInputError, match="nowhere"):
         read_exports(spark, str(tmp_path / "nowhere"))
