@@ -23,3 +23,7 @@ class TooManyDuplicatesError(RoomtallyError):
 
 class ConfigurationError(RoomtallyError):
     """The Spark session lacks a setting that the job needs on this cluster."""
+
+
+class NotConvergedError(RoomtallyError):
+    """An iterative fit reached its limit of steps before it settled."""

@@ -40,17 +40,19 @@ class Lookup:
         self.rows, self.totals = measured(rows, bytes=F.expr(f"sum({row_bytes})"), **aggregates)
         self.is_small = (self.totals["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows with the join that their size calls for; Spark's estimate can be far too low."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
     def join_to(self, facts: DataFrame, how: str = "left", unique: bool = False) -> DataFrame:
         """``facts.join(lookup, keys, how)``, with the facts' columns first and in their order.
 
         ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Null keys match nothing. Facts that
         are ``unique`` in the keys are not searched for hot ones.
         """
-        if self.is_small:
-            joined = facts.join(F.broadcast(self.rows), self.keys, how)
-        elif unique or facts.isStreaming or (hot := hot_keys(facts, self.keys)) is None:
-            # Without the hint Spark would go by its estimate, which can be far too low.
-            joined = facts.join(self.rows.hint("merge"), self.keys, how)
+        plain = self.is_small or unique or facts.isStreaming
+        if plain or (hot := hot_keys(facts, self.keys)) is None:
+            joined = facts.join(self.hinted(), self.keys, how)
         else:
             joined = self._salted_join(facts, hot, how)
         added = [name for name in joined.columns if name not in facts.columns]

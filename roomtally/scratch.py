@@ -50,9 +50,9 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
     return checkpointed(rows.observe(observation, *named)), observation.get
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for large results that are read by column."""
     spark = rows.sparkSession
     path = files.child(scratch_folder(spark, "staged"), "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
