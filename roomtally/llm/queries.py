@@ -15,6 +15,7 @@ from roomtally.llm.search import top_k_inner_products
 from roomtally.llm.segmentation import sample_segmentations
 from roomtally.llm.token_files import read_tokens, write_tokens
 from roomtally.llm.tokenizing import tokenize, tokenizer_file
+from roomtally.llm.toxicity import fit_severity, score_toxicity
 from roomtally.scratch import scratch_folder
 from roomtally.sources.tables import Warehouse
 
@@ -82,6 +83,13 @@ def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return sample_segmentations(documents, PieceModel(tokenizer_file(PIECE_MODEL)))
 
 
+def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's severity from 0 to 3, learnt from labels that only say toxic or not."""
+    documents, labels = map(Warehouse(spark, data_dir).read, ("documents", "labels"))
+    scored = score_toxicity(documents, fit_severity(documents, labels, "toxic", top_grades=3))
+    return scored.select("doc_id", "toxic", "toxic_probability", "grade", "expected_severity")
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents' token ids, and return each one's place and checksum as read back."""
     documents = Warehouse(spark, data_dir).read("documents")
