@@ -1,5 +1,6 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
+import codecs
 import json
 import os
 from itertools import chain, repeat
@@ -18,6 +19,10 @@ TOKEN = np.dtype("<u4")
 # A task forgets the words that it has encoded once they amount to this many tokens.
 _REMEMBERED_TOKENS = 1 << 21
 
+# How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
+_HIDDEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_GLYPHS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+
 _IS_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
@@ -46,10 +51,10 @@ class _Encoder:
     """Has the library encode each distinct word once, which is several times faster than texts."""
 
     def __init__(self, definition: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merge = self.tokenizer.model.tokenize
         self.by_word = _encodes_words_apart(json.loads(definition))
         self.end_id = end_id
         self._forget()
@@ -75,16 +80,20 @@ class _Encoder:
         spans = np.fromiter(map(self.span_of.get, words, repeat(-1)), np.int64, len(words))
         is_new = spans < 0
         new = words[is_new].tolist()
-        encodings = self.tokenizer.encode_batch_fast(
-            list(map(bytes.decode, new)), add_special_tokens=False
-        )
-        found = [encoding.ids for encoding in encodings]
+        found = list(map(self._encode, new))
         bounds = offsets_of(list(map(len, found))) + len(self.ids)
         spans[is_new] = bounds[:-1] << 32 | np.diff(bounds)
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), TOKEN)])
         self.span_of.update(zip(new, spans[is_new].tolist()))
         return spans
 
+    def _encode(self, word: bytes) -> list[int]:
+        text = word.decode()
+        if self.by_word and text.removeprefix(" ").isalpha():
+            # Nothing would split such a word further, so it can go straight to the merges.
+            return [token.id for token in self.merge(codecs.charmap_decode(word, None, _GLYPHS)[0])]
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
     def _forget(self) -> None:
         self.span_of: dict[bytes, int] = {}
         self.ids = np.zeros(0, TOKEN)
@@ -107,7 +116,8 @@ def _encodes_words_apart(definition: dict) -> bool:
     def survives_cuts(token: dict) -> bool:
         content = np.frombuffer(token["content"].encode(), np.uint8)
         needs_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        return not needs_context and _IS_VISIBLE[content].all() and not _word_starts(content).any()
+        is_whole = _IS_VISIBLE[content].all() and not _word_starts(content).any()
+        return is_whole and not needs_context and not token["content"].isalpha()
 
     return (
         definition.get("normalizer") is None
