@@ -36,10 +36,11 @@ _HARMLESS = (
     '$word{=|: | = }{$word|###|"$word"|"$Word $word"|$Word}',
     "{$Word $Word|$Word $Word $Word|(c) #### $Word $Word|#### $Word|## $Word $Word|^^^ $Word}",
     "{password|secret|token|key|name|phone|call|passport|street|road|drive|lane} $word",
+    "{$word|$Word|$word.} {is|Is|my|no}{|.|,} $Word{| $word| $Word}",
     "{$word$word$word|$WORD$WORD$WORD|$Word$word$word|$WORD$WORD}",
 )
 _COMMON_WORDS = "the of and to a in is my no for on at de la el en der die und le les".split()
-_STYLES = ("$word",) * 12 + ("$Word", "$WORD", "$WORD{!|!!|?}", "{$word|$Word}$marks")
+_STYLES = ("$word",) * 10 + ("$Word", "$WORD", "$WORD{|,|.}$marks", "{$word|$Word}{|,|.}$marks")
 
 
 def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
@@ -51,6 +52,8 @@ def starter_examples(spark: SparkSession, count: int = 4000, seed: int = 0) -> D
 def _line(chance: random.Random) -> dict:
     style = chance.choice(_STYLES)
     parts = [style + "{||||||,|. $Word}" for _ in range(chance.randint(0, 7))]
+    if chance.random() < 0.08:
+        parts.insert(chance.randint(0, len(parts)), _heading(chance))
     for phrases in (_PERSONAL, _HARMLESS):
         if chance.random() < 0.7:
             parts.insert(chance.randint(0, len(parts)), chance.choice(phrases) + "{||||,|.}")
@@ -66,6 +69,12 @@ def _line(chance: random.Random) -> dict:
     return {"text": text, "spans": spans}
 
 
+def _heading(chance: random.Random) -> str:
+    """A long run of capitalised words, which is no name however much each pair looks like one."""
+    word = chance.choice(["$Word", _invent("$Word", chance), chance.choice(_COMMON_WORDS).title()])
+    return " ".join([word] * chance.randint(4, 30))
+
+
 def _invent(slot: str, chance: random.Random) -> str:
     def drawn(alphabet: str, shortest: int, longest: int) -> str:
         return "".join(chance.choices(alphabet, k=chance.randint(shortest, longest)))
@@ -82,7 +91,7 @@ def _invent(slot: str, chance: random.Random) -> str:
         case "$KEY":
             return drawn(string.digits + string.ascii_uppercase, 18, 24)
         case "$marks":
-            return drawn(" ", 0, 1) + chance.choice("|*&%$#~=+-:;") * chance.randint(1, 3)
+            return drawn(" ", 0, 1) + chance.choice("!?|*&%$#~=+-:;") * chance.randint(1, 3)
     is_common = chance.random() < 0.3
     word = chance.choice(_COMMON_WORDS) if is_common else drawn(string.ascii_lowercase, 1, 11)
     return {"$word": word, "$Word": word.capitalize(), "$WORD": word.upper()}[slot]
