@@ -48,14 +48,16 @@ def full_refresh(
     store: TableStore,
     guard: DuplicateGuard = DuplicateGuard(),
     start_at: str = REFRESH_STEPS[0],
+    archive: DataFrame | None = None,
 ) -> dict[str, object]:
     """Rebuild all seven tables from the CSV exports, and return each step's report.
 
     Each step reads what the one before stored and replaces its own tables, so a stopped run can
-    simply be started again. ``start_at`` skips the steps that had finished.
+    simply be started again. ``start_at`` skips the steps that had finished. Exports that were
+    restored from an ``archive`` keep its order of lines, which decides the copy that survives.
     """
     steps = {
-        "ingest": lambda: ingest_exports(exports, store),
+        "ingest": lambda: ingest_exports(exports, store, archive),
         "etl": lambda: run_etl(store, store, guard),
         "inventory": lambda: run_inventory(store),
         "rates": lambda: run_rate_cost(store),

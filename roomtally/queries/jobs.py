@@ -19,6 +19,7 @@ from roomtally.queries import inputs
 from roomtally.queries import shared_sql as sql
 from roomtally.queries.loading import PARSED_LINES_SQL
 from roomtally.scratch import scratch_folder
+from roomtally.sources.exports import restore_exports
 from roomtally.sources.tables import Warehouse
 
 _KEYS = list(schema.ROOM_TYPE_KEYS)
@@ -90,7 +91,8 @@ RATE_COST_JOB_SQL = f"SELECT * EXCLUDE (cost_ratio) FROM {sql.ROOM_TYPE_RATES}"
 def full_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all seven tables from the CSV exports, and return each one's rows and hotels."""
     warehouse = Warehouse.temporary(spark)
-    refresh.full_refresh(inputs.given_tables(spark, data_dir).path(schema.CSV_LINES), warehouse)
+    archive = inputs.csv_lines(spark, data_dir)
+    refresh.full_refresh(restore_exports(archive), warehouse, archive=archive)
     sizes = [
         warehouse.read(table).agg(
             F.lit(table).alias("table_name"),

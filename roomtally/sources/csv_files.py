@@ -76,16 +76,19 @@ def read_csv(
     schema: StructType | None = None,
     null_spellings: Sequence[str] = NULL_SPELLINGS,
     line_ending: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
-    """Read CSV files with a header, whose quoted fields may hold commas and line breaks.
+    """Read CSV files with a header, whose quoted fields may hold commas.
 
+    With ``multi_line`` they may hold line breaks too, but then one task has to read a whole file.
     A value that does not fit the ``schema`` fails the job. Without a schema, one more pass gives
     each column the narrowest of bigint, double and string that holds all its values.
     """
     if not files.exists(spark, path):
         raise MissingInputError(f"There are no CSV files at {path}")
     # Spark would read a quoted empty field as null too, unless null has a spelling of its own.
-    reader = spark.read.options(**DIALECT, header=True, multiLine=True, nullValue=uuid.uuid4().hex)
+    reader = spark.read.options(**DIALECT, header=True, nullValue=uuid.uuid4().hex)
+    reader = reader.option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(StructType([StructField(n, StringType()) for n in schema.names]))
     fields = reader.csv(path, mode="FAILFAST", enforceSchema=False, lineSep=line_ending)
@@ -98,7 +101,7 @@ def read_csv(
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Exactly the rows that ``write_csv`` was given."""
-    return read_csv(spark, folder, schema, null_spellings=(), line_ending="\n")
+    return read_csv(spark, folder, schema, null_spellings=(), line_ending="\n", multi_line=True)
 
 
 def _narrowest_kinds(text: DataFrame) -> Sequence[str]:

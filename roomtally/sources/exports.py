@@ -15,11 +15,11 @@ from pyspark.sql.types import StringType
 
 from roomtally import files
 from roomtally.errors import MissingInputError
-from roomtally.operators.joins import lookup_join
-from roomtally.operators.ranking import with_running_total
+from roomtally.operators.joins import Lookup, lookup_join
+from roomtally.operators.ranking import with_position, with_running_total
 from roomtally.schema import BOOKING_COLUMNS, BOOKING_SCHEMA, ROW_ID
 from roomtally.scratch import scratch_folder, staged
-from roomtally.sources.csv_files import DIALECT, as_number, unless_missing
+from roomtally.sources.csv_files import as_number, unless_missing
 from roomtally.sources.feeds import landing_reader
 
 HEADER_START = "hotel,"
@@ -36,24 +36,27 @@ _SPLIT = ("file_name", "_path", "_split_start")
 # What Spark calls the folder of an empty name.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
-# Spark's CSV parser fails the job on a line with this many fields. A line that is long enough for
-# that is therefore only parsed if it has the shape of a record.
-_MOST_FIELDS = 20_480
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
-_WHOLE_RECORD = rf"\A(?:{_FIELD},){{{len(BOOKING_COLUMNS) - 1}}}{_FIELD}\z"
+# A field with the comma before it. Only a quote at its very start hides commas, up to the closing
+# quote or the end of the line. Nothing is ever matched twice, so a line may have any length.
+_FIELD = r',((?:"(?:[^"]++|"")*+"?+)?+[^,]*+)'
+_ENCLOSED = r'\A"(?:[^"]++|"")*+"\z'
 
 
-def read_exports(spark: SparkSession, source: str) -> DataFrame:
+def read_exports(spark: SparkSession, source: str, archive: DataFrame | None = None) -> DataFrame:
     """The parsed lines of the exports at a path, each with a ``line_id`` that keeps their order.
 
-    A path ending in ``.parquet`` is an archive of exports: a table of line_id, file_name and
-    line_text.
+    Files follow each other by name. If they were restored from an ``archive``, its own line ids
+    are taken instead, since those need not follow the names.
     """
     if not files.exists(spark, source):
         raise MissingInputError(f"There are no CSV exports at {source}")
-    if source.rstrip("/").endswith(".parquet"):
-        return parse_lines(spark.read.parquet(source))
-    return parse_in_order(_located(spark.read.options(**_TEXT_OPTIONS).text(source)))
+    parsed = parse_in_order(_located(spark.read.options(**_TEXT_OPTIONS).text(source)))
+    if archive is None:
+        return parsed
+    as_restored = ["file_name", "line_id"]
+    ids = with_position(archive.select(as_restored), as_restored, "_place").drop("file_name")
+    placed = parsed.withColumnRenamed("line_id", "_place")
+    return Lookup(ids, ["_place"]).join_to(placed, unique=True).select(parsed.columns)
 
 
 def stream_export_lines(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -78,19 +81,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     A rejected line has a ``reason``: 'field_count', or 'bad_number' with the first ``bad_column``.
     """
-    as_text = ", ".join(f"{name} string" for name in (*BOOKING_COLUMNS, "_malformed"))
-    options = {**DIALECT, "columnNameOfCorruptRecord": "_malformed"}
     text = F.col("line_text")
-    is_safe = (F.octet_length(text) < _MOST_FIELDS) | text.rlike(_WHOLE_RECORD)
-    record = F.from_csv(F.when(is_safe, text).otherwise(","), as_text, options)
-    # Filters are not pushed through a generator, where they would parse the line once per field.
-    fields = lines.select("*", F.inline(F.array(record)))
+    # Filters are not pushed through a generator, where they would split the line once per field.
+    split = lines.select("*", F.explode(F.array(_fields_of(text))).alias("_fields"))
+    named = (f"get(_fields, {place}) AS {name}" for place, name in enumerate(BOOKING_COLUMNS))
+    fields = split.selectExpr("*", *named)
     numbers = (f"{as_number(name, kind)} AS _{name}" for name, kind in _NUMBER_KINDS.items())
     unreadable = " ".join(
         f"WHEN _{name} IS NULL AND {unless_missing(name)} IS NOT NULL THEN '{name}'"
         for name in _NUMBER_KINDS
     )
-    has_all_fields = F.isnull("_malformed")
+    has_all_fields = F.size("_fields") == len(BOOKING_COLUMNS)
     reason = F.when(~has_all_fields, "field_count").when(F.isnotnull("bad_column"), "bad_number")
     is_skipped = (text == "") | text.startswith(HEADER_START)
     outcome = F.when(is_skipped, SKIPPED).when(reason.isNull(), ACCEPTED).otherwise(REJECTED)
@@ -106,6 +107,17 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fields_of(line: Column) -> Column:
+    """A line's fields, whatever lines surround it. Quotes that enclose no whole field are text."""
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.rlike(_ENCLOSED), inside).otherwise(field)
+
+    matched = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(matched, unquoted)).otherwise(F.split(line, ","))
+
+
 def parse_in_order(located: DataFrame, pin: Callable[[DataFrame], DataFrame] = staged) -> DataFrame:
     """Parse lines read from files, and number them from 1 by file name and place in the file.
 

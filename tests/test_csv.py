@@ -49,6 +49,30 @@ def test_text_is_kept_exactly(spark):
     assert_same_rows(accepted_bookings(_parsed(spark, map(csv_line, rows))), history(spark, rows))
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_a_noncharacter_harms_neither_its_line_nor_the_next(spark, partitions):
+    rows = [booking(country="a\uffffb"), booking(), booking(reservation_status_date="2024\uffff")]
+    rows += [booking(), booking(hotel="A, B", country="\uffff\x00"), booking()]
+    lines = [*map(csv_line, rows), csv_line(rows[2]) + ",x,y"]
+    numbered = table(spark, "line_id long, line_text string", enumerate(lines, start=1))
+    parsed = parse_lines(numbered.repartition(partitions).sortWithinPartitions("line_id"))
+    assert_same_rows(accepted_bookings(parsed), history(spark, rows))
+    assert tuples(parsed.where("outcome = 'rejected'"), "line_id", "reason") == [(7, "field_count")]
+
+
+@pytest.mark.parametrize("letters", [0, 50_000])
+def test_stray_quotes_are_text_in_a_line_of_any_length(spark, letters):
+    countries = [name + "x" * letters for name in ('"Sea" view', '5" nail', 'a ""b""')]
+    lines = [csv_line(booking(country="{}")).format(country) for country in countries]
+    assert in_load_order(accepted_bookings(_parsed(spark, lines)), "country") == countries
+
+
+def test_numbers_may_have_a_sign_and_doubles_an_exponent(spark):
+    line = csv_line(booking(lead_time="-4", adults="+2", adr="+1.5E2", children="-.5"))
+    loaded = accepted_bookings(_parsed(spark, [line]))
+    assert tuples(loaded, "lead_time", "adults", "adr", "children") == [(-4, 2, 150, -0.5)]
+
+
 def test_every_spelling_of_a_missing_value_is_null_quoted_or_not(spark):
     template = csv_line(booking(country="{0}", adults="{0}", adr="{0}"))
     lines = [template.format(text) for null in NULL_SPELLINGS for text in (null, f'"{null}"')]

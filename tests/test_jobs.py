@@ -12,10 +12,11 @@ from roomtally.plans import incremental, refresh
 from roomtally.plans.etl import run_etl
 from roomtally.plans.inventory import UNDATED_BOOKINGS, run_inventory
 from roomtally.plans.rate_cost import run_rate_cost
+from roomtally.sources.exports import restore_exports
 from roomtally.sources.keyed import KeyedTable
 from roomtally.sources.tables import Warehouse
 from tests.comparison import assert_same_rows, tuples
-from tests.rows import booking, change, changes, csv_line, delivered, delivery, history, stay
+from tests.rows import booking, change, changes, csv_line, delivered, delivery, history, stay, table
 
 
 def test_the_main_job_reports_each_stage(spark, warehouse):
@@ -69,6 +70,18 @@ def test_a_full_refresh_stops_at_a_failure_and_goes_on_from_there(spark, tmp_pat
     assert tuples(warehouse.read(UNDATED_BOOKINGS), "row_id") == [(3,)]
 
 
+def test_a_refresh_keeps_the_first_copy_by_line_and_not_by_file_name(spark, warehouse):
+    lines = [
+        (line_id, name, csv_line(booking(reservation_status=f"line {line_id}", adults=adults)))
+        for line_id, name, adults in [(5, "a", 1), (10, "z", 2), (20, "a", 2), (30, "z", 2)]
+    ]
+    archive = table(spark, "line_id long, file_name string, line_text string", lines)
+    approved = DuplicateGuard(on_exceed="drop")
+    refresh.full_refresh(restore_exports(archive), warehouse, approved, archive=archive)
+    kept = tuples(warehouse.read(schema.CLEAN_BOOKINGS), "row_id", "reservation_status")
+    assert kept == [(5, "line 5"), (10, "line 10")]
+
+
 def test_a_delivery_moves_the_seasons_once_however_often_it_comes(spark, warehouse):
     stored = [stay("2024-01-05", 1, adr=50.0), stay("2024-07-05", 1, adr=90.0)]
     warehouse.load(schema.RAW_BOOKINGS, history(spark, stored))
