@@ -1,7 +1,15 @@
-"""The few file-system questions that the jobs ask, for any storage that Spark can read."""
+"""The few file-system questions that the jobs ask, for any storage that Spark can read.
+
+Nothing is ever removed here unless this very run of the program created it and marked it as its own.
+"""
+
+import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_OWN_MARK = f"_made-by-{uuid.uuid4().hex}"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -24,6 +32,13 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def last_matching(spark: SparkSession, pattern: str) -> str | None:
+    """Of the existing paths that match a glob pattern, the one that sorts last."""
+    file_system, location = _locate(spark, pattern)
+    in_order = file_system.globStatus(location)
+    return in_order[-1].getPath().toString() if in_order else None
+
+
 def count(spark: SparkSession, pattern: str) -> int:
     """How many existing paths match a path or glob pattern."""
     file_system, location = _locate(spark, pattern)
@@ -40,10 +55,46 @@ def is_half_written(spark: SparkSession, folder: str) -> bool:
     return was_begun and not exists(spark, child(folder, "_SUCCESS"))
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    rename(spark, f"{path}.draft", path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot rename {source} to {target}")
+
+
+def create_own_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that must not exist yet, marked so that this run may remove it again."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
-    file_system.mkdirs(location)
+    file_system.create(location.suffix(f"/{_OWN_MARK}")).close()
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder of this run's own, and have it removed when the application ends."""
+    create_own_folder(spark, path)
+    file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+
+
+def remove_if_own(spark: SparkSession, folder: str, *names: str) -> bool:
+    """Remove a folder that this run created, or a path within it. Any other is left alone."""
+    file_system, mark = _locate(spark, child(folder, _OWN_MARK))
+    if not file_system.exists(mark):
+        return False
+    _, location = _locate(spark, child(folder, *names))
+    file_system.cancelDeleteOnExit(location)
+    return file_system.delete(location, True)

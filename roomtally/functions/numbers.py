@@ -24,8 +24,10 @@ def sum_if(condition: Column, value: Column | str) -> Column:
 
 
 def truncate(value: Column | str) -> Column:
-    """The whole part as a bigint; null for NaN or a value that no bigint can hold."""
-    return _column(value).try_cast("bigint")
+    """The whole part as a bigint; null for NaN. A value that no bigint can hold fails the job."""
+    number = _column(value)
+    failure = F.raise_error(F.concat(F.lit("Too large for a whole number: "), number))
+    return F.coalesce(number.try_cast("bigint"), F.when(~F.isnan(number) & (number != 0), failure))
 
 
 def round_half_even(value: Column | str, places: int) -> Column:
@@ -43,7 +45,9 @@ def mean_to_cents(value: Column | str) -> Column:
 
     Decimal arithmetic makes the result independent of the order in which rows are added up. The
     quotient keeps 18 decimals, which tells a true tie from a near one for up to 10**13 rows.
+    With amounts from 10**14 or a total from 10**20, doubles take over, and still none is left out.
     """
     amount = _column(value).try_cast("decimal(18, 4)")
-    mean = F.try_divide(F.sum(amount).cast("decimal(24, 4)"), F.count(amount))
-    return F.bround(mean, 2).cast("double")
+    mean = F.try_divide(F.try_sum(amount).try_cast("decimal(24, 4)"), F.count(amount))
+    exact = F.when(F.count(amount) == F.count(value), F.bround(mean, 2).cast("double"))
+    return F.coalesce(exact, round_half_even(F.avg(value), 2))

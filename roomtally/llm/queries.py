@@ -1,8 +1,11 @@
 """Ready-made runs of the text operators, each a function of a session and a folder of tables."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.llm.columns import WORD
 from roomtally.llm.forest import Forest
 from roomtally.llm.language import identify_language, learn_profiles
 from roomtally.llm.mixing import mix_sources
@@ -57,6 +60,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors.where("vec_id % 50 = 0"), vectors, 5, skip_own_id=True)
 
 
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS steps FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT asking.vec_id AS query_id, held.vec_id,
+        list_inner_product(asking.steps, held.steps)::BIGINT AS score
+    FROM vectors asking JOIN vectors held ON asking.vec_id != held.vec_id
+    WHERE asking.vec_id % 50 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 5
+"""
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's language, by profiles learnt without the fifth that is ``held_out``."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
@@ -77,6 +96,31 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(documents, Forest(shingle_words=2, min_percent=80))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(if(len(words) = 1, words,
+        [pair[1] || ' ' || pair[2] FOR pair IN list_zip(words, words[2:], true)])) AS shingle
+    FROM split
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+), links AS (
+    SELECT a.doc_id AS one, b.doc_id AS other
+    FROM (FROM shingles JOIN sizes USING (doc_id)) a
+    JOIN (FROM shingles JOIN sizes USING (doc_id)) b USING (shingle)
+    GROUP BY 1, 2, a.n, b.n HAVING 100 * count(*) >= 80 * (a.n + b.n - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS one FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links USING (one)
+)
+SELECT doc_id, n AS n_shingles, min(one) AS component_id, doc_id = min(one) AS kept
+FROM reached JOIN sizes USING (doc_id) GROUP BY 1, 2
+"""
+
+
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct SentencePiece segmentations of every document, each decoded again as a check."""
     documents = Warehouse(spark, data_dir).read("documents")

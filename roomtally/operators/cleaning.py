@@ -101,22 +101,25 @@ def clean(bookings: DataFrame, medians: Lookup | None = None) -> DataFrame:
     )
 
 
-def cleaning_report(bookings: DataFrame) -> CleaningReport:
-    """Count what ``clean`` does to these bookings."""
-    fillable = [name for name in bookings.columns if name not in (ROW_ID, STATUS_DATE)]
-    counts = nans_to_nulls(bookings).agg(
-        F.count("*"),
-        F.expr(" + ".join(f"count({quoted(name)})" for name in fillable)),
-        F.count(STATUS_DATE),
-        F.count_if(has_unreadable_status_date()),
-    )
-    rows, values, status_dates, unreadable = counts.first()
-    return CleaningReport(
-        rows=rows,
-        nulls_filled=rows * len(fillable) - values,
-        nulls_left=rows - status_dates,
-        unreadable_status_dates=unreadable,
+def cleaning_counts(bookings: DataFrame) -> list[Column]:
+    """Aggregates that count what ``clean`` does to these bookings, named as in the report."""
+    missing = " + ".join(
+        f"count_if(nanvl({quoted(field.name)}, NULL) IS NULL)"
+        if is_floating(field)
+        else f"count_if({quoted(field.name)} IS NULL)"
+        for field in bookings.schema
+        if field.name not in (ROW_ID, STATUS_DATE)
     )
+    return [
+        F.count("*").alias("rows"),
+        F.expr(missing).alias("nulls_filled"),
+        F.count_if(F.isnull(STATUS_DATE)).alias("nulls_left"),
+        F.count_if(has_unreadable_status_date()).alias("unreadable_status_dates"),
+    ]
+
+
+def cleaning_report(bookings: DataFrame) -> CleaningReport:
+    return CleaningReport(*bookings.agg(*cleaning_counts(bookings)).first())
 
 
 def imputation_by_hotel(bookings: DataFrame) -> DataFrame:

@@ -160,12 +160,13 @@ def audit_surplus(bookings: DataFrame) -> DataFrame:
 
 def count_surplus(bookings: DataFrame) -> DataFrame:
     """One row with ``rows_in``, ``surplus_rows`` and ``surplus_pct``."""
-    return _surplus_totals(bookings, fault_groups(bookings))
+    return _surplus_totals(bookings.selectExpr("1L AS n"), fault_groups(bookings))
 
 
-def _surplus_totals(bookings: DataFrame, groups: DataFrame) -> DataFrame:
+def _surplus_totals(sizes: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``n`` of all ``sizes`` add up to the number of bookings."""
     faulty = groups.where(F.col("copies") >= FAULT_COPIES)
-    counts = bookings.selectExpr("1L AS rows_in", "0L AS surplus_rows").union(
+    counts = sizes.selectExpr("n AS rows_in", "0L AS surplus_rows").union(
         faulty.selectExpr("0L", "copies - 1")
     )
     totals = counts.agg(*(or_zero(F.sum(name)).alias(name) for name in counts.columns))
@@ -193,16 +194,19 @@ def guard_outcomes(totals: DataFrame, guards: Sequence[DuplicateGuard]) -> DataF
 
 
 def drop_surplus_copies(
-    bookings: DataFrame, guard: DuplicateGuard = DuplicateGuard(), source: DataFrame | None = None
+    bookings: DataFrame,
+    guard: DuplicateGuard = DuplicateGuard(),
+    sizes: DataFrame | None = None,
+    self_booked: DataFrame | None = None,
 ) -> tuple[DataFrame, DuplicateReport]:
     """Keep only the first booking of each fault group, unless the guard forbids it.
 
     The remaining bookings come back with their values untouched. Only self-booked ones are
-    shuffled, and only once. If the bookings are derived row for row from a stored ``source``, that
-    is counted in their place.
+    shuffled, and only once. A caller can spare a pass over the bookings with each of ``sizes``,
+    whose column ``n`` adds up to their number, and a stored copy of the ``self_booked`` ones.
     """
-    survivors = staged(_surviving_self_booked(bookings))
-    totals = _surplus_totals(bookings if source is None else source, survivors)
+    survivors = staged(_surviving_self_booked(bookings if self_booked is None else self_booked))
+    totals = _surplus_totals(bookings.selectExpr("1L AS n") if sizes is None else sizes, survivors)
     outcome = guard_outcomes(totals, [guard])
     report = DuplicateReport(**outcome.drop("threshold_pct", "on_exceed").first().asDict())
     if report.exceeded:

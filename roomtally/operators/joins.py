@@ -1,6 +1,7 @@
 """Joining a large table to a summary of itself when one key may hold most of the rows."""
 
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ class Lookup:
         self.rows, self.totals = measured(rows, bytes=F.expr(f"sum({row_bytes})"), **aggregates)
         self.is_small = (self.totals["bytes"] or 0) <= broadcast_limit(rows.sparkSession)
 
+    def narrowed(self, rows: DataFrame, keys: Sequence[str]) -> "Lookup":
+        """A lookup of some of this one's rows and columns, which need not be measured again."""
+        part = copy(self)
+        part.rows, part.keys = rows, list(keys)
+        return part
+
     def hinted(self) -> DataFrame:
         """The rows with the join that their size calls for; Spark's estimate can be far too low."""
         return self.rows.hint("broadcast" if self.is_small else "merge")
@@ -50,8 +57,7 @@ class Lookup:
         ``how`` is 'inner', 'left', 'left_semi' or 'left_anti'. Null keys match nothing. Facts that
         are ``unique`` in the keys are not searched for hot ones.
         """
-        plain = self.is_small or unique or facts.isStreaming
-        if plain or (hot := hot_keys(facts, self.keys)) is None:
+        if self.is_small or unique or (hot := hot_keys(facts, self.keys)) is None:
             joined = facts.join(self.hinted(), self.keys, how)
         else:
             joined = self._salted_join(facts, hot, how)

@@ -116,18 +116,9 @@ def summarise_room_types(costed: DataFrame, inventory: DataFrame, names: DataFra
         .join(one_name, keys, "left")
         .withColumn("hotel_rooms", hotel_rooms)
     )
-    return with_position(summary, keys).select(
-        *keys,
-        "row_position",
-        "room_name",
-        "capacidad_simulada",
-        "hotel_rooms",
-        "bar",
-        "adr_promedio_referencia",
-        "total_reservas",
-        "categoria",
-        "cpor",
-    )
+    shown = ["room_name", "capacidad_simulada", "hotel_rooms", "bar", "adr_promedio_referencia"]
+    shown += ["total_reservas", "categoria", "cpor"]
+    return with_position(summary.select(*keys, *shown), keys).select(*keys, "row_position", *shown)
 
 
 def margins(clean_bookings: DataFrame, costs: DataFrame) -> DataFrame:

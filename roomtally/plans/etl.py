@@ -3,15 +3,23 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from roomtally.errors import RowCountError
-from roomtally.operators.cleaning import CleaningReport, clean, cleaning_report
+from roomtally.errors import RowCountError, UnsuitableLocationError
+from roomtally.functions.bookings import is_direct_transient
+from roomtally.operators.cleaning import (
+    CleaningReport,
+    clean,
+    cleaning_counts,
+    cleaning_report,
+    group_medians,
+)
 from roomtally.operators.duplicates import DuplicateGuard, DuplicateReport, drop_surplus_copies
 from roomtally.operators.features import add_features
 from roomtally.operators.seasons import attach_seasons
 from roomtally.plans.reporting import job
 from roomtally.schema import CLEAN_BOOKINGS, RAW_BOOKINGS, RAW_BOOKINGS_SCHEMA
+from roomtally.scratch import released_afterwards, staged
 from roomtally.session import side_by_side
 from roomtally.sources.tables import LoadReport, TableStore
 
@@ -36,7 +44,7 @@ def distinct_bookings(
     raw: DataFrame, guard: DuplicateGuard = DuplicateGuard()
 ) -> tuple[DataFrame, DuplicateReport]:
     """Clean the bookings, then remove the form fault's copies. The medians include the copies."""
-    return drop_surplus_copies(clean(raw), guard, source=raw)
+    return drop_surplus_copies(clean(raw), guard, sizes=raw.selectExpr("1L AS n"))
 
 
 def enrich(bookings: DataFrame) -> DataFrame:
@@ -45,20 +53,42 @@ def enrich(bookings: DataFrame) -> DataFrame:
 
 
 def run_etl(
-    source: TableStore, target: TableStore, guard: DuplicateGuard = DuplicateGuard()
+    source: TableStore,
+    target: TableStore,
+    guard: DuplicateGuard = DuplicateGuard(),
+    source_table: str = RAW_BOOKINGS,
+    target_table: str = CLEAN_BOOKINGS,
 ) -> EtlReport:
-    """Replace the target's ``clean_bookings`` with what the source's ``raw_bookings`` become.
+    """Replace the target's clean table with what the source's raw bookings become.
 
     ``guard`` holds the threshold for removing duplicates and the approval to exceed it.
     """
-    with job("etl") as elapsed:
-        raw = source.read(RAW_BOOKINGS, required=RAW_BOOKINGS_SCHEMA.names)
-        cleaning, (distinct, duplicates) = side_by_side(
-            source.spark, lambda: report_cleaning(raw), lambda: distinct_bookings(raw, guard)
+    with job("etl") as elapsed, released_afterwards():
+        if (str(source), source_table) == (str(target), target_table):
+            raise UnsuitableLocationError(f"Cleaning {source_table} must not replace it")
+        raw = source.read(source_table, required=RAW_BOOKINGS_SCHEMA.names)
+        (direct, cleaning), medians = side_by_side(
+            source.spark, lambda: _direct_bookings_and_report(raw), lambda: group_medians(raw)
         )
-        load = target.load(CLEAN_BOOKINGS, enrich(distinct))
+        size = source.spark.sql("SELECT bigint(?) AS n", args=[cleaning.rows])
+        distinct, duplicates = drop_surplus_copies(
+            clean(raw, medians), guard, size, self_booked=clean(direct, medians)
+        )
+        load = target.load(target_table, enrich(distinct))
         if load.rows_stored != duplicates.rows_out:
             raise RowCountError(
                 f"{duplicates.rows_out} bookings remained, but {load.rows_stored} were stored"
             )
         return EtlReport(cleaning, duplicates, load, elapsed())
+
+
+def _direct_bookings_and_report(raw: DataFrame) -> tuple[DataFrame, CleaningReport]:
+    """In one pass, set the bookings aside that could be copies and count what cleaning will do.
+
+    The pass has no shuffle, so Spark counts a task that had to run again only once.
+    """
+    counts = Observation()
+    direct = staged(raw.observe(counts, *cleaning_counts(raw)).where(is_direct_transient()))
+    report = CleaningReport(**counts.get)
+    log.info("%s", report)
+    return direct, report

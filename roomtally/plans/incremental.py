@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtally.functions.missing import is_true
 from roomtally.operators.joins import Lookup, rows_with_keys
 from roomtally.operators.occupancy import daily_occupancy, peak_capacity
 from roomtally.operators.updates import (
@@ -22,8 +23,8 @@ from roomtally.operators.updates import (
 )
 from roomtally.plans.reporting import job
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
-from roomtally.scratch import checkpointed, measured
-from roomtally.sources.keyed import DELETED, KeyedTable
+from roomtally.scratch import checkpointed, measured, released_afterwards
+from roomtally.sources.keyed import DELETED, UNDIVIDED, KeyedTable, by_block, by_month
 from roomtally.sources.tables import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,10 +44,12 @@ class MergeReport:
 
 def start_from_history(warehouse: Warehouse, history: DataFrame) -> None:
     """Store the history as ``current_bookings``, unless that table exists."""
-    warehouse.keyed(CURRENT_BOOKINGS).create_if_missing(without_changes(history), [ROW_ID])
+    table = warehouse.keyed(CURRENT_BOOKINGS)
+    table.create_if_missing(without_changes(history), [ROW_ID], by_block(ROW_ID))
 
 
 @job("merge")
+@released_afterwards()
 def merge_deliveries(warehouse: Warehouse, delivery: DataFrame, changes: DataFrame) -> MergeReport:
     """Insert a delivery's unseen bookings into ``current_bookings`` and apply status changes.
 
@@ -54,12 +57,12 @@ def merge_deliveries(warehouse: Warehouse, delivery: DataFrame, changes: DataFra
     ``unmatched_changes`` and are tried again by every later merge.
     """
     table, quarantine = warehouse.keyed(CURRENT_BOOKINGS), warehouse.keyed(UNMATCHED_CHANGES)
-    quarantine.create_if_missing(changes.limit(0), ["change_id"])
+    quarantine.create_if_missing(changes.limit(0), ["change_id"], by_block("change_id"))
     waiting = quarantine.read()
     pending = changes.unionByName(waiting)
 
     concerned = delivery.select(ROW_ID).union(pending.select(ROW_ID)).distinct()
-    stored = checkpointed(rows_with_keys(table.read(), concerned))
+    stored = checkpointed(rows_with_keys(table.read(near=concerned), concerned))
     unseen = delivery.dropDuplicates([ROW_ID]).join(stored, ROW_ID, "left_anti")
     bookings = stored.withColumn("inserted", F.lit(False)).unionByName(
         without_changes(unseen).select(*stored.columns, F.lit(True).alias("inserted"))
@@ -69,7 +72,8 @@ def merge_deliveries(warehouse: Warehouse, delivery: DataFrame, changes: DataFra
         inserted=F.count_if("inserted"),
         updated=F.count_if("updated"),
     )
-    table.upsert(merged.where("inserted OR updated"))
+    counted_until = warehouse.keyed(CURRENT_OCCUPANCY).version
+    table.upsert(merged.where("inserted OR updated"), keep_from=counted_until)
 
     # The quarantine is written last: a change may only leave it once its effect is stored.
     known = Lookup(merged.select(ROW_ID), [ROW_ID])
@@ -90,10 +94,11 @@ def update_occupancy(warehouse: Warehouse) -> DataFrame:
     The first run builds them in full. Returns the nights that this run moved, with their counts
     before and after.
     """
-    occupancy = warehouse.keyed(CURRENT_OCCUPANCY)
+    occupancy, inventory = warehouse.keyed(CURRENT_OCCUPANCY), warehouse.keyed(CURRENT_INVENTORY)
     previous = occupancy.version
-    catch_up_occupancy(occupancy, warehouse.keyed(CURRENT_BOOKINGS))
-    _catch_up_inventory(warehouse.keyed(CURRENT_INVENTORY), occupancy)
+    with released_afterwards():
+        catch_up_occupancy(occupancy, warehouse.keyed(CURRENT_BOOKINGS), inventory.version)
+        _catch_up_inventory(inventory, occupancy)
     if previous is None:
         return moved_nights(occupancy.read().limit(0), occupancy.read())
     return moved_nights(*_before_and_after(occupancy, previous))
@@ -102,38 +107,49 @@ def update_occupancy(warehouse: Warehouse) -> DataFrame:
 def _before_and_after(table: KeyedTable, version: int) -> tuple[DataFrame, DataFrame]:
     """The rows of the keys that were written since a version, as they were then and are now."""
     written = table.written_since(version)
-    before = rows_with_keys(table.read(as_of=version), written.select(*table.keys))
+    before = rows_with_keys(table.read(version, near=written), written.select(*table.keys))
     return before, written.where(~F.col(DELETED)).drop(DELETED)
 
 
-def catch_up_occupancy(occupancy: KeyedTable, bookings: KeyedTable) -> None:
-    """Apply to the daily counts what has happened to the bookings since they were last in step."""
+def catch_up_occupancy(
+    occupancy: KeyedTable, bookings: KeyedTable, keep_from: int | None = None
+) -> None:
+    """Apply to the daily counts what has happened to the bookings since they were last in step.
+
+    Only the months in which a night moves are read and written.
+    """
     target = bookings.version
     if occupancy.version is None:
-        occupancy.create_if_missing(daily_occupancy(bookings.read()), NIGHT_KEYS, target)
+        nights = daily_occupancy(bookings.read())
+        occupancy.create_if_missing(nights, NIGHT_KEYS, by_month("stay_date"), target)
     if occupancy.version == target:
         return
     changes = Lookup(occupancy_change(*_before_and_after(bookings, occupancy.version)), NIGHT_KEYS)
     counts = (
-        changes.join_to(occupancy.read(), "left_semi", unique=True)
+        changes.join_to(occupancy.read(near=changes.rows), "left_semi", unique=True)
         .unionByName(changes.rows.withColumnRenamed("change", "rooms_occupied"))
         .groupBy(*NIGHT_KEYS)
         .agg(F.sum("rooms_occupied").alias("rooms_occupied"))
     )
-    occupancy.upsert(counts, target, delete_when=F.col("rooms_occupied") == 0)
+    occupancy.upsert(counts, target, F.col("rooms_occupied") == 0, keep_from)
 
 
 def _catch_up_inventory(inventory: KeyedTable, occupancy: KeyedTable) -> None:
-    """Find the peak again for each room type that had a night move. A peak can fall, too."""
-    target = occupancy.version
-    inventory.create_if_missing(peak_capacity(occupancy.read()), ROOM_TYPE_KEYS, target)
+    """Raise each peak to the nights that moved. Only if a peak night fell are the others read."""
+    target, keys, peak = occupancy.version, list(ROOM_TYPE_KEYS), F.col("capacidad_simulada")
+    if inventory.version is None:
+        inventory.create_if_missing(peak_capacity(occupancy.read()), keys, UNDIVIDED, target)
     if inventory.version == target:
         return
-    moved = occupancy.written_since(inventory.version).select(*ROOM_TYPE_KEYS).distinct()
-    room_types = Lookup(moved, ROOM_TYPE_KEYS)
-    peaks = peak_capacity(room_types.join_to(occupancy.read(), "left_semi"))
-    inventory.upsert(
-        room_types.rows.join(peaks, list(ROOM_TYPE_KEYS), "left"),
-        target,
-        delete_when=F.col("capacidad_simulada").isNull(),
-    )
+    moved = moved_nights(*_before_and_after(occupancy, inventory.version))
+    highest = moved.groupBy(keys).agg(*(F.max(n).alias(n) for n in ("rooms_before", "rooms_after")))
+    may_fall = is_true((F.col("rooms_before") == peak) & (F.col("rooms_after") < peak))
+    highest, found = measured(highest.join(inventory.read(), keys, "left"), any=F.max(may_fall))
+
+    raised = F.greatest(peak, "rooms_after").alias("capacidad_simulada")
+    peaks = highest.where(~may_fall).select(*keys, raised)
+    if found["any"]:
+        doubtful = Lookup(highest.where(may_fall).select(keys), keys)
+        anew = peak_capacity(doubtful.join_to(occupancy.read(), "left_semi"))
+        peaks = peaks.unionByName(doubtful.rows.join(anew, keys, "left"))
+    inventory.upsert(peaks, target, delete_when=peak.isNull())

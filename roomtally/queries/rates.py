@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.functions.bookings import is_kept
 from roomtally.operators import occupancy, rates
+from roomtally.operators.features import add_features
 from roomtally.operators.ranking import with_position
-from roomtally.plans.etl import distinct_bookings, enrich
+from roomtally.operators.seasons import SEASON_KEYS, attach_seasons
+from roomtally.plans.etl import distinct_bookings
 from roomtally.queries import shared_sql as sql
 from roomtally.queries.inputs import raw_bookings, room_type_names
-from roomtally.schema import ROOM_TYPE_KEYS
+from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
+from roomtally.scratch import staged
 
 _PAID_RATES = f"""(SELECT hotel, assigned_room_type AS room_type, adr FROM {sql.FILLED_BUT_RATE}
     WHERE is_canceled = 0 AND adr IS NOT NULL)"""
@@ -21,7 +25,8 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def room_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capacity, top rate, mean rate, cost, tier and display name of every room type."""
-    bookings = _cleaned(spark, data_dir)
+    needed = (ROW_ID, "is_canceled", "adr", *occupancy.STAY_COLUMNS)
+    bookings = staged(_cleaned(spark, data_dir).where(is_kept()).select(*needed))
     return rates.summarise_room_types(
         rates.with_costs(rates.best_rates(bookings)),
         occupancy.peak_capacity(occupancy.occupancy_spans(bookings)),
@@ -106,8 +111,10 @@ CPOR_BY_ROOM_TYPE_SQL = f"SELECT hotel, room_type, cpor, categoria FROM {sql.ROO
 
 def room_margin(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue less estimated room cost for each hotel, room type and season."""
-    bookings = _cleaned(spark, data_dir)
-    return rates.margins(enrich(bookings), rates.with_costs(rates.best_rates(bookings)))
+    needed = (ROW_ID, *SEASON_KEYS, "assigned_room_type", "is_canceled", "adr")
+    bookings = add_features(_cleaned(spark, data_dir))
+    bookings = staged(bookings.select(*needed, "total_nights", "potencial_revenue"))
+    return rates.margins(attach_seasons(bookings), rates.with_costs(rates.best_rates(bookings)))
 
 
 ROOM_MARGIN_SQL = f"""

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -12,6 +15,8 @@ from roomtally.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASES: ContextVar[ExitStack | None] = ContextVar("releases", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for checkpoints.
@@ -37,10 +42,32 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+@contextmanager
+def released_afterwards() -> Iterator[None]:
+    """Remove what a block or function checkpoints or stages, as soon as it ends.
+
+    It must not hand on a DataFrame that depends on those. Elsewhere they last with the application.
+    """
+    with ExitStack() as releases:
+        releases.callback(_RELEASES.reset, _RELEASES.set(releases))
+        yield
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, for a result that is used several times."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    if (releases := _RELEASES.get()) is not None:
+        releases.callback(_clean_checkpoint, pinned)
+    return pinned
+
+
+def _clean_checkpoint(pinned: DataFrame) -> None:
+    """Have Spark's cleaner act now, which otherwise waits for a garbage collection, if at all."""
+    rdd = pinned._jdf.queryExecution().logical().rdd()
+    cleaner = rdd.context().cleaner()
+    if cleaner.isDefined():
+        cleaner.get().doCleanCheckpoint(rdd.id())
 
 
 def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,6 +80,9 @@ def measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str
 def staged(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Like ``checkpointed``, but as Parquet: for large results that are read by column."""
     spark = rows.sparkSession
-    path = files.child(scratch_folder(spark, "staged"), "rows")
+    folder = scratch_folder(spark, "staged")
+    if (releases := _RELEASES.get()) is not None:
+        releases.callback(files.remove_if_own, spark, folder)
+    path = files.child(folder, "rows")
     rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -89,5 +90,6 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     Returns their results in order. A failure is passed on once all of them have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]

@@ -1,135 +1,239 @@
 """Upserts and deletes by key on plain Parquet.
 
-Parquet files cannot be changed, and rewriting a large table for every small delivery would cost
-far more than the delivery. Each upsert therefore writes its rows to a new, numbered folder, and a
-read lays the newest row of each key over the last full snapshot. A folder counts only once Spark
-has marked it complete, so a stopped write leaves the table as it was.
+A table is divided into partitions by a stable range of its key, such as a block of ids or a month.
+An upsert rewrites only the partitions that it touches, into a new folder, and ends by writing a
+manifest that says where every partition now lies. A stopped write has none and changes nothing.
+Reading is a plain scan, with no join or shuffle.
 """
 
-import re
-from collections.abc import Sequence
-from functools import cached_property
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, replace
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, StructType
 
 from roomtally import files
 from roomtally.errors import MissingInputError
 from roomtally.functions.missing import is_true
+from roomtally.functions.names import quoted
 
 DELETED = "_deleted"
 
-_SNAPSHOT, _DELTA = "snapshot", "delta"
-_VERSION = "_version"
-_IS_KEY = "is_key"
+# For a table that is too small to repay partitions.
+UNDIVIDED = "0"
+
+_PARTITION = "key_range"
+_MANIFEST = "manifest.json"
+
+
+def by_block(column: str, ids: int = 1 << 22) -> str:
+    """Partitions of so many consecutive ids. New rows and recent changes fall into few of them."""
+    return f"{quoted(column)} div {ids:d}"
+
+
+def by_month(column: str) -> str:
+    return f"100 * year({quoted(column)}) + month({quoted(column)})"
+
+
+def by_hash(*columns: str, partitions: int = 256) -> str:
+    return f"pmod(hash({', '.join(map(quoted, columns))}), {partitions:d})"
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """``history`` names the folders of the versions that can be read, this one last."""
+
+    schema: dict
+    keys: list[str]
+    partition_by: str
+    partitions: dict[str, str]
+    history: list[str]
+
+    @property
+    def version(self) -> int:
+        return _version_of(self.history[-1])
+
+    def columns(self, with_deleted: bool = False) -> StructType:
+        columns = StructType.fromJson(self.schema).toNullable()
+        return columns.add(DELETED, BooleanType()) if with_deleted else columns
+
+    def partition(self) -> Column:
+        return F.expr(self.partition_by).cast("bigint").cast("string")
+
+
+def _version_of(folder: str) -> int:
+    return int(folder.split("-")[1])
 
 
 class KeyedTable:
     """A stored table with one row per key. Keys must not be null; one job writes at a time.
 
-    A new snapshot is written after ``max_deltas`` upserts, which bounds the work of a read. Old
-    folders are left in place for readers that are still using them.
+    The last ``kept_versions`` stay readable, for retries and for readers that are under way. What
+    only older versions need is removed, if this run of the program wrote it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_deltas: int = 20):
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int = 3):
         self.spark = spark
         self.path = path
-        self.max_deltas = max_deltas
+        self.kept_versions = kept_versions
 
     @property
     def version(self) -> int | None:
         """The number of the last complete write, or None if the table does not exist."""
-        return max(self._versions(_SNAPSHOT) + self._versions(_DELTA), default=None)
+        folder = self._latest_folder()
+        return folder and _version_of(folder)
 
     @property
     def keys(self) -> list[str]:
-        return [field.name for field in self._stored_schema if field.metadata.get(_IS_KEY)]
+        return self._manifest().keys
 
-    def create_if_missing(self, rows: DataFrame, keys: Sequence[str], version: int = 0) -> None:
-        """Store the table's first rows. A table that exists is left as it is."""
-        if self.version is None:
-            self._write_snapshot(rows, keys, version)
+    def create_if_missing(
+        self, rows: DataFrame, keys: Sequence[str], partition_by: str, version: int = 0
+    ) -> None:
+        """Store the table's first rows. A table that exists is left as it is.
+
+        ``partition_by`` is SQL for a whole number that follows from the keys, as from ``by_block``.
+        """
+        if self.version is not None:
+            return
+        if not files.exists(self.spark, self.path):
+            files.create_own_folder(self.spark, self.path)
+        folder = self._new_folder(version)
+        manifest = _Manifest(rows.schema.jsonValue(), list(keys), partition_by, {}, [folder])
+        filled = self._write_rows(rows.withColumn(_PARTITION, manifest.partition()), folder)
+        self._commit(replace(manifest, partitions=filled))
 
     def upsert(
-        self, rows: DataFrame, version: int | None = None, delete_when: Column | None = None
+        self,
+        rows: DataFrame,
+        version: int | None = None,
+        delete_when: Column | None = None,
+        keep_from: int | None = None,
     ) -> None:
         """Insert or replace rows, one per key at most. Those that meet ``delete_when`` are deleted.
 
-        Repeating the table's current ``version`` changes nothing, so a retried write is safe.
+        Repeating the table's current ``version`` changes nothing, so a retried write is safe. All
+        versions from ``keep_from`` on stay readable, for a job that has yet to catch up from there.
         """
-        current = self.version
-        if current is None:
-            raise MissingInputError(f"There is no table at {self.path}")
-        version = current + 1 if version is None else version
-        if version < current:
-            raise ValueError(f"{self.path} is at version {current}; cannot write version {version}")
-        if version == current:
+        old = self._manifest()
+        version = old.version + 1 if version is None else version
+        if version < old.version:
+            raise ValueError(f"{self.path} is at version {old.version}; cannot write {version}")
+        if version == old.version:
             return
+
+        folder, seen = self._new_folder(version), Observation()
         deleted = F.lit(False) if delete_when is None else is_true(delete_when)
-        delta = rows.withColumns({DELETED: deleted, _VERSION: F.lit(version)})
-        self._write(delta.to(self._schema(_DELTA)), _DELTA, version)
-        if len(self._layers(version)[1]) >= self.max_deltas:
-            self._write_snapshot(self.read(), self.keys, version)
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table's rows, now or as they were after version ``as_of``."""
-        snapshot, deltas = self._layers(as_of)
-        rows = self._scan(_SNAPSHOT, [snapshot])
-        if not deltas:
-            return rows
-        untouched = rows.join(self._scan(_DELTA, deltas), self.keys, "left_anti")
-        replaced = self._newest(deltas).where(~F.col(DELETED)).drop(DELETED)
-        return untouched.unionByName(replaced).select(*rows.columns)
+        changes = rows.withColumn(DELETED, deleted).to(old.columns(with_deleted=True))
+        changes = changes.observe(seen, F.collect_set(old.partition()).alias("partitions"))
+        changes.write.parquet(files.child(self.path, folder, "changes"))
+
+        touched = set(seen.get["partitions"])
+        partitions = {name: place for name, place in old.partitions.items() if name not in touched}
+        if touched:
+            changes = self._changes(old, folder)
+            untouched = self._scan(old, touched).join(changes, old.keys, "left_anti")
+            merged = untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+            merged = merged.withColumn(_PARTITION, old.partition()).hint("rebalance", _PARTITION)
+            partitions |= self._write_rows(merged, folder)
+
+        history = [*old.history, folder]
+        expired = history[: -self.kept_versions]
+        if keep_from is not None:
+            expired = [name for name in expired if _version_of(name) < keep_from]
+        self._commit(replace(old, partitions=partitions, history=history[len(expired) :]))
+        for earlier, later in pairwise(history[: len(expired) + 1]):
+            self._expire(self._load(earlier), self._load(later))
+
+    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table's rows, now or as they were after version ``as_of``.
+
+        Given rows to be ``near``, only the partitions in which their keys lie are read.
+        """
+        manifest = self._manifest(as_of)
+        if near is None or len(manifest.partitions) < 2:
+            return self._scan(manifest, manifest.partitions)
+        return self._scan(manifest, near.agg(F.collect_set(manifest.partition())).first()[0])
 
     def written_since(self, version: int) -> DataFrame:
         """The newest row of each key that was written after a version, and if it is ``DELETED``."""
-        deltas = [number for number in self._versions(_DELTA) if number > version]
-        if not deltas:
-            return self.read().limit(0).withColumn(DELETED, F.lit(False))
-        return self._newest(deltas)
-
-    def _newest(self, deltas: Sequence[int]) -> DataFrame:
-        rows = self._scan(_DELTA, deltas)
-        if len(deltas) == 1:
-            return rows.drop(_VERSION)
-        values = F.struct(*rows.drop(*self.keys, _VERSION).columns)
-        newest = rows.groupBy(*self.keys).agg(F.max_by(values, _VERSION).alias("_values"))
-        return newest.select(*self.keys, "_values.*")
-
-    def _versions(self, kind: str) -> list[int]:
-        markers = files.matching(self.spark, files.child(self.path, f"{kind}-*", "_SUCCESS"))
-        return [int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers]
-
-    def _layers(self, as_of: int | None) -> tuple[int, list[int]]:
-        """The last snapshot up to a version, and the deltas that follow it."""
-        last = float("inf") if as_of is None else as_of
-        snapshot = max((n for n in self._versions(_SNAPSHOT) if n <= last), default=None)
-        if snapshot is None:
+        manifest, start = self._manifest(), self._manifest(version).version
+        folders = [name for name in manifest.history if _version_of(name) > start]
+        changes = self._changes(manifest, *folders)
+        if len(folders) < 2:
+            return changes
+        values = F.struct(*changes.drop(*manifest.keys).columns)
+        newest = F.max_by(values, "_metadata.file_path").alias("_values")
+        by_key = changes.select("*", "_metadata").groupBy(*manifest.keys)
+        return by_key.agg(newest).select(*manifest.keys, "_values.*")
+
+    def _latest_folder(self) -> str | None:
+        found = files.last_matching(self.spark, files.child(self.path, "version-*", _MANIFEST))
+        return found and found.split("/")[-2]
+
+    def _manifest(self, as_of: int | None = None) -> _Manifest:
+        folder = self._latest_folder()
+        if folder is None:
             raise MissingInputError(f"There is no table at {self.path}")
-        return snapshot, [n for n in self._versions(_DELTA) if snapshot < n <= last]
-
-    @cached_property
-    def _stored_schema(self) -> StructType:
-        return self.spark.read.parquet(self._folder(_SNAPSHOT, self._layers(None)[0])).schema
-
-    def _schema(self, kind: str) -> StructType:
-        schema = StructType([StructField(f.name, f.dataType) for f in self._stored_schema])
-        if kind == _DELTA:
-            schema.add(DELETED, BooleanType()).add(_VERSION, LongType())
-        return schema
-
-    def _folder(self, kind: str, version: int) -> str:
-        return files.child(self.path, f"{kind}-{version:010d}")
-
-    def _scan(self, kind: str, versions: Sequence[int]) -> DataFrame:
-        folders = [self._folder(kind, version) for version in versions]
-        return self.spark.read.schema(self._schema(kind)).parquet(*folders)
-
-    def _write_snapshot(self, rows: DataFrame, keys: Sequence[str], version: int) -> None:
-        marked = {key: F.col(key).alias(key, metadata={_IS_KEY: True}) for key in keys}
-        self._write(rows.select(*(marked.get(c, c) for c in rows.columns)), _SNAPSHOT, version)
-
-    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(kind, version), mode="overwrite")
+        latest = self._load(folder)
+        if as_of is None or as_of >= latest.version:
+            return latest
+        readable = [name for name in latest.history if _version_of(name) <= as_of]
+        if not readable:
+            raise MissingInputError(f"{self.path} does not keep version {as_of}")
+        return self._load(readable[-1])
+
+    def _load(self, folder: str) -> _Manifest:
+        text = files.read_text(self.spark, files.child(self.path, folder, _MANIFEST))
+        return _Manifest(**json.loads(text))
+
+    def _commit(self, manifest: _Manifest) -> None:
+        path = files.child(self.path, manifest.history[-1], _MANIFEST)
+        files.write_text(self.spark, path, json.dumps(asdict(manifest)))
+
+    def _new_folder(self, version: int) -> str:
+        folder = f"version-{version:012d}-{uuid.uuid4().hex}"
+        files.create_own_folder(self.spark, files.child(self.path, folder))
+        return folder
+
+    def _scan(self, manifest: _Manifest, partitions: Iterable[str]) -> DataFrame:
+        paths = [
+            files.child(self.path, manifest.partitions[name], "rows", f"{_PARTITION}={name}")
+            for name in partitions
+            if name in manifest.partitions
+        ]
+        return self._parquet(manifest.columns(), paths)
+
+    def _changes(self, manifest: _Manifest, *folders: str) -> DataFrame:
+        paths = [files.child(self.path, folder, "changes") for folder in folders]
+        return self._parquet(manifest.columns(with_deleted=True), paths)
+
+    def _parquet(self, columns: StructType, paths: list[str]) -> DataFrame:
+        if not paths:
+            return self.spark.range(0, numPartitions=1).drop("id").to(columns).limit(0)
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def _write_rows(self, rows: DataFrame, folder: str) -> dict[str, str]:
+        """Write rows by partition, and return the partitions that this has filled."""
+        seen = Observation()
+        writer = rows.observe(seen, F.collect_set(_PARTITION).alias("partitions")).write
+        writer.partitionBy(_PARTITION).parquet(files.child(self.path, folder, "rows"))
+        return dict.fromkeys(seen.get["partitions"], folder)
+
+    def _expire(self, manifest: _Manifest, successor: _Manifest) -> None:
+        """Remove what a version needed and the one after it does not."""
+
+        def remove(folder: str, *names: str) -> None:
+            files.remove_if_own(self.spark, files.child(self.path, folder), *names)
+
+        remove(manifest.history[-1], _MANIFEST)
+        remove(manifest.history[-1], "changes")
+        for name, folder in manifest.partitions.items() - successor.partitions.items():
+            remove(folder, "rows", f"{_PARTITION}={name}")
+        in_use = set(successor.partitions.values())
+        for folder in {manifest.history[-1], *manifest.partitions.values()} - in_use:
+            remove(folder)

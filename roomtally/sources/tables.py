@@ -1,9 +1,11 @@
 """Named tables with verified loads, stored as Parquet folders or in the Spark catalog."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from copy import copy
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from pathlib import PurePosixPath
 
@@ -47,9 +49,9 @@ class TableStore(ABC):
     def table_names(self) -> list[str]:
         """The names of the stored tables, sorted."""
 
+    @abstractmethod
     def drop(self, table: str) -> None:
         """Drop a table with its data. A table that is already gone is no error."""
-        raise UnsuitableLocationError(f"Only a catalog or a database can drop {table}, not {self}")
 
     @abstractmethod
     def _scan(self, table: str) -> DataFrame:
@@ -79,6 +81,14 @@ class TableStore(ABC):
         """
         if strategy not in SAVE_MODES:
             raise ValueError(f"strategy must be one of {list(SAVE_MODES)}, not {strategy!r}")
+        report = self._replace(table, rows) if strategy == "replace" else self._load(table, rows)
+        log.info("%s", report)
+        return report
+
+    def _replace(self, table: str, rows: DataFrame) -> LoadReport:
+        return self._load(table, rows, "replace")
+
+    def _load(self, table: str, rows: DataFrame, strategy: str = "append") -> LoadReport:
         kept = 0
         if strategy == "append" and self.exists(table):
             rows = _conformed(rows, self._scan(table))
@@ -90,7 +100,6 @@ class TableStore(ABC):
                 f"Table {table} in {self} holds {report.rows_stored} rows, but {kept} were there "
                 f"and {report.rows_sent} were sent"
             )
-        log.info("%s", report)
         return report
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> list[LoadReport]:
@@ -119,6 +128,10 @@ class Warehouse(TableStore):
 
     A plain table is the Parquet file or folder ``<table>.parquet``. One that takes upserts is the
     folder ``<table>.keyed``. Both are read by name.
+
+    A replacement is written beside the table and takes its place once its count is verified. The
+    files of a replaced or dropped table are removed if this run of the program wrote them. Any
+    others are only set aside, as ``_retired-<table>-<id>``, for whoever looks after the folder.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -146,10 +159,48 @@ class Warehouse(TableStore):
         paths = files.matching(self.spark, files.child(self.location, "*.{parquet,keyed}"))
         return sorted({PurePosixPath(path).stem for path in paths})
 
+    def drop(self, table: str) -> None:
+        for path in (self.path(table), self.keyed(table).path):
+            if files.exists(self.spark, path) and not files.remove_if_own(self.spark, path):
+                log.warning("The files of %s are kept in %s", table, self._set_aside(path))
+
     def put_batch(self, table: str, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch to a table. Putting the same batch again does not double it."""
         rows.write.mode("overwrite").parquet(files.child(self.path(table), f"batch={batch}"))
 
+    def _replace(self, table: str, rows: DataFrame) -> LoadReport:
+        self._refuse_keyed(table)
+        draft = copy(self)
+        draft.location = files.child(self.location, f"_draft-{uuid.uuid4().hex}")
+        files.create_own_folder(self.spark, draft.location)
+        try:
+            report = draft._load(table, rows)
+            self._switch(draft.path(table), self.path(table))
+        finally:
+            files.remove_if_own(self.spark, draft.location)
+        return replace(report, strategy="replace")
+
+    def _switch(self, draft: str, path: str) -> None:
+        previous = self._set_aside(path) if files.exists(self.spark, path) else None
+        try:
+            files.rename(self.spark, draft, path)
+        except Exception:
+            if previous:
+                files.rename(self.spark, previous, path)
+            raise
+        self.spark.catalog.refreshByPath(path)
+        if previous and not files.remove_if_own(self.spark, previous):
+            log.warning("The files that were in %s are kept in %s", path, previous)
+
+    def _set_aside(self, path: str) -> str:
+        aside = files.child(self.location, f"_retired-{PurePosixPath(path).stem}-{uuid.uuid4().hex}")
+        files.rename(self.spark, path, aside)
+        return aside
+
+    def _refuse_keyed(self, table: str) -> None:
+        if self.keyed(table).version is not None:
+            raise UnsuitableLocationError(f"Table {table} in {self} takes upserts only")
+
     def _count(self, table: str) -> int:
         return self.spark.read.schema(StructType()).parquet(self.path(table)).count()
 
@@ -169,8 +220,9 @@ class Warehouse(TableStore):
             raise MissingInputError(f"Table {table} in {self} has no files") from error
 
     def _write(self, table: str, rows: DataFrame, mode: str) -> int:
-        if self.keyed(table).version is not None:
-            raise UnsuitableLocationError(f"Table {table} in {self} takes upserts only")
+        self._refuse_keyed(table)
+        if not files.exists(self.spark, self.path(table)):
+            files.create_own_folder(self.spark, self.path(table))
         return counting(rows, lambda sent: sent.write.parquet(self.path(table), mode))
 
 
@@ -211,6 +263,19 @@ class Namespace(TableStore):
             "DROP TABLE IF EXISTS IDENTIFIER(:table)", args={"table": self._identifier(table)}
         )
 
+    def _replace(self, table: str, rows: DataFrame) -> LoadReport:
+        """Load under another name, and switch over only once the count is verified."""
+        draft = f"{table}_draft_{uuid.uuid4().hex}"
+        names = {"draft": self._identifier(draft), "table": self._identifier(table)}
+        try:
+            report = self._load(draft, rows, "replace")
+        except Exception:
+            self.drop(draft)
+            raise
+        self.drop(table)
+        self.spark.sql("ALTER TABLE IDENTIFIER(:draft) RENAME TO IDENTIFIER(:table)", args=names)
+        return replace(report, table=table)
+
     def _scan(self, table: str) -> DataFrame:
         if not self.exists(table):
             raise MissingInputError(f"There is no table {table} in {self}")

@@ -23,13 +23,19 @@ def enrich_bookings(bookings: DataFrame, history: DataFrame, sink: Sink) -> Stre
     """
     medians = group_medians(history)
     seasons = season_lookup(fill_by_type(history, skip=["adr"]))
-    marked = each_booking_once(bookings).withColumn("adr_imputed", ~has_number("adr"))
-    enriched = attach_seasons(add_features(clean(marked, medians)), seasons)
-    return sink.append(enriched, ENRICHED_BOOKINGS)
+
+    def enrich(batch: DataFrame) -> DataFrame:
+        marked = batch.withColumn("adr_imputed", ~has_number("adr"))
+        return attach_seasons(add_features(clean(marked, medians)), seasons)
+
+    return sink.append_batches(each_booking_once(bookings), ENRICHED_BOOKINGS, enrich)
 
 
 def score_bookings(bookings: DataFrame, model_path: str, sink: Sink) -> StreamingQuery:
     """Append every booking's cancellation risk, by the stored model, to ``risk_scores``."""
     model = RiskModel.load(bookings.sparkSession, model_path)
-    scores = model.score(bookings).select(ROW_ID, "hotel", "booked_at", "risk", "flagged")
-    return sink.append(each_booking_once(scores), RISK_SCORES)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return model.score(batch).select(ROW_ID, "hotel", "booked_at", "risk", "flagged")
+
+    return sink.append_batches(each_booking_once(bookings), RISK_SCORES, score)

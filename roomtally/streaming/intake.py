@@ -13,6 +13,7 @@ from roomtally.operators.joins import rows_with_keys
 from roomtally.operators.rates import gap_pct, paid_rates, rate_summary
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
 from roomtally.scratch import checkpointed
+from roomtally.sources.keyed import UNDIVIDED, by_hash, by_month
 from roomtally.streaming.landing import each_booking_once
 from roomtally.streaming.sinks import Sink
 
@@ -30,7 +31,8 @@ def watch_for_copies(bookings: DataFrame, sink: Sink) -> StreamingQuery:
         F.min("booked_at").alias("first_booked_at"),
         F.max("booked_at").alias("last_booked_at"),
     )
-    return sink.upsert(groups, SUSPECT_GROUPS, fingerprint_of(bookings))
+    by_arrival = by_hash("arrival_date_year", "arrival_date_month")
+    return sink.upsert(groups, SUSPECT_GROUPS, fingerprint_of(bookings), by_arrival)
 
 
 def track_pickup(bookings: DataFrame, sink: Sink) -> StreamingQuery:
@@ -52,7 +54,7 @@ def track_pickup(bookings: DataFrame, sink: Sink) -> StreamingQuery:
             *(F.sum(name).alias(f"{name}_{TRAILING_DAYS}d") for name in measures),
         )
     )
-    return sink.upsert(totals, DAILY_PICKUP, keys)
+    return sink.upsert(totals, DAILY_PICKUP, keys, by_month("pickup_date"))
 
 
 def track_best_rates(bookings: DataFrame, history: DataFrame, sink: Sink) -> StreamingQuery:
@@ -63,7 +65,7 @@ def track_best_rates(bookings: DataFrame, history: DataFrame, sink: Sink) -> Str
     """
     table = sink.warehouse.keyed(RUNNING_RATES)
     start = _combinable(paid_rates(history)).withColumn("previous_bar", F.col("bar"))
-    table.create_if_missing(_with_ratios(start), ROOM_TYPE_KEYS)
+    table.create_if_missing(_with_ratios(start), ROOM_TYPE_KEYS, UNDIVIDED)
 
     def store(batch: DataFrame, number: int) -> None:
         arrived = checkpointed(batch)

@@ -19,6 +19,7 @@ from roomtally.sources.exports import (
     parse_lines,
     rejected_lines,
 )
+from roomtally.sources.keyed import by_hash
 from roomtally.streaming.sinks import Sink, no_rows
 
 LANDED_EXPORTS = "landed_raw_bookings"
@@ -54,11 +55,12 @@ def land_bookings(bookings: DataFrame, sink: Sink) -> StreamingQuery:
 def land_exports(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Load the lines of ``stream_export_lines``, quarantine the rejects, and log each file."""
     load_log = sink.warehouse.keyed(LOAD_LOG)
-    load_log.create_if_missing(_file_totals(parse_lines(no_rows(lines))), ["file_name"])
+    no_files = _file_totals(parse_lines(no_rows(lines)))
+    load_log.create_if_missing(no_files, ["file_name"], by_hash("file_name"))
 
     def log_files(totals: DataFrame, number: int) -> None:
         # An export that comes in parts may have been begun by an earlier batch.
-        begun = load_log.read(as_of=number - 1).join(totals, "file_name", "left_semi")
+        begun = load_log.read(number - 1, near=totals).join(totals, "file_name", "left_semi")
         figures = [F.sum(name).alias(name) for name in totals.columns if name != "file_name"]
         load_log.upsert(totals.unionByName(begun).groupBy("file_name").agg(*figures), number)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roomtally import files
 from roomtally.functions.names import quoted
+from roomtally.scratch import checkpointed, released_afterwards
 from roomtally.session import is_local, overridden, shuffle_partitions
 from roomtally.sources.keyed import KeyedTable
 from roomtally.sources.tables import Warehouse
@@ -57,10 +58,25 @@ class Sink:
         writer = rows.writeStream.format("parquet").option("path", self.warehouse.path(table))
         return self._start(writer, table)
 
-    def upsert(self, aggregated: DataFrame, table: str, keys: Sequence[str]) -> StreamingQuery:
+    def append_batches(
+        self, rows: DataFrame, table: str, transform: Callable[[DataFrame], DataFrame]
+    ) -> StreamingQuery:
+        """Append what ``transform`` makes of each batch, for joins that depend on measured sizes.
+
+        Such a plan is then no part of the stream's own, which has to stay the same across restarts.
+        """
+
+        def store(batch: DataFrame, number: int) -> None:
+            self.warehouse.put_batch(table, transform(checkpointed(batch)), number)
+
+        return self.each_batch(rows, table, store)
+
+    def upsert(
+        self, aggregated: DataFrame, table: str, keys: Sequence[str], partition_by: str
+    ) -> StreamingQuery:
         """Keep a keyed table equal to a streaming aggregate by writing only what changes."""
         target = self.warehouse.keyed(table)
-        target.create_if_missing(no_rows(aggregated), keys)
+        target.create_if_missing(no_rows(aggregated), keys, partition_by)
         return self.each_batch(aggregated, table, partial(upsert_batch, target))
 
     def each_batch(
@@ -70,8 +86,12 @@ class Sink:
 
         After a stop the last batch may come again under the same number.
         """
-        writer = rows.writeStream.outputMode("update")
-        return self._start(writer.foreachBatch(lambda batch, id_: store(batch, id_ + 1)), name)
+
+        @released_afterwards()
+        def run(batch: DataFrame, batch_id: int) -> None:
+            store(batch, batch_id + 1)
+
+        return self._start(rows.writeStream.outputMode("update").foreachBatch(run), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         spark = self.warehouse.spark

@@ -8,7 +8,7 @@ from roomtally.functions.bookings import billable_nights, is_canceled, stay_valu
 from roomtally.functions.dates import arrival_date, utc_date
 from roomtally.functions.missing import is_true
 from roomtally.operators.cleaning import fill_by_type
-from roomtally.operators.joins import Lookup
+from roomtally.operators.joins import Lookup, lookup_join, rows_with_keys
 from roomtally.operators.occupancy import (
     STAY_COLUMNS,
     daily_occupancy,
@@ -19,11 +19,14 @@ from roomtally.operators.occupancy import (
 from roomtally.operators.updates import NIGHT_KEYS, STATUS_VALUES, latest_change
 from roomtally.plans.incremental import catch_up_occupancy
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
+from roomtally.sources.keyed import by_block, by_month
 from roomtally.streaming.landing import each_booking_once, each_change_once
 from roomtally.streaming.sinks import Sink, no_rows, upsert_batch
 
 BOOKING_STATUS = "booking_status"
 RESALE_WINDOWS = "resale_windows"
+RESALE_STAYS = "resale_stays"
+EARLY_CANCELLATIONS = "early_cancellations"
 LIVE_STAYS = "live_stays"
 LIVE_OCCUPANCY = "live_occupancy"
 INVENTORY_ALERTS = "inventory_alerts"
@@ -45,16 +48,14 @@ def track_status(changes: DataFrame, sink: Sink) -> StreamingQuery:
     )
     latest = [f"latest.{name}" for name in ("change_id", "changed_at", *STATUS_VALUES)]
     status = current.select(ROW_ID, *latest, "changes", "ever_canceled")
-    return sink.upsert(status, BOOKING_STATUS, [ROW_ID])
+    return sink.upsert(status, BOOKING_STATUS, [ROW_ID], by_block(ROW_ID))
 
 
-def match_cancellations(
-    bookings: DataFrame, changes: DataFrame, sink: Sink, salts: int = 4
-) -> StreamingQuery:
+def match_cancellations(bookings: DataFrame, changes: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each cancellation to ``resale_windows`` as soon as both it and its booking are in.
 
-    One booking may be cancelled over and over. Its changes are spread over ``salts`` tasks, at the
-    price of keeping that many copies of each booking's few columns.
+    Each booking is stored once, in ``resale_stays``. A cancellation that comes before its booking
+    waits in ``early_cancellations``. The many changes of one booking are spread by their number.
     """
     stays = fill_by_type(bookings).select(
         ROW_ID,
@@ -65,21 +66,27 @@ def match_cancellations(
         stay_value().alias("released_revenue"),
     )
     cancellations = changes.where(is_canceled()).select("change_id", ROW_ID, "changed_at")
-    own_salt = F.pmod(F.hash("change_id"), F.lit(salts))
-    every_salt = F.explode(F.lit(list(range(salts))))
-    matched = (
-        each_change_once(cancellations)
-        .withColumn("salt", own_salt)
-        .join(each_booking_once(stays).withColumn("salt", every_salt), [ROW_ID, "salt"])
-    )
+    known, early = map(sink.warehouse.keyed, (RESALE_STAYS, EARLY_CANCELLATIONS))
+    known.create_if_missing(no_rows(stays), [ROW_ID], by_block(ROW_ID))
+    early.create_if_missing(no_rows(cancellations), [ROW_ID, "change_id"], by_block(ROW_ID))
     notice = F.datediff("arrival_date", utc_date("changed_at")).cast("bigint")
-    windows = matched.select(
-        "change_id",
-        *stays.columns,
-        notice.alias("notice_days"),
-        is_true(notice > RESALE_NOTICE_DAYS).alias("resellable"),
-    )
-    return sink.append(windows, RESALE_WINDOWS)
+    window = {"notice_days": notice, "resellable": is_true(notice > RESALE_NOTICE_DAYS)}
+
+    def store(batch: DataFrame, number: int) -> None:
+        arrived = checkpointed(batch)
+        booked = arrived.where("change_id IS NULL").select(stays.columns).dropDuplicates([ROW_ID])
+        known.upsert(booked, number)
+        awaited = lookup_join(early.read(number - 1, near=arrived), booked, [ROW_ID], "left_semi")
+        due = arrived.dropna(subset="change_id").select(cancellations.columns).unionByName(awaited)
+        concerned = rows_with_keys(known.read(near=arrived), due.select(ROW_ID).distinct())
+        matched = checkpointed(lookup_join(due, concerned, [ROW_ID]))
+        has_booking = F.col("nights").isNotNull()
+        windows = matched.where(has_booking).withColumns(window).drop("changed_at")
+        sink.warehouse.put_batch(RESALE_WINDOWS, windows, number)
+        early.upsert(matched, number, delete_when=has_booking)
+
+    both = each_change_once(cancellations).unionByName(stays, allowMissingColumns=True)
+    return sink.each_batch(both, RESALE_WINDOWS, store)
 
 
 def watch_inventory(
@@ -108,9 +115,9 @@ def watch_inventory(
         alerts.upsert(moved, number, delete_when=~is_tight("rooms_on_books"))
 
     no_nights = no_rows(daily_occupancy(no_rows(current)))
-    stays.create_if_missing(no_rows(current), [ROW_ID])
-    occupancy.create_if_missing(no_nights, NIGHT_KEYS)
-    alerts.create_if_missing(no_rows(as_alerts(no_nights)), NIGHT_KEYS)
+    stays.create_if_missing(no_rows(current), [ROW_ID], by_block(ROW_ID))
+    occupancy.create_if_missing(no_nights, NIGHT_KEYS, by_month("stay_date"))
+    alerts.create_if_missing(no_rows(as_alerts(no_nights)), NIGHT_KEYS, by_month("stay_date"))
     return sink.each_batch(current, INVENTORY_ALERTS, store)
 
 
