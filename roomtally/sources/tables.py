@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # Spark's save mode for each load strategy.
 SAVE_MODES = {"replace": "overwrite", "append": "append"}
 
+# Names the folders of a table that is filled batch by batch. It is not one of the table's columns.
+_BATCH = "stream_batch"
+
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -166,7 +169,7 @@ class Warehouse(TableStore):
 
     def put_batch(self, table: str, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch to a table. Putting the same batch again does not double it."""
-        rows.write.mode("overwrite").parquet(files.child(self.path(table), f"batch={batch}"))
+        rows.write.mode("overwrite").parquet(files.child(self.path(table), f"{_BATCH}={batch}"))
 
     def _replace(self, table: str, rows: DataFrame) -> LoadReport:
         self._refuse_keyed(table)
@@ -213,7 +216,7 @@ class Warehouse(TableStore):
         if files.is_half_written(self.spark, path):
             raise MissingInputError(f"Table {table} in {self} was never completed")
         try:
-            return self.spark.read.parquet(path)
+            return self.spark.read.parquet(path).drop(_BATCH)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise

@@ -19,8 +19,9 @@ from roomtally.operators.occupancy import (
 from roomtally.operators.updates import NIGHT_KEYS, STATUS_VALUES, latest_change
 from roomtally.plans.incremental import catch_up_occupancy
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
+from roomtally.scratch import checkpointed
 from roomtally.sources.keyed import by_block, by_month
-from roomtally.streaming.landing import each_booking_once, each_change_once
+from roomtally.streaming.landing import each_change_once
 from roomtally.streaming.sinks import Sink, no_rows, upsert_batch
 
 BOOKING_STATUS = "booking_status"

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from roomtally.operators import cleaning
@@ -39,8 +40,13 @@ def test_only_the_status_date_can_be_null_after_cleaning_also_in_extra_columns(s
 
 
 def test_counts_are_truncated_toward_zero(spark):
-    raw = history(spark, [booking(children=number) for number in (1.9, -1.9, NAN, 1e300)])
-    assert in_load_order(cleaning.cast_integers(raw), "children") == [1, -1, None, None]
+    raw = history(spark, [booking(children=number) for number in (1.9, -1.9, NAN, 9e18)])
+    assert in_load_order(cleaning.cast_integers(raw), "children") == [1, -1, None, 9 * 10**18]
+
+
+def test_an_agent_too_large_for_a_whole_number_is_never_taken_for_none(spark):
+    with pytest.raises(SparkRuntimeException, match="Too large for a whole number: 1.0E300"):
+        cleaning.cast_integers(history(spark, [booking(agent=1e300)])).collect()
 
 
 def test_the_light_filling_leaves_rates_and_labels_missing(spark):

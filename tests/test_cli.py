@@ -18,6 +18,8 @@ def test_a_refresh_with_approval_builds_tables_that_can_be_listed(tmp_path, ware
     assert tuples(warehouse.read(schema.INVENTORY)) == [("Harbour", "A", 1)]
     assert main(["tables", warehouse.location]) == 0
     assert "|clean_bookings|1|44|" in capsys.readouterr().out.replace(" ", "")
+    assert [main(["drop", warehouse.location, "cpor"]) for _ in range(2)] == [0, 0]
+    assert not warehouse.exists("cpor")
 
 
 def test_a_query_is_printed_or_stored(spark, tmp_path, warehouse, capsys):
@@ -45,7 +47,6 @@ def test_a_stream_works_off_its_landing_folder(tmp_path, warehouse, caplog):
         (["etl", "no/such/folder"], "There is no table raw_bookings"),
         (["tables", "catalog:absent"], "There is no namespace absent"),
         (["tables", "jdbc:absent://db.invalid"], "Cannot open the database"),
-        (["drop", "no/such/folder", "cpor"], "Only a catalog or a database"),
     ],
 )
 def test_a_mistake_is_explained_and_gives_a_failing_status(spark, caplog, arguments, explanation):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from roomtally import schema
-from roomtally.errors import MissingInputError, TooManyDuplicatesError
+from roomtally.errors import MissingInputError, TooManyDuplicatesError, UnsuitableLocationError
 from roomtally.operators.duplicates import DuplicateGuard
 from roomtally.operators.occupancy import daily_occupancy
 from roomtally.plans import incremental, refresh
@@ -30,6 +30,14 @@ def test_the_main_job_reports_each_stage(spark, warehouse):
     assert tuples(warehouse.read(schema.CLEAN_BOOKINGS), "row_id") == [(1,), (4,)]
 
 
+def test_the_main_job_takes_table_names_but_never_replaces_its_source(spark, warehouse):
+    warehouse.load("summer", history(spark, [booking()]))
+    run_etl(warehouse, warehouse, source_table="summer", target_table="summer_clean")
+    assert warehouse.table_names() == ["summer", "summer_clean"]
+    with pytest.raises(UnsuitableLocationError, match="must not replace"):
+        run_etl(warehouse, warehouse, source_table="summer", target_table="summer")
+
+
 def test_a_job_that_the_guard_stops_leaves_the_clean_table_alone(spark, warehouse, caplog):
     warehouse.load(schema.RAW_BOOKINGS, history(spark, [booking()] * 3))
     warehouse.load(schema.CLEAN_BOOKINGS, spark.range(7))

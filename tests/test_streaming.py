@@ -8,10 +8,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from roomtally import schema
 from roomtally.learning.inputs import with_outcome
 from roomtally.plans.training import train_and_store
+from roomtally.scratch import shared_folder
 from roomtally.sources.exports import stream_export_lines
 from roomtally.sources.feeds import read_feed, replay
 from roomtally.streaming import enrichment, intake, landing, status
@@ -120,6 +122,23 @@ def test_a_running_job_enriches_bookings_from_the_history_alone(spark, bookings,
     ]
 
 
+def test_enriching_resumes_beyond_the_broadcast_limit_and_spreads_a_hot_hotel(
+    request, spark, run_and_crash, bookings, warehouse
+):
+    past = history(spark, [booking(adr=80.0)])
+    bookings.land(delivered(0, booking(adr=None)))
+    run_and_crash(enrichment.enrich_bookings, bookings.stream, past)
+
+    request.getfixturevalue("as_if_large")
+    bookings.land(*(delivered(row_id, booking(adr=None)) for row_id in range(300)))
+    job = enrichment.enrich_bookings(bookings.stream, past, Sink(warehouse))
+    job.awaitTermination()
+    enriched = warehouse.read(enrichment.ENRICHED_BOOKINGS)
+    assert len(job.lastProgress.stateOperators) == 1
+    assert tuples(enriched, "row_id", "adr", "seasonality") == [(n, 80, "Low") for n in range(300)]
+    assert max(tuples(enriched.groupBy(F.input_file_name()).count(), "count")) < (200,)
+
+
 def test_a_third_copy_is_reported_but_a_resent_pair_is_not(run_and_crash, bookings, warehouse):
     bookings.land(delivered(5), delivered(6), delivered(6))
     run_and_crash(intake.watch_for_copies, bookings.stream)
@@ -164,6 +183,20 @@ def test_a_cancellation_waits_for_its_booking(run_and_crash, bookings, changes,
     ]
 
 
+def test_a_booking_with_many_cancellations_is_kept_once_and_leaves_no_scratch(
+    spark, as_if_large, run_and_crash, bookings, changes, warehouse
+):
+    scratch = set(Path(shared_folder(spark)).rglob("part-*"))
+    bookings.land(delivered(1), delivered(2), delivered(1))
+    changes.land(*(change(change_id, 1, 1) for change_id in range(300)))
+    run_and_crash(status.match_cancellations, bookings.stream, changes.stream)
+    windows = warehouse.read(status.RESALE_WINDOWS)
+    assert tuples(windows, "change_id", "row_id") == [(change_id, 1) for change_id in range(300)]
+    assert max(tuples(windows.groupBy(F.input_file_name()).count(), "count")) < (200,)
+    assert tuples(warehouse.read(status.RESALE_STAYS), "row_id") == [(1,), (2,)]
+    assert set(Path(shared_folder(spark)).rglob("part-*")) <= scratch
+
+
 def test_alerts_follow_cancellations_and_reinstatements(
     spark, run_and_crash, bookings, changes, warehouse
 ):

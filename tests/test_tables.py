@@ -9,7 +9,7 @@ from roomtally.errors import MissingInputError, RowCountError, UnsuitableLocatio
 from roomtally.operators.cleaning import nans_to_nulls
 from roomtally.plans.ingest import copy_table
 from roomtally.sources.database import Database, embedded_url
-from roomtally.sources.keyed import DELETED, KeyedTable
+from roomtally.sources.keyed import DELETED, KeyedTable, by_block
 from roomtally.sources.tables import Namespace, Warehouse, table_sizes
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import booking, history, odd_bookings, table
@@ -70,6 +70,44 @@ def test_a_load_that_loses_rows_fails(spark, tmp_path):
         Leaky(spark, tmp_path).load("notes", _notes(spark, (1, "a"), (2, "b")))
 
 
+def test_a_failed_replace_leaves_the_old_table_readable(spark, store):
+    store.load("lasting", _notes(spark, (1, "a")))
+    names = store.table_names()
+    failing = spark.range(4).selectExpr("id AS row_id", "if(id < 3, 'b', raise_error('Lost')) note")
+    with pytest.raises(Exception, match="Lost"):
+        store.load("lasting", failing)
+    assert tuples(store.read("lasting")) == [(1, "a")] and store.table_names() == names
+
+
+def test_a_table_can_be_replaced_by_its_own_rows(spark, store):
+    store.load("pruned", _notes(spark, (1, "a"), (2, "b")))
+    store.load("pruned", store.read("pruned").where("row_id > 1"))
+    assert tuples(store.read("pruned")) == [(2, "b")]
+
+
+def test_a_load_evaluates_its_source_once(spark, store):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    report = store.load("once", spark.range(7).mapInArrow(count, "id long"))
+    assert (report.rows_sent, report.rows_stored, seen.value) == (7, 7, 7)
+
+
+def test_a_warehouse_drops_any_table_but_removes_only_its_own_files(spark, warehouse):
+    warehouse.load("plain", _notes(spark, (1, "a")))
+    warehouse.keyed("merged").create_if_missing(_notes(spark), ["row_id"], by_block("row_id"))
+    _notes(spark, (2, "b")).write.parquet(warehouse.path("foreign"))
+    for name in ["plain", "merged", "foreign"] * 2:
+        warehouse.drop(name)
+    assert warehouse.table_names() == []
+    (retired,) = Path(warehouse.location).iterdir()
+    assert retired.name.startswith("_retired-foreign") and any(retired.glob("part-*"))
+
+
 def test_a_half_written_table_is_not_read(spark, warehouse):
     warehouse.load("notes", _notes(spark, (1, "a")))
     Path(warehouse.path("notes"), "_SUCCESS").unlink()
@@ -166,12 +204,12 @@ def test_an_unreachable_database_is_named_without_its_password(spark, url):
 
 @pytest.fixture
 def keyed(spark, tmp_path):
-    notes = KeyedTable(spark, str(tmp_path / "notes"), max_deltas=3)
-    notes.create_if_missing(_notes(spark, (1, "a"), (2, "b")), ["row_id"])
+    notes = KeyedTable(spark, str(tmp_path / "notes"), kept_versions=5)
+    notes.create_if_missing(_notes(spark, (1, "a"), (2, "b")), ["row_id"], by_block("row_id", 2))
     return notes
 
 
-def test_upserts_and_deletes_follow_a_dictionary_across_a_new_snapshot(spark, keyed):
+def test_upserts_and_deletes_follow_a_dictionary_across_partitions(spark, keyed):
     states = [{1: "a", 2: "b"}]
     for delta in [{2: "B", 3: "c"}, {1: None}, {1: "again", 3: None}, {4: "d", 9: None}]:
         keyed.upsert(_notes(spark, *delta.items()), delete_when=F.col("note").isNull())
@@ -191,7 +229,37 @@ def test_a_version_is_written_once_and_never_out_of_order(spark, keyed):
 
 def test_a_write_that_was_stopped_leaves_no_trace(spark, keyed):
     keyed.upsert(_notes(spark, (1, "stopped")))
-    next(Path(keyed.path).glob("delta-*/_SUCCESS")).unlink()
+    max(Path(keyed.path).glob("version-*/manifest.json")).unlink()
     assert tuples(keyed.read()) == [(1, "a"), (2, "b")]
     keyed.upsert(_notes(spark, (2, "next")))
     assert tuples(keyed.read()) == [(1, "a"), (2, "next")]
+
+
+def test_fifty_small_upserts_touch_one_partition_and_leave_few_folders(spark, tmp_path):
+    notes = KeyedTable(spark, str(tmp_path / "notes"))
+    old = [(row_id, "old") for row_id in range(40)]
+    notes.create_if_missing(_notes(spark, *old), ["row_id"], by_block("row_id", 10))
+
+    # The other partitions are made unreadable on purpose, so that touching them would fail.
+    others = {path: path.read_bytes() for path in tmp_path.glob("*/*/rows/*=[012]/part-*")}
+    for path in others:
+        path.write_bytes(b"not parquet")
+    for step in range(50):
+        notes.upsert(_notes(spark, (39, f"edit {step}")))
+    assert notes.read(near=_notes(spark, (31, None))).count() == 10
+    for path, content in others.items():
+        assert path.read_bytes() == b"not parquet"
+        path.write_bytes(content)
+
+    assert len(others) >= 3 and tuples(notes.read()) == [*old[:39], (39, "edit 49")]
+    assert len(list(tmp_path.glob("*/version-*"))) == 1 + notes.kept_versions
+    with pytest.raises(MissingInputError, match="does not keep version 47"):
+        notes.read(as_of=47)
+
+
+def test_versions_stay_for_a_job_that_has_yet_to_catch_up(spark, keyed):
+    keyed.kept_versions = 1
+    for step in range(3):
+        keyed.upsert(_notes(spark, (step, "new")), keep_from=1)
+    assert tuples(keyed.read(as_of=1)) == [(0, "new"), (1, "a"), (2, "b")]
+    assert tuples(keyed.written_since(1), "row_id") == [(1,), (2,)]
