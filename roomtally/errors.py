@@ -25,5 +25,5 @@ class ConfigurationError(RoomtallyError):
     """The Spark session lacks a setting that the job needs on this cluster."""
 
 
-class NotConvergedError(RoomtallyError):
+class NotConvergedError(RoomtallyError, ArithmeticError):
     """An iterative fit reached its limit of steps before it settled."""

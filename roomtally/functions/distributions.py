@@ -1,5 +1,7 @@
 """Tail probabilities, evaluated in the JVM by the Commons Math library that ships with Spark."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,24 +37,36 @@ def binomial_upper_tail(limit: Column, trials: Column, chance: Column) -> Column
     return F.when(trials > limit, tail).otherwise(0.0)
 
 
+def expected_excess(limit: Column, trials: Column, chance: Column) -> Column:
+    """The mean number of successes beyond ``limit``. A fraction is the chance of one more trial."""
+    whole = F.floor(trials)
+    among_excess = whole * chance * binomial_upper_tail(limit - 1, whole - 1, chance)
+    by_one_more = (trials - whole) * chance * binomial_upper_tail(limit - 1, whole, chance)
+    return among_excess - limit * binomial_upper_tail(limit, whole, chance) + by_one_more
+
+
 def most_trials_within_risk(limit: Column, chance: Column, risk: float) -> Column:
     """The most trials for which more than ``limit`` successes have at most probability ``risk``.
 
-    Found by bisection. ``limit`` trials are always safe, and once the expected successes exceed
-    ``limit`` by one the probability is at least a half, so ``risk`` has to be below that.
+    ``limit`` trials are always safe, and once the expected successes exceed ``limit`` by one the
+    probability is at least a half, so ``risk`` has to be below that.
     """
     if not 0 <= risk < 0.5:
         raise ValueError(f"risk must be at least 0 and below 0.5, not {risk}")
+    most = F.ceil((limit + 1) / chance)
+    return last_where(limit, most, lambda n: binomial_upper_tail(limit, n, chance) <= risk)
 
-    def interval(safe: Column, unsafe: Column) -> Column:
-        return F.struct(safe.alias("safe"), unsafe.alias("unsafe"))
+
+def last_where(low: Column, high: Column, holds: Callable[[Column], Column]) -> Column:
+    """By bisection, the whole number up to which something ``holds``; at least ``low``."""
+
+    def interval(good: Column, bad: Column) -> Column:
+        return F.struct(good.cast("bigint").alias("good"), bad.cast("bigint").alias("bad"))
 
     def halve(bounds: Column, _step: Column) -> Column:
-        middle = F.shiftright(bounds["safe"] + bounds["unsafe"], 1)
-        return F.when(
-            binomial_upper_tail(limit, middle, chance) <= risk, interval(middle, bounds["unsafe"])
-        ).otherwise(interval(bounds["safe"], middle))
-
-    too_many = F.ceil((limit + 1) / chance) + 1
-    steps = F.sequence(F.lit(0), F.ceil(F.log2(too_many - limit)))
-    return F.aggregate(steps, interval(limit.cast("bigint"), too_many), halve)["safe"]
+        middle = F.shiftright(bounds["good"] + bounds["bad"], 1)
+        upper_half = F.when(holds(middle), interval(middle, bounds["bad"]))
+        return upper_half.otherwise(interval(bounds["good"], middle))
+
+    steps = F.sequence(F.lit(0), F.ceil(F.log2(high + 1 - low)))
+    return F.aggregate(steps, interval(low, high + 1), halve)["good"]

@@ -5,13 +5,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roomtally.errors import NotConvergedError
 from roomtally.functions.dates import MONTHS, is_month_name, month_names
 from roomtally.operators.joins import Lookup
 from roomtally.scratch import measured
 
 # Lloyd's iterations end when no hotel changes sides, which leaves the centres where they are.
 _STANDSTILL = 1e-12
-_MAX_ITERATIONS = 1000
 
 
 def monthly_profiles(bookings: DataFrame) -> DataFrame:
@@ -34,11 +34,12 @@ def monthly_profiles(bookings: DataFrame) -> DataFrame:
     )
 
 
-def cluster_hotels(bookings: DataFrame, seed: int = 0) -> DataFrame:
+def cluster_hotels(bookings: DataFrame, seed: int = 0, max_steps: int = 1000) -> DataFrame:
     """Split the hotels in two by k-means on their profiles, weighted by bookings.
 
     Cluster 0 is that of the hotel that sorts first, and the only one if all profiles are equal.
-    ``distance`` is from the hotel's profile to its cluster's centre.
+    ``distance`` is from the hotel's profile to its cluster's centre. Raises NotConvergedError if
+    hotels still change sides after ``max_steps``.
     """
     profiles, totals = measured(
         monthly_profiles(bookings), differ=F.min("profile") != F.max("profile")
@@ -47,8 +48,11 @@ def cluster_hotels(bookings: DataFrame, seed: int = 0) -> DataFrame:
         points = profiles.withColumn("features", array_to_vector(F.col("profile")))
         two_means = KMeans(
             k=2, weightCol="bookings", predictionCol="side", initSteps=5, seed=seed
-        ).setParams(tol=_STANDSTILL, maxIter=_MAX_ITERATIONS)
-        assigned = two_means.fit(points).transform(points).drop("features")
+        ).setParams(tol=_STANDSTILL, maxIter=max_steps + 1)
+        fitted = two_means.fit(points)
+        if fitted.summary.numIter > max_steps:
+            raise NotConvergedError(f"The clusters did not settle in {max_steps} steps")
+        assigned = fitted.transform(points).drop("features")
     else:
         assigned = profiles.withColumn("side", F.lit(0))
 

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.bookings import is_kept, total_nights
 from roomtally.functions.dates import date_of, month_names
-from roomtally.functions.distributions import binomial_upper_tail
+from roomtally.functions.distributions import binomial_upper_tail, expected_excess, last_where
 from roomtally.functions.missing import or_unknown, or_zero
 from roomtally.functions.numbers import ratio, sum_if
 from roomtally.learning.risk import RiskModel
@@ -25,14 +25,11 @@ _MARKET = ("hotel", "seasonality")
 
 @dataclass(frozen=True)
 class PolicyAssumptions:
-    """The options to choose from, and what the bookings cannot tell about their effects.
+    """What the bookings cannot tell about the effects of overselling and of deposits.
 
-    A deposit falls due ``deposit_deadlines`` days before arrival, and 0 stands for no deposit.
     Nobody has tried other terms on these guests, so how they respond has to be assumed.
     """
 
-    oversell_levels_pct: tuple[int, ...] = (0, 5, 10, 15, 20, 25, 30)
-    deposit_deadlines: tuple[int, ...] = (0, 7, 14, 30, 60, 90)
     # What it costs to lodge a guest elsewhere, in nightly rates.
     walk_cost: float = 2.0
     # The part of a stay's price that is paid as a deposit, and lost by cancelling late.
@@ -71,12 +68,13 @@ def recommend_policy(
     """Per hotel and season, the oversell level and deposit deadline with the best expected RevPAR.
 
     The history gives each night's demand, the capacity, the rate and the notice with which guests
-    cancel. The model gives the risk of the bookings that are coming in now.
+    cancel. The model gives the risk of the bookings that are coming in now. The ``booking_limit``
+    may be any number of rooms up to the highest demand. The deposit may fall due any number of days
+    before arrival, and 0 stands for none.
     """
     seasons = season_lookup(fill_by_type(history, skip=["adr"]))
-    markets = _markets(history, incoming, model, seasons, assumptions)
-    nights = _nights_by_demand(history, seasons)
-    return best_policies(nights.join(markets, list(_MARKET)), assumptions)
+    terms = _deposit_terms(history, incoming, model, seasons, assumptions)
+    return best_policies(terms.join(_demand(history, seasons), list(_MARKET)), assumptions)
 
 
 def _with_season(rows: DataFrame, date: Column, seasons: Lookup) -> DataFrame:
@@ -84,8 +82,8 @@ def _with_season(rows: DataFrame, date: Column, seasons: Lookup) -> DataFrame:
     return seasons.join_to(dated).withColumn("seasonality", or_unknown("seasonality"))
 
 
-def _nights_by_demand(history: DataFrame, seasons: Lookup) -> DataFrame:
-    """Per hotel and season, the number of ``nights`` on which so many rooms were in ``demand``."""
+def _demand(history: DataFrame, seasons: Lookup) -> DataFrame:
+    """Per hotel and season, ``levels``: on how many ``nights`` so many rooms were in ``demand``."""
     spans = overlap_spans(
         stays(history),
         ["hotel"],
@@ -99,108 +97,110 @@ def _nights_by_demand(history: DataFrame, seasons: Lookup) -> DataFrame:
         _with_season(dates, F.col("stay_date"), seasons)
         .groupBy(*_MARKET, "capacity", "demand")
         .agg(F.count("*").alias("nights"))
+        .groupBy(*_MARKET, "capacity")
+        .agg(F.sort_array(F.collect_list(F.struct("demand", "nights"))).alias("levels"))
     )
 
 
-def _markets(
+def _deposit_terms(
     history: DataFrame,
     incoming: DataFrame,
     model: RiskModel,
     seasons: Lookup,
     assumptions: PolicyAssumptions,
 ) -> DataFrame:
-    """Per hotel and season, weighted by nights: ``mean_adr``, ``predicted_risk``, ``late_share``.
+    """Per hotel, season and ``deadline``, the ``late_share`` of cancellations that came after it.
 
-    The last maps each deadline to the share of cancellations that came after it.
+    Only a deadline one day ahead of some cancellation can be best: an earlier one catches no more
+    and puts more guests off. The rows carry their market's ``mean_adr`` and ``predicted_risk``.
+    Everything is weighted by nights.
     """
-    arrival, risk = date_of("arrival_day"), F.col("risk")
+    arrival, risk, nights = date_of("arrival_day"), F.col("risk"), total_nights()
     notice = F.col("arrival_day") - F.col("released_day")
-    canceled = sum_if(notice.isNotNull(), total_nights())
-    deadlines = [days for days in assumptions.deposit_deadlines if days > 0]
-    late = [ratio(sum_if(notice < days, total_nights()), canceled, 0.0) for days in deadlines]
-    late_share = F.map_from_arrays(F.lit([0, *deadlines]), F.array(F.lit(0.0), *late))
-    past = (
+    deadline = F.when(notice.isNull(), 0).otherwise(F.greatest(notice, F.lit(0)) + 1)
+    own = F.struct(deadline.alias("deadline"), nights.alias("nights"))
+    no_deposit = F.struct(F.lit(0).alias("deadline"), F.lit(0).alias("nights"))
+    by_deadline = (
         _with_season(model.score(with_time_on_books(stays(history))), arrival, seasons)
-        .groupBy(*_MARKET)
+        .select(*_MARKET, "adr", "risk", F.inline(F.array(own, no_deposit)))
+        .groupBy(*_MARKET, "deadline")
         .agg(
-            ratio(
-                sum_if(F.col("adr") > 0, F.col("adr") * total_nights()),
-                sum_if(F.col("adr") > 0, total_nights()),
-                otherwise=0.0,
-            ).alias("mean_adr"),
-            (F.sum(risk * total_nights()) / F.sum(total_nights())).alias("past_risk"),
-            late_share.alias("late_share"),
+            F.sum("nights").alias("nights"),
+            F.sum(risk * F.col("nights")).alias("past_at_risk"),
+            sum_if(F.col("adr") > 0, F.col("adr") * F.col("nights")).alias("value"),
+            sum_if(F.col("adr") > 0, "nights").alias("paid_nights"),
         )
     )
-    nights = F.col("departure_day") - F.col("arrival_day")
+    length = F.col("departure_day") - F.col("arrival_day")
     coming = (
         _with_season(scored_stays(incoming, model), arrival, seasons)
         .groupBy(*_MARKET)
-        .agg(F.sum(nights).alias("on_books"), F.sum(risk * nights).alias("at_risk"))
-    )
-    weight = assumptions.history_weight
-    blended = ratio(
-        or_zero("at_risk") + weight * F.col("past_risk"),
-        or_zero("on_books") + weight,
-        otherwise=F.col("past_risk"),
+        .agg(F.sum(length).alias("on_books"), F.sum(risk * length).alias("at_risk"))
     )
-    return past.join(coming, list(_MARKET), "left").select(
-        *_MARKET, "mean_adr", "late_share", blended.alias("predicted_risk")
-    )
-
-
-def best_policies(nights: DataFrame, assumptions: PolicyAssumptions) -> DataFrame:
-    """Try every option on every level of demand, and keep each market's best.
 
-    On a night the hotel accepts demand up to its oversold capacity. Guests show up independently;
-    those beyond capacity are lodged elsewhere at a cost. Ties go to the mildest option.
+    market = Window.partitionBy(*_MARKET)
+    canceled = F.sum(F.when(F.col("deadline") > 0, F.col("nights")).otherwise(0))
+    past_risk = F.sum("past_at_risk").over(market) / F.sum("nights").over(market)
+    weight = assumptions.history_weight
+    at_risk = or_zero("at_risk") + weight * past_risk
+    figures = {
+        "mean_adr": ratio(F.sum("value").over(market), F.sum("paid_nights").over(market), 0.0),
+        "late_share": ratio(canceled.over(market.orderBy("deadline")), canceled.over(market), 0.0),
+        "predicted_risk": ratio(at_risk, or_zero("on_books") + weight, otherwise=past_risk),
+    }
+    terms = by_deadline.join(coming, list(_MARKET), "left").withColumns(figures)
+    return terms.select(*_MARKET, "deadline", *figures)
+
+
+def best_policies(terms: DataFrame, assumptions: PolicyAssumptions) -> DataFrame:
+    """Find the best booking limit under each deadline, and keep each market's best deadline.
+
+    On a night the hotel accepts demand up to its limit. Guests show up independently; those beyond
+    capacity are lodged elsewhere at a cost. Each further booking earns less than the one before, so
+    the best limit is the last that earns anything, on any night. Ties go to the mildest terms.
     """
-    options = [
-        F.struct(F.lit(level).alias("oversell_pct"), F.lit(days).alias("deposit_deadline_days"))
-        for level in sorted({0, *assumptions.oversell_levels_pct})
-        for days in sorted({0, *assumptions.deposit_deadlines})
-    ]
-    capacity, deadline = F.col("capacity"), F.col("deposit_deadline_days")
-    late_risk = F.col("predicted_risk") * F.col("late_share")[deadline]
+    capacity, deadline, limit = F.col("capacity"), F.col("deadline"), F.col("booking_limit")
+    late_risk = F.col("predicted_risk") * F.col("late_share")
     show = F.least(1 - F.col("predicted_risk") + assumptions.deterrence * late_risk, F.lit(1.0))
-    willing = F.col("demand") * (1 - assumptions.demand_lost_per_day) ** deadline
-    accepted = F.least(willing, F.floor(capacity * (100 + F.col("oversell_pct")) / 100))
-    forfeited = accepted * late_risk * (1 - assumptions.deterrence) * assumptions.deposit_share
-    walked = F.col("walked")
-    earned = accepted * show + forfeited - walked * (1 + assumptions.walk_cost)
+    gain = show + late_risk * (1 - assumptions.deterrence) * assumptions.deposit_share
+    loss_per_walk = 1 + assumptions.walk_cost
+    willing = (1 - assumptions.demand_lost_per_day) ** deadline
+
+    def pays(booking: Column) -> Column:
+        return gain > loss_per_walk * show * binomial_upper_tail(capacity - 1, booking - 1, show)
+
+    def per_night(value: Column) -> Column:
+        return F.sum(F.col("nights") * value) / F.sum("nights")
 
+    most = F.greatest(capacity, F.ceil(F.array_max("levels.demand") * willing))
+    accepted, walked = F.least(F.col("demand") * willing, limit), F.col("walked")
+    price = F.col("mean_adr") / capacity
     market = [*_MARKET, "capacity", "predicted_risk"]
-    count = F.col("nights")
     outcomes = (
         # The rows are few but costly, so Spark must not merge their partitions by size.
-        nights.repartition(shuffle_partitions(nights.sparkSession), *market)
-        .select("*", F.inline(F.array(*options)))
-        .withColumn("walked", _expected_excess(capacity, F.ceil(accepted), show))
-        .groupBy(*market, "oversell_pct", deadline)
+        terms.repartition(shuffle_partitions(terms.sparkSession), *_MARKET, deadline)
+        .withColumn("booking_limit", last_where(capacity, most, pays))
+        .select("*", F.inline("levels"))
+        .withColumn("walked", expected_excess(capacity, accepted, show))
+        .groupBy(*market, deadline, limit)
         .agg(
-            (F.sum(count * earned * F.col("mean_adr")) / F.sum(count * capacity)).alias("revpar"),
-            (1000 * F.sum(count * walked) / F.sum(count)).alias("walks_per_1000_nights"),
+            per_night((accepted * gain - walked * loss_per_walk) * price).alias("expected_revpar"),
+            per_night(F.least("demand", capacity) * gain * price).alias("without_overselling"),
+            per_night(1000 * walked).alias("walks_per_1000_nights"),
         )
     )
-    is_baseline = (F.col("oversell_pct") == 0) & (deadline == 0)
-    merit = F.struct(F.round("revpar", 6), -F.col("oversell_pct"), -deadline)
     choice = F.struct(
-        F.col("oversell_pct").cast("bigint").alias("oversell_pct"),
+        limit,
+        (100 * (limit - capacity) / capacity).alias("oversell_pct"),
         deadline.cast("bigint").alias("deposit_deadline_days"),
         "walks_per_1000_nights",
-        F.col("revpar").alias("expected_revpar"),
+        "expected_revpar",
     )
     return (
         outcomes.groupBy(*market)
         .agg(
-            F.max_by(choice, merit).alias("best"),
-            F.max(F.when(is_baseline, F.col("revpar"))).alias("baseline_revpar"),
+            F.max_by(choice, F.struct(F.round("expected_revpar", 6), -deadline)).alias("best"),
+            F.min_by("without_overselling", deadline).alias("baseline_revpar"),
         )
         .select(*market, "best.*", "baseline_revpar")
     )
-
-
-def _expected_excess(limit: Column, trials: Column, chance: Column) -> Column:
-    """The mean number of successes beyond ``limit`` in independent trials."""
-    among_excess = trials * chance * binomial_upper_tail(limit - 1, trials - 1, chance)
-    return among_excess - limit * binomial_upper_tail(limit, trials, chance)

@@ -1,22 +1,15 @@
-"""What a cancellation model learns from, and how a booking becomes its features.
+"""What a cancellation model learns from, and how a booking becomes its features."""
 
-Fitting takes dozens of passes over its examples. The bookings are therefore read only once, and
-reduced to patterns: the combinations of inputs and outcome that occur, each weighted by its number
-of ``bookings``. Every booking counts, but the patterns stop growing long before the bookings do.
-"""
-
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import starmap
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.missing import or_unknown, or_zero
-from roomtally.functions.numbers import sum_if
+from roomtally.operators.joins import Lookup
 
 # Everything that a model may learn from. The status columns give the outcome away, and the
 # assigned room and the amendments are only known later, so none of them is here.
@@ -49,12 +42,8 @@ USUAL_INPUTS = (
     "customer_type",
 )
 
-# A number is taken to the nearest of these steps on the log scale: within 13%.
-_STEPS_PER_E_FOLD = 4
-# Rarer labels are pooled with unseen ones, which keeps each input's vocabulary within 200.
-_MIN_LABEL_SHARE = 0.005
-# Numbers beyond this are typing errors, and an infinite one would stop the training.
-_LARGEST_NUMBER = 1_000_000
+# Each label starts out with so many bookings of average risk, which its own soon outweigh.
+PRIOR_BOOKINGS = 10
 
 
 def with_outcome(bookings: DataFrame) -> DataFrame:
@@ -69,20 +58,6 @@ def split_by_year(bookings: DataFrame, first_held_out: int) -> tuple[DataFrame,
     return known.where(year < first_held_out), known.where(year >= first_held_out)
 
 
-def patterns_of(training: DataFrame, inputs: Sequence[str]) -> DataFrame:
-    """The number of ``bookings`` for each combination of the inputs and of ``canceled``.
-
-    A pattern has the same features as its bookings, so a model can score it like one of them.
-    """
-    forbidden = [name for name in inputs if name not in NUMERIC_INPUTS + LABEL_INPUTS]
-    if forbidden:
-        raise ValueError(f"Not among the inputs that a model may use: {', '.join(forbidden)}")
-    coarse = {name: or_unknown(name) if name in LABEL_INPUTS else _number(name) for name in inputs}
-    alike = training.withColumns(coarse).groupBy("canceled", *inputs)
-    counts = alike.agg(F.count("*").alias("bookings"))
-    return counts.withColumns({name: F.expm1(name) for name in inputs if name in NUMERIC_INPUTS})
-
-
 def log_odds(cancellations: float, bookings: float) -> float:
     """The log-odds of cancelling, with half a booking added to each outcome to keep them finite."""
     return math.log((cancellations + 0.5) / (bookings - cancellations + 0.5))
@@ -92,43 +67,61 @@ def log_odds(cancellations: float, bookings: float) -> float:
 class Encoding:
     """How each input of a model becomes one number.
 
-    A label stands for how far its log-odds of cancelling lie above those of all training bookings.
-    One that is rare or was never seen therefore stands for 0.
+    ``numbers`` are put on a log scale, which keeps any two apart. Each value of the ``labels``
+    stands for how far its log-odds of cancelling lie above those of all training bookings, and one
+    that was never seen for 0. These ``weights`` are a table, so there may be any number of them.
     """
 
-    numbers: list[str]
-    labels: dict[str, dict[str, float]]
+    numbers: Sequence[str] = ()
+    labels: Sequence[str] = ()
+    weights: Lookup | None = None
 
     @classmethod
-    def learn(cls, patterns: DataFrame, bookings: int, cancellations: int) -> "Encoding":
-        """Weigh the common labels of the patterns, whose totals are given."""
-        labels = {name: {} for name in patterns.columns if name in LABEL_INPUTS}
-        if labels:
-            common = (
-                patterns.unpivot(["canceled", "bookings"], list(labels), "input", "label")
-                .groupBy("input", "label")
-                .agg(sum_if(F.col("canceled"), "bookings"), F.sum("bookings").alias("total"))
-                .where(F.col("total") >= _MIN_LABEL_SHARE * bookings)
-            )
-            for name, label, canceled, total in sorted(common.collect()):
-                labels[name][label] = log_odds(canceled, total) - log_odds(cancellations, bookings)
-        return cls([name for name in patterns.columns if name in NUMERIC_INPUTS], labels)
+    def learn(cls, training: DataFrame, inputs: Sequence[str], base_log_odds: float) -> "Encoding":
+        """Weigh every label that occurs, by all of its bookings."""
+        forbidden = [name for name in inputs if name not in NUMERIC_INPUTS + LABEL_INPUTS]
+        if forbidden:
+            raise ValueError(f"Not among the inputs that a model may use: {', '.join(forbidden)}")
+        numbers = [name for name in inputs if name in NUMERIC_INPUTS]
+        labels = [name for name in inputs if name in LABEL_INPUTS]
+        if not labels:
+            return cls(numbers)
+
+        base_risk = 1 / (1 + math.exp(-base_log_odds))
+        canceled = F.count_if("canceled") + PRIOR_BOOKINGS * base_risk
+        kept = F.count_if(~F.col("canceled")) + PRIOR_BOOKINGS * (1 - base_risk)
+        weights = (
+            training.unpivot("canceled", labels, "input", "label")
+            .groupBy("input", or_unknown("label").alias("label"))
+            .agg((F.log(canceled / kept) - base_log_odds).alias("weight"))
+        )
+        return cls(numbers, labels, weight_lookup(weights))
+
+    def with_weights(self, bookings: DataFrame) -> DataFrame:
+        """Append the working columns that ``features`` reads."""
+        for name in self.labels:
+            key, own = f"_{name}_label", self.weights.rows.where(F.col("input") == name)
+            own = own.select(F.col("label").alias(key), F.col("weight").alias(f"_{name}_weight"))
+            keyed = bookings.withColumn(key, or_unknown(name))
+            bookings = self.weights.narrowed(own, [key]).join_to(keyed)
+        return bookings
 
     def features(self) -> list[Column]:
         """One number per input, never null, whatever is missing or new in a booking."""
-        return [*map(_number, self.numbers), *starmap(_weight, self.labels.items())]
+        return [*map(_number, self.numbers), *(or_zero(f"_{name}_weight") for name in self.labels)]
 
     def with_vector(self, bookings: DataFrame) -> DataFrame:
         """Append the ``features`` as the vector that MLlib takes."""
-        return bookings.withColumn("features", array_to_vector(F.array(*self.features())))
+        vector = array_to_vector(F.array(*self.features()))
+        size = {"ml_attr": {"num_attrs": len(self.numbers) + len(self.labels)}}
+        return self.with_weights(bookings).select("*", vector.alias("features", metadata=size))
 
 
-def _number(name: str) -> Column:
-    """In steps on a log scale, which tames long tails and rates a hundred times too high."""
-    steps = f"rint({_STEPS_PER_E_FOLD} * ln(1 + least({name}, {_LARGEST_NUMBER})))"
-    return F.expr(f"if({name} > 0 AND NOT isnan({name}), {steps} / {_STEPS_PER_E_FOLD}, 0)")
+def weight_lookup(weights: DataFrame) -> Lookup:
+    return Lookup(weights, ["input", "label"])
 
 
-def _weight(name: str, weights: dict[str, float]) -> Column:
-    known = F.from_json(F.lit(json.dumps(weights)), "map<string, double>")
-    return or_zero(F.try_element_at(known, or_unknown(name)))
+def _number(name: str) -> Column:
+    """A signed logarithm tames long tails and mistyped rates. What is no finite number reads 0."""
+    value = f"double({name})"
+    return F.expr(f"if(abs({value}) < double('inf'), signum({value}) * log1p(abs({value})), 0)")

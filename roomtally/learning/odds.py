@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomtally.errors import NotConvergedError
 from roomtally.functions.missing import or_zero
 from roomtally.learning.inputs import with_outcome
 from roomtally.operators.cleaning import fill_by_type
@@ -84,7 +85,7 @@ def _maximise(
             coefficients, objective, step = coefficients + step, tried, tried.step
         else:
             step = step / 2
-    raise ArithmeticError(f"The odds did not converge in {_MAX_PASSES} passes")
+    raise NotConvergedError(f"The odds did not converge in {_MAX_PASSES} passes")
 
 
 def _evaluate(

@@ -32,6 +32,7 @@ def rate_effects(
 
     Spark sums the bookings into cells of hotel, month, room type and segment. A hotel has only as
     many cells as its labels allow, however many bookings it has, and is then fitted in one task.
+    The job fails if a hotel is not within ``tolerance`` after ``max_sweeps``.
     """
     usable = is_kept() & is_positive("adr") & is_month_name("arrival_date_month")
     cells = (
@@ -60,6 +61,9 @@ def _fitter(tolerance: float, max_sweeps: int) -> Callable[[pd.DataFrame], pd.Da
                 misfit = max(misfit, np.abs(correction - 1).max())
             if misfit < tolerance:
                 break
+        else:
+            hotel = cells["hotel"].iloc[0]
+            raise ArithmeticError(f"The effects of {hotel} did not settle in {max_sweeps} sweeps")
         for count, effect in zip(counts[1:], effects[1:]):
             mean = np.average(effect, weights=count)
             effect /= mean

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark.ml import classification
 from pyspark.ml.classification import LogisticRegression, ProbabilisticClassificationModel
@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import files
-from roomtally.errors import MissingInputError
-from roomtally.functions.missing import or_zero
-from roomtally.functions.numbers import sum_if
-from roomtally.learning.inputs import USUAL_INPUTS, Encoding, log_odds, patterns_of
-from roomtally.scratch import measured
+from roomtally.errors import MissingInputError, NotConvergedError
+from roomtally.learning.inputs import USUAL_INPUTS, Encoding, log_odds, weight_lookup
+from roomtally.schema import ROW_ID
+from roomtally.scratch import measured, released_afterwards
+
+# Fitting passes over its examples dozens of times, and a dozen inputs are settled long before this.
+MAX_EXAMPLES = 2_000_000
 
 # A missed cancellation leaves a room empty, so the threshold favours recall.
 TARGET_RECALL = 0.85
@@ -23,7 +25,7 @@ TARGET_RECALL = 0.85
 _THRESHOLD_STEPS = 1000
 
 LOGISTIC = "logistic"
-_LOGISTIC_SETTINGS = {"regParam": 1e-4, "maxIter": 50, "tol": 1e-5}
+_LOGISTIC_SETTINGS = {"regParam": 1e-4, "maxIter": 500, "tol": 1e-5}
 
 # For each kind of tree ensemble: its estimator, the class that loads it again, and its settings.
 _ENSEMBLES = {
@@ -53,10 +55,11 @@ class RiskModel:
     threshold: float = 0.5
 
     def score(self, bookings: DataFrame) -> DataFrame:
-        """Append ``risk``, and ``flagged`` where it reaches the threshold. Takes a stream too."""
+        """Append ``risk``, and ``flagged`` where it reaches the threshold."""
         if self.kind == LOGISTIC:
             terms = zip([F.lit(1.0), *self.encoding.features()], self.coefficients)
-            scored, risk = bookings, 1 / (1 + F.exp(-sum(x * weight for x, weight in terms)))
+            scored = self.encoding.with_weights(bookings)
+            risk = 1 / (1 + F.exp(-sum(x * weight for x, weight in terms)))
         else:
             scored = self.trees.transform(self.encoding.with_vector(bookings))
             risk = vector_to_array(F.col("probability"))[1]
@@ -67,8 +70,11 @@ class RiskModel:
         """Store the model with its encoding and threshold, replacing an earlier one at the path."""
         if self.kind != LOGISTIC:
             self.trees.write().overwrite().save(files.child(path, "trees"))
-        settings = json.dumps(asdict(replace(self, trees=None)))
-        one_line = spark.range(0, 1, numPartitions=1).select(F.lit(settings))
+        if self.encoding.labels:
+            self.encoding.weights.rows.write.parquet(files.child(path, "labels"), "overwrite")
+        settings = {name: getattr(self, name) for name in ("kind", "coefficients", "threshold")}
+        settings["inputs"] = self.encoding.numbers, self.encoding.labels
+        one_line = spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(settings)))
         one_line.write.mode("overwrite").text(files.child(path, "settings"))
 
     @classmethod
@@ -79,7 +85,9 @@ class RiskModel:
         if settings["kind"] != LOGISTIC:
             _, loader, _ = _ENSEMBLES[settings["kind"]]
             settings["trees"] = loader.load(files.child(path, "trees"))
-        return cls(**settings | {"encoding": Encoding(**settings["encoding"])})
+        numbers, labels = settings.pop("inputs")
+        weights = weight_lookup(spark.read.parquet(files.child(path, "labels"))) if labels else None
+        return cls(encoding=Encoding(numbers, labels, weights), **settings)
 
 
 def train(
@@ -87,39 +95,43 @@ def train(
     kind: str = LOGISTIC,
     inputs: Sequence[str] = USUAL_INPUTS,
     recall: float | None = None,
+    max_examples: int = MAX_EXAMPLES,
 ) -> RiskModel:
-    """Fit one of the ``MODEL_KINDS`` to all bookings, whose outcome is the boolean ``canceled``.
+    """Fit one of the ``MODEL_KINDS`` to bookings whose outcome is the boolean ``canceled``.
 
-    Given a ``recall``, the threshold is the highest that flags that share of their cancellations.
-    Without both outcomes to learn from, the model gives every booking the same risk.
+    Of more than ``max_examples`` bookings, about so many are drawn by a hash of their id for the
+    fit itself. The labels are always weighed on all of them, and so is the threshold: given a
+    ``recall``, it is the highest that flags that share of the cancellations. Without both outcomes
+    to learn from, the model gives every booking the same risk.
     """
-    patterns, totals = measured(
-        patterns_of(training, inputs),
-        bookings=or_zero(F.sum("bookings")),
-        cancellations=sum_if(F.col("canceled"), "bookings"),
-    )
-    encoding = Encoding.learn(patterns, **totals)
-    if totals["cancellations"] in (0, totals["bookings"]):
-        model = RiskModel(LOGISTIC, encoding, [log_odds(**totals)])
-    else:
-        model = _fit(kind, encoding, patterns)
-    return model if recall is None else _with_recall(model, patterns, recall)
-
-
-def _fit(kind: str, encoding: Encoding, patterns: DataFrame) -> RiskModel:
-    examples = encoding.with_vector(patterns).withColumn("label", F.col("canceled").cast("double"))
-    if kind == LOGISTIC:
-        fitted = LogisticRegression(weightCol="bookings", **_LOGISTIC_SETTINGS).fit(examples)
-        return RiskModel(kind, encoding, [fitted.intercept, *map(float, fitted.coefficients)])
-    estimator, _, settings = _ENSEMBLES[kind]
-    # The copy leaves the training summary behind, which would drag the session into every task.
-    trees = estimator(weightCol="bookings", **settings).fit(examples).copy()
-    return RiskModel(kind, encoding, trees=trees)
-
-
-def _with_recall(model: RiskModel, patterns: DataFrame, recall: float) -> RiskModel:
+    cancellations, bookings = training.agg(F.count_if("canceled"), F.count("*")).first()
+    base = log_odds(cancellations, bookings)
+    encoding = Encoding.learn(training, inputs, base)
+    drawn = training.where(F.pmod(F.xxhash64(ROW_ID), F.lit(max(bookings, 1))) < max_examples)
+    model = _fit(kind, encoding, drawn) or RiskModel(LOGISTIC, encoding, [base])
+    return model if recall is None else _with_recall(model, training, recall)
+
+
+@released_afterwards()
+def _fit(kind: str, encoding: Encoding, bookings: DataFrame) -> RiskModel | None:
+    label = F.col("canceled").cast("double").alias("label")
+    examples = encoding.with_vector(bookings).select("features", label)
+    examples, outcomes = measured(examples, differ=F.min("label") < F.max("label"))
+    if not outcomes["differ"]:
+        return None
+    if kind != LOGISTIC:
+        estimator, _, settings = _ENSEMBLES[kind]
+        # The copy leaves the training summary behind, which would drag the session into every task.
+        return RiskModel(kind, encoding, trees=estimator(**settings).fit(examples).copy())
+    fitted = LogisticRegression(**_LOGISTIC_SETTINGS).fit(examples)
+    if fitted.summary.totalIterations >= fitted.getMaxIter():
+        raise NotConvergedError(f"The risk model did not settle in {fitted.getMaxIter()} steps")
+    return RiskModel(kind, encoding, [fitted.intercept, *map(float, fitted.coefficients)])
+
+
+def _with_recall(model: RiskModel, training: DataFrame, recall: float) -> RiskModel:
     steps = F.floor(F.col("risk") * _THRESHOLD_STEPS)
-    histogram = model.score(patterns.where("canceled")).groupBy(steps).sum("bookings").collect()
+    histogram = model.score(training.where("canceled")).groupBy(steps).count().collect()
     to_flag = recall * sum(count for _, count in histogram)
     for step, count in sorted(histogram, reverse=True):
         to_flag -= count

@@ -3,14 +3,15 @@
 import math
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from roomtally.errors import MissingInputError
+from roomtally.errors import MissingInputError, NotConvergedError
 from roomtally.functions.dates import MONTHS
 from roomtally.learning import experiments, forecast
 from roomtally.learning.demand_patterns import cluster_hotels
@@ -18,7 +19,7 @@ from roomtally.learning.evaluation import area_under_roc, calibration, caught_in
 from roomtally.learning.inputs import Encoding, split_by_year, with_outcome
 from roomtally.learning.odds import odds_ratios
 from roomtally.learning.price_mix import FACTORS, rate_effects
-from roomtally.learning.risk import LOGISTIC, RiskModel, train
+from roomtally.learning.risk import LOGISTIC, MODEL_KINDS, RiskModel, train
 from roomtally.plans.training import judge, train_and_store
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import booking, delivered, delivery, history, odd_bookings, stay, table
@@ -46,7 +47,7 @@ ROWS = _learnable_bookings(3000) + odd_bookings(150)
 
 
 def _constant_risk(risk: float) -> RiskModel:
-    return RiskModel(LOGISTIC, Encoding([], {}), [math.log(risk / (1 - risk))])
+    return RiskModel(LOGISTIC, Encoding(), [math.log(risk / (1 - risk))])
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +101,50 @@ def test_a_forest_scores_the_same_after_loading(spark, raw, tmp_path):
     assert_same_rows(RiskModel.load(spark, str(tmp_path)).score(raw), model.score(raw))
 
 
+def _many(spark, count: int, **columns: str):
+    """Bookings whose columns are SQL over their ``row_id``."""
+    rows = spark.range(count).toDF("row_id")
+    return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def _risks(model: RiskModel, rows, by: str) -> dict:
+    return dict(model.score(rows).select(by, "risk").distinct().collect())
+
+
+@pytest.mark.parametrize("kind", MODEL_KINDS)
+def test_an_outcome_that_the_deposit_alone_decides_is_learnt(spark, kind):
+    deposit = "if(row_id % 3 = 0, 'Non Refund', 'No Deposit')"
+    rows = _many(spark, 3000, deposit_type=deposit, canceled="row_id % 3 = 0")
+    risks = _risks(train(rows, kind, ["deposit_type"]), rows, "deposit_type")
+    assert risks["No Deposit"] < 0.1 and risks["Non Refund"] > 0.9
+
+
+def test_a_label_of_one_booking_in_a_thousand_is_learnt(spark, as_if_large):
+    segment = "CASE row_id % 1000 WHEN 0 THEN 'Crew' WHEN 1 THEN NULL ELSE 'Direct' END"
+    rows = _many(spark, 100_000, market_segment=segment, canceled="row_id % 5 = 0")
+    model = train(rows, inputs=["market_segment"], max_examples=30_000)
+    asked = [(1, "Crew"), (2, None), (3, "Direct"), (4, "Never seen")]
+    risks = _risks(model, table(spark, "row_id long, market_segment string", asked), "row_id")
+    assert risks[1] > 0.85 and risks[2] < 0.05
+    assert [risks[3], risks[4]] == pytest.approx([0.2, 0.2], abs=0.01)
+
+
+def test_numbers_keep_their_true_values_however_close_or_large(spark):
+    rows = _many(spark, 400, adr="2e6 + row_id % 2 / 100", canceled="row_id % 2 = 1")
+    risks = _risks(train(rows, "random_forest", ["adr"]), rows, "canceled")
+    assert risks[False] < 0.1 and risks[True] > 0.9
+
+
+def test_fits_that_do_not_settle_fail(spark, raw, monkeypatch):
+    monkeypatch.setattr("roomtally.learning.risk._LOGISTIC_SETTINGS", {"maxIter": 2})
+    with pytest.raises(NotConvergedError, match="2 steps"):
+        train(with_outcome(raw))
+    with pytest.raises(NotConvergedError, match="0 steps"):
+        cluster_hotels(raw, max_steps=0)
+    with pytest.raises(PythonException, match="did not settle in 1 sweeps"):
+        rate_effects(raw, max_sweeps=1).collect()
+
+
 def test_a_column_that_gives_the_outcome_away_is_refused(raw):
     with pytest.raises(ValueError, match="reservation_status"):
         train(with_outcome(raw), inputs=["lead_time", "reservation_status"])
@@ -222,28 +267,48 @@ def test_expected_rooms_add_up_the_chances_of_showing_up(spark):
     ]
 
 
-def test_the_recommended_oversell_is_the_best_by_enumerating_every_outcome(spark):
-    def revpar(accepted: int) -> float:
-        guests = range(accepted + 1)
-        chances = {n: math.comb(accepted, n) * 0.8**n * 0.2 ** (accepted - n) for n in guests}
-        return 100 * sum(p * (min(n, 20) - 2 * max(n - 20, 0)) for n, p in chances.items()) / 20
+def _revpar(rooms: int, accepted: float, show: float, forfeited: float = 0.0) -> float:
+    """By going through every number of guests, at 100 a night and 200 for each one turned away."""
+
+    def earned(bookings: int) -> float:
+        return bookings * forfeited + sum(
+            math.comb(bookings, n) * show**n * (1 - show) ** (bookings - n)
+            * (min(n, rooms) - 2 * max(n - rooms, 0))
+            for n in range(bookings + 1)
+        )
+
+    whole, fraction = divmod(accepted, 1)
+    return 100 * ((1 - fraction) * earned(int(whole)) + fraction * earned(int(whole) + 1)) / rooms
+
 
-    rows = [stay("2024-07-05", 1, is_canceled=flag) for flag in [0] * 20 + [1] * 20]
+@pytest.mark.parametrize(("risk", "oversell_pct"), [(0.2, 20), (0.5, 85)])
+def test_the_recommended_oversell_is_the_best_of_every_limit(spark, risk, oversell_pct):
+    rows = [stay("2024-07-05", 1, is_canceled=flag) for flag in [0] * 20 + [1] * 40]
     rows += [stay("2024-07-05", 1, hotel="Quiet")] * 20
-    assumptions = forecast.PolicyAssumptions(deposit_deadlines=(0,), walk_cost=2)
+    no_deposits = forecast.PolicyAssumptions(walk_cost=2, deposit_share=0, deterrence=0)
     policies = forecast.recommend_policy(
-        history(spark, rows), delivery(spark, []), _constant_risk(0.2), assumptions
+        history(spark, rows), delivery(spark, []), _constant_risk(risk), no_deposits
     )
-    best = max(assumptions.oversell_levels_pct, key=lambda pct: revpar(20 + pct // 5))
-    assert tuples(policies, "hotel", "oversell_pct", "expected_revpar", "baseline_revpar") == [
-        ("Harbour", best, pytest.approx(revpar(20 + best // 5)), pytest.approx(80)),
-        ("Quiet", 0, pytest.approx(80), pytest.approx(80)),
+    revpar, best = max((_revpar(20, limit, 1 - risk), limit) for limit in range(20, 61))
+    baseline = pytest.approx(100 * (1 - risk))
+    figures = ["booking_limit", "oversell_pct", "expected_revpar", "baseline_revpar"]
+    assert tuples(policies, "hotel", "deposit_deadline_days", *figures) == [
+        ("Harbour", 0, best, oversell_pct, pytest.approx(revpar), baseline),
+        ("Quiet", 0, 20, 0, baseline, baseline),
     ]
 
 
-def test_the_deposit_falls_due_just_before_guests_tend_to_cancel(spark):
-    canceled = stay("2024-07-25", 1, is_canceled=1, reservation_status_date="2024-07-05")
-    rows = history(spark, [stay("2024-07-25", 1), stay("2024-07-20", 1), canceled] * 10)
-    incoming = delivery(spark, [delivered(99)])
-    policies = forecast.recommend_policy(rows, incoming, _constant_risk(0.3))
-    assert tuples(policies, "deposit_deadline_days") == [(30,)]
+@pytest.mark.parametrize(("notices", "deadline"), [([20] * 30, 21), ([-2, 900, *[150] * 8], 151)])
+def test_the_recommended_terms_are_the_best_of_every_day_and_limit(spark, notices, deadline):
+    def revpar(days: int, limit: int) -> float:
+        late_risk = 0.3 * np.mean([days > max(notice, 0) for notice in notices])
+        accepted = min((10 + len(notices)) * 0.999**days, limit)
+        return _revpar(10, accepted, 0.7 + 0.15 * late_risk, late_risk * 0.85 * 0.2)
+
+    released = [(date(2024, 7, 25) - timedelta(days)).isoformat() for days in notices]
+    rows = [stay("2024-07-25", 1, is_canceled=1, reservation_status_date=day) for day in released]
+    past = history(spark, rows + [stay("2024-07-25", 1)] * 10)
+    policies = forecast.recommend_policy(past, delivery(spark, [delivered(99)]), _constant_risk(0.3))
+    best = max(product(range(1000), range(10, 20)), key=lambda terms: revpar(*terms))
+    found = tuples(policies, "deposit_deadline_days", "booking_limit", "expected_revpar")
+    assert found == [(*best, pytest.approx(revpar(*best)))] and best[0] == deadline
