@@ -8,6 +8,7 @@ through every stage as an empty table.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomtally.llm.columns import text_of
 from roomtally.llm.language import keep_identified, learn_profiles
 from roomtally.llm.mixing import mix_sources
 from roomtally.llm.near_duplicates import drop_near_duplicates
@@ -39,9 +40,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_private_details(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays."""
-    masked = mask_personal_data(docs, fit_tagger(starter_examples(spark)))
-    return masked.withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data by placeholders, and move ``n_chars`` by what that adds or removes.
+
+    Every row stays, and one without a finding is not changed at all.
+    """
+    size = F.length(text_of("text"))
+    uncounted = docs.withColumn("n_chars", F.col("n_chars") - size)
+    masked = mask_personal_data(uncounted, fit_tagger(starter_examples(spark)))
+    return masked.withColumn("n_chars", F.col("n_chars") + size)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

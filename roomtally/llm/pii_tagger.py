@@ -70,7 +70,7 @@ def fit_tagger(
         (span.start + shift, min(span.end, len(example.text)) + shift, span.kind)
         for example, shift in zip(examples, tokens.offsets)
         for span in example.spans or ()
-        if span and None not in span
+        if span and None not in (span.kind, span.start, span.end)
     ]
     kinds = tuple(sorted({kind for _, _, kind in spans}))
     counted = (np.unique(values, return_counts=True) for values in tokens.attributes)

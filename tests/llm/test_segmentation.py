@@ -69,7 +69,7 @@ def test_every_sample_decodes_to_its_text_here_and_in_the_library(spark, model,
     assert len({(row.doc_id, *row.ids) for row in found}) == len(found)
     for row in found:
         assert row.exact and row.decoded == (texts[row.doc_id] or "")
-        assert library.decode(row.ids) == row.decoded.replace("▁", " ")
+        assert library.decode(row.ids) == row.decoded
     assert [tuple(row)[1:5] for row in found if row.doc_id < 2] == [(1, [], 0, 0)] * 2
 
 
