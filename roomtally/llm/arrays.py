@@ -12,13 +12,13 @@ CHUNK_ROWS = 1024
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 
-def chunks(values: pa.Array) -> Iterator[slice]:
+def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut strings or binaries into runs that bound a task's memory; a long one stands alone."""
     sizes = pc.binary_length(values).fill_null(0).to_numpy()
     bounds = offsets_of(np.maximum(sizes, CHUNK_BYTES // CHUNK_ROWS))
     start = 0
     while start < len(values):
-        fitting = int(np.searchsorted(bounds, bounds[start] + CHUNK_BYTES, "right")) - 1
+        fitting = int(np.searchsorted(bounds, bounds[start] + chunk_bytes, "right")) - 1
         stop = max(start + 1, fitting)
         yield slice(start, stop)
         start = stop

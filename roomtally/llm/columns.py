@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from roomtally.functions.names import quoted
-from roomtally.llm.arrays import chunks
+from roomtally.llm.arrays import CHUNK_BYTES, chunks
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -59,7 +59,10 @@ def per_text(texts: Column, schema: str, compute: Callable[[pa.Array], Fields])
 
 
 def per_text_with_setup(
-    texts: Column, schema: str, setup: Callable[[], Callable[[pa.Array], Fields]]
+    texts: Column,
+    schema: str,
+    setup: Callable[[], Callable[[pa.Array], Fields]],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> Column:
     """Like ``per_text``, for a function that each task has to build first."""
     struct = StructType.fromDDL(schema)
@@ -68,7 +71,7 @@ def per_text_with_setup(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = setup()
         for batch in batches:
-            for chunk in chunks(batch):
+            for chunk in chunks(batch, chunk_bytes):
                 found = compute(batch[chunk])
                 arrays = [pa.array(found[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)

@@ -3,29 +3,36 @@
 import codecs
 import json
 import os
-from itertools import chain, repeat
+from itertools import chain, pairwise
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from roomtally.llm.arrays import binaries, bytes_of, offsets_of, ranges
+from roomtally.llm.arrays import binaries, bytes_of, offsets_of
 from roomtally.llm.columns import Fields, per_text_with_setup, text_of, with_fields
 
 TOKEN = np.dtype("<u4")
 
-# A task forgets the words that it has encoded once they amount to this many tokens.
-_REMEMBERED_TOKENS = 1 << 21
+# The more text a task takes at once, the fewer of its words are distinct.
+_CHUNK_BYTES = 8 << 20
+_WORDS_AT_ONCE = 64
+
+# No UTF-8 text holds this byte, so it keeps the merges of neighbouring words apart.
+_WALL = 0xFF
 
 # How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
 _HIDDEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
 _GLYPHS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
 
-_IS_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
-_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
-_IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
+_VISIBLE = bytes(range(0x21, 0x7F))
+_ALPHANUMERIC = bytes(byte for byte in _VISIBLE if chr(byte).isalnum())
+# Beyond ASCII, white space only begins with the bytes C2 and E1 to E3.
+_BEGINS_A_WORD = _ALPHANUMERIC + bytes([*range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,8 +49,9 @@ def tokenize(
     read where the job is started and travels with the tasks. Every row is kept.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    texts = text_of(text_column)
-    tokens = per_text_with_setup(texts, "tokens binary", lambda: _Encoder(definition, end_id))
+    tokens = per_text_with_setup(
+        text_of(text_column), "tokens binary", lambda: _Encoder(definition, end_id), _CHUNK_BYTES
+    )
     return with_fields(documents, tokens)
 
 
@@ -54,76 +62,78 @@ class _Encoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.merge = self.tokenizer.model.tokenize
         self.by_word = _encodes_words_apart(json.loads(definition))
-        self.end_id = end_id
-        self._forget()
+        self.end = np.array(end_id, TOKEN).tobytes()
 
     def __call__(self, texts: pa.Array) -> Fields:
+        tokens = self._word_by_word(texts) if self.by_word else self._encode(texts)
+        return {"tokens": pc.binary_join_element_wise(tokens, self.end, b"")}
+
+    def _word_by_word(self, texts: pa.Array) -> pa.Array:
         data, offsets = bytes_of(texts)
-        is_cut = _word_starts(data) if self.by_word else np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = _word_starts(data.tobytes(), offsets)
         words = binaries(data, cuts).dictionary_encode()
-        spans = self._spans(words.dictionary.to_numpy(zero_copy_only=False))
-        spans = spans.take(words.indices.to_numpy())
-        sizes = spans & 0xFFFFFFFF
-        ids = self.ids.take(ranges(spans >> 32, sizes))
-        bounds = offsets_of(sizes)[np.searchsorted(cuts, offsets)]
-        ended = np.insert(ids, bounds[1:], self.end_id)
-        return {"tokens": binaries(ended, bounds + np.arange(len(bounds)))}
-
-    def _spans(self, words: np.ndarray) -> np.ndarray:
-        """Where each word's ids start in ``self.ids``, and in the low 32 bits how many they are."""
-        if len(self.ids) > _REMEMBERED_TOKENS:
-            self._forget()
-        spans = np.fromiter(map(self.span_of.get, words, repeat(-1)), np.int64, len(words))
-        is_new = spans < 0
-        new = words[is_new].tolist()
-        found = list(map(self._encode, new))
-        bounds = offsets_of(list(map(len, found))) + len(self.ids)
-        spans[is_new] = bounds[:-1] << 32 | np.diff(bounds)
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), TOKEN)])
-        self.span_of.update(zip(new, spans[is_new].tolist()))
-        return spans
-
-    def _encode(self, word: bytes) -> list[int]:
-        text = word.decode()
-        if self.by_word and text.removeprefix(" ").isalpha():
-            # Nothing would split such a word further, so it can go straight to the merges.
-            return [token.id for token in self.merge(codecs.charmap_decode(word, None, _GLYPHS)[0])]
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _forget(self) -> None:
-        self.span_of: dict[bytes, int] = {}
-        self.ids = np.zeros(0, TOKEN)
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Some of the places where the byte-level split pattern cuts, whatever text surrounds them."""
-    is_cut = np.zeros(len(data) + 1, bool)
-    visible = _IS_VISIBLE.take(data)
-    is_cut[1:-1] = visible[:-1] & ((data[1:] == ord(" ")) | (data[1:] == ord("\n")))
-    is_cut[1:-1] |= _IS_ALPHANUMERIC.take(data[:-1]) & _IS_STOP.take(data[1:])
-    is_cut[:-2] |= (data[:-1] == ord(" ")) & visible[1:]
-    return is_cut
+
+        distinct = words.dictionary.cast(pa.string())
+        is_plain = pc.match_substring_regex(distinct, r"^ ?\pL+$")
+        plain, others = distinct.filter(is_plain), distinct.filter(pc.invert(is_plain))
+        encoded = pa.concat_arrays([self._encode(others), self._merge(plain)])
+        encoded = encoded.take(pc.sort_indices(pc.sort_indices(is_plain)))
+        tokens, bounds = bytes_of(encoded.take(words.indices))
+        return binaries(tokens, bounds[np.searchsorted(cuts, offsets)])
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encode = self.tokenizer.encode
+        found = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
+        ids = np.fromiter(chain.from_iterable(found), TOKEN)
+        return binaries(ids, offsets_of(list(map(len, found))))
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Send words that nothing would split further straight to the merges, many in one call."""
+        data, offsets = bytes_of(words)
+        glyphs, _ = codecs.charmap_decode(np.insert(data, offsets[1:], _WALL), None, _GLYPHS)
+        starts = (offsets + np.arange(len(offsets)))[:-1:_WORDS_AT_ONCE].tolist()
+        lines = (glyphs[low:high] for low, high in pairwise([*starts, len(glyphs)]))
+        tokens = chain.from_iterable(map(self.tokenizer.model.tokenize, lines))
+        ids = np.fromiter(map(attrgetter("id"), tokens), TOKEN)
+        walls = np.flatnonzero(ids == self.tokenizer.token_to_id(_GLYPHS[_WALL]))
+        return binaries(np.delete(ids, walls), np.append(0, walls - np.arange(len(walls))))
+
+
+def _word_starts(texts: bytes, offsets: np.ndarray | list[int]) -> np.ndarray:
+    """The offsets of some texts in a row, and most places where the byte-level pattern cuts them."""
+
+    def among(members: bytes) -> np.ndarray:
+        return np.frombuffer(texts.translate(bytes(byte in members for byte in range(256))), bool)
+
+    is_cut = np.zeros(len(texts) + 1, bool)
+    is_cut[offsets] = True
+    is_gap, before_word = among(b" \n"), among(_BEGINS_A_WORD)[1:] & ~is_cut[1:-1]
+    is_cut[:-2] |= is_gap[:-1] & before_word
+    is_cut[1:-1] |= among(b"\n")[:-1] & before_word
+    is_cut[1:-1] |= among(_VISIBLE)[:-1] & is_gap[1:]
+    is_cut[1:-1] |= among(_ALPHANUMERIC)[:-1] & among(b".,;:!?")[1:]
+    return np.flatnonzero(is_cut)
 
 
 def _encodes_words_apart(definition: dict) -> bool:
     """Whether cutting a text at ``_word_starts`` is sure to leave its ids as they are."""
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
+    variations = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
 
     def survives_cuts(token: dict) -> bool:
-        content = np.frombuffer(token["content"].encode(), np.uint8)
+        content = token["content"].encode()
         needs_context = token["lstrip"] or token["rstrip"] or token["single_word"]
-        is_whole = _IS_VISIBLE[content].all() and not _word_starts(content).any()
-        return is_whole and not needs_context and not token["content"].isalpha()
+        is_whole = set(content) <= set(_VISIBLE) and not _word_starts(content, [0]).any()
+        return is_whole and not needs_context and content[0] not in _BEGINS_A_WORD
 
     return (
         definition.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and "merges" in model
+        and not any(map(model.get, variations))
+        and [piece for piece in model["vocab"] if _GLYPHS[_WALL] in piece] == [_GLYPHS[_WALL]]
         and all(map(survives_cuts, definition.get("added_tokens", [])))
     )

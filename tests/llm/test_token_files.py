@@ -29,6 +29,7 @@ def _tokens(spark, rows):
 def test_ids_are_those_of_encoding_each_text_whole(spark, name):
     draw = random.Random(0)
     fragments = [*"  \n\n\t  \x1c.,!?'aB7é日🙂²", "'s", "'ll", "the", "<|endoftext|>"]
+    fragments += [*"\r\x85\u1680\u2028\u3000ÿя"]
     texts = ["".join(draw.choices(fragments, k=draw.randrange(15))) for _ in range(3000)]
     texts += [*ODD_TEXTS, LONG_TEXT]
     library = Tokenizer.from_file(tokenizer_file(name))
