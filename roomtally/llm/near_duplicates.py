@@ -11,9 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.llm.columns import Fields, column, per_text, spare_name, text_of
+from roomtally.llm.columns import Fields, column, per_text, text_of
 from roomtally.llm.components import connected_components
 from roomtally.llm.forest import SPARE_TREES, Forest
+from roomtally.llm.sieve import IdSieve
 from roomtally.operators.joins import KEY_HASH, Lookup, hot_keys
 from roomtally.scratch import checkpointed, measured, staged
 
@@ -70,16 +71,14 @@ def drop_near_duplicates(
     Rows without an id stay, and so do all repeats of a row that is kept.
     """
     groups = group_near_duplicates(documents, forest, id_column, text_column)
-    key = spare_name(documents, "surplus")
-    surplus = Lookup(groups.where("NOT kept").select(F.col("doc_id").alias(key)), [key])
-    return documents.join(surplus.hinted(), column(id_column) == F.col(key), "left_anti")
+    return IdSieve(groups.where("NOT kept").select("doc_id")).without(documents, column(id_column))
 
 
 def _components(signed: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """The ``component`` of every ``id`` that has a link."""
     proposals, totals = measured(_proposals(signed, forest), buried=F.count_if("is_buried"))
     involved = proposals.select(F.explode(F.array_append("partners", F.col("id"))).alias("id"))
-    texts = staged(Lookup(involved.distinct(), ["id"]).join_to(texts, "left_semi", unique=True))
+    texts = staged(IdSieve(involved).only(texts, F.col("id")))
     pairs = proposals.select("id", F.explode("partners"))
     components = connected_components(_confirmed(pairs, texts, forest))
     if not totals["buried"]:
