@@ -15,7 +15,7 @@ from roomtally.llm.columns import Fields, column, per_text, text_of
 from roomtally.llm.components import connected_components
 from roomtally.llm.forest import SPARE_TREES, Forest
 from roomtally.llm.sieve import IdSieve
-from roomtally.operators.joins import KEY_HASH, Lookup, hot_keys
+from roomtally.operators.joins import KEY_HASH, Lookup, hot_keys, lookup_join
 from roomtally.scratch import checkpointed, measured, staged
 
 
@@ -50,9 +50,9 @@ def group_near_duplicates(
     originals = members.where("id = first AND size > 0").drop("digest", "first")
 
     components = _components(checkpointed(originals), texts, forest)
-    by_first = components.withColumnRenamed("id", "first").hint("merge")
+    by_first = components.withColumnRenamed("id", "first")
     component = F.coalesce("component", "first")
-    return members.join(by_first, "first", "left").select(
+    return lookup_join(members, by_first, ["first"]).select(
         F.col("id").alias("doc_id"),
         F.col("size").alias("n_shingles"),
         component.alias("component_id"),
@@ -147,7 +147,7 @@ def _across_components(buried: DataFrame, texts: DataFrame, forest: Forest) -> D
         return {"shingles": forest.hashed_shingles(chunk)}
 
     weights = buried.groupBy("component").agg(F.count("*").alias("weight"))
-    sets = buried.join(weights.hint("merge"), "component").join(texts.hint("merge"), "id")
+    sets = lookup_join(buried, weights, ["component"]).join(texts.hint("merge"), "id")
     shingles = per_text(F.col("text"), "shingles array<long>", hashed)["shingles"]
     sets = checkpointed(sets.withColumn("shingles", shingles).drop("text"))
     sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
