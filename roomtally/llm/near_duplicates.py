@@ -15,7 +15,7 @@ from roomtally.llm.columns import Fields, column, per_text, text_of
 from roomtally.llm.components import connected_components
 from roomtally.llm.forest import SPARE_TREES, Forest
 from roomtally.llm.sieve import IdSieve
-from roomtally.operators.joins import KEY_HASH, Lookup, hot_keys, lookup_join
+from roomtally.operators.joins import KEY_HASH, hot_keys, lookup_join
 from roomtally.scratch import checkpointed, measured, staged
 
 
@@ -44,13 +44,13 @@ def group_near_duplicates(
     )
     signed = staged(signed.select("id", "digest", "signature.*"))
 
-    firsts = signed.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"), F.max("id"))
-    copied = Lookup(firsts.where("first < `max(id)`").select("digest", "first"), ["digest"])
-    members = copied.join_to(signed).withColumn("first", F.coalesce("first", "id"))
-    originals = members.where("id = first AND size > 0").drop("digest", "first")
+    worded = signed.where("size > 0")
+    copies = checkpointed(_exact_copies(worded.select("id", "digest")))
+    originals = IdSieve(copies.select("id")).without(worded.drop("digest"), F.col("id"))
+    by_first = _components(originals, texts, forest).withColumnRenamed("id", "first")
 
-    components = _components(checkpointed(originals), texts, forest)
-    by_first = components.withColumnRenamed("id", "first")
+    members = signed.select("id", "size").join(copies.hint("merge"), "id", "left")
+    members = members.withColumn("first", F.coalesce("first", "id"))
     component = F.coalesce("component", "first")
     return lookup_join(members, by_first, ["first"]).select(
         F.col("id").alias("doc_id"),
@@ -74,11 +74,18 @@ def drop_near_duplicates(
     return IdSieve(groups.where("NOT kept").select("doc_id")).without(documents, column(id_column))
 
 
+def _exact_copies(digests: DataFrame) -> DataFrame:
+    """Each ``id`` whose text a smaller id has as well, with the ``first`` of those."""
+    groups = digests.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    copied = lookup_join(digests, groups.where("first < last").drop("last"), ["digest"], "inner")
+    return copied.where("id != first").groupBy("id").agg(F.min("first").alias("first"))
+
+
 def _components(signed: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
     """The ``component`` of every ``id`` that has a link."""
     proposals, totals = measured(_proposals(signed, forest), buried=F.count_if("is_buried"))
     involved = proposals.select(F.explode(F.array_append("partners", F.col("id"))).alias("id"))
-    texts = staged(IdSieve(involved).only(texts, F.col("id")))
+    texts = staged(IdSieve(involved).only(texts, F.col("id")).dropDuplicates(["id"]))
     pairs = proposals.select("id", F.explode("partners"))
     components = connected_components(_confirmed(pairs, texts, forest))
     if not totals["buried"]:
@@ -86,6 +93,7 @@ def _components(signed: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
 
     buried = proposals.where("is_buried").join(components.hint("merge"), "id", "left")
     buried = buried.select("id", F.coalesce("component", "id").alias("component"))
+    texts = IdSieve(proposals.where("is_buried").select("id")).only(texts, F.col("id"))
     missed = _confirmed(_across_components(buried, texts, forest), texts, forest)
     missed, totals = measured(missed, links=F.count("*"))
     if not totals["links"]:
@@ -95,8 +103,12 @@ def _components(signed: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
 
 def _proposals(signed: DataFrame, forest: Forest) -> DataFrame:
     """Each ``id`` that has ``partners`` in the forest, or that ``is_buried`` in crowded regions."""
-    placed = signed.select("id", "size", "labels", F.posexplode("regions").alias("tree", "region"))
-    found = _spread(placed).repartition("region").sortWithinPartitions("region")
+    placed = _spread(signed.select("id", F.posexplode("regions").alias("tree", "region")))
+    # Most documents are alone in every region, so their labels need not go anywhere.
+    counted = placed.withColumn("members", F.count("*").over(Window.partitionBy("region")))
+    in_company = counted.where("members > 1 OR is_split").drop("members")
+    labels = signed.drop("regions").dropDuplicates(["id"]).hint("merge")
+    found = in_company.join(labels, "id").repartition("region").sortWithinPartitions("region")
     found = found.mapInArrow(forest.search, "id long, partner long, differ int, is_crowded boolean")
 
     has_hub = F.col("is_crowded") & F.col("partner").isNotNull()

@@ -86,6 +86,19 @@ def test_dropping_keeps_all_columns_repeated_rows_and_rows_without_an_id(spark):
     assert tuples(drop_near_duplicates(clashing)) == [(own, "a", 7, 8, 9) for own in (None, 1, 1)]
 
 
+def test_rows_that_are_repeated_many_times_are_compared_once(spark, monkeypatch):
+    confirmed, confirm = [], near_duplicates._confirmed
+
+    def counting(*arguments):
+        confirmed.append(confirm(*arguments).count())
+        return confirm(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    rows = table(spark, "doc_id long, text string", [(1, prose(99, 1)), (2, prose(100, 1))] * 300)
+    found = tuples(group_near_duplicates(rows), "doc_id", "component_id")
+    assert found == [(1, 1)] * 300 + [(2, 1)] * 300 and sum(confirmed) == 1
+
+
 def test_an_empty_table_has_no_group(spark):
     assert group_near_duplicates(documents(spark, [])).isEmpty()
 
