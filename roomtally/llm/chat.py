@@ -78,7 +78,7 @@ def format_conversations(
 
     Adjacent turns of one role are merged into a block. The spans are the code points, from 0 and
     with exclusive ends, of each text by one of the ``trained_roles``. A conversation of more than
-    ``part_turns`` turns takes further rows, numbered in ``part``, to be joined in that order.
+    ``part_turns`` turns ``is_cut`` into several rows, to be joined in the order of ``part``.
 
     A null role or text counts as empty. Turns without a number come last, ties are ordered by role
     and text, and repeated rows all stay. Rows without a conversation id form one conversation.
@@ -94,11 +94,12 @@ def format_conversations(
     )
     order = rows.columns[1:]
     in_order = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-    collected = _with_parts(rows, order, part_turns).groupBy("key", "part").agg(in_order)
+    collected = _with_parts(rows, order, part_turns).groupBy("key", "part", "is_cut").agg(in_order)
     merged = collected.withColumn("blocks", _merge(F.col("turns"), template, trained_roles))
     return merged.select(
         "key.conv_id",
         "part",
+        "is_cut",
         F.size("blocks").alias("n_blocks"),
         _render(F.col("blocks"), template).alias("formatted"),
         _loss_spans(F.col("blocks"), template).alias("loss_spans"),
@@ -109,11 +110,12 @@ def _with_parts(rows: DataFrame, order: list[str], part_turns: int) -> DataFrame
     """Cut long conversations into parts, ranking their turns range by range in many tasks."""
     long_ones = rows.groupBy("key").count().where(F.col("count") > part_turns).select("key")
     lookup = Lookup(long_ones, ["key"], conversations=F.count("*"))
+    whole = {"part": F.lit(0), "is_cut": F.lit(False)}
     if not lookup.totals["conversations"]:
-        return rows.withColumn("part", F.lit(0))
+        return rows.withColumns(whole)
     ranked = with_rank(lookup.join_to(rows, "left_semi"), ["key"], order, "part")
-    cut = ranked.withColumn("part", F.floor((F.col("part") - 1) / part_turns).cast("int"))
-    return lookup.join_to(rows, "left_anti").withColumn("part", F.lit(0)).unionByName(cut)
+    cut = {"part": F.floor((F.col("part") - 1) / part_turns).cast("int"), "is_cut": F.lit(True)}
+    return lookup.join_to(rows, "left_anti").withColumns(whole).unionByName(ranked.withColumns(cut))
 
 
 def _merge(turns: Column, template: Template, trained_roles: Sequence[str]) -> Column:

@@ -71,6 +71,7 @@ def test_a_long_conversation_is_cut_into_parts_and_loses_no_turn(spark, as_if_la
     parts = _read_back(format_conversations(_turns(spark, rows), part_turns=40))
     sizes = [(part.conv_id, part.part, len(part.turns)) for part in parts]
     assert sizes == [(1, 0, 40), (1, 1, 40), (1, 2, 15), (2, 0, 1)]
+    assert [part.is_cut for part in parts] == [True, True, True, False]
     assert "".join(part.loss for part in parts) == "".join(map(str, range(95)))
 
 
