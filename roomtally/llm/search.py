@@ -29,6 +29,10 @@ from roomtally.session import shuffle_partitions
 # The bounds have an entry for each pair of pivots, which this keeps at about a million.
 MAX_PIVOTS = 1024
 
+# Each vector is copied once for every block that it meets, so blocks are as large as a task allows.
+_BLOCK_BYTES = 16 << 20
+_SMALLEST_DATA_BLOCK = 8192
+
 _SAMPLE_PER_PIVOT = 8
 _ROWS_AT_ONCE = 128
 
@@ -38,8 +42,8 @@ def top_k_inner_products(
     data: DataFrame,
     k: int,
     skip_own_id: bool = False,
-    query_block: int = 2048,
-    data_block: int = 8192,
+    query_block: int | None = None,
+    data_block: int | None = None,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -47,14 +51,16 @@ def top_k_inner_products(
 
     Ties go to the smaller id, and a query gets all vectors if there are fewer. Scores are 64-bit
     integers if both tables hold integers, and doubles otherwise. A task compares about
-    ``query_block`` queries with ``data_block`` vectors, however many share a cell.
+    ``query_block`` queries with ``data_block`` vectors, however many share a cell; by default up to
+    16 MB of each. Vectors whose products could overflow are an error.
 
     Rows without an id, and vectors that are null or hold a null or non-finite component, take no
     part. Shorter vectors count as filled up with zeros. An id that is repeated counts once, with
     its greatest vector. Other columns are ignored, and an empty table gives no row.
     """
-    if min(k, query_block, data_block) < 1:
+    if any(size is not None and size < 1 for size in (k, query_block, data_block)):
         raise ValueError("k and the block sizes must be positive")
+    spark = data.sparkSession
     queries, asked = _usable(queries, id_column, vector_column)
     data, held = _usable(data, id_column, vector_column)
     components = (rows.schema["vector"].dataType.elementType for rows in (queries, data))
@@ -62,7 +68,7 @@ def top_k_inner_products(
     query_id, vec_id = (rows.schema["id"].dataType.simpleString() for rows in (queries, data))
     schema = f"query_id {query_id}, vec_id {vec_id}, score {'long' if is_integral else 'double'}"
 
-    found = data.sparkSession.createDataFrame([], schema)
+    found = spark.createDataFrame([], schema)
     if asked["count"] and held["count"]:
         highest = asked["longest"] * held["longest"]
         if not highest < (2**63 if is_integral else math.inf):
@@ -71,7 +77,10 @@ def top_k_inner_products(
         pivots = _pivots(data, sphere, min(MAX_PIVOTS, math.isqrt(held["count"])))
         queries, data = _in_cells(queries, sphere, pivots, True), _in_cells(data, sphere, pivots)
         wanted = k + skip_own_id
-        plan = _Plan(queries, data, pivots, wanted, query_block, data_block)
+        fitting = _BLOCK_BYTES // (8 * max(sphere.dimensions, 64)) + 1
+        per_task = held["count"] * math.ceil(asked["count"] / fitting) // shuffle_partitions(spark)
+        data_block = data_block or min(fitting, max(per_task, _SMALLEST_DATA_BLOCK))
+        plan = _Plan(queries, data, pivots, wanted, query_block or fitting, data_block)
         # Doubles multiply much faster, and are exact for integers of up to 53 bits.
         working_type = np.int64 if is_integral and highest >= 2**53 else np.float64
         score_type = np.int64 if is_integral else np.float64

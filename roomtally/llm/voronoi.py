@@ -84,6 +84,8 @@ def best_columns(scores: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarra
     """The rows and columns of each row's ``wanted`` highest scores; ties go to earlier columns."""
     wanted = min(wanted, scores.shape[1])
     lowest = np.partition(scores, -wanted, axis=1)[:, [-wanted]]
-    above, tied = scores > lowest, scores == lowest
-    room = wanted - above.sum(axis=1, keepdims=True)
-    return np.nonzero(above | tied & (tied.cumsum(axis=1, dtype=np.int32) <= room))
+    chosen = scores >= lowest
+    surplus = np.count_nonzero(chosen, axis=1) - wanted
+    for row in np.flatnonzero(surplus):
+        chosen[row, np.flatnonzero(scores[row] == lowest[row])[-surplus[row] :]] = False
+    return np.divmod(np.flatnonzero(chosen), scores.shape[1])

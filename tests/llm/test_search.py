@@ -53,6 +53,11 @@ def test_scores_beyond_the_precision_of_doubles_are_exact(spark):
     assert _search(spark, data, data, 5) == _brute_force(data, data, 5)
 
 
+def test_products_that_could_overflow_are_refused(spark):
+    with pytest.raises(OverflowError):
+        _search(spark, {1: [2**32]}, {2: [2**32]}, 1)
+
+
 def test_broken_vectors_take_no_part_and_a_repeated_id_counts_once(spark):
     broken = [None, [None, 1.0], [float("nan"), 1.0], [float("inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), (2, [0.5, 1.0]), (2, [0.5, 1.0]), (None, [9.0]), *enumerate(broken, 3)]
