@@ -6,6 +6,7 @@ weigh the same in a long text as in a short one. One more feature, the logarithm
 words, lets the model allow for the chance hits of long texts.
 """
 
+import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -29,7 +30,7 @@ from roomtally.llm.arrays import (
 )
 from roomtally.llm.columns import Fields, column, per_text, text_of, with_fields
 from roomtally.llm.ordinal import SparseRows, chances_above, fit_ordinal
-from roomtally.scratch import staged
+from roomtally.scratch import checkpointed, measured, released_afterwards, staged
 
 _STEM_LETTERS = np.array([3, 4, 5, 6, 7])
 _USUAL_WORDS = 256
@@ -56,6 +57,7 @@ class SeverityModel:
         }
 
 
+@released_afterwards()
 def fit_severity(
     documents: DataFrame,
     labels: DataFrame,
@@ -79,7 +81,7 @@ def fit_severity(
     """
     grades = labels.select(column(id_column).alias("id"), column(grade_column).alias("grade"))
     grades = grades.dropna().groupBy("id").agg(F.max("grade").cast("int").alias("grade"))
-    drawn = F.broadcast(grades.orderBy(F.xxhash64("id")).limit(max_examples))
+    drawn = F.broadcast(_drawn(grades, max_examples))
     texts = documents.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     examples = staged(texts.join(drawn, "id").groupBy("text").agg(F.max("grade").alias("grade")))
 
@@ -113,6 +115,14 @@ def score_toxicity(
     return with_fields(documents, per_text(text_of(text_column), schema, model.predict))
 
 
+def _drawn(grades: DataFrame, count: int) -> DataFrame:
+    """The ``count`` ids with the lowest hashes. Tasks only send on those that stand a chance."""
+    grades, totals = measured(grades, ids=F.count("*"))
+    draw = F.xxhash64("id") / 2.0**64 + 0.5
+    hopeful = grades.where(draw * totals["ids"] <= count + 10 * math.sqrt(count) + 30)
+    return checkpointed(hopeful.orderBy(draw, "id").limit(count))
+
+
 def _telling_terms(examples: DataFrame, count: int) -> np.ndarray:
     """The terms of two or more examples whose presence correlates most with the grade."""
     total, mean = examples.agg(F.count("*"), F.avg("grade")).first()
