@@ -5,6 +5,8 @@ the last return the columns of ``documents``, and any further ones unchanged. An
 through every stage as an empty table.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from roomtally.llm.pii_tagger import fit_tagger
 from roomtally.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS
 from roomtally.llm.segmentation import sample_segmentations
 from roomtally.llm.tokenizing import tokenizer_file
-from roomtally.scratch import staged
-from roomtally.sources.tables import Warehouse
+from roomtally.scratch import released_afterwards
+from roomtally.session import create_session
+from roomtally.sources.tables import Warehouse, table_sizes
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +75,33 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, target: Warehouse | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet for the next to read.
+
+    The results go to ``target`` under the stages' names, or else to shared scratch space. A stage
+    whose table is there already is not run again, so a job that was stopped goes on from there.
+    """
+    target = target or Warehouse.temporary(spark)
     docs = Warehouse(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = staged(stage(spark, docs, sf_dir))
+    is_current = True
+    for name, stage in STAGES:
+        is_current = is_current and target.exists(name)
+        if not is_current:
+            with released_afterwards():
+                target.load(name, stage(spark, docs, sf_dir))
+        docs = target.read(name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="the folder for each stage's table")
+    arguments = parser.parse_args()
+    target = Warehouse(create_session(), arguments.target)
+    run(target.spark, arguments.source, target)
+    table_sizes(target).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,7 @@
 """The corpus pipeline, stage by stage. The documents and the address in them are made up."""
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from roomtally.llm.pieces import PieceModel
 from roomtally.llm.queries import PIECE_MODEL
 from roomtally.llm.segmentation import decode_pieces
 from roomtally.llm.tokenizing import tokenizer_file
-from roomtally.scratch import staged
+from roomtally.scratch import shared_folder, staged
 from tests.comparison import tuples
 from tests.llm.texts import LONG_TEXT, prose
 from tests.rows import table
@@ -64,3 +65,20 @@ def test_the_mix_repeats_whole_rows_and_all_of_them_are_encoded(results):
 def test_an_empty_table_passes_through_every_stage(spark, warehouse):
     warehouse.load("documents", table(spark, _DDL, []))
     assert corpus_pipeline.run(spark, warehouse.location).isEmpty()
+
+
+def test_a_run_goes_on_from_the_first_missing_table_and_leaves_no_scratch(
+    spark, warehouse, monkeypatch
+):
+    def dropping(lowest: int):
+        return lambda _spark, docs, _folder: staged(docs).where(F.col("id") != lowest)
+
+    scratch = set(Path(shared_folder(spark)).glob("staged-*"))
+    warehouse.load("documents", spark.range(6))
+    for first, expected in ((0, [3, 4, 5]), (3, [1, 2, 3])):
+        stages = [(name, dropping(first + at)) for at, name in enumerate(["one", "two", "three"])]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        found = corpus_pipeline.run(spark, warehouse.location, warehouse)
+        assert tuples(found) == [(own,) for own in expected]
+        warehouse.drop("two")
+    assert set(Path(shared_folder(spark)).glob("staged-*")) == scratch
