@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.scratch import measured, staged
+from roomtally.operators.joins import Lookup, lookup_join
+from roomtally.scratch import staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``id`` in a table of two id columns, with the smallest it can reach as ``component``.
 
     The links never grow in number, and the steps grow with the logarithm of a component's width.
-    A step is aggregates and many-to-one joins, so no task has to hold a node's neighbours.
+    A step is aggregates and salted joins, so no task gets all of a hub's neighbours.
     """
     ends = F.greatest(*links.columns).alias("high"), F.least(*links.columns).alias("low")
     edges = links.select(*ends)
@@ -22,15 +23,15 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         # In a star, a node is either below all of its neighbours or has only one.
         is_unsettled = (F.col("component") < F.col("id")) & (F.col("component") < F.col("highest"))
-        nodes, totals = measured(nodes, unsettled=F.count_if(is_unsettled))
-        if not totals["unsettled"]:
-            return nodes.drop("highest")
+        nodes = Lookup(nodes, ["id"], unsettled=F.count_if(is_unsettled))
+        if not nodes.totals["unsettled"]:
+            return nodes.rows.drop("highest")
         edges = _small_star(_large_star(edges, nodes))
 
 
-def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: Lookup) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest one."""
-    joined = edges.join(nodes.hint("merge"), F.col("low") == F.col("id"))
+    joined = nodes.join_to(edges.withColumnRenamed("low", "id"), "inner")
     return joined.select("high", F.col("component").alias("low"))
 
 
@@ -38,5 +39,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and its lower neighbours, to the lowest of them."""
     lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
     other = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(lowest.hint("merge"), "high")
+    joined = lookup_join(edges, lowest, ["high"], "inner")
     return joined.select(other.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -15,7 +15,7 @@ from roomtally.llm.columns import Fields, column, per_text, text_of
 from roomtally.llm.components import connected_components
 from roomtally.llm.forest import SPARE_TREES, Forest
 from roomtally.llm.sieve import IdSieve
-from roomtally.operators.joins import KEY_HASH, hot_keys, lookup_join
+from roomtally.operators.joins import KEY_HASH, Lookup, hot_keys, lookup_join
 from roomtally.scratch import checkpointed, measured, staged
 
 
@@ -46,7 +46,7 @@ def group_near_duplicates(
 
     worded = signed.where("size > 0")
     copies = checkpointed(_exact_copies(worded.select("id", "digest")))
-    originals = IdSieve(copies.select("id")).without(worded.drop("digest"), F.col("id"))
+    originals = staged(IdSieve(copies.select("id")).without(worded.drop("digest"), F.col("id")))
     by_first = _components(originals, texts, forest).withColumnRenamed("id", "first")
 
     members = signed.select("id", "size").join(copies.hint("merge"), "id", "left")
@@ -85,16 +85,17 @@ def _components(signed: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
     """The ``component`` of every ``id`` that has a link."""
     proposals, totals = measured(_proposals(signed, forest), buried=F.count_if("is_buried"))
     involved = proposals.select(F.explode(F.array_append("partners", F.col("id"))).alias("id"))
-    texts = staged(IdSieve(involved).only(texts, F.col("id")).dropDuplicates(["id"]))
+    fetched = Lookup(IdSieve(involved).only(texts, F.col("id")).dropDuplicates(["id"]), ["id"])
     pairs = proposals.select("id", F.explode("partners"))
-    components = connected_components(_confirmed(pairs, texts, forest))
+    components = connected_components(_confirmed(pairs, fetched, forest))
     if not totals["buried"]:
         return components
 
     buried = proposals.where("is_buried").join(components.hint("merge"), "id", "left")
     buried = buried.select("id", F.coalesce("component", "id").alias("component"))
-    texts = IdSieve(proposals.where("is_buried").select("id")).only(texts, F.col("id"))
-    missed = _confirmed(_across_components(buried, texts, forest), texts, forest)
+    texts = IdSieve(proposals.where("is_buried").select("id")).only(fetched.rows, F.col("id"))
+    pairs = _across_components(checkpointed(buried), texts, forest)
+    missed = _confirmed(pairs, fetched.narrowed(texts, ["id"]), forest)
     missed, totals = measured(missed, links=F.count("*"))
     if not totals["links"]:
         return components
@@ -133,12 +134,12 @@ def _spread(placed: DataFrame) -> DataFrame:
     return spread.select(*placed.columns, "is_split")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: Lookup, forest: Forest) -> DataFrame:
     """The distinct pairs of ids whose texts really are linked."""
     ends = F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
-    paired = pairs.select(*ends).where("high != low").distinct()
+    paired = checkpointed(pairs.select(*ends).where("high != low").distinct())
     for end in ("low", "high"):
-        paired = paired.join(texts.toDF(end, f"{end}_text").hint("merge"), end)
+        paired = texts.narrowed(texts.rows.toDF(end, f"{end}_text"), [end]).join_to(paired, "inner")
 
     def compare(ones: pa.Array, others: pa.Array) -> pa.Array:
         return forest.are_linked(ones, others)
@@ -167,14 +168,15 @@ def _across_components(buried: DataFrame, texts: DataFrame, forest: Forest) -> D
 
     largest = F.max(F.struct("weight", "component"))["component"]
     counts = postings.groupBy("shingle").agg(F.count("*").alias("n"), largest.alias("largest"))
-    rank = F.row_number().over(Window.partitionBy("id").orderBy("n", "shingle"))
-    ranked = postings.join(counts.hint("merge"), "shingle")
-    ranked = ranked.withColumn("rest", F.col("size") - rank + 1)
-    percent = forest.min_percent
+    shared = lookup_join(postings, counts.where("n > 1"), ["shingle"], "inner")
+    from_the_end = Window.partitionBy("id").orderBy(F.desc("n"), F.desc("shingle"))
+    ranked = shared.withColumn("rest", F.row_number().over(from_the_end).cast("bigint"))
+    percent, names = forest.min_percent, ("id", "component", "size", "rest")
     prefixes = checkpointed(ranked.where(100 * F.col("rest") >= percent * F.col("size")))
 
-    overlap = F.least("one.rest", "other.rest")
-    could_link = (100 + percent) * overlap >= percent * (F.col("one.size") + F.col("other.size"))
-    ones, others = prefixes.where("component != largest").alias("one"), prefixes.alias("other")
-    joined = ones.join(others.hint("merge"), "shingle").where("one.component != other.component")
-    return joined.where(could_link).select(F.col("one.id").alias("one"), "other.id")
+    overlap = F.least("one.rest", "rest")
+    could_link = (100 + percent) * overlap >= percent * (F.col("one.size") + F.col("size"))
+    ones = prefixes.where("component != largest").select("shingle", F.struct(*names).alias("one"))
+    joined = lookup_join(prefixes.select("shingle", *names), ones, ["shingle"], "inner")
+    apart = joined.where("one.component != component")
+    return apart.where(could_link).select(F.col("one.id").alias("one"), "id")
