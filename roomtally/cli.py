@@ -54,7 +54,7 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
 def _etl(spark: SparkSession, args: Arguments) -> None:
     """Turn raw_bookings into clean_bookings."""
     target = open_store(spark, args.target or args.store)
-    run_etl(open_store(spark, args.store), target, _guard(args))
+    run_etl(open_store(spark, args.store), target, _guard(args), args.raw_table, args.clean_table)
 
 
 def _inventory(spark: SparkSession, args: Arguments) -> None:
@@ -132,7 +132,7 @@ def _show(spark: SparkSession, args: Arguments) -> None:
 
 
 def _drop(spark: SparkSession, args: Arguments) -> None:
-    """Drop a table of a namespace or database with its data; a missing one is no error."""
+    """Drop a table; a missing one is no error."""
     open_store(spark, args.store).drop(args.table)
 
 
@@ -229,7 +229,12 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     command(_ingest, store).add_argument("exports", help="a CSV file, folder or pattern")
-    command(_etl, store, guard).add_argument("--target", help=f"if not the same: {_STORE_HELP}")
+
+    etl = command(_etl, store, guard)
+    etl.add_argument("--target", help=f"if not the same: {_STORE_HELP}")
+    etl.add_argument("--raw-table", default=schema.RAW_BOOKINGS)
+    etl.add_argument("--clean-table", default=schema.CLEAN_BOOKINGS)
+
     command(_inventory, store)
     command(_rates, store)
 

@@ -22,6 +22,12 @@ def test_a_refresh_with_approval_builds_tables_that_can_be_listed(tmp_path, ware
     assert not warehouse.exists("cpor")
 
 
+def test_the_clean_table_can_have_any_name(spark, warehouse):
+    warehouse.load("summer", history(spark, [booking()]))
+    assert main(["etl", warehouse.location, "--raw-table", "summer", "--clean-table", "tidy"]) == 0
+    assert warehouse.table_names() == ["summer", "tidy"]
+
+
 def test_a_query_is_printed_or_stored(spark, tmp_path, warehouse, capsys):
     warehouse.load(schema.RAW_BOOKINGS, history(spark, [booking(adr=123.45)]))
     assert main(["query", warehouse.location, "top_rates"]) == 0
