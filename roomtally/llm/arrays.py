@@ -24,6 +24,19 @@ def chunks(values: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
         start = stop
 
 
+def passages(texts: Sequence[str], gap: str) -> Iterator[tuple[str, np.ndarray]]:
+    """Texts joined by a ``gap``, in pieces of about a chunk that are cut only after such a gap.
+
+    Each comes with the offsets of all texts, counted from its own start. There is at least one.
+    """
+    joined, start = gap.join(texts) + gap, 0
+    offsets = offsets_of([len(text) + len(gap) for text in texts])
+    while start < len(joined):
+        stop = joined.index(gap, min(start + CHUNK_BYTES, len(joined) - len(gap))) + len(gap)
+        yield joined[start:stop], offsets - start
+        start = stop
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, and lastly where they end."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

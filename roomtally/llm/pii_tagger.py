@@ -4,13 +4,22 @@ A token is a run of letters and digits, which single marks such as ``-`` or ``.`
 of other marks. Each line is one sequence of the random field.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.llm.arrays import changes, code_points, find, offsets_of, span_hashes, translate
+from roomtally.llm.arrays import (
+    changes,
+    code_points,
+    find,
+    offsets_of,
+    passages,
+    span_hashes,
+    translate,
+)
 from roomtally.llm.columns import column, text_of
 from roomtally.llm.crf import Chains, Crf, fit_crf
 
@@ -36,17 +45,20 @@ class Tagger:
 
     def spans(self, texts: list[str]) -> list[list[Span]]:
         """For each text, the start, end and kind of each run of tokens with one label."""
-        tokens = _Tokens(texts)
+        found = [[] for _ in texts]
+        for lines, offsets in passages(texts, "\n"):
+            for start, end, label in self._runs(_Tokens([lines])):
+                text = np.searchsorted(offsets, start, "right") - 1
+                shift = offsets[text]
+                found[text].append((int(start - shift), int(end - shift), self.kinds[label - 1]))
+        return found
+
+    def _runs(self, tokens: "_Tokens") -> Iterator[tuple[int, int, int]]:
         labels = self.crf.viterbi(tokens.chains(self.known))[tokens.positions]
         is_first = changes(labels) | changes(tokens.lines)
         firsts = np.flatnonzero(is_first & (labels > 0))
         lasts = np.flatnonzero(np.roll(is_first, -1) & (labels > 0))
-        found = [[] for _ in texts]
-        for start, end, label in zip(tokens.starts[firsts], tokens.ends[lasts], labels[firsts]):
-            text = np.searchsorted(tokens.offsets, start, "right") - 1
-            shift = tokens.offsets[text]
-            found[text].append((int(start - shift), int(end - shift), self.kinds[label - 1]))
-        return found
+        return zip(tokens.starts[firsts], tokens.ends[lasts], labels[firsts])
 
 
 def fit_tagger(

@@ -70,7 +70,8 @@ WITH vectors AS (
     FROM vectors asking JOIN vectors held ON asking.vec_id != held.vec_id
     WHERE asking.vec_id % 50 = 0
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scores QUALIFY rank <= 5
 """

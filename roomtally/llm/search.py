@@ -136,7 +136,8 @@ class _Plan:
         self.queries, self.data = queries, data
         n_queries, radii = _summary(queries, len(pivots))
         n_vectors, extents = _summary(data, len(pivots))
-        nearest = top_per_group(data.select("cell", "distance"), ["cell"], ["distance"], wanted, "n")
+        placed = data.select("cell", "distance")
+        nearest = top_per_group(placed, ["cell"], ["distance"], wanted, "n")
         cells, nearest, _ = (values.to_numpy() for values in nearest.toArrow())
         gaps = distances(pivots, pivots)
         self.needed = needed_from(gaps, radii, cells, nearest, wanted)

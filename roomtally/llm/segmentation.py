@@ -33,8 +33,8 @@ def sample_segmentations(
 
     - ``doc_id``, and ``sample``, which counts from 1 in the order of drawing;
     - the pieces' ``ids`` and their ``log_probability``;
-    - ``log_inclusion``: weighting samples by ``exp(log_probability - log_inclusion)`` gives unbiased
-      estimates over all segmentations;
+    - ``log_inclusion``: weighting samples by ``exp(log_probability - log_inclusion)`` gives
+      unbiased estimates over all segmentations;
     - ``exact``: whether decoding the ids gave the text back.
 
     The draws follow from ``seed``, the id and the text alone, so repeated rows and repeated tasks

@@ -27,7 +27,7 @@ _WALL = 0xFF
 
 # How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
 _HIDDEN = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
-_GLYPHS = "".join(chr(256 + _HIDDEN.index(byte) if byte in _HIDDEN else byte) for byte in range(256))
+_GLYPHS = bytes(range(256)).decode("latin-1").translate(dict(zip(_HIDDEN, range(256, 512))))
 
 _VISIBLE = bytes(range(0x21, 0x7F))
 _ALPHANUMERIC = bytes(byte for byte in _VISIBLE if chr(byte).isalnum())
@@ -101,7 +101,7 @@ class _Encoder:
 
 
 def _word_starts(texts: bytes, offsets: np.ndarray | list[int]) -> np.ndarray:
-    """The offsets of some texts in a row, and most places where the byte-level pattern cuts them."""
+    """The offsets of texts in a row, and most places where the byte-level pattern cuts them."""
 
     def among(members: bytes) -> np.ndarray:
         return np.frombuffer(texts.translate(bytes(byte in members for byte in range(256))), bool)

@@ -7,9 +7,9 @@ words, lets the model allow for the chance hits of long texts.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from roomtally.llm.arrays import (
     lists,
     offsets_of,
     owners,
+    passages,
     runs,
     span_hashes,
     translate,
@@ -152,31 +153,34 @@ def _entries(terms: np.ndarray, texts: pa.Array) -> Fields:
 
 
 def _features(known: np.ndarray, texts: pa.Array) -> SparseRows:
-    terms, bounds, words = _terms(texts)
-    width, places = len(known) + 1, find(known, terms)
-    hits = (owners(bounds) * width + places)[places >= 0]
-    lengths = np.arange(len(texts)) * width + len(known)
-    cells, counts = np.unique(np.concatenate([hits, lengths]), return_counts=True)
+    width, words = len(known) + 1, 0
+    hits = [np.arange(len(texts)) * width + len(known)]
+    for terms, bounds, more_words in _terms(texts):
+        places = find(known, terms)
+        hits.append((owners(bounds) * width + places)[places >= 0])
+        words += more_words
+    cells, counts = np.unique(np.concatenate(hits), return_counts=True)
     (rows, columns), values = np.divmod(cells, width), np.log2(1 + counts)
     values[columns == len(known)] = np.log2(1 + words / _USUAL_WORDS)
     return SparseRows(rows, columns, values, (len(texts), width))
 
 
 def _distinct_terms(texts: pa.Array) -> Fields:
-    terms, bounds, _ = _terms(texts)
-    in_order = (np.sort(terms[low:high]) for low, high in pairwise(bounds))
+    terms, bounds, _ = zip(*_terms(texts))
+    in_order = map(np.sort, np.split(np.concatenate(terms), sum(bounds)[1:-1]))
     return {"terms": [own[changes(own)] for own in in_order]}
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all terms, each text's offsets in them, and its number of words."""
-    codes, offsets = code_points([text.lower() for text in texts.to_pylist()])
-    (is_letter,) = translate(codes, lambda character: (character.isalpha(),), "?,")
-    starts, ends = runs(is_letter)
-    # A whole word takes the gap after it along, which tells it from the stem of a longer one.
-    stops = np.column_stack([ends + 1, starts[:, None] + _STEM_LETTERS])
-    fits = stops <= ends[:, None]
-    fits[:, 0] = True
-    per_word, first_words = fits.sum(axis=1), np.searchsorted(starts, offsets)
-    hashes = span_hashes(codes * is_letter, np.repeat(starts, per_word), stops[fits])
-    return hashes.view(np.int64), offsets_of(per_word)[first_words], np.diff(first_words)
+def _terms(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Passage by passage: the terms' hashes, each text's offsets in them, and its word count."""
+    for passage, offsets in passages([text.lower() for text in texts.to_pylist()], " "):
+        codes, _ = code_points([passage])
+        (is_letter,) = translate(codes, lambda character: (character.isalpha(),), "?,")
+        starts, ends = runs(is_letter)
+        # A whole word takes the gap after it along, which tells it from the stem of a longer one.
+        stops = np.column_stack([ends + 1, starts[:, None] + _STEM_LETTERS])
+        fits = stops <= ends[:, None]
+        fits[:, 0] = True
+        per_word, first_words = fits.sum(axis=1), np.searchsorted(starts, offsets)
+        hashes = span_hashes(codes * is_letter, np.repeat(starts, per_word), stops[fits])
+        yield hashes.view(np.int64), offsets_of(per_word)[first_words], np.diff(first_words)

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtally.llm.chat import Template, format_conversations
-from tests.comparison import tuples
 from tests.llm.texts import LONG_TEXT, ODD_TEXTS, runs_python
 from tests.rows import table
 

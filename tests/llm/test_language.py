@@ -17,7 +17,9 @@ LABELLED = [(name, prose(40, seed, name)) for name in SYLLABLES for seed in rang
 
 def _profile(text: str) -> list[str]:
     words = [f" {''.join(run)} " for letters, run in groupby(text.lower(), str.isalpha) if letters]
-    counts = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    counts = Counter(
+        word[at : at + n] for word in words for n in (1, 2, 3) for at in range(len(word) - n + 1)
+    )
     return sorted(counts.keys() - {" "}, key=lambda ngram: (-counts[ngram], ngram))[:SIZE]
 
 
@@ -32,7 +34,8 @@ def profiles(spark):
 
 def test_profiles_rank_the_ngrams_of_all_labelled_texts(profiles):
     assert {name: profiles.spelled(name) for name in profiles.ngrams} == {
-        name: _profile(" ".join(text for own, text in LABELLED if own == name)) for name in SYLLABLES
+        name: _profile(" ".join(text for own, text in LABELLED if own == name))
+        for name in SYLLABLES
     }
 
 

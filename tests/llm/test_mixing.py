@@ -43,7 +43,8 @@ def test_a_capped_source_passes_its_excess_on_and_all_come_near_their_targets(mi
 
 
 def test_shards_are_even_and_each_holds_a_blend_of_the_sources(mix):
-    draws, words, sources = tuples(mix.draws, "doc_id", "epoch", "shard"), Counter(), defaultdict(set)
+    draws = tuples(mix.draws, "doc_id", "epoch", "shard")
+    words, sources = Counter(), defaultdict(set)
     for doc_id, _, shard in draws:
         words[shard] += len(ROWS[doc_id][2].split())
         sources[shard].add(ROWS[doc_id][1])
@@ -68,7 +69,8 @@ def test_splits_follow_the_hypergeometric_distribution(spark):
     def drawn(*urn: int):
         return hypergeometric(*(F.lit(size).cast("bigint") for size in urn), F.col("id"))
 
-    counts = dict(spark.range(20_000).select(drawn(4, 10, 7).alias("k")).groupBy("k").count().collect())
+    outcomes = spark.range(20_000).select(drawn(4, 10, 7).alias("k"))
+    counts = dict(outcomes.groupBy("k").count().collect())
     chances = {k: math.comb(4, k) * math.comb(6, 7 - k) / math.comb(10, 7) for k in range(1, 5)}
     assert {k: count / 20_000 for k, count in counts.items()} == pytest.approx(chances, abs=0.01)
     large = spark.range(400).select(drawn(10**4, 10**10, 5 * 10**9).alias("k"))

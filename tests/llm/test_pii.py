@@ -95,6 +95,14 @@ def test_matched_and_learnt_spans_are_masked(spark, tagger):
     assert by_id(mask_personal_data(documents(spark, cases), tagger), "text") == [*cases.values()]
 
 
+def test_spans_do_not_depend_on_where_long_texts_are_cut(spark, tagger, monkeypatch):
+    lines = [line.text for line in starter_examples(spark, 90, seed=5).collect()]
+    texts = ["\n".join(lines[:60]), "", "\n".join(lines[60:])]
+    whole = tagger.spans(texts)
+    monkeypatch.setattr("roomtally.llm.arrays.CHUNK_BYTES", 100)
+    assert tagger.spans(texts) == whole and len(whole[0]) > 20
+
+
 def test_clean_odd_and_long_texts_stay_as_they_are(spark, tagger):
     sentences = ". ".join(prose(6, seed).capitalize() for seed in range(300))
     texts = [*ODD_TEXTS, sentences, "The " * 200, "On 2024-07-05 we sold 1,200 for 19.99 each."]

@@ -23,7 +23,8 @@ _DDL = "doc_id long, text string, lang string, source string, n_chars long"
 def results(spark):
     """Each stage's result for clean documents from id 10 on, and odd ones before them."""
     texts = [None, "", "12 34", "αβγ δεζ", prose(99, 50), prose(100, 50), prose(99, 50), LONG_TEXT]
-    texts += [f"{prose(20, 51)} ann@mail.invalid", prose(30, 52), *(prose(60, n) for n in range(40))]
+    texts += [f"{prose(20, 51)} ann@mail.invalid", prose(30, 52)]
+    texts += [prose(60, seed) for seed in range(40)]
     rows = [(at, text, "north", f"s{at % 3}", len(text or "")) for at, text in enumerate(texts)]
     rows[3] = (3, texts[3], None, "s0", 7)
     rows[9:10] = [(9, texts[9], None, None, None)] * 2 + [(None, prose(9, 53), None, None, None)]

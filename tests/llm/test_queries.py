@@ -17,7 +17,7 @@ from tests.comparison import assert_same_rows, duckdb_answer
 @pytest.fixture
 def beside_documents(spark, sample_dir):
     """A query's result, with each document's own columns."""
-    documents = pd.read_parquet(sample_dir / "documents.parquet", columns=["doc_id", "text", "lang"])
+    documents = pd.read_parquet(sample_dir / "documents.parquet")[["doc_id", "text", "lang"]]
 
     def run(query) -> pd.DataFrame:
         result = query(spark, str(sample_dir)).toArrow().to_pandas()

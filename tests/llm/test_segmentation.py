@@ -30,11 +30,14 @@ def library():
 def _all_segmentations(model, library, text: str, alpha: float = 0.2) -> dict[tuple, float]:
     def cuts(rest: str) -> list[tuple]:
         heads = {size: library.piece_to_id(rest[:size]) for size in range(1, len(rest) + 1)}
-        found = [(head, *tail) for size, head in heads.items() if head for tail in cuts(rest[size:])]
+        found = [
+            (head, *tail) for size, head in heads.items() if head for tail in cuts(rest[size:])
+        ]
         return found if rest else [()]
 
     weights = {
-        ids: math.exp(alpha * model.scores[list(ids)].sum()) for ids in cuts(library.normalize(text))
+        ids: math.exp(alpha * model.scores[list(ids)].sum())
+        for ids in cuts(library.normalize(text))
     }
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
@@ -43,7 +46,8 @@ def test_asking_for_more_than_there_are_gives_each_segmentation_once(spark, mode
     chances = _all_segmentations(model, library, "the  cat")
     found = sample_segmentations(documents(spark, ["the  cat"]), model, count=200).collect()
     assert len(found) == len(chances) > 20
-    assert {tuple(row.ids): math.exp(row.log_probability) for row in found} == pytest.approx(chances)
+    drawn = {tuple(row.ids): math.exp(row.log_probability) for row in found}
+    assert drawn == pytest.approx(chances)
     assert {row.log_inclusion for row in found} == {0}
 
 

@@ -1,4 +1,4 @@
-"""Made-up prose for the tests of the text operators, and the odd rows that all of them must take."""
+"""Made-up prose for the tests of the text operators, and the odd rows that all must take."""
 
 import random
 from collections.abc import Iterable
