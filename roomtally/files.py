@@ -1,6 +1,6 @@
 """The few file-system questions that the jobs ask, for any storage that Spark can read.
 
-Nothing is ever removed here unless this very run of the program created it and marked it as its own.
+Nothing is ever removed here unless this run of the program created it and marked it as its own.
 """
 
 import uuid

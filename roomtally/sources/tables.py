@@ -196,7 +196,8 @@ class Warehouse(TableStore):
             log.warning("The files that were in %s are kept in %s", path, previous)
 
     def _set_aside(self, path: str) -> str:
-        aside = files.child(self.location, f"_retired-{PurePosixPath(path).stem}-{uuid.uuid4().hex}")
+        table = PurePosixPath(path).stem
+        aside = files.child(self.location, f"_retired-{table}-{uuid.uuid4().hex}")
         files.rename(self.spark, path, aside)
         return aside
 

@@ -308,7 +308,8 @@ def test_the_recommended_terms_are_the_best_of_every_day_and_limit(spark, notice
     released = [(date(2024, 7, 25) - timedelta(days)).isoformat() for days in notices]
     rows = [stay("2024-07-25", 1, is_canceled=1, reservation_status_date=day) for day in released]
     past = history(spark, rows + [stay("2024-07-25", 1)] * 10)
-    policies = forecast.recommend_policy(past, delivery(spark, [delivered(99)]), _constant_risk(0.3))
+    incoming = delivery(spark, [delivered(99)])
+    policies = forecast.recommend_policy(past, incoming, _constant_risk(0.3))
     best = max(product(range(1000), range(10, 20)), key=lambda terms: revpar(*terms))
     found = tuples(policies, "deposit_deadline_days", "booking_limit", "expected_revpar")
     assert found == [(*best, pytest.approx(revpar(*best)))] and best[0] == deadline

@@ -157,7 +157,8 @@ def test_a_tie_at_fifth_place_adds_no_top_rate(run):
 
 def test_only_positive_rates_are_peers_but_every_rate_gets_a_ratio(run):
     rows = [booking(adr=rate) for rate in (50.0, 150.0, 0.0, -10.0, NAN)]
-    rows += [booking(adr=0.0, arrival_date_year=2023), booking(hotel=None), booking(hotel="Unknown")]
+    rows += [booking(adr=0.0, arrival_date_year=2023)]
+    rows += [booking(hotel=None), booking(hotel="Unknown")]
     assert tuples(run("rate_deviation", rows)) == [
         *((row_id, 2, 100, ratio) for row_id, ratio in enumerate([0.5, 1.5, 0, -0.1, None], 1)),
         (6, 0, None, None),
