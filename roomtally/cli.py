@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +12,7 @@ from roomtally import schema
 from roomtally.errors import MissingInputError, RoomtallyError
 from roomtally.learning.inputs import split_by_year, with_outcome
 from roomtally.learning.risk import LOGISTIC, MODEL_KINDS
+from roomtally.learning.watchlist import RESALE_DAYS
 from roomtally.operators.duplicates import POLICIES, DuplicateGuard
 from roomtally.plans import incremental, publishing, refresh, training
 from roomtally.plans.etl import run_etl
@@ -18,6 +20,8 @@ from roomtally.plans.exploratory import export_for_analysts
 from roomtally.plans.ingest import copy_table, ingest_exports
 from roomtally.plans.inventory import run_inventory
 from roomtally.plans.rate_cost import run_rate_cost
+from roomtally.plans.settlement import DEPOSIT_TOTALS, settle_deposits
+from roomtally.plans.switchover import switch_clean_table
 from roomtally.queries import all_queries
 from roomtally.session import create_session
 from roomtally.sources.database import Database
@@ -57,6 +61,12 @@ def _etl(spark: SparkSession, args: Arguments) -> None:
     run_etl(open_store(spark, args.store), target, _guard(args), args.raw_table, args.clean_table)
 
 
+def _switch(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the clean table under a new name, verify it, and drop the old one."""
+    store = open_store(spark, args.store)
+    switch_clean_table(store, args.new_table, args.old_table, args.raw_table, _guard(args))
+
+
 def _inventory(spark: SparkSession, args: Arguments) -> None:
     """Store room-nights, daily occupancy and inventory from clean_bookings."""
     run_inventory(open_store(spark, args.store))
@@ -88,6 +98,19 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
     incremental.update_occupancy(warehouse)
 
 
+def _settle(spark: SparkSession, args: Arguments) -> None:
+    """Settle deposits against current_bookings, and show the totals with the highest net loss."""
+    store = open_store(spark, args.store)
+    settle_deposits(open_store(spark, args.deposits), store, args.bookings_table)
+    store.read(DEPOSIT_TOTALS).orderBy("net_loss", ascending=False).show(args.rows)
+
+
+def _watchlist(spark: SparkSession, args: Arguments) -> None:
+    """Rank each hotel's open bookings by the revenue at risk of cancellation."""
+    store = open_store(spark, args.store)
+    publishing.publish_watchlist(store, store, args.cutoff, args.resale_days, args.bookings_table)
+
+
 def _validate(spark: SparkSession, args: Arguments) -> None:
     """Quarantine the raw bookings that break a rule."""
     store = open_store(spark, args.store)
@@ -235,6 +258,11 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--raw-table", default=schema.RAW_BOOKINGS)
     etl.add_argument("--clean-table", default=schema.CLEAN_BOOKINGS)
 
+    switch = command(_switch, store, guard)
+    switch.add_argument("new_table")
+    switch.add_argument("--old-table", default=schema.CLEAN_BOOKINGS)
+    switch.add_argument("--raw-table", default=schema.RAW_BOOKINGS)
+
     command(_inventory, store)
     command(_rates, store)
 
@@ -248,6 +276,15 @@ def _parser() -> argparse.ArgumentParser:
     command(_dashboard, store)
     command(_export, store).add_argument("folder", help="where the CSV files go")
 
+    settle = command(_settle, store, rows)
+    settle.add_argument("deposits", help=f"where booking_deposits is: {_STORE_HELP}")
+    settle.add_argument("--bookings-table", default=incremental.CURRENT_BOOKINGS)
+
+    watchlist = command(_watchlist, store)
+    watchlist.add_argument("cutoff", type=date.fromisoformat, help="the first day not yet known")
+    watchlist.add_argument("--resale-days", type=int, default=RESALE_DAYS)
+    watchlist.add_argument("--bookings-table", default=schema.RAW_BOOKINGS)
+
     copy = command(_copy, store)
     copy.add_argument("table")
     copy.add_argument("target", help=_STORE_HELP)

@@ -29,6 +29,9 @@ NUMERIC_INPUTS = (
 )
 LABEL_INPUTS = ("deposit_type", "market_segment", "distribution_channel", "customer_type", "meal")
 
+# What is known in addition when a booking is judged on some later day.
+TIMING_INPUTS = ("days_left", "days_held")
+
 # What a model learns from unless it is told otherwise.
 USUAL_INPUTS = (
     "lead_time",
@@ -79,11 +82,11 @@ class Encoding:
     @classmethod
     def learn(cls, training: DataFrame, inputs: Sequence[str], base_log_odds: float) -> "Encoding":
         """Weigh every label that occurs, by all of its bookings."""
-        forbidden = [name for name in inputs if name not in NUMERIC_INPUTS + LABEL_INPUTS]
+        numbers = [name for name in inputs if name in NUMERIC_INPUTS + TIMING_INPUTS]
+        labels = [name for name in inputs if name in LABEL_INPUTS]
+        forbidden = [name for name in inputs if name not in numbers + labels]
         if forbidden:
             raise ValueError(f"Not among the inputs that a model may use: {', '.join(forbidden)}")
-        numbers = [name for name in inputs if name in NUMERIC_INPUTS]
-        labels = [name for name in inputs if name in LABEL_INPUTS]
         if not labels:
             return cls(numbers)
 

@@ -1,7 +1,9 @@
-"""Jobs that store one result for other people: the dashboard extract and the failing bookings."""
+"""Jobs that store one result for other people: an extract, a watchlist or a quarantine."""
 
 import logging
+from datetime import date
 
+from roomtally.learning.watchlist import RESALE_DAYS, rank_open_bookings
 from roomtally.operators.demand import dashboard_totals
 from roomtally.operators.validation import booking_rules, failing_bookings
 from roomtally.plans.reporting import job
@@ -13,6 +15,7 @@ log = logging.getLogger(__name__)
 
 DASHBOARD = "dashboard_extract"
 INVALID_BOOKINGS = "invalid_bookings"
+WATCHLIST = "resale_watchlist"
 
 
 @job("dashboard extract")
@@ -22,6 +25,20 @@ def publish_dashboard(source: TableStore, target: TableStore) -> LoadReport:
     return target.load(DASHBOARD, dashboard_totals(source.read(RAW_BOOKINGS)))
 
 
+@job("resale watchlist")
+@released_afterwards()
+def publish_watchlist(
+    source: TableStore,
+    target: TableStore,
+    cutoff: date,
+    resale_days: int = RESALE_DAYS,
+    bookings_table: str = RAW_BOOKINGS,
+) -> LoadReport:
+    """Replace the list of open bookings that the hotels should reconfirm first."""
+    bookings = source.read(bookings_table)
+    return target.load(WATCHLIST, rank_open_bookings(bookings, cutoff, resale_days))
+
+
 @job("validation")
 def validate_bookings(source: TableStore, target: TableStore) -> dict[str, int]:
     """Quarantine the raw bookings that break a rule, and return how many break each."""

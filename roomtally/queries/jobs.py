@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomtally import files, schema
+from roomtally.functions.missing import nan_to_null, or_zero
 from roomtally.operators.cleaning import clean
 from roomtally.operators.occupancy import STAY_COLUMNS
 from roomtally.operators.updates import STATUS_VALUES
@@ -15,14 +16,17 @@ from roomtally.plans.exploratory import export_for_analysts
 from roomtally.plans.ingest import copy_table
 from roomtally.plans.inventory import run_inventory
 from roomtally.plans.rate_cost import run_rate_cost
+from roomtally.plans.settlement import SETTLED_DEPOSITS, settle_deposits
+from roomtally.plans.switchover import switch_clean_table
 from roomtally.queries import inputs
 from roomtally.queries import shared_sql as sql
 from roomtally.queries.loading import PARSED_LINES_SQL
-from roomtally.scratch import scratch_folder
+from roomtally.scratch import checkpointed, scratch_folder
 from roomtally.sources.exports import restore_exports
-from roomtally.sources.tables import Warehouse
+from roomtally.sources.tables import Warehouse, table_sizes
 
 _KEYS = list(schema.ROOM_TYPE_KEYS)
+_RENAMED_CLEAN_TABLE = "hotel_reservations_cleaned"
 
 
 def feature_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +62,41 @@ def etl_job(spark: SparkSession, data_dir: str) -> DataFrame:
 ETL_JOB_SQL = CLEAN_BOOKINGS_SQL
 
 
+def clean_table_switchover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the clean table under a new name and drop the old; list the tables at each stage."""
+    warehouse, stages = Warehouse.temporary(spark), []
+
+    def note(stage: str) -> None:
+        sizes = table_sizes(warehouse, or_zero(F.sum(nan_to_null("adr"))).alias("adr_total"))
+        stages.append(checkpointed(sizes.select(F.lit(stage).alias("stage"), "*")))
+
+    copy_table(inputs.given_tables(spark, data_dir), warehouse, schema.RAW_BOOKINGS)
+    run_etl(warehouse, warehouse)
+    note("before")
+    switch_clean_table(warehouse, _RENAMED_CLEAN_TABLE, before_drop=lambda: note("loaded"))
+    # A repeated drop changes nothing.
+    warehouse.drop(schema.CLEAN_BOOKINGS)
+    note("retired")
+    return reduce(DataFrame.union, stages)
+
+
+CLEAN_TABLE_SWITCHOVER_SQL = f"""
+WITH sizes AS (
+    SELECT ['raw_bookings'] AS names, count(*) AS row_count, 33 AS column_count,
+        sum(adr) FILTER (NOT isnan(adr)) AS adr_total FROM raw_bookings
+    UNION ALL
+    SELECT ['clean_bookings', '{_RENAMED_CLEAN_TABLE}'], count(*), 44, sum(adr)
+    FROM {sql.CLEAN_TABLE}
+)
+SELECT stage, table_name, row_count, column_count::BIGINT AS column_count,
+    coalesce(adr_total, 0) AS adr_total
+FROM sizes, unnest(names) AS listed(table_name),
+    unnest(['before', 'loaded', 'retired']) AS stages(stage)
+WHERE NOT (stage = 'before' AND table_name = '{_RENAMED_CLEAN_TABLE}')
+    AND NOT (stage = 'retired' AND table_name = 'clean_bookings')
+"""
+
+
 def inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store room-nights, occupancy and inventory; return the last with the sizes of the others."""
     warehouse = _after_etl(spark, data_dir)
@@ -180,6 +219,32 @@ FROM {_MERGED}
 """
 
 
+def deposit_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge both feeds, then settle every deposit against its booking's latest status."""
+    warehouse = Warehouse.temporary(spark)
+    incremental.start_from_history(warehouse, inputs.raw_bookings(spark, data_dir))
+    _merge_feeds(warehouse, data_dir)
+    settle_deposits(inputs.given_tables(spark, data_dir), warehouse)
+    return warehouse.read(SETTLED_DEPOSITS)
+
+
+DEPOSIT_SETTLEMENT_SQL = f"""
+WITH dated AS (
+    SELECT *, {sql.STATUS_DATE} AS canceled_on, {sql.iso_date("due_date")} AS due_on
+    FROM {sql.filled(_MERGED)}
+    JOIN {sql.present("booking_deposits", ["nightly_deposit"])} USING (row_id)
+)
+SELECT row_id, hotel, {sql.BILLED_NIGHTS} * greatest(coalesce(nightly_deposit, 0), 0) AS amount,
+    CASE WHEN is_canceled = 0 THEN if(reservation_status = 'Check-Out', 'credited', 'open')
+        WHEN canceled_on < due_on THEN 'never_due'
+        WHEN canceled_on >= due_on THEN if(deposit_type = 'Non Refund', 'forfeited', 'refunded')
+        ELSE 'unclear' END AS outcome,
+    if(is_canceled = 0, 0, {sql.VALUE}) AS lost_revenue,
+    lost_revenue - if(outcome = 'forfeited', amount, 0) AS net_loss
+FROM dated
+"""
+
+
 def incremental_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history's occupancy, update it from both feeds, and list the nights that moved."""
     warehouse = Warehouse.temporary(spark)

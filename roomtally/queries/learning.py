@@ -1,5 +1,7 @@
 """Results that come from fitted models."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.learning import experiments, forecast
@@ -9,6 +11,7 @@ from roomtally.learning.inputs import split_by_year, with_outcome
 from roomtally.learning.odds import odds_ratios
 from roomtally.learning.price_mix import rate_effects
 from roomtally.learning.risk import train
+from roomtally.learning.watchlist import rank_open_bookings
 from roomtally.plans.training import judge, train_and_store
 from roomtally.queries.inputs import incoming_bookings, raw_bookings
 from roomtally.scratch import scratch_folder, staged
@@ -65,3 +68,8 @@ def overbooking_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     history = raw_bookings(spark, data_dir)
     model = train(with_outcome(history))
     return forecast.recommend_policy(history, incoming_bookings(spark, data_dir), model)
+
+
+def resale_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's bookings open as 2025 began, over 30 days ahead, by their revenue at risk."""
+    return rank_open_bookings(raw_bookings(spark, data_dir), date(2025, 1, 1))

@@ -30,8 +30,14 @@ ARRIVAL = f"""CASE WHEN arrival_date_year BETWEEN 1000 AND 9999
         || list_position({MONTH_LIST.lower()}, lower(arrival_date_month)) || '-'
         || arrival_date_day_of_month AS DATE) END"""
 
-STATUS_DATE = r"""CASE WHEN regexp_full_match(reservation_status_date, '\d{4}-\d{2}-\d{2}')
-    AND reservation_status_date >= '0001' THEN try_cast(reservation_status_date AS DATE) END"""
+
+def iso_date(name: str) -> str:
+    """An expression for the date that a column spells exactly as yyyy-MM-dd, else null."""
+    return rf"""CASE WHEN regexp_full_match({name}, '\d{{4}}-\d{{2}}-\d{{2}}')
+        AND {name} >= '0001' THEN try_cast({name} AS DATE) END"""
+
+
+STATUS_DATE = iso_date("reservation_status_date")
 
 ASSIGNED_STATUS = """CASE WHEN reserved_room_type = assigned_room_type THEN 'Normal'
     WHEN reserved_room_type < assigned_room_type THEN 'Upgrade'

@@ -15,6 +15,7 @@ CSV_LINES = "booking_csv_lines"
 INCOMING_BOOKINGS = "incoming_bookings"
 STATUS_CHANGES = "status_changes"
 ROOM_TYPE_NAMES = "room_type_names"
+BOOKING_DEPOSITS = "booking_deposits"
 
 CLEAN_BOOKINGS = "clean_bookings"
 ROOM_NIGHTS = "occupancy_raw"
@@ -98,3 +99,5 @@ STATUS_CHANGES_SCHEMA = StructType(
 CSV_LINES_SCHEMA = StructType(_fields(line_id=_WHOLE, file_name=_TEXT, line_text=_TEXT))
 
 ROOM_TYPE_NAMES_SCHEMA = StructType(_fields(hotel=_TEXT, room_type=_TEXT, room_name=_TEXT))
+
+BOOKING_DEPOSITS_SCHEMA = StructType(_fields(row_id=_WHOLE, nightly_deposit=_REAL, due_date=_TEXT))

@@ -10,7 +10,7 @@ from functools import partial, reduce
 from pathlib import PurePosixPath
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -290,16 +290,17 @@ class Namespace(TableStore):
         return counting(rows, lambda sent: sent.write.saveAsTable(name, "parquet", mode))
 
 
-def table_sizes(store: TableStore) -> DataFrame:
-    """One row per stored table: table_name, row_count and column_count."""
+def table_sizes(store: TableStore, *figures: Column) -> DataFrame:
+    """One row per stored table: table_name, row_count, column_count and any further aggregates."""
     no_tables = _size_of(store.spark.range(0), "").limit(0)
-    sizes = (_size_of(store.read(name), name) for name in store.table_names())
-    return reduce(DataFrame.unionByName, sizes, no_tables)
+    sizes = (_size_of(store.read(name), name, *figures) for name in store.table_names())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sizes, no_tables)
 
 
-def _size_of(rows: DataFrame, name: str) -> DataFrame:
+def _size_of(rows: DataFrame, name: str, *figures: Column) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("table_name"),
         F.count("*").alias("row_count"),
         F.lit(len(rows.columns)).cast("bigint").alias("column_count"),
+        *figures,
     )

@@ -21,6 +21,7 @@ _SCHEMAS = {
     schema.STATUS_CHANGES: schema.STATUS_CHANGES_SCHEMA,
     schema.CSV_LINES: schema.CSV_LINES_SCHEMA,
     schema.ROOM_TYPE_NAMES: schema.ROOM_TYPE_NAMES_SCHEMA,
+    schema.BOOKING_DEPOSITS: schema.BOOKING_DEPOSITS_SCHEMA,
 }
 # Far above the ids of the sample tables, which leaves a wide gap as well.
 _FIRST_ID = 10**10
@@ -51,6 +52,14 @@ def _odd_rows() -> dict[str, list[dict]]:
         schema.ROOM_TYPE_NAMES: [
             dict(zip(schema.ROOM_TYPE_NAMES_SCHEMA.names, name)) for name in names
         ],
+        schema.BOOKING_DEPOSITS: [
+            {
+                "row_id": row_id,
+                "nightly_deposit": draw.choice([25.5, 900.0, 0.0, -1.0, rows.NAN, None]),
+                "due_date": draw.choice(["2024-03-01", "2025-07-01", "2024-02-30", "soon", None]),
+            }
+            for row_id in range(_FIRST_ID, _FIRST_ID + 1100)
+        ],
     }
 
 
@@ -100,6 +109,7 @@ class TestEveryQuery:
     "name",
     [
         "clean_bookings",
+        "deposit_settlement",
         "flag_repeated_rows",
         "flag_system_errors",
         "occupancy_density",
@@ -115,7 +125,9 @@ def test_query_matches_its_sql_on_the_routes_for_large_inputs(spark, data_dir, a
 @pytest.mark.parametrize(
     "name",
     [
+        "clean_table_switchover",
         "dedup_guard",
+        "deposit_settlement",
         "exact_duplicate_count",
         "feature_correlations",
         "full_refresh_job",
