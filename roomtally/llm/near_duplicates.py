@@ -3,12 +3,12 @@
 1. Equal texts are set aside, and only the first of them goes on.
 2. The forest proposes a bounded number of partners for each text, which are confirmed on full sets.
 3. Where a region is crowded, the forest does not try every pair. Texts that are crowded in many
-   trees are therefore also joined by their rarest shingles, which cannot miss a link. Only pairs
-   that are not yet in one group are tried, so a large group of near copies adds none.
+   trees are therefore also joined by their rarest shingles, which cannot miss a link. Whole groups
+   are compared first, so large groups of near copies add no pairs unless a link is within reach.
 """
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.llm.columns import Fields, column, per_text, text_of
@@ -18,6 +18,8 @@ from roomtally.llm.sieve import IdSieve
 from roomtally.operators.joins import KEY_HASH, Lookup, hot_keys, lookup_join
 from roomtally.scratch import checkpointed, measured, staged
 
+_WITHIN_REACH = "size <= other.reach AND other.size <= reach"
+
 
 def group_near_duplicates(
     documents: DataFrame,
@@ -91,15 +93,34 @@ def _components(signed: DataFrame, texts: DataFrame, forest: Forest) -> DataFram
     if not totals["buried"]:
         return components
 
-    buried = proposals.where("is_buried").join(components.hint("merge"), "id", "left")
-    buried = buried.select("id", F.coalesce("component", "id").alias("component"))
-    texts = IdSieve(proposals.where("is_buried").select("id")).only(fetched.rows, F.col("id"))
-    pairs = _across_components(checkpointed(buried), texts, forest)
-    missed = _confirmed(pairs, fetched.narrowed(texts, ["id"]), forest)
-    missed, totals = measured(missed, links=F.count("*"))
+    buried = proposals.where("is_buried").select("id")
+    texts = IdSieve(buried).only(fetched.rows, F.col("id"))
+    prefixes = _prefixes(_relabelled(buried, components), texts, forest)
+    fetched, meetings = fetched.narrowed(texts, ["id"]), _meetings(prefixes)
+    if not meetings.totals["largest"]:
+        return components
+
+    # One link joins two components, so large ones try their likeliest texts before all others.
+    if meetings.totals["largest"] > forest.leaf_size:
+        pairs = meetings.rows.where(F.col("texts") > forest.leaf_size).select("id", "other.id")
+        if (merged := _merged(components, _confirmed(pairs, fetched, forest))) is not components:
+            components, prefixes = merged, _relabelled(prefixes, merged)
+            meetings = _meetings(prefixes)
+    return _merged(components, _confirmed(_pairs_within_reach(prefixes, meetings), fetched, forest))
+
+
+def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
+    """The components under further links, or the very same table if there are none."""
+    links, totals = measured(links, links=F.count("*"))
     if not totals["links"]:
         return components
-    return connected_components(missed.union(components.where("id != component")))
+    return connected_components(links.union(components.where("id != component")))
+
+
+def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """Set each row's ``component`` to that of its ``id``."""
+    joined = rows.drop("component").join(components.hint("merge"), "id", "left")
+    return checkpointed(joined.withColumn("component", F.coalesce("component", "id")))
 
 
 def _proposals(signed: DataFrame, forest: Forest) -> DataFrame:
@@ -136,8 +157,8 @@ def _spread(placed: DataFrame) -> DataFrame:
 
 def _confirmed(pairs: DataFrame, texts: Lookup, forest: Forest) -> DataFrame:
     """The distinct pairs of ids whose texts really are linked."""
-    ends = F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low")
-    paired = checkpointed(pairs.select(*ends).where("high != low").distinct())
+    ends = F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low")
+    paired = checkpointed(pairs.toDF("one", "other").select(*ends).where("high != low").distinct())
     for end in ("low", "high"):
         paired = texts.narrowed(texts.rows.toDF(end, f"{end}_text"), [end]).join_to(paired, "inner")
 
@@ -148,35 +169,58 @@ def _confirmed(pairs: DataFrame, texts: Lookup, forest: Forest) -> DataFrame:
     return paired.where(is_linked("low_text", "high_text")).select("high", "low")
 
 
-def _across_components(buried: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """All pairs in different components that could be linked, by prefix filtering.
+def _prefixes(buried: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """Each ``shingle`` that could be the first that a text shares with a linked one.
 
-    With every set in the same order, rarest shingles first, the first shingle that two linked sets
-    share leaves enough of both for their overlap. Each shingle's largest component only answers
-    the others, and is never joined with itself.
+    All sets are put in the same order, rarest shingles first, without those that only one component
+    has. The overlap is then at most what is left from the first shared one on, which limits the
+    ``size`` of a partner to the text's ``reach``.
     """
 
     def hashed(chunk: pa.Array) -> Fields:
         return {"shingles": forest.hashed_shingles(chunk)}
 
-    weights = buried.groupBy("component").agg(F.count("*").alias("weight"))
-    sets = lookup_join(buried, weights, ["component"]).join(texts.hint("merge"), "id")
     shingles = per_text(F.col("text"), "shingles array<long>", hashed)["shingles"]
-    sets = checkpointed(sets.withColumn("shingles", shingles).drop("text"))
-    sized = sets.withColumn("size", F.size("shingles").cast("bigint"))
+    sets = buried.join(texts.hint("merge"), "id").withColumn("shingles", shingles).drop("text")
+    sized = checkpointed(sets).withColumn("size", F.size("shingles").cast("bigint"))
     postings = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
 
-    largest = F.max(F.struct("weight", "component"))["component"]
-    counts = postings.groupBy("shingle").agg(F.count("*").alias("n"), largest.alias("largest"))
-    shared = lookup_join(postings, counts.where("n > 1"), ["shingle"], "inner")
+    is_mixed = F.min("component") < F.max("component")
+    counts = postings.groupBy("shingle").agg(F.when(is_mixed, F.count("*")).alias("n")).dropna()
+    shared = lookup_join(postings, counts, ["shingle"], "inner")
     from_the_end = Window.partitionBy("id").orderBy(F.desc("n"), F.desc("shingle"))
     ranked = shared.withColumn("rest", F.row_number().over(from_the_end).cast("bigint"))
-    percent, names = forest.min_percent, ("id", "component", "size", "rest")
-    prefixes = checkpointed(ranked.where(100 * F.col("rest") >= percent * F.col("size")))
-
-    overlap = F.least("one.rest", "rest")
-    could_link = (100 + percent) * overlap >= percent * (F.col("one.size") + F.col("size"))
-    ones = prefixes.where("component != largest").select("shingle", F.struct(*names).alias("one"))
-    joined = lookup_join(prefixes.select("shingle", *names), ones, ["shingle"], "inner")
-    apart = joined.where("one.component != component")
-    return apart.where(could_link).select(F.col("one.id").alias("one"), "id")
+    percent = forest.min_percent
+    reach = F.floor((100 + percent) * F.col("rest") / percent) - F.col("size")
+    prefixes = ranked.where(100 * F.col("rest") >= percent * F.col("size"))
+    return checkpointed(prefixes.select("shingle", "component", "id", "size", reach.alias("reach")))
+
+
+def _meetings(prefixes: DataFrame) -> Lookup:
+    """For each shingle and component, every ``other`` component that it might be linked with there.
+
+    A component stands for its ``texts`` by their smallest size and greatest reach, and names the
+    ``id`` of the likeliest. The total ``largest`` is the most texts on one side of any meeting.
+    """
+    keys = ["shingle", "component"]
+    likeliest = F.max_by("id", F.struct(F.col("reach") - F.col("size"), "id")).alias("id")
+    extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
+    summaries = prefixes.groupBy(keys).agg(F.count("*").alias("texts"), likeliest, *extremes)
+    summaries = checkpointed(summaries)
+    others = summaries.selectExpr("shingle", "struct(component, id, size, reach) AS other")
+    met = lookup_join(summaries, others, ["shingle"], "inner").where(_WITHIN_REACH)
+    apart = met.where("component != other.component").drop("size", "reach")
+    return Lookup(apart, keys, largest=F.max("texts"))
+
+
+def _pairs_within_reach(prefixes: DataFrame, meetings: Lookup) -> DataFrame:
+    """Pair only those texts of two components that are within reach of the other's summary."""
+    others = meetings.narrowed(meetings.rows.drop("id", "texts"), meetings.keys)
+    ends = "component", "other.component"
+    meeting = F.xxhash64("shingle", F.least(*ends), F.greatest(*ends))
+    hopeful = others.join_to(prefixes, "inner").where(_WITHIN_REACH)
+    is_lower = F.expr("component < other.component AS is_lower")
+    hopeful = checkpointed(hopeful.select(meeting.alias("key"), is_lower, "id", "size", "reach"))
+    lower = hopeful.where("is_lower").selectExpr("key", "struct(id, size, reach) AS other")
+    pairs = lookup_join(hopeful.where("NOT is_lower"), lower, ["key"], "inner")
+    return pairs.where(_WITHIN_REACH).select("id", "other.id")

@@ -73,6 +73,33 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkey
     assert sum(compared) < 4 * len(texts)
 
 
+def test_two_large_families_just_apart_are_never_joined_text_by_text(spark, monkeypatch):
+    draw, joined, join = random.Random(2), [], near_duplicates.lookup_join
+
+    def counting(*arguments):
+        rows = join(*arguments)
+        if "other" in rows.columns:
+            joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(near_duplicates, "lookup_join", counting)
+    families = [words(172, 1) + words(28, seed) for seed in (2, 3)]
+    texts = [" ".join(_edited(families[at % 2], 1, draw)) for at in range(1200)]
+    assert tuples(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,), (1,)]
+    assert 0 < sum(joined) < len(texts)
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_the_exact_join_alone_finds_every_link(spark, monkeypatch, width):
+    def without_partners(signed, forest):
+        return signed.selectExpr("id", "slice(array(id), 1, 0) AS partners", "true AS is_buried")
+
+    monkeypatch.setattr(near_duplicates, "_proposals", without_partners)
+    texts = [*_corpus(), prose(width + 3, 7), prose(width + 4, 7)]
+    found = group_near_duplicates(documents(spark, texts), Forest(shingle_words=width))
+    assert tuples(found) == _brute_force(texts, width)
+
+
 def test_odd_texts_and_pairs_right_at_the_limit(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS, "X", "É", "é", LONG_TEXT, LONG_TEXT[:-50_000].upper()]
     texts += ["a b c d e", "A  b\nc d e f", "k l m n", "k l m n o"]
