@@ -207,9 +207,14 @@ def _meetings(prefixes: DataFrame) -> Lookup:
     extremes = F.min("size").alias("size"), F.max("reach").alias("reach")
     summaries = prefixes.groupBy(keys).agg(F.count("*").alias("texts"), likeliest, *extremes)
     summaries = checkpointed(summaries)
-    others = summaries.selectExpr("shingle", "struct(component, id, size, reach) AS other")
-    met = lookup_join(summaries, others, ["shingle"], "inner").where(_WITHIN_REACH)
-    apart = met.where("component != other.component").drop("size", "reach")
+    summary = F.struct("size", "component", "reach", "id", "texts")
+    # Of two that reach each other, the smaller reaches its own size too. Texts that share a
+    # template but too little for a link do not, so they never meet, however many there are.
+    smaller = summaries.where("size <= reach").select("shingle", summary.alias("other"))
+    met = lookup_join(summaries, smaller, ["shingle"], "inner").withColumn("own", summary)
+    both_ways = F.stack(F.lit(2), "own", "other", "other", "own").alias("own", "other")
+    met = met.where("other < own").where(_WITHIN_REACH).select("shingle", both_ways)
+    apart = met.select("shingle", "own.component", "own.id", "own.texts", "other")
     return Lookup(apart, keys, largest=F.max("texts"))
 
 

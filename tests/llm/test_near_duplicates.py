@@ -73,22 +73,35 @@ def test_a_large_group_of_near_copies_costs_a_few_comparisons_each(spark, monkey
     assert sum(compared) < 4 * len(texts)
 
 
-def test_two_large_families_just_apart_are_never_joined_text_by_text(spark, monkeypatch):
-    draw, joined, join = random.Random(2), [], near_duplicates.lookup_join
+@pytest.fixture
+def joined(monkeypatch) -> list[int]:
+    """The rows that each pairing join of the exact step makes, before any is filtered out."""
+    counts, join = [], near_duplicates.lookup_join
 
     def counting(*arguments):
         rows = join(*arguments)
         if "other" in rows.columns:
-            joined.append(rows.count())
+            counts.append(rows.count())
         return rows
 
     monkeypatch.setattr(near_duplicates, "lookup_join", counting)
+    return counts
+
+
+def test_two_large_families_just_apart_are_never_joined_text_by_text(spark, joined):
+    draw = random.Random(2)
     families = [words(172, 1) + words(28, seed) for seed in (2, 3)]
     texts = [" ".join(_edited(families[at % 2], 1, draw)) for at in range(1200)]
     assert tuples(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,), (1,)]
     assert 0 < sum(joined) < len(texts)
 
 
+def test_unlinked_texts_of_one_template_are_not_paired_with_each_other(spark, joined):
+    texts = [f"{prose(90, 1)} {prose(15, 100 + at)}" for at in range(600)]
+    assert drop_near_duplicates(documents(spark, texts)).count() == len(texts)
+    assert joined and sum(joined) < len(texts)
+
+
 @pytest.mark.parametrize("width", [2, 5])
 def test_the_exact_join_alone_finds_every_link(spark, monkeypatch, width):
     def without_partners(signed, forest):
