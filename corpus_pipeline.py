@@ -37,7 +37,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents linked by 80% of their five-word shingles, keep the one with the smallest id.
 
-    Rows without an id or without a word are linked with nothing, and stay.
+    Rows without an id or without a word are linked with nothing. Of a row that is repeated with
+    its id, one stays.
     """
     return drop_near_duplicates(docs)
 

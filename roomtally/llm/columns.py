@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -45,6 +45,14 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def one_row_per(rows: DataFrame, *keys: Column) -> DataFrame:
+    """Of rows with equal keys, the first by a hash of its content. Each task sends on only one."""
+    name = spare_name(rows, "rank")
+    content = F.xxhash64(F.struct("*").cast("string"))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(content))
+    return rows.withColumn(name, rank).where(F.col(name) == 1).drop(name)
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add each field of a struct as a column, in place of any that has its name."""
     name = spare_name(rows, "fields")

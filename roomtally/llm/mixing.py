@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.llm.columns import WORD, column, spare_name, text_of
+from roomtally.llm.columns import WORD, column, one_row_per, spare_name, text_of
 from roomtally.llm.splitting_tree import deal_blocks
 from roomtally.operators.joins import Lookup
 from roomtally.operators.ranking import with_running_total
@@ -50,9 +50,7 @@ class Mix:
         Of rows with the same id, the one that comes first by a hash of its content is used.
         """
         draw = spare_name(documents, "draw")
-        content = F.xxhash64(F.struct("*").cast("string"))
-        rank = F.row_number().over(Window.partitionBy(column(id_column)).orderBy(content))
-        unique = documents.withColumn(draw, rank).where(F.col(draw) == 1).drop(draw)
+        unique = one_row_per(documents, column(id_column))
         draws = self.draws.select(F.struct("*").alias(draw)).hint("merge")
         drawn = unique.join(draws, column(id_column) == F.col(draw).doc_id)
         shard, order = F.col(draw).shard, F.col(draw).order

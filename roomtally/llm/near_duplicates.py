@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.llm.columns import Fields, column, per_text, text_of
+from roomtally.llm.columns import Fields, column, one_row_per, per_text, text_of
 from roomtally.llm.components import connected_components
 from roomtally.llm.forest import SPARE_TREES, Forest
 from roomtally.llm.sieve import IdSieve
@@ -70,10 +70,18 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The unchanged rows, without those that ``group_near_duplicates`` does not keep.
 
-    Rows without an id stay, and so do all repeats of a row that is kept.
+    Rows that repeat an id with the same text are copies too, and one of them stays. Rows without an
+    id all stay.
     """
     groups = group_near_duplicates(documents, forest, id_column, text_column)
-    return IdSieve(groups.where("NOT kept").select("doc_id")).without(documents, column(id_column))
+    ids = groups.groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    surplus, totals = measured(ids.where("n > 1 OR NOT kept"), repeated=F.count_if("kept"))
+    row_id = column(id_column)
+    singles = IdSieve(surplus.select("doc_id")).without(documents, row_id)
+    if not totals["repeated"]:
+        return singles
+    repeats = IdSieve(surplus.where("kept").select("doc_id")).only(documents, row_id)
+    return singles.union(one_row_per(repeats, row_id, F.sha2(text_of(text_column), 256)))
 
 
 def _exact_copies(digests: DataFrame) -> DataFrame:

@@ -120,10 +120,11 @@ def test_odd_texts_and_pairs_right_at_the_limit(spark):
     assert tuples(found) == _brute_force(texts, 2)
 
 
-def test_dropping_keeps_all_columns_repeated_rows_and_rows_without_an_id(spark):
-    rows = table(spark, "doc_id long, text string", [(1, "a"), (1, "a"), (2, "a"), (None, "a")])
-    clashing = rows.withColumns({"id": F.lit(7), "surplus": F.lit(8), "kept": F.lit(9)})
-    assert tuples(drop_near_duplicates(clashing)) == [(own, "a", 7, 8, 9) for own in (None, 1, 1)]
+def test_dropping_keeps_all_columns_one_of_repeated_rows_and_those_without_an_id(spark):
+    kept = [(None, "a"), (None, "a"), (1, "a"), (3, "b"), (3, "c"), (4, None)]
+    rows = table(spark, "doc_id long, text string", [*kept, *kept[2:], (2, "a"), (2, "a")])
+    clashing = rows.withColumns({"id": F.lit(7), "rank": F.lit(8), "kept": F.lit(9)})
+    assert tuples(drop_near_duplicates(clashing)) == [(*row, 7, 8, 9) for row in kept]
 
 
 def test_rows_that_are_repeated_many_times_are_compared_once(spark, monkeypatch):

@@ -43,7 +43,7 @@ def _changes(results, before: str, after: str) -> tuple[Counter, Counter]:
 def test_the_filters_drop_only_what_they_should(results):
     for before, after, ids in (
         ("input", "language_id", [0, 1, 2, 3]),
-        ("language_id", "near_dedup", [5, 6]),
+        ("language_id", "near_dedup", [5, 6, 9]),
     ):
         gone, come = _changes(results, before, after)
         assert [row[0] for row in gone] == ids and not come
