@@ -3,12 +3,18 @@
 Nothing is ever removed here unless this run of the program created it and marked it as its own.
 """
 
+import logging
+import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
-_OWN_MARK = f"_made-by-{uuid.uuid4().hex}"
+log = logging.getLogger(__name__)
+
+MARK_PREFIX = "_made-by-"
+_OWN_MARK = MARK_PREFIX + uuid.uuid4().hex
 
 
 def _locate(spark: SparkSession, path: str):
@@ -98,3 +104,43 @@ def remove_if_own(spark: SparkSession, folder: str, *names: str) -> bool:
     _, location = _locate(spark, child(folder, *names))
     file_system.cancelDeleteOnExit(location)
     return file_system.delete(location, True)
+
+
+def set_aside(spark: SparkSession, path: str) -> str:
+    """Keep a file or folder as ``_retired-<name>-<id>``, which Spark's readers pass over."""
+    aside = _hidden_beside(spark, path, "retired")
+    rename(spark, path, aside)
+    return aside
+
+
+def switch(spark: SparkSession, draft: str, path: str) -> None:
+    """Put a finished draft at a path. What was there is set aside, unless this run made it."""
+    previous = set_aside(spark, path) if exists(spark, path) else None
+    try:
+        rename(spark, draft, path)
+    except Exception:
+        if previous:
+            rename(spark, previous, path)
+        raise
+    spark.catalog.refreshByPath(path)
+    if previous and not remove_if_own(spark, previous):
+        log.warning("The files that were in %s are kept in %s", path, previous)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder to append to, which is switched to ``path`` unless the block fails."""
+    draft = _hidden_beside(spark, path, "draft")
+    create_own_folder(spark, draft)
+    try:
+        yield draft
+        switch(spark, draft, path)
+    finally:
+        remove_if_own(spark, draft)
+
+
+def _hidden_beside(spark: SparkSession, path: str, purpose: str) -> str:
+    folder, _, name = qualified(spark, path).rpartition("/")
+    # Spark takes any name with "=" for a partition, even after an underscore.
+    stem = re.sub(r"\.[^.]*$", "", name).replace("=", "-")
+    return child(folder, f"_{purpose}-{stem}-{uuid.uuid4().hex}")

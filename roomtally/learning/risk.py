@@ -43,6 +43,9 @@ _ENSEMBLES = {
 
 MODEL_KINDS = (LOGISTIC, *_ENSEMBLES)
 
+_ANY_VERSION = "version-" + "[0-9]" * 6
+_SETTINGS = "settings.json"
+
 
 @dataclass(frozen=True)
 class RiskModel:
@@ -67,21 +70,28 @@ class RiskModel:
         return with_risk.withColumn("flagged", F.col("risk") >= self.threshold)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the model with its encoding and threshold, replacing an earlier one at the path."""
+        """Store the model with its encoding and threshold as the next version in a folder.
+
+        Earlier versions stay as they are, and this one only counts once it is complete.
+        """
+        latest = files.last_matching(spark, files.child(path, _ANY_VERSION))
+        number = int(latest.rpartition("-")[2]) + 1 if latest else 1
+        path = files.child(path, f"version-{number:06d}")
         if self.kind != LOGISTIC:
-            self.trees.write().overwrite().save(files.child(path, "trees"))
+            self.trees.save(files.child(path, "trees"))
         if self.encoding.labels:
-            self.encoding.weights.rows.write.parquet(files.child(path, "labels"), "overwrite")
+            self.encoding.weights.rows.write.parquet(files.child(path, "labels"))
         settings = {name: getattr(self, name) for name in ("kind", "coefficients", "threshold")}
         settings["inputs"] = self.encoding.numbers, self.encoding.labels
-        one_line = spark.range(0, 1, numPartitions=1).select(F.lit(json.dumps(settings)))
-        one_line.write.mode("overwrite").text(files.child(path, "settings"))
+        files.write_text(spark, files.child(path, _SETTINGS), json.dumps(settings))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RiskModel":
-        if not files.exists(spark, files.child(path, "settings", "part-*")):
+        """The latest complete version in a folder."""
+        latest = files.last_matching(spark, files.child(path, _ANY_VERSION, _SETTINGS))
+        if latest is None:
             raise MissingInputError(f"There is no risk model at {path}")
-        settings = json.loads(spark.read.text(files.child(path, "settings")).first().value)
+        path, settings = latest.removesuffix(_SETTINGS), json.loads(files.read_text(spark, latest))
         if settings["kind"] != LOGISTIC:
             _, loader, _ = _ENSEMBLES[settings["kind"]]
             settings["trees"] = loader.load(files.child(path, "trees"))

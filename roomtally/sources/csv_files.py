@@ -37,7 +37,7 @@ NULL_SPELLINGS = (
 # Quotes are doubled inside a quoted field; backslashes and white space are ordinary characters.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_EXPORT_FILE = re.compile(r"/(part-[^/]*\.csv|_SUCCESS|_temporary)$")
+_EXPORT_FILE = re.compile(rf"/(part-[^/]*\.csv|_SUCCESS|_temporary|{files.MARK_PREFIX}\w+)$")
 
 # Stricter than a cast, which would also take padding, 'Infinity' or a trailing 'd'.
 _NUMBER_PATTERNS = {
@@ -62,12 +62,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     """Export rows as CSV part files with headers, replacing an earlier export.
 
     Null is written as nothing and empty text as two quotes, so the two stay apart. A folder that
-    holds anything but an export is refused, since replacing empties it.
+    holds anything but an export is refused. The earlier export stays until the new one is whole,
+    and is then set aside as ``files.switch`` does.
     """
     for path in files.matching(rows.sparkSession, files.child(folder, "*")):
         if not _EXPORT_FILE.search(path):
             raise UnsuitableLocationError(f"{folder} is not an earlier export: it holds {path}")
-    rows.write.mode("overwrite").options(**DIALECT, header=True, lineSep="\n").csv(folder)
+    with files.replacing(rows.sparkSession, folder) as draft:
+        rows.write.options(**DIALECT, header=True, lineSep="\n").csv(draft, "append")
 
 
 def read_csv(

@@ -165,11 +165,14 @@ class Warehouse(TableStore):
     def drop(self, table: str) -> None:
         for path in (self.path(table), self.keyed(table).path):
             if files.exists(self.spark, path) and not files.remove_if_own(self.spark, path):
-                log.warning("The files of %s are kept in %s", table, self._set_aside(path))
+                aside = files.set_aside(self.spark, path)
+                log.warning("The files of %s are kept in %s", table, aside)
 
     def put_batch(self, table: str, rows: DataFrame, batch: int) -> None:
         """Add a numbered batch to a table. Putting the same batch again does not double it."""
-        rows.write.mode("overwrite").parquet(files.child(self.path(table), f"{_BATCH}={batch}"))
+        path = files.child(self.path(table), f"{_BATCH}={batch}")
+        with files.replacing(self.spark, path) as draft:
+            rows.write.parquet(draft, "append")
 
     def _replace(self, table: str, rows: DataFrame) -> LoadReport:
         self._refuse_keyed(table)
@@ -178,29 +181,11 @@ class Warehouse(TableStore):
         files.create_own_folder(self.spark, draft.location)
         try:
             report = draft._load(table, rows)
-            self._switch(draft.path(table), self.path(table))
+            files.switch(self.spark, draft.path(table), self.path(table))
         finally:
             files.remove_if_own(self.spark, draft.location)
         return replace(report, strategy="replace")
 
-    def _switch(self, draft: str, path: str) -> None:
-        previous = self._set_aside(path) if files.exists(self.spark, path) else None
-        try:
-            files.rename(self.spark, draft, path)
-        except Exception:
-            if previous:
-                files.rename(self.spark, previous, path)
-            raise
-        self.spark.catalog.refreshByPath(path)
-        if previous and not files.remove_if_own(self.spark, previous):
-            log.warning("The files that were in %s are kept in %s", path, previous)
-
-    def _set_aside(self, path: str) -> str:
-        table = PurePosixPath(path).stem
-        aside = files.child(self.location, f"_retired-{table}-{uuid.uuid4().hex}")
-        files.rename(self.spark, path, aside)
-        return aside
-
     def _refuse_keyed(self, table: str) -> None:
         if self.keyed(table).version is not None:
             raise UnsuitableLocationError(f"Table {table} in {self} takes upserts only")

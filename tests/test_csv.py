@@ -123,6 +123,19 @@ def test_an_export_replaces_an_earlier_one_and_reads_back_exactly(spark, tmp_pat
     assert_same_rows(read_export(spark, str(tmp_path), raw.schema), raw)
 
 
+def test_an_earlier_export_outlives_a_failed_one_and_is_only_set_aside(spark, tmp_path):
+    folder, rows = tmp_path / "export", spark.range(2)
+    folder.mkdir()
+    (folder / "part-0.csv").write_text("id\n7\n")
+    with pytest.raises(Exception, match="Lost"):
+        write_csv(rows.selectExpr("if(id < 1, id, raise_error('Lost')) AS id"), str(folder))
+    assert tuples(read_export(spark, str(folder), rows.schema)) == [(7,)]
+    write_csv(rows, str(folder))
+    assert tuples(read_export(spark, str(folder), rows.schema)) == [(0,), (1,)]
+    (retired,) = set(tmp_path.iterdir()) - {folder}
+    assert (retired / "part-0.csv").read_text() == "id\n7\n"
+
+
 def test_an_export_does_not_empty_a_folder_of_other_files(spark, tmp_path):
     (tmp_path / "budget.csv").write_text("keep me")
     with pytest.raises(UnsuitableLocationError, match="budget.csv"):

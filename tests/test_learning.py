@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date, timedelta
 from itertools import product
 
@@ -101,6 +102,17 @@ def test_a_forest_scores_the_same_after_loading(spark, raw, tmp_path):
     assert_same_rows(RiskModel.load(spark, str(tmp_path)).score(raw), model.score(raw))
 
 
+def test_the_latest_complete_model_is_loaded_and_earlier_ones_stay(spark, raw, tmp_path):
+    model = train(with_outcome(raw), inputs=["market_segment"])
+    replace(model, threshold=0.1).save(spark, str(tmp_path))
+    first = set(tmp_path.rglob("*"))
+    (tmp_path / "version-000002" / "labels").mkdir(parents=True)
+    assert RiskModel.load(spark, str(tmp_path)).threshold == 0.1
+    replace(model, threshold=0.2).save(spark, str(tmp_path))
+    assert RiskModel.load(spark, str(tmp_path)).threshold == 0.2
+    assert first < set(tmp_path.rglob("*"))
+
+
 def _many(spark, count: int, **columns: str):
     """Bookings whose columns are SQL over their ``row_id``."""
     rows = spark.range(count).toDF("row_id")

@@ -108,6 +108,15 @@ def test_a_warehouse_drops_any_table_but_removes_only_its_own_files(spark, wareh
     assert retired.name.startswith("_retired-foreign") and any(retired.glob("part-*"))
 
 
+def test_a_batch_that_is_put_again_counts_once_and_an_earlier_runs_files_stay(spark, warehouse):
+    _notes(spark, (1, "a")).write.parquet(f"{warehouse.path('notes')}/stream_batch=1")
+    for batch in (1, 2, 2):
+        warehouse.put_batch("notes", _notes(spark, (batch, "b")), batch)
+    assert tuples(warehouse.read("notes")) == [(1, "b"), (2, "b")]
+    (retired,) = Path(warehouse.path("notes")).glob("_*")
+    assert any(retired.glob("part-*"))
+
+
 def test_a_half_written_table_is_not_read(spark, warehouse):
     warehouse.load("notes", _notes(spark, (1, "a")))
     Path(warehouse.path("notes"), "_SUCCESS").unlink()
