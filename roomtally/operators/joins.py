@@ -26,6 +26,11 @@ MAX_HOT_KEYS = 100_000
 
 KEY_HASH = "_key_hash"
 
+# A Bloom filter has at most so many words of 64 bits, which bounds its broadcast.
+MAX_FILTER_WORDS = 1 << 20
+# It then passes about 1 in 200 of all other keys, or 1 in 30 if it is twice as full.
+_KEYS_PER_WORD = 4
+
 
 class Lookup:
     """A table that is computed once, measured, and then joined to large tables by key.
@@ -73,6 +78,35 @@ class Lookup:
         matched = self.join_to(facts.where(condition))
         return matched.unionByName(facts.where(~is_true(condition)), allowMissingColumns=True)
 
+    def pick_from(self, facts: DataFrame, how: str = "left_semi") -> DataFrame:
+        """An 'inner' or 'left_semi' ``join_to`` that shuffles hardly any fact without a match.
+
+        The facts must be unique in the keys.
+        """
+        if not self.is_small and set(facts.columns) != set(self.keys):
+            facts, _ = self.sift(facts)
+        return self.join_to(facts, how, unique=True)
+
+    def sift(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Divide facts, unique in the keys, into those that may have a match and those that don't.
+
+        A Bloom filter decides where the facts lie, so neither part is shuffled. Keys that would
+        overfill it are first matched against the facts' keys alone. If too many remain, more facts
+        fall into the first part; one that has a match never falls into the second.
+        """
+        keys = self.rows.select(self.keys)
+        count = keys.count()
+        if count > 2 * _KEYS_PER_WORD * MAX_FILTER_WORDS:
+            held = self.join_to(facts.select(self.keys), "left_semi", unique=True)
+            keys, totals = measured(held, count=F.count("*"))
+            count = totals["count"]
+        word, bits = _filter_place(self.keys, min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS))
+        # Equal numbers of different types have different hashes.
+        typed = keys.select(*(F.col(n).try_cast(facts.schema[n].dataType) for n in self.keys))
+        words = F.broadcast(typed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+        return facts.join(words, passes, "left_semi"), facts.join(words, passes, "left_anti")
+
     def _salted_join(self, facts: DataFrame, hot: DataFrame, how: str) -> DataFrame:
         def with_salts(rows: DataFrame) -> DataFrame:
             tagged = rows.withColumn(KEY_HASH, F.xxhash64(*self.keys))
@@ -100,10 +134,10 @@ def rows_with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     Row ids follow the order of loading, so their range lets the scan skip most files.
     """
     if ROW_ID not in keys.columns:
-        return Lookup(keys, keys.columns).join_to(table, "left_semi", unique=True)
+        return Lookup(keys, keys.columns).pick_from(table)
     wanted = Lookup(keys, keys.columns, low=F.min(ROW_ID), high=F.max(ROW_ID))
     in_range = F.col(ROW_ID).between(F.lit(wanted.totals["low"]), F.lit(wanted.totals["high"]))
-    return wanted.join_to(table.where(in_range), "left_semi", unique=True)
+    return wanted.pick_from(table.where(in_range))
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
@@ -124,6 +158,13 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return hot.select(KEY_HASH, salts.alias("_salts"))
 
 
+def _filter_place(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+    """The word of a Bloom filter that stands for a row's key, and four bits within that word."""
+    hashed = f"xxhash64({', '.join(map(quoted, keys))})"
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in range(0, 24, 6))
+    return F.expr(f"pmod(shiftright({hashed}, 24), {words:d})"), F.expr(" | ".join(bits))
+
+
 def _bytes_of(value: str, data_type: DataType) -> str:
     """SQL for about the space that a value takes in a broadcast row."""
     if isinstance(data_type, StructType):

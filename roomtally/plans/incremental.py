@@ -23,7 +23,7 @@ from roomtally.operators.updates import (
 )
 from roomtally.plans.reporting import job
 from roomtally.schema import ROOM_TYPE_KEYS, ROW_ID
-from roomtally.scratch import checkpointed, measured, released_afterwards
+from roomtally.scratch import checkpointed, measured, released_afterwards, staged
 from roomtally.sources.keyed import DELETED, UNDIVIDED, KeyedTable, by_block, by_month
 from roomtally.sources.tables import Warehouse
 
@@ -64,14 +64,11 @@ def merge_deliveries(warehouse: Warehouse, delivery: DataFrame, changes: DataFra
     concerned = delivery.select(ROW_ID).union(pending.select(ROW_ID)).distinct()
     stored = checkpointed(rows_with_keys(table.read(near=concerned), concerned))
     unseen = delivery.dropDuplicates([ROW_ID]).join(stored, ROW_ID, "left_anti")
-    bookings = stored.withColumn("inserted", F.lit(False)).unionByName(
-        without_changes(unseen).select(*stored.columns, F.lit(True).alias("inserted"))
-    )
-    merged, counts = measured(
-        apply_changes(bookings, pending),
-        inserted=F.count_if("inserted"),
-        updated=F.count_if("updated"),
-    )
+    old = stored.withColumn("inserted", F.lit(False))
+    new = without_changes(unseen).select(*stored.columns, F.lit(True).alias("inserted"))
+    # The new bookings lie by row id already; after a union they would be shuffled once more.
+    merged = staged(apply_changes(old, pending).unionByName(apply_changes(new, pending)))
+    counts = merged.agg(F.count_if("inserted"), F.count_if("updated")).first()
     counted_until = warehouse.keyed(CURRENT_OCCUPANCY).version
     table.upsert(merged.where("inserted OR updated"), keep_from=counted_until)
 
@@ -82,7 +79,7 @@ def merge_deliveries(warehouse: Warehouse, delivery: DataFrame, changes: DataFra
     quarantine.upsert(
         unmatched.unionByName(released, allowMissingColumns=True), delete_when=F.col("released")
     )
-    report = MergeReport(**counts, unmatched_changes=quarantine.read().count())
+    report = MergeReport(*counts, unmatched_changes=quarantine.read().count())
     log.info("%s", report)
     return report
 

@@ -20,6 +20,9 @@ from roomtally import files
 from roomtally.errors import MissingInputError
 from roomtally.functions.missing import is_true
 from roomtally.functions.names import quoted
+from roomtally.operators.joins import Lookup
+from roomtally.scratch import released_afterwards
+from roomtally.session import overridden
 
 DELETED = "_deleted"
 
@@ -29,6 +32,12 @@ UNDIVIDED = "0"
 _PARTITION = "key_range"
 _MANIFEST = "manifest.json"
 
+# An upsert merges the files below this size, so that they do not pile up.
+SMALL_FILE_BYTES = 1 << 20
+
+# With a file open for each partition that it meets, a task need not sort and spill its rows.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def by_block(column: str, ids: int = 1 << 22) -> str:
     """Partitions of so many consecutive ids. New rows and recent changes fall into few of them."""
@@ -135,11 +144,9 @@ class KeyedTable:
         touched = set(seen.get["partitions"])
         partitions = {name: place for name, place in old.partitions.items() if name not in touched}
         if touched:
-            changes = self._changes(old, folder)
-            untouched = self._scan(old, touched).join(changes, old.keys, "left_anti")
-            merged = untouched.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
-            merged = merged.withColumn(_PARTITION, old.partition()).hint("rebalance", _PARTITION)
-            partitions |= self._write_rows(merged, folder)
+            with released_afterwards():
+                merged = self._merged(old, touched, self._changes(old, folder))
+                partitions |= self._write_rows(merged, folder)
 
         history = [*old.history, folder]
         expired = history[: -self.kept_versions]
@@ -217,11 +224,34 @@ class KeyedTable:
             return self.spark.range(0, numPartitions=1).drop("id").to(columns).limit(0)
         return self.spark.read.schema(columns).parquet(*paths)
 
+    def _merged(self, manifest: _Manifest, touched: set[str], changes: DataFrame) -> DataFrame:
+        """The new rows of the touched partitions, each with its partition.
+
+        The changes and the rows of small files are gathered by partition. Of large files, only the
+        rows that a change may replace are shuffled; the others go straight from scan to writer.
+        """
+
+        def gathered(kept: DataFrame) -> DataFrame:
+            rows = kept.unionByName(changes.where(~F.col(DELETED)).drop(DELETED))
+            return rows.withColumn(_PARTITION, manifest.partition()).hint("rebalance", _PARTITION)
+
+        stored = self._scan(manifest, touched)
+        in_small_file = F.col("_metadata.file_size") < SMALL_FILE_BYTES
+        if touched.isdisjoint(manifest.partitions) or stored.where(~in_small_file).isEmpty():
+            return gathered(stored.join(changes, manifest.keys, "left_anti"))
+        changed = Lookup(changes.select(manifest.keys), manifest.keys)
+        doubtful, staying = changed.sift(stored.where(~in_small_file))
+        moving = doubtful.union(stored.where(in_small_file))
+        return gathered(changed.join_to(moving, "left_anti", unique=True)).unionByName(
+            staying.withColumn(_PARTITION, manifest.partition())
+        )
+
     def _write_rows(self, rows: DataFrame, folder: str) -> dict[str, str]:
         """Write rows by partition, and return the partitions that this has filled."""
         seen = Observation()
         writer = rows.observe(seen, F.collect_set(_PARTITION).alias("partitions")).write
-        writer.partitionBy(_PARTITION).parquet(files.child(self.path, folder, "rows"))
+        with overridden(rows.sparkSession, _UNSORTED_WRITES):
+            writer.partitionBy(_PARTITION).parquet(files.child(self.path, folder, "rows"))
         return dict.fromkeys(seen.get["partitions"], folder)
 
     def _expire(self, manifest: _Manifest, successor: _Manifest) -> None:

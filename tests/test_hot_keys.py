@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from roomtally.operators import ranking
+from roomtally.operators import joins, ranking
 from roomtally.operators.joins import Lookup, hot_keys
 from roomtally.operators.quantiles import exact_quantiles
 from roomtally.session import BROADCAST_BYTES, overridden
@@ -49,6 +49,17 @@ def test_a_salted_join_spreads_the_hot_key_over_all_tasks(facts, labels, as_if_l
     assert len({row.task for row in joined.collect() if row.key == "hot"}) == 3
 
 
+@pytest.mark.parametrize("words", [1, 16, 1000])
+def test_sifting_loses_no_match_however_full_the_filter_is(spark, facts, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_FILTER_WORDS", words)
+    ids = [None, *range(0, 6000, 20)]
+    wanted = Lookup(table(spark, "row_id int", [(n,) for n in ids]), ["row_id"])
+    doubtful, others = wanted.sift(facts)
+    assert_same_rows(doubtful.union(others), facts)
+    assert {row.row_id for row in others.collect()}.isdisjoint(ids)
+    assert doubtful.count() < (600 if words == 1 else 40)
+
+
 def test_no_key_is_hot_below_the_limit(facts):
     assert hot_keys(facts, ["key"]) is None
 

@@ -17,6 +17,7 @@ from roomtally.sources.keyed import KeyedTable
 from roomtally.sources.tables import Warehouse
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import booking, change, changes, csv_line, delivered, delivery, history, stay, table
+from tests.shuffles import NOTE_BYTES, shuffled_bytes, wide_history
 
 
 def test_the_main_job_reports_each_stage(spark, warehouse):
@@ -142,6 +143,23 @@ def test_a_merge_that_stopped_between_its_two_tables_can_be_repeated(merge, ware
     assert _statuses(warehouse) == [(1, 0, None), (2, 0, None), (3, 1, 1)]
 
 
+@pytest.mark.parametrize("route", ["spark", "as_if_large"])
+def test_a_merge_does_not_shuffle_the_bookings_that_it_leaves(spark, warehouse, request, route):
+    request.getfixturevalue(route)
+    stored = wide_history(spark, 10_000)
+    incremental.start_from_history(warehouse, stored)
+    feeds = (
+        delivery(spark, [delivered(2), delivered(10_001)]),
+        changes(spark, [change(1, 1, 1), change(2, 9_999, 1), change(3, 10_001, 1)]),
+    )
+    shuffled = shuffled_bytes(spark, lambda: incremental.merge_deliveries(warehouse, *feeds))
+    assert 0 < shuffled < 1_000 * NOTE_BYTES
+    changed = {1: (1, 1), 9_999: (1, 2), 10_001: (1, 3)}
+    assert _statuses(warehouse) == [(n, *changed.get(n, (0, None))) for n in range(1, 10_002)]
+    kept = warehouse.read(incremental.CURRENT_BOOKINGS).where("row_id <= 10000")
+    assert_same_rows(kept.select("row_id", "country"), stored.select("row_id", "country"))
+
+
 def test_occupancy_catches_up_over_several_merges_and_a_peak_can_fall(merge, warehouse):
     incremental.update_occupancy(warehouse)
     merge([delivered(3, stay("2025-09-01", 1, assigned_room_type="B"))], [])

@@ -13,6 +13,7 @@ from roomtally.sources.keyed import DELETED, KeyedTable, by_block
 from roomtally.sources.tables import Namespace, Warehouse, table_sizes
 from tests.comparison import assert_same_rows, tuples
 from tests.rows import booking, history, odd_bookings, table
+from tests.shuffles import wide_history
 
 
 @pytest.fixture(scope="module")
@@ -228,6 +229,24 @@ def test_upserts_and_deletes_follow_a_dictionary_across_partitions(spark, keyed)
     assert written == [(1, False), (3, True), (4, False), (9, True)]
 
 
+def test_upserts_and_deletes_reach_large_and_small_files_and_merge_the_small(spark, tmp_path):
+    stored = wide_history(spark, 6_000).selectExpr("row_id", "country AS note")
+    notes = KeyedTable(spark, str(tmp_path / "notes"))
+    notes.create_if_missing(stored, ["row_id"], by_block("row_id"))
+    state = dict(stored.collect())
+    for delta in [{1: "a", 2: None, 7_000: "b"}, {1: None, 2: "c", 6_000: "d"}, {7_000: "e"}]:
+        notes.upsert(_notes(spark, *delta.items()), delete_when=F.col("note").isNull())
+        state = {key: note for key, note in (state | delta).items() if note}
+        assert tuples(notes.read()) == sorted(state.items())
+        assert len(notes.read().inputFiles()) <= 3
+
+
+def test_one_task_can_fill_more_partitions_than_it_keeps_files_open(spark, tmp_path):
+    ids = KeyedTable(spark, str(tmp_path / "ids"))
+    ids.create_if_missing(spark.range(200, numPartitions=1), ["id"], "id % 50")
+    assert tuples(ids.read()) == [(n,) for n in range(200)]
+
+
 def test_a_version_is_written_once_and_never_out_of_order(spark, keyed):
     keyed.upsert(_notes(spark, (1, "first")), version=5)
     keyed.upsert(_notes(spark, (1, "retried")), version=5)
