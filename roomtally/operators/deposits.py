@@ -18,7 +18,7 @@ def settle(deposits: DataFrame, bookings: DataFrame) -> DataFrame:
     a negative deposit as 0. Both tables hold a ``row_id`` once at most, so no key is hot.
     """
     terms = Lookup(deposits.select(BOOKING_DEPOSITS_SCHEMA.names), [ROW_ID])
-    settled = fill_by_type(terms.join_to(bookings, "inner", unique=True)).select(
+    settled = fill_by_type(terms.pick_from(bookings, "inner")).select(
         ROW_ID,
         "hotel",
         (billable_nights() * F.greatest("nightly_deposit", F.lit(0.0))).alias("amount"),

@@ -7,6 +7,7 @@ from roomtally.plans import incremental
 from roomtally.plans.settlement import DEPOSIT_TOTALS, UNMATCHED_DEPOSITS, settle_deposits
 from tests.comparison import tuples
 from tests.rows import NAN, booking, change, changes, delivered, delivery, history, table
+from tests.shuffles import NOTE_BYTES, shuffled_bytes, wide_history
 
 DUE = "2024-06-01"
 
@@ -40,6 +41,15 @@ def test_each_outcome_with_its_boundaries_and_missing_values(spark):
     assert tuple(row[2:] for row in settled) == expected
 
 
+def test_bookings_without_a_deposit_are_not_shuffled(spark, as_if_large):
+    bookings = wide_history(spark, 10_000).drop("hotel").withColumnRenamed("country", "hotel")
+    ids = range(1, 10_000, 100)
+    deposits, settled = _deposits(spark, [(n, 25.0, DUE) for n in [*ids, 20_000]]), []
+    shuffled = shuffled_bytes(spark, lambda: settled.extend(tuples(settle(deposits, bookings))))
+    assert [(row[0], *row[2:]) for row in settled] == [(n, 100, "credited", 0, 0) for n in ids]
+    assert 0 < shuffled < 1_000 * NOTE_BYTES
+
+
 def test_a_deposit_waits_in_quarantine_until_its_booking_comes(spark, warehouse, capsys):
     warehouse.load(schema.BOOKING_DEPOSITS, _deposits(spark, [(1, 25.0, DUE), (2, None, DUE)]))
     incremental.start_from_history(warehouse, history(spark, [_canceled(hotel=None)]))
