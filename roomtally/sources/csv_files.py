@@ -37,6 +37,9 @@ NULL_SPELLINGS = (
 # Quotes are doubled inside a quoted field; backslashes and white space are ordinary characters.
 DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+# Values may hold line breaks, so one task reads a whole file. Of bookings, this makes about 20 MB.
+ROWS_PER_FILE = 100_000
+
 _EXPORT_FILE = re.compile(rf"/(part-[^/]*\.csv|_SUCCESS|_temporary|{files.MARK_PREFIX}\w+)$")
 
 # Stricter than a cast, which would also take padding, 'Infinity' or a trailing 'd'.
@@ -58,18 +61,19 @@ def as_number(name: str, kind: str) -> str:
     return f"if({text} RLIKE {literal(_NUMBER_PATTERNS[kind])}, try_cast({text} AS {kind}), NULL)"
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Export rows as CSV part files with headers, replacing an earlier export.
 
     Null is written as nothing and empty text as two quotes, so the two stay apart. A folder that
     holds anything but an export is refused. The earlier export stays until the new one is whole,
-    and is then set aside as ``files.switch`` does.
+    and is then set aside as ``files.switch`` does. A larger export has more files, not larger ones.
     """
     for path in files.matching(rows.sparkSession, files.child(folder, "*")):
         if not _EXPORT_FILE.search(path):
             raise UnsuitableLocationError(f"{folder} is not an earlier export: it holds {path}")
     with files.replacing(rows.sparkSession, folder) as draft:
-        rows.write.options(**DIALECT, header=True, lineSep="\n").csv(draft, "append")
+        writer = rows.write.options(**DIALECT, header=True, lineSep="\n")
+        writer.option("maxRecordsPerFile", rows_per_file).csv(draft, "append")
 
 
 def read_csv(

@@ -4,9 +4,11 @@ import codecs
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomtally.errors import MissingInputError, UnsuitableLocationError
 from roomtally.operators.cleaning import nans_to_nulls
+from roomtally.plans.exploratory import export_for_analysts
 from roomtally.plans.ingest import REJECTED_LINES, IngestReport, ingest_exports
 from roomtally.schema import RAW_BOOKINGS
 from roomtally.session import overridden
@@ -123,6 +125,17 @@ def test_an_export_replaces_an_earlier_one_and_reads_back_exactly(spark, tmp_pat
     assert_same_rows(read_export(spark, str(tmp_path), raw.schema), raw)
 
 
+def test_the_analysts_export_comes_in_bounded_files_with_a_header_each(spark, tmp_path, warehouse):
+    ids = spark.range(120_000, numPartitions=1).toDF("row_id")
+    block = history(spark, [booking(market_segment="Groups")]).drop("row_id")
+    warehouse.load(RAW_BOOKINGS, ids.crossJoin(F.broadcast(block)))
+    exported, report = export_for_analysts(warehouse, str(tmp_path / "export"))
+    parts = [path.read_text().splitlines() for path in tmp_path.glob("export/part-*")]
+    assert sorted(len(lines) - 1 for lines in parts) == [20_000, 100_000]
+    assert {lines[0] for lines in parts} == {",".join(exported.columns)}
+    assert report.rows_kept == exported.count() == 120_000
+
+
 def test_an_earlier_export_outlives_a_failed_one_and_is_only_set_aside(spark, tmp_path):
     folder, rows = tmp_path / "export", spark.range(2)
     folder.mkdir()
