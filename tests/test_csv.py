@@ -125,6 +125,18 @@ def test_an_export_replaces_an_earlier_one_and_reads_back_exactly(spark, tmp_pat
     assert_same_rows(read_export(spark, str(tmp_path), raw.schema), raw)
 
 
+def _most_rows_of_a_task(rows) -> int:
+    return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_what_one_task_exported_is_read_back_by_several(spark, tmp_path):
+    rows = spark.range(250_000, numPartitions=1).withColumn("note", F.lit('a,\n"b"'))
+    write_csv(rows, str(tmp_path))
+    exported = read_export(spark, str(tmp_path), rows.schema)
+    assert _most_rows_of_a_task(exported) <= 200_000
+    assert_same_rows(exported, rows)
+
+
 def test_the_analysts_export_comes_in_bounded_files_with_a_header_each(spark, tmp_path, warehouse):
     ids = spark.range(120_000, numPartitions=1).toDF("row_id")
     block = history(spark, [booking(market_segment="Groups")]).drop("row_id")
